@@ -1,0 +1,90 @@
+"""Strict access to JSON held as VARIANT, which unlike a schema-driven parse tells ``"1"`` from ``1``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from glomera.functions.values import wall_clock
+
+_END_MARK = "end of document"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_DATE_AND_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+
+
+def parse_document(payload: Column) -> Column:
+    """The payload as a variant, or null unless all of it is exactly one JSON value.
+
+    Spark stops reading after the first value. Parsing the payload as the head of a list with a known
+    second element shows whether anything follows it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    whole = F.filter(F.array(wrapped), lambda pair: text(member(pair, "$[1]")) == _END_MARK)
+    return member(F.get(whole, 0), "$[0]")
+
+
+def quote_numbers(payload: Column) -> Column:
+    """Well-formed JSON with each number put in quotes, so that parsing keeps its spelling."""
+    return F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')
+
+
+def member(value: Column, path: str) -> Column:
+    """The variant at a JSON path; null if the path leads nowhere."""
+    return F.try_variant_get(value, path, "variant")
+
+
+def elements(value: Column) -> Column:
+    """The variants in a JSON list; null for anything else."""
+    return value.try_cast("array<variant>")
+
+
+def is_absent(value: Column) -> Column:
+    """Whether a member is missing or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
+
+
+def is_text(value: Column) -> Column:
+    """Whether a variant is a JSON string; never null."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object; never null."""
+    return value.try_cast("struct<>").isNotNull()
+
+
+def is_nested(value: Column) -> Column:
+    """Whether a variant is a JSON object or list; never null."""
+    return is_object(value) | elements(value).isNotNull()
+
+
+def text(value: Column) -> Column:
+    """The content of a JSON string; null for anything else."""
+    return F.when(is_text(value), value.cast("string"))
+
+
+def scalar_text(value: Column) -> Column:
+    """A JSON string, number or boolean as text; null for anything else."""
+    return F.when(~is_nested(value), value.cast("string"))
+
+
+def number(value: Column) -> Column:
+    """A JSON number as a double; null for anything else."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def is_partial_date(written: Column) -> Column:
+    """Whether a text is a real ``YYYY``, ``YYYY-MM`` or ``YYYY-MM-DD``; never null."""
+    return written.try_cast("date").isNotNull() & written.rlike(r"^(?!0000)\d{4}(?:-\d\d){0,2}\z")
+
+
+def local_time(written: Column) -> Column:
+    """The date and time as an ISO 8601 text shows them, to whole seconds and ignoring its offset."""
+    pattern = rf"^({_DATE_AND_TIME}){_FRACTION}{_OFFSET}?\z"
+    return F.regexp_extract(written, pattern, 1).try_cast("timestamp_ntz")
+
+
+def utc_time(written: Column) -> Column:
+    """An ISO 8601 instant as wall-clock time in UTC; null if it has no offset."""
+    instant = F.when(written.rlike(rf"^{_DATE_AND_TIME}{_FRACTION}{_OFFSET}\z"), written.try_cast("timestamp"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(F.lit(0)))
