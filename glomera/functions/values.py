@@ -6,10 +6,10 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The date that lab systems write in front of a bare time of day.
-_PLACEHOLDER_DAY = "30.12.1899"
-# dd.MM.yyyy H:mm:ss. Trying the usual placeholder first makes the match several times cheaper.
-_ENTRY_TIME = r"^(?:30\.12\.1899|\d\d\.\d\d\.\d{4}) (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# dd.MM.yyyy H:mm:ss, and its commonest case, with the date that lab systems put before a bare time of day.
+# Trying that case first spares most rows the costlier pattern and the check of the date.
+_ENTRY_TIME = r"^\d\d\.\d\d\.\d{4} (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_USUAL_ENTRY_TIME = r"^30\.12\.1899 1?\d:[0-5]\d:[0-5]\d\z"
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
@@ -42,10 +42,11 @@ def entry_timestamp(day: Column, time_text: Column, twelve_hour: bool = False) -
     ``twelve_hour`` folds the afternoon onto the morning, as legacy tables do.
     """
     own_date = F.concat_ws("-", time_text.substr(7, 4), time_text.substr(4, 2), time_text.substr(1, 2))
-    readable = time_text.rlike(_ENTRY_TIME) & (
-        time_text.startswith(_PLACEHOLDER_DAY) | own_date.try_cast("date").isNotNull()
-    )
-    hour, minute, second = (time_text.substr(start, 2).cast("int") for start in (-8, -5, -2))
+    is_valid = time_text.rlike(_ENTRY_TIME) & own_date.try_cast("date").isNotNull()
+    readable = time_text.rlike(_USUAL_ENTRY_TIME) | is_valid
+    # A readable time is plain ASCII, and bytes are cheaper to count from the end than characters.
+    raw = time_text.cast("binary")
+    hour, minute, second = (raw.substr(start, 2).cast("string").cast("int") for start in (-8, -5, -2))
     hours = F.unix_date(day).cast("long") * 24 + (hour % 12 if twelve_hour else hour)
     return F.when(readable, wall_clock(hours * 3600 + minute * 60 + second))
 

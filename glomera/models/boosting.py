@@ -40,7 +40,8 @@ class EgfrModel:
             minInstancesPerNode=training.min_leaf_rows,
             seed=training.seed,
         )
-        return cls(rows.sparkSession, space, regressor.fit(space.training_set(rows, TRAINING_KEYS, "target")))
+        with space.training_set(rows, TRAINING_KEYS, "target") as examples:
+            return cls(rows.sparkSession, space, regressor.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EgfrModel":

@@ -25,6 +25,7 @@ def ckd_probabilities(patients: DataFrame, settings: Settings = DEFAULTS, trees:
         seed=settings.training.seed,
     )
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    model = forest.fit(space.training_set(known, ["patient"], "ckd").withMetadata("label", two_classes))
+    with space.training_set(known, ["patient"], "ckd") as examples:
+        model = forest.fit(examples.withMetadata("label", two_classes))
     scored = model.transform(space.assemble(patients))
     return scored.select(*patients.columns, vector_to_array("probability")[1].alias("probability"))

@@ -1,7 +1,8 @@
 """From sparse model input (``sex``, ``bmi``, ``tests``) to the fixed-length vectors that Spark ML reads."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -60,8 +61,9 @@ class FeatureSpace:
         metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": described}}
         return rows.select("*", array_to_vector(self.values()).alias("features", metadata=metadata))
 
-    def training_set(self, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-        """``features, label`` in a layout that depends only on the rows, which ``keys`` identify.
+    @contextmanager
+    def training_set(self, rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[DataFrame]:
+        """``features, label``, cached for one fit, in a layout that depends only on the rows' unique ``keys``.
 
         Spark ML picks its candidate thresholds partition by partition, so a fixed layout gives the same
         model whatever the layout of the input. Hashing all keys spreads a crowded patient evenly.
@@ -74,4 +76,8 @@ class FeatureSpace:
             min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), _SMALL_FIT_PARTITIONS),
         )
         laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-        return self.assemble(laid_out).select("features", F.col(label).cast("double").alias("label"))
+        examples = self.assemble(laid_out).select("features", F.col(label).cast("double").alias("label"))
+        try:
+            yield examples.persist()
+        finally:
+            examples.unpersist()

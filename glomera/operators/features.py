@@ -4,6 +4,7 @@ Model input has one shape everywhere: key columns plus ``sex``, ``bmi`` and ``te
 the tests known so far. It stays that narrow however many tests the lab offers.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,25 +63,6 @@ def panels_by_interval(
     )
 
 
-def sample_days(results: DataFrame) -> DataFrame:
-    """One row per patient and day with results, holding the day's ``first_entry`` and ``last_entry``."""
-    return results.groupBy("patient", F.col("entry").cast("date").alias("day")).agg(
-        F.min("entry").alias("first_entry"), F.max("entry").alias("last_entry")
-    )
-
-
-def bmi_on_sample_days(results: DataFrame, body: DataFrame) -> DataFrame:
-    """:func:`sample_days` with the ``bmi`` then in force. At one row a day, no history needs cutting."""
-    days = sample_days(results).withColumn("entry", F.col("first_entry"))
-    measured = as_of(days, NOBODY, measure=daily_measures(body).select("patient", "entry", "bmi"))
-    return measured.select("patient", "first_entry", "last_entry", "measure.bmi")
-
-
-def feature_results(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The results that a model may see: all but the tests that give eGFR away."""
-    return results.where(~F.col("nclp").isin(*settings.leaking_tests))
-
-
 def target_events(egfr: DataFrame) -> DataFrame:
     """The distinct things to predict: ``patient, g_entry, target`` for each dated, readable eGFR result."""
     return require_known(egfr, ["entry", "egfr"]).select("patient", "entry", "egfr").toDF(*TRAINING_KEYS).distinct()
@@ -92,23 +74,18 @@ def targets_with_sex(targets: DataFrame, sexes: DataFrame) -> DataFrame:
 
 
 def features_at_targets(
-    targets: DataFrame,
-    results: DataFrame,
-    body: DataFrame,
-    sexes: DataFrame,
-    settings: Settings = DEFAULTS,
-    crowded: Crowded = EVERYONE,
+    targets: DataFrame, results: DataFrame, body: DataFrame, settings: Settings = DEFAULTS, crowded: Crowded = EVERYONE
 ) -> DataFrame:
-    """For each target of a patient with a sex, every feature's latest value at or before its time.
+    """For each of :func:`targets_with_sex`, every feature's latest value at or before its time.
 
-    Each element of ``tests`` also tells when it was ``observed_at``. BMI goes through the same as-of join
-    as the tests, under a null test code.
+    Each element of ``tests`` also tells when it was ``observed_at``. A BMI counts from the first sample for
+    which it is in force, and goes through the same as-of join as the tests, under a null test code.
     """
-    moments = targets_with_sex(targets, sexes).withColumnRenamed("g_entry", "entry")
-    bmi = require_known(bmi_on_sample_days(results, body), ["bmi"]).select(
-        "patient", F.col("first_entry").alias("entry"), F.col("bmi").alias("lab_value")
-    )
-    observations = feature_results(results, settings).unionByName(bmi, allowMissingColumns=True)
+    sample_days = results.groupBy("patient", F.col("entry").cast("date").alias("day")).agg(F.min("entry").alias("entry"))
+    bmi = require_known(_with_bmi(sample_days.drop("day"), body), ["bmi"]).withColumnRenamed("bmi", "lab_value")
+    tests = results.where(~F.col("nclp").isin(*settings.leaking_tests))
+    observations = tests.unionByName(bmi, allowMissingColumns=True)
+    moments = targets.withColumnRenamed("g_entry", "entry")
     first = F.get("known", 0)
     return latest_values(moments, observations, "nclp", "lab_value", crowded).select(
         "patient",
@@ -122,36 +99,52 @@ def features_at_targets(
 
 def without_times(rows: DataFrame) -> DataFrame:
     """Drop ``observed_at`` from the elements of ``tests``."""
-    pairs = F.arrays_zip("tests.nclp", "tests.lab_value")
-    return rows.withColumn("tests", pairs.cast("array<struct<nclp:int,lab_value:double>>"))
+    return rows.withColumn("tests", F.arrays_zip("tests.nclp", "tests.lab_value"))
+
+
+def decisive_results(results: DataFrame) -> DataFrame:
+    """The results that current features rest on: each patient's latest of every test and of every day.
+
+    ``is_latest`` marks the former. Days matter because they decide which sample last had a BMI in force.
+    Among results of the same time the lowest is the latest.
+    """
+    day = F.col("entry").cast("date").alias("day")
+    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp").alias("recency")
+    return (
+        results.select("patient", "nclp", day, recency)
+        .groupingSets([["patient", "nclp"], ["patient", "day"]], "patient", "nclp", "day")
+        .agg(F.max("recency").alias("last"))
+        .select(
+            "patient",
+            "last.entry",
+            "last.nclp",
+            (-F.col("last.negated")).alias("lab_value"),
+            F.col("day").isNull().alias("is_latest"),
+        )
+    )
 
 
 def current_features(
     results: DataFrame, body: DataFrame, sexes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Model input as of now, for every patient with a result and a sex.
+    """Model input as of now, for every patient with a result and a sex, from one pass over the results.
 
     ``last_entry`` is the patient's latest sample, and ``bmi_observed_at`` the latest that had a BMI in force.
     """
-    latest = (
-        feature_results(results, settings)
-        .groupBy("patient", "nclp")
-        .agg(F.max(F.struct("entry", (-F.col("lab_value")).alias("negated"))).alias("last"))
-    )
-    test = F.struct("nclp", (-F.col("last.negated")).alias("lab_value"), F.col("last.entry").alias("observed_at"))
-    tests = latest.groupBy("patient").agg(F.sort_array(F.collect_list(test)).alias("tests"))
-    with_bmi = F.when(F.col("bmi").isNotNull(), F.col("last_entry"))
-    sampled = (
-        bmi_on_sample_days(results, body)
+    is_feature = F.col("is_latest") & ~F.col("nclp").isin(*settings.leaking_tests)
+    test = F.when(is_feature, F.struct("nclp", "lab_value", F.col("entry").alias("observed_at")))
+    with_bmi = F.when(F.col("bmi").isNotNull(), F.col("entry"))
+    return (
+        _with_bmi(decisive_results(results), body)
         .groupBy("patient")
         .agg(
-            F.max("last_entry").alias("last_entry"),
+            F.sort_array(F.collect_list(test)).alias("tests"),
+            F.max("entry").alias("last_entry"),
             F.max_by("bmi", with_bmi).alias("bmi"),
             F.max(with_bmi).alias("bmi_observed_at"),
         )
+        .join(sexes, "patient")
     )
-    joined = sampled.join(sexes, "patient").join(tests, "patient", "left")
-    return joined.withColumn("tests", F.coalesce("tests", F.array()))
 
 
 def is_male() -> Column:
@@ -175,15 +168,21 @@ def feature_rows(current: DataFrame) -> DataFrame:
 def sparse_features(sex_value: Column) -> Column:
     """A model input row's non-missing features as a map from feature name to value."""
     names = F.concat(F.array(F.lit(BMI), F.lit(SEX)), F.col("tests.nclp").cast("array<string>"))
-    values = F.concat(F.array(F.col("bmi"), sex_value), F.col("tests.lab_value"))
-    start, count = F.when(F.col("bmi").isNull(), 2).otherwise(1), F.size("tests") + 2
-    return F.map_from_arrays(F.slice(names, start, count), F.slice(values, start, count))
+    return F.map_filter(F.map_from_arrays(names, _own_values(sex_value)), lambda _, value: value.isNotNull())
 
 
 def feature_values(features: Sequence[str], sex_value: Column, missing: float | None = None) -> Column:
     """A model input row's values of the given features, in their order, with ``missing`` for gaps."""
-    defaults = constant(dict.fromkeys(features, missing), "map<string,double>")
-    merged = F.map_zip_with(defaults, sparse_features(sex_value), lambda _, gap, value: F.coalesce(value, gap))
+    # Matching numbers is twice as fast as matching names. All that is no test code gets one beyond their range.
+    spare = {name: 2**31 + index for index, name in enumerate([BMI, SEX, *features])}
+    wanted = [int(name) if _is_test_code(name) else spare[name] for name in features]
+    gaps = F.array_repeat(F.lit(missing).cast("double"), len(features))
+    own_codes = F.concat(F.array(F.lit(spare[BMI]), F.lit(spare[SEX])), F.col("tests.nclp").cast("array<bigint>"))
+    merged = F.map_zip_with(
+        F.map_from_arrays(constant(wanted, "array<bigint>"), gaps),
+        F.map_from_arrays(own_codes, _own_values(sex_value)),
+        lambda _, gap, value: F.coalesce(value, gap),
+    )
     return F.slice(F.map_values(merged), 1, len(features))
 
 
@@ -197,3 +196,17 @@ def name_features(rows: DataFrame, naming: DataFrame) -> DataFrame:
     names = naming.groupBy(F.col("nclp").cast("string").alias("feature")).agg(F.min("nclp_name").alias("name"))
     named = attach(rows, names, ["feature"], "left")
     return named.withColumn("label", F.concat_ws("-", "feature", "name")).drop("name")
+
+
+def _with_bmi(rows: DataFrame, body: DataFrame) -> DataFrame:
+    """Add the ``bmi`` in force to rows that days and tests bound per patient, so that no history needs cutting."""
+    measured = as_of(rows, NOBODY, measure=daily_measures(body).select("patient", "entry", "bmi"))
+    return measured.select(*rows.columns, "measure.bmi")
+
+
+def _own_values(sex_value: Column) -> Column:
+    return F.concat(F.array(F.col("bmi"), sex_value), F.col("tests.lab_value"))
+
+
+def _is_test_code(name: str) -> bool:
+    return bool(re.fullmatch("0|-?[1-9][0-9]*", name)) and abs(int(name)) < 2**31

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glomera.operators.sweep import sweep
+from glomera.sources.workspace import materialize
+
 _MAX_LISTED_PATIENTS = 1_000
 
 Fold = Callable[[str], Column]
@@ -43,6 +46,11 @@ class Crowded:
         """Whether a row's patient is crowded."""
         return F.lit(True) if self.patients is None else F.col("patient").isin(*self.patients)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which rows that went through :meth:`cut` are brought together."""
+        return ["patient", "piece"] if self.anyone else ["patient"]
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add ``piece``: the day of ``entry`` for crowded patients, null for the others."""
         return rows.withColumn("piece", F.when(self.includes_row, F.col("entry").cast("date")))
@@ -76,7 +84,7 @@ def running(rows: DataFrame, crowded: Crowded = EVERYONE, **totals: tuple[Fold,
             .withColumns({name: total.over(before) for name, total in folded.items()})
         )
         pieces = pieces.unionByName(openings, allowMissingColumns=True)
-    so_far = Window.partitionBy("patient", "piece").orderBy("entry")
+    so_far = Window.partitionBy(*crowded.keys).orderBy("entry")
     accumulated = pieces.withColumns({name: total.over(so_far) for name, total in folded.items()})
     return accumulated.where("is_input").drop("piece", "is_input")
 
@@ -101,60 +109,38 @@ def as_of(rows: DataFrame, crowded: Crowded = EVERYONE, **states: DataFrame) ->
 def latest_values(
     moments: DataFrame, observations: DataFrame, item: str, value: str, crowded: Crowded = EVERYONE
 ) -> DataFrame:
-    """For each moment, the latest value of every item separately: an as-of join per item.
+    """For each distinct moment, the latest value of every item separately: an as-of join per item.
 
-    Adds ``known``, a list of ``(item, value, observed_at)`` ascending by item; null is an item like any
-    other. Among observations of the same time the lowest value counts. The work follows the size of
-    input and output, and does not depend on how many kinds of item exist.
+    Adds ``known``, a list of ``(item, value, observed_at)`` ascending by item. Items are integers, and null
+    is one like any other. Among observations of the same time the lowest value counts. The work follows
+    the size of input and output, and the plan does not depend on how many items exist.
     """
-
-    def lowest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("patient", "entry", "item").agg(F.min("value").alias("value"))
-
     observed = observations.select("patient", "entry", F.col(item).alias("item"), F.col(value).alias("value"))
-    observed = crowded.cut(crowded.reduce(observed, lowest))
-    asked = crowded.cut(moments).select("patient", "piece", "entry", F.struct(*moments.columns).alias("moment"))
+    asked = moments.select("patient", "entry", F.struct(*moments.columns).alias("moment"))
+    events = observed.unionByName(asked, allowMissingColumns=True)
     if crowded.anyone:
-        carried_in = _known_at_daybreak(asked.where(crowded.includes_row), observed.where(crowded.includes_row))
-        observed = observed.unionByName(carried_in)
+        events = _cut_with_openings(materialize(events), crowded)
     item_type, value_type = (observations.schema[name].dataType.simpleString() for name in (item, value))
     known_type = f"array<struct<{item}:{item_type},{value}:{value_type},observed_at:timestamp_ntz>>"
-    return _hand_forward(asked, observed, ["patient", "piece"]).select("moment.*", F.col("known").cast(known_type))
+    return sweep(events, crowded.keys).select("moment.*", F.col("known").cast(known_type))
 
 
-def _known_at_daybreak(asked: DataFrame, observed: DataFrame) -> DataFrame:
-    """For each day that has a moment, every item's last observation from the days before."""
-    daybreak = F.col("piece").cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
-    days = asked.select("patient", daybreak.alias("entry"), F.col("piece").alias("moment")).distinct()
-    last_of_day = observed.groupBy("patient", "piece", "item").agg(
+def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
+    """Cut crowded patients' events into days; a day with a moment opens with each item's last earlier value."""
+    own = crowded.cut(
+        events.where(crowded.includes_row).groupBy("patient", "entry", "item", "moment").agg(F.min("value").alias("value"))
+    )
+    daily = own.groupBy("patient", "piece", "item", F.col("moment").isNotNull().alias("is_moment")).agg(
         F.max("entry").alias("entry"), F.max_by("value", "entry").alias("value")
     )
-    known = _hand_forward(days, last_of_day.drop("piece"), ["patient"])
-    return known.select("patient", F.col("moment").alias("piece"), F.inline("known"))
-
-
-def _hand_forward(asked: DataFrame, observed: DataFrame, keys: list[str]) -> DataFrame:
-    """Hand each observation to exactly those moments for which it is its item's latest, in one shuffle.
-
-    Moments are numbered backwards in time. An observation can reach the moments up to the number that lie
-    at or after it, less those that the next observation of its item reaches. By the same rule, among the
-    moments each reaches just itself, which lets one grouping bring both together.
-    """
-    is_moment = F.col("moment").isNotNull()
-    events = observed.unionByName(asked, allowMissingColumns=True).withColumn("is_moment", is_moment)
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("entry"), F.desc("is_moment"))
-    reach = F.count("moment").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    newer_first = Window.partitionBy(*keys, "item", "is_moment").orderBy("reach", F.desc("entry"), "value")
-    observation = F.when(~F.col("is_moment"), F.struct("item", "value", "entry"))
-    return (
-        events.withColumn("reach", reach)
-        .where(F.col("reach") > 0)
-        .withColumn("taken", F.lag("reach", 1, 0).over(newer_first))
-        .where(F.col("reach") > F.col("taken"))
-        .withColumn("moment_no", F.explode(F.sequence(F.col("taken") + 1, "reach")))
-        .groupBy(*keys, "moment_no")
-        .agg(
-            F.any_value("moment", True).alias("moment"),
-            F.sort_array(F.collect_list(observation)).alias("known"),
-        )
+    daybreak = F.col("piece").cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")
+    by_day = daily.select(
+        "patient",
+        F.when(F.col("is_moment"), daybreak).otherwise(F.col("entry")).alias("entry"),
+        "item",
+        "value",
+        F.when(F.col("is_moment"), F.struct("patient", "piece")).alias("moment"),
     )
+    openings = sweep(by_day, ["patient"]).select("moment.*", F.inline("known"))
+    others = events.where(~crowded.includes_row)
+    return own.unionByName(openings, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)

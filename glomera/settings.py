@@ -8,8 +8,8 @@ class Training:
     """How models are fitted and validated."""
 
     trees: int = 20
-    depth: int = 4
-    learning_rate: float = 0.15
+    depth: int = 3
+    learning_rate: float = 0.2
     bins: int = 64
     min_leaf_rows: int = 5
     validation_share: float = 0.2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from glomera.models.deployed import DeployedModel
 from glomera.operators.body import body_readings, merge_body_measures
-from glomera.operators.features import current_features, recorded_sex
+from glomera.operators.features import current_features, decisive_results, recorded_sex
 from glomera.operators.labs import RESULT_COLUMNS, clean_labs
 from glomera.operators.relational import attach
 from glomera.operators.screening import band_predictions
@@ -53,18 +53,8 @@ def follow_scores(
 
 
 def _decisive_rows(results: DataFrame, readings: DataFrame) -> DataFrame:
-    """The latest result of each test and of each day, and the greatest body reading per sample and analyte.
-
-    Days matter because a weight that arrives late changes which sample last had a BMI in force.
-    """
-    day = F.col("entry").cast("date").alias("day")
-    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp").alias("recency")
-    latest = (
-        results.select("patient", "nclp", day, recency)
-        .groupingSets([["patient", "nclp"], ["patient", "day"]], "patient", "nclp", "day")
-        .agg(F.max("recency").alias("last"))
-        .select("patient", "last.entry", "last.nclp", (-F.col("last.negated")).alias("lab_value"))
-    )
+    """The decisive results, and the greatest body reading per sample and analyte."""
+    latest = decisive_results(results).select(*RESULT_COLUMNS)
     greatest = readings.groupBy(*_READING_KEYS).agg(F.max("lab_value").alias("lab_value"))
     return latest.unionByName(greatest, allowMissingColumns=True)
 

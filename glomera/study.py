@@ -112,8 +112,8 @@ class Study:
     @cached_property
     def timed_features(self) -> DataFrame:
         """The training rows, with the time at which each test value was observed."""
-        targets = features.target_events(self.egfr)
-        return features.features_at_targets(targets, self.history, self.body, self.sexes, self.settings, self.crowded)
+        targets = features.targets_with_sex(features.target_events(self.egfr), self.sexes)
+        return features.features_at_targets(targets, self.history, self.body, self.settings, self.crowded)
 
     @cached_property
     def training_rows(self) -> DataFrame:
