@@ -31,7 +31,7 @@ def lab_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
 def pivot_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every lab sample with one column for each kidney-related test."""
-    return labs.pivot_labs(Study(spark, source, settings).panels, settings.kidney_tests)
+    return labs.pivot_labs(Study(spark, source, settings).panels.drop("n_tests"), settings.kidney_tests)
 
 
 def missing_targets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

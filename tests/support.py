@@ -2,14 +2,78 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from glomera.plans import sql
-from glomera.sources.schemas import EXTRACTS
+from glomera.sources.schemas import EXTRACTS, schema_of
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
+}
+
+
+def lab(patient, day, nclp, value, time="30.12.1899 8:00:00", unit="ml/s/spt", analyte="marker", loaded=None):
+    """One row of ``labs_all``. Days are ISO texts; a row is loaded on its own day unless told otherwise."""
+    sampled = day and date.fromisoformat(day)
+    return patient, sampled, time, nclp, analyte, value, unit, date.fromisoformat(loaded or day or "2020-01-01")
+
+
+def report(patient, day, main, other=None, loaded=None):
+    """One row of ``dg_from_report``."""
+    return patient, day and date.fromisoformat(day), main, other, date.fromisoformat(loaded or day or "2020-01-01")
+
+
+def measurement(patient, day, bmi=25.0, weight=81.0, height=180.0):
+    """One row of ``bmi_dataset``."""
+    return patient, day and date.fromisoformat(day), bmi, weight, height, date(2020, 1, 1)
+
+
+def at(text: str) -> datetime:
+    """A time from its ISO text."""
+    return datetime.fromisoformat(text)
+
+
+def extract(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    """Rows as a DataFrame with the declared schema of an extract."""
+    return spark.createDataFrame(arrow_extract(name, rows), schema_of(name))
+
+
+def arrow_extract(name: str, rows: Sequence[tuple]) -> pa.Table:
+    """Rows as an Arrow table with the declared schema of an extract."""
+    schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in EXTRACTS[name].items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_source(folder: Path, **tables: Sequence[tuple]) -> str:
+    """A source folder with the given rows; extracts that are not named are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in EXTRACTS:
+        pq.write_table(arrow_extract(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_rows(source: str, name: str) -> list[tuple]:
+    """The rows of an extract as tuples."""
+    return [tuple(row.values()) for row in pq.read_table(Path(source, f"{name}.parquet")).to_pylist()]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
