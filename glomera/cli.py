@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from glomera import plans
 from glomera.session import create_session
 from glomera.settings import Settings, Training
+from glomera.sources.catalog import save_table
 
 Job = Callable[..., DataFrame]
 
@@ -48,7 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=about.partition("\n")[0], description=about, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
-        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
+        destination = command.add_mutually_exclusive_group()
+        destination.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
+        destination.add_argument("--result-table", help="write the result to this new catalog table")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
@@ -57,12 +60,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, destination = options.pop("job"), options.pop("result", None)
+    job, folder, table = options.pop("job"), options.pop("result", None), options.pop("result_table", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("glomera").setLevel(logging.INFO)
     result = job(create_session(), **options)
-    if destination:
-        result.write.parquet(destination)
+    if folder:
+        result.write.parquet(folder)
+    elif table:
+        save_table(result, table)
     else:
         result.show(truncate=80)
 

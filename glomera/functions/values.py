@@ -25,9 +25,9 @@ def lab_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), F.when(may_overflow, finite(number)).otherwise(number))
 
 
-def wall_clock(epoch_seconds: Column) -> Column:
+def wall_clock(seconds: Column) -> Column:
     """The zoneless timestamp so many seconds after the start of 1970."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + epoch_seconds.cast("interval second")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.try_cast("interval second")
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -14,6 +14,7 @@ from glomera.models.encoding import FeatureSpace, zip_contributions
 from glomera.models.tree_shap import Tree, batch_explainer
 from glomera.operators.features import TRAINING_KEYS
 from glomera.settings import Training
+from glomera.sources.literals import literal_table
 from glomera.sources.workspace import new_folder
 
 _SPACE_SCHEMA = "features array<string>, sexes array<string>"
@@ -110,14 +111,10 @@ class EgfrModel:
 def validation_curve(model: EgfrModel, sides: DataFrame) -> DataFrame:
     """The errors on both sides of a split per number of trees; ``is_best`` marks the lowest held-out one."""
     held_out = F.col("is_validation")
-    errors = zip(model.rmse_by_tree_count(sides.where(~held_out)), model.rmse_by_tree_count(sides.where(held_out)))
-    curve = [
-        {"n_trees": n_trees, "train_rmse": train, "validation_rmse": validation, "is_best": False}
-        for n_trees, (train, validation) in enumerate(errors, start=1)
-    ]
-    min(curve, key=lambda point: point["validation_rmse"] or 0)["is_best"] = True
-    points = constant(curve, "array<struct<n_trees:int,train_rmse:double,validation_rmse:double,is_best:boolean>>")
-    return model.spark.tvf.inline(points)
+    train, validation = (model.rmse_by_tree_count(sides.where(side)) for side in (~held_out, held_out))
+    best = min(range(len(train)), key=lambda index: validation[index] or 0)
+    curve = [(index + 1, *errors, index == best) for index, errors in enumerate(zip(train, validation))]
+    return literal_table(model.spark, curve, "n_trees int, train_rmse double, validation_rmse double, is_best boolean")
 
 
 def _paths(nodes: Mapping[int, Row], weight: float, positions: Mapping[int, int]) -> Tree:

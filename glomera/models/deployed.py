@@ -42,6 +42,15 @@ class DeployedModel:
         """The mean prediction over the people the model was fitted on."""
         return float(sum(np.average(tree.leaf_values, weights=tree.leaf_weights) for tree in self.trees))
 
+    @cached_property
+    def borders(self) -> dict[str, list[float]]:
+        """For each feature, the distinct values at which any tree splits it, ascending."""
+        found = {feature: set() for feature in self.features}
+        for tree in self.trees:
+            for feature, border in zip(tree.split_features, tree.split_borders):
+                found[feature].add(border)
+        return {feature: sorted(borders) for feature, borders in found.items()}
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to model input rows."""
         return self._with_prediction(rows).drop("leaves")

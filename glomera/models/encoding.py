@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from glomera.functions.values import constant
 from glomera.operators.features import SEX, feature_names, feature_values
-from glomera.operators.labs import measured_tests
+from glomera.operators.labs import listed_tests
 from glomera.settings import DEFAULTS, Settings
 
 # Spark's trees reject NaN. A value below every measurement lets them split on "not measured" instead.
@@ -37,9 +37,8 @@ class FeatureSpace:
     @classmethod
     def of(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> "FeatureSpace":
         """The features that occur in the rows, and as many of the commonest sexes as a split can handle."""
-        codes = measured_tests(rows.select(F.explode("tests.nclp").alias("nclp")))
         sexes = rows.groupBy("sex").count().orderBy(F.desc("count"), "sex").take(settings.training.bins - 1)
-        return cls(tuple(feature_names(codes, settings)), tuple(row.sex for row in sexes))
+        return cls(tuple(feature_names(listed_tests(rows), settings)), tuple(row.sex for row in sexes))
 
     def keeping(self, features: Sequence[str]) -> "FeatureSpace":
         """The same space with just these features."""

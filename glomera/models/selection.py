@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from glomera.functions.values import constant
 from glomera.models.boosting import EgfrModel
 from glomera.models.encoding import FeatureSpace
 from glomera.operators.explanations import mean_attributions
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.literals import literal_table
 
 
 def select_features(rows: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
@@ -20,20 +20,15 @@ def select_features(rows: DataFrame, features: Sequence[str], settings: Settings
     training = settings.training
     space = FeatureSpace.of(rows, settings)
     surplus = max(len(features) - training.kept_features, 0)
-    outcome = {feature: {"feature": feature} for feature in features}
-    remaining = list(features)
-    fitted_on = None
+    remaining, scores, dropped_at = list(features), {}, {}
     for step in range(1, training.elimination_steps + 1):
-        if fitted_on != len(remaining):
-            fitted_on = len(remaining)
+        if step == 1 or step - 1 in dropped_at.values():
             model = EgfrModel.fit(rows, space.keeping(remaining), training)
-            scores = dict(mean_attributions(model.explain(rows)).select("feature", "mean_abs_phi").collect())
-            for feature in remaining:
-                outcome[feature]["mean_abs_phi"] = scores.get(feature, 0.0)
-        remaining.sort(key=lambda feature: (-outcome[feature]["mean_abs_phi"], feature))
+            scores |= dict.fromkeys(remaining, 0.0)
+            scores |= mean_attributions(model.explain(rows)).select("feature", "mean_abs_phi").collect()
+        remaining.sort(key=lambda feature: (-scores[feature], feature))
         n_left = len(features) - surplus * step // training.elimination_steps
-        for feature in remaining[n_left:]:
-            outcome[feature]["dropped_at"] = step
+        dropped_at |= dict.fromkeys(remaining[n_left:], step)
         remaining = remaining[:n_left]
-    table = constant(list(outcome.values()), "array<struct<feature:string,dropped_at:int,mean_abs_phi:double>>")
-    return rows.sparkSession.tvf.inline(table)
+    outcome = [(feature, dropped_at.get(feature), scores[feature]) for feature in features]
+    return literal_table(rows.sparkSession, outcome, "feature string, dropped_at int, mean_abs_phi double")

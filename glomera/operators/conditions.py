@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from glomera.operators.relational import attach, require_known
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.literals import literal_table
+from glomera.sources.schemas import schema_of
 from glomera.sources.workspace import materialize
 
 
 def disease_list(diseases: DataFrame, *extra: tuple[str, str]) -> DataFrame:
     """The list's ``disease_name, code`` rows and any extra ones, with codes in lower case."""
     if extra:
-        diseases = diseases.unionByName(diseases.sparkSession.createDataFrame(extra, diseases.schema))
+        diseases = diseases.unionByName(literal_table(diseases.sparkSession, extra, schema_of("relevant_diseases")))
     return diseases.withColumn("code", F.lower("code"))
 
 
@@ -24,6 +26,14 @@ def codes_per_disease(diseases: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return listed.groupBy("disease_name").agg(F.sort_array(F.collect_list("code")).alias("codes"))
 
 
+def disease_code_usage(listed: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Each distinct code of :func:`codes_per_disease` with the number of patients who have it, even if 0."""
+    codes = listed.select("disease_name", F.explode(F.array_distinct("codes")).alias("code"))
+    held = attach(diagnoses, codes, ["code"], "left_semi")
+    holders = held.groupBy("code").agg(F.count_distinct("patient").alias("n_patients"))
+    return codes.join(holders, "code", "left").select("disease_name", "code", "n_patients").fillna(0)
+
+
 def flag_relevant_codes(pairs: DataFrame, diseases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct ``patient, code`` pairs, once per list row that names the code, flagged for CKD and diabetes.
 
@@ -57,30 +67,20 @@ def comorbidity_table(conditions: DataFrame) -> DataFrame:
     return conditions.groupBy("is_ckd", "is_diabetes_2").agg(F.count("patient").alias("n_patients"))
 
 
-def risk_diagnoses(diagnoses: DataFrame, diseases: DataFrame) -> DataFrame:
-    """The diagnoses whose code belongs to a named risk disease, with its ``disease_name``."""
-    return attach(require_known(diagnoses, ["patient"]), _named_codes(diseases), ["code"])
-
-
-def patient_risk_diseases(diagnoses: DataFrame, diseases: DataFrame) -> DataFrame:
-    """``patient, risk_diseases`` for everyone who has any; the list of diseases bounds the array."""
-    names = F.sort_array(F.collect_set("disease_name")).alias("risk_diseases")
-    return risk_diagnoses(diagnoses, diseases).groupBy("patient").agg(names)
+def risk_profiles(diagnoses: DataFrame, diseases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``patient, has_ckd, risk_diseases`` for everyone with a diagnosis; the list of diseases bounds the array."""
+    named = attach(require_known(diagnoses, ["patient"]), _named_codes(diseases), ["code"], "left")
+    return named.groupBy("patient").agg(
+        F.bool_or(F.col("code") == settings.ckd_code).alias("has_ckd"),
+        F.sort_array(F.collect_set("disease_name")).alias("risk_diseases"),
+    )
 
 
-def risk_disease_odds(diagnoses: DataFrame, diseases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per named disease, its two-by-two table against diagnosed CKD and the odds ratio."""
-    profiles = (
-        attach(require_known(diagnoses, ["patient"]), _named_codes(diseases), ["code"], "left")
-        .groupBy("patient")
-        .agg(
-            F.bool_or(F.col("code") == settings.ckd_code).alias("has_ckd"),
-            F.collect_set("disease_name").alias("names"),
-        )
-    )
+def risk_disease_odds(profiles: DataFrame, diseases: DataFrame) -> DataFrame:
+    """Per named disease, the two-by-two table of :func:`risk_profiles` against CKD, and its odds ratio."""
     # Everyone also counts under a null name, which gives the population's totals from the same pass.
     counts = materialize(
-        profiles.select("has_ckd", F.explode(F.array_append("names", None)).alias("disease_name"))
+        profiles.select("has_ckd", F.explode(F.array_append("risk_diseases", None)).alias("disease_name"))
         .groupBy("disease_name")
         .agg(F.count_if("has_ckd").alias("n_both"), F.count_if(~F.col("has_ckd")).alias("n_disease_only"))
     )
@@ -102,7 +102,7 @@ def risk_group_testing(
 ) -> DataFrame:
     """Per risk disease and year, the affected patients and how many of them had an eGFR test that year."""
     affected = (
-        require_known(risk_diagnoses(diagnoses, diseases), ["dg_year"])
+        attach(require_known(diagnoses, ["patient", "dg_year"]), _named_codes(diseases), ["code"])
         .groupBy("patient", "dg_year")
         .agg(F.collect_set("disease_name").alias("names"))
     )

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.functions.clinical import egfr_per_minute
 from glomera.functions.values import entry_timestamp, lab_number
 from glomera.operators.labs import read_values
-from glomera.operators.relational import evaluate_once, require_known
+from glomera.operators.relational import evaluate_once, require_known, summary_rows
 from glomera.operators.timeline import EVERYONE, Crowded, running
 from glomera.settings import DEFAULTS, Settings
 
@@ -38,12 +38,13 @@ def lab_presence(results: DataFrame, tests: Sequence[int]) -> DataFrame:
 
 def lab_coverage(presence: DataFrame, tests: Sequence[int]) -> DataFrame:
     """Per test, the number and share of the patients of :func:`lab_presence` who ever had it."""
-    coverage = []
-    for code in tests:
+
+    def coverage(code: int) -> Column:
         n_patients = F.count_if(F.col(f"has_{code}") == 1)
         share = F.try_divide(n_patients, F.count("*"))
-        coverage.append(F.struct(F.lit(code).alias("nclp"), n_patients.alias("n_patients"), share.alias("patient_share")))
-    return presence.agg(F.array(*coverage).alias("coverage")).select(F.inline("coverage"))
+        return F.struct(F.lit(code).alias("nclp"), n_patients.alias("n_patients"), share.alias("patient_share"))
+
+    return summary_rows(presence, map(coverage, tests))
 
 
 def missing_targets(labs: DataFrame, bsa: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,7 +87,8 @@ def cohort_funnel(labs: DataFrame, bsa: DataFrame, sexes: DataFrame, settings: S
     is_egfr = F.col("nclp") == settings.egfr_test
     has_unit = is_egfr & F.col("unit").isin(*settings.egfr_units)
     entry = entry_timestamp(F.col("entry_date"), F.col("entry_time"), twelve_hour=settings.legacy)
-    read = evaluate_once(labs, entry=F.when(has_unit, entry), number=F.when(has_unit, lab_number(F.col("value_number"))))
+    number = lab_number(F.col("value_number"))
+    read = evaluate_once(labs, entry=F.when(has_unit, entry), number=F.when(has_unit, number))
     egfr = egfr_per_minute(F.col("number"), settings).alias("egfr")
     kinds = read.groupBy("patient", is_egfr.alias("is_egfr"), has_unit.alias("has_unit"), "entry", egfr).count()
     is_readable = F.col("entry").isNotNull() & F.col("egfr").isNotNull()
@@ -118,4 +120,4 @@ def cohort_funnel(labs: DataFrame, bsa: DataFrame, sexes: DataFrame, settings: S
         )
         for stage_no, (stage, n_rows) in enumerate(rows_left.items(), start=1)
     )
-    return patients.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return summary_rows(patients, stages)

@@ -30,10 +30,35 @@ def mean_attributions(explained: DataFrame) -> DataFrame:
     )
 
 
-def rank_features(features: DataFrame) -> DataFrame:
-    """Add ``importance_rank`` to a table with one row per model feature."""
-    by_importance = Window.orderBy(F.round("mean_abs_phi", _RANK_DECIMALS).desc(), "feature")
-    return features.withColumn("importance_rank", F.row_number().over(by_importance))
+def feature_effects(explained: DataFrame, borders: Mapping[str, Sequence[float]]) -> DataFrame:
+    """The mean attribution per feature and range of its value, which shows the direction of its effect.
+
+    The ranges lie ``above`` one of the feature's ascending ``borders`` and ``up_to`` the next; null is an open
+    end. Rows without a value form a group of their own.
+    """
+    own_borders = constant(borders, "map<string,array<double>>")[F.col("feature")]
+    n_passed = F.size(F.filter(own_borders, lambda border: F.col("feature_value") > border))
+    is_measured = F.col("is_measured")
+    return (
+        attribution_rows(explained, [])
+        .select("feature", "phi", F.col("feature_value").isNotNull().alias("is_measured"), n_passed.alias("range_no"))
+        .groupBy("feature", "is_measured", "range_no")
+        .agg(F.count("*").alias("n_patients"), F.avg("phi").alias("mean_phi"))
+        .select(
+            "feature",
+            is_measured,
+            F.when(is_measured, F.get(own_borders, F.col("range_no") - 1)).alias("above"),
+            F.when(is_measured, F.get(own_borders, F.col("range_no"))).alias("up_to"),
+            "n_patients",
+            "mean_phi",
+        )
+    )
+
+
+def rank_features(features: DataFrame, decimals: int | None = _RANK_DECIMALS) -> DataFrame:
+    """Add ``importance_rank`` to a table with one row per model feature, which is small enough for one task."""
+    score = F.col("mean_abs_phi") if decimals is None else F.round("mean_abs_phi", decimals)
+    return features.withColumn("importance_rank", F.row_number().over(Window.orderBy(score.desc(), "feature")))
 
 
 def explanation_steps(explained: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,15 +84,11 @@ def feature_table(features: Sequence[str], naming: DataFrame) -> DataFrame:
     return name_features(numbered.toDF("feature_no", "feature"), naming).select("feature", "feature_no", "label")
 
 
-def feature_labels(features: Sequence[str], naming: DataFrame) -> dict[str, str]:
-    """The readable label of each of a model's features."""
-    return dict(feature_table(features, naming).select("feature", "label").collect())
-
-
-def top_features(labels: Mapping[str, str], count: int = 5, skip_zero: bool = False) -> Column:
-    """The labels of an explained row's strongest features; ``skip_zero`` leaves out those without effect."""
-    steps = F.filter(_strongest_first(), lambda step: step.phi != 0) if skip_zero else _strongest_first()
+def top_features(features: Sequence[str], naming: DataFrame, count: int = 5, skip_zero: bool = False) -> Column:
+    """The labels of an explained row's strongest ``features``; ``skip_zero`` leaves out those without effect."""
+    labels = {row.feature: row.label for row in feature_table(features, naming).collect()}
     label_of = constant(labels, "map<string,string>")
+    steps = F.filter(_strongest_first(), lambda step: step.phi != 0) if skip_zero else _strongest_first()
     return F.transform(F.slice(steps, 1, count), lambda step: label_of[step.feature])
 
 

@@ -81,7 +81,7 @@ def features_at_targets(
     Each element of ``tests`` also tells when it was ``observed_at``. A BMI counts from the first sample for
     which it is in force, and goes through the same as-of join as the tests, under a null test code.
     """
-    sample_days = results.groupBy("patient", F.col("entry").cast("date").alias("day")).agg(F.min("entry").alias("entry"))
+    sample_days = results.groupBy("patient", _day()).agg(F.min("entry").alias("entry"))
     bmi = require_known(_with_bmi(sample_days.drop("day"), body), ["bmi"]).withColumnRenamed("bmi", "lab_value")
     tests = results.where(~F.col("nclp").isin(*settings.leaking_tests))
     observations = tests.unionByName(bmi, allowMissingColumns=True)
@@ -97,6 +97,13 @@ def features_at_targets(
     )
 
 
+def latest_targets(targets: DataFrame) -> DataFrame:
+    """Each patient's most recent target, the lowest if there are several at that time."""
+    recency = F.struct("g_entry", -F.col("target"))
+    latest = targets.groupBy("patient").agg(F.max_by(F.struct(*targets.columns), recency).alias("latest"))
+    return latest.select("latest.*")
+
+
 def without_times(rows: DataFrame) -> DataFrame:
     """Drop ``observed_at`` from the elements of ``tests``."""
     return rows.withColumn("tests", F.arrays_zip("tests.nclp", "tests.lab_value"))
@@ -108,10 +115,9 @@ def decisive_results(results: DataFrame) -> DataFrame:
     ``is_latest`` marks the former. Days matter because they decide which sample last had a BMI in force.
     Among results of the same time the lowest is the latest.
     """
-    day = F.col("entry").cast("date").alias("day")
     recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp").alias("recency")
     return (
-        results.select("patient", "nclp", day, recency)
+        results.select("patient", "nclp", _day(), recency)
         .groupingSets([["patient", "nclp"], ["patient", "day"]], "patient", "nclp", "day")
         .agg(F.max("recency").alias("last"))
         .select(
@@ -198,6 +204,10 @@ def name_features(rows: DataFrame, naming: DataFrame) -> DataFrame:
     return named.withColumn("label", F.concat_ws("-", "feature", "name")).drop("name")
 
 
+def _day() -> Column:
+    return F.col("entry").cast("date").alias("day")
+
+
 def _with_bmi(rows: DataFrame, body: DataFrame) -> DataFrame:
     """Add the ``bmi`` in force to rows that days and tests bound per patient, so that no history needs cutting."""
     measured = as_of(rows, NOBODY, measure=daily_measures(body).select("patient", "entry", "bmi"))

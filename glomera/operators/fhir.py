@@ -82,7 +82,8 @@ def sort_out_patients(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one parse: the valid Patients, and what was set aside with its ``problem`` and ``content``."""
     is_valid = F.col("problem").isNull()
     content = F.when(F.col("is_malformed"), F.col("payload")).when(~is_valid, F.to_json("resource"))
-    checked = materialize(check_patients(resources(export)).select(*PATIENT_COLUMNS, "problem", content.alias("content")))
+    columns = (*PATIENT_COLUMNS, "problem", content.alias("content"))
+    checked = materialize(check_patients(resources(export)).select(*columns))
     return (
         checked.where(is_valid).select(*PATIENT_COLUMNS),
         checked.where(~is_valid).select("line_id", "entry_no", "problem", "content"),

@@ -17,8 +17,12 @@ _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 def egfr_readings(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every eGFR row in an accepted unit, readable or not, with ``egfr`` per minute and its ``risk_band``."""
     rows = read_values(select_test(labs, settings.egfr_test, settings.egfr_units), settings)
-    egfr = egfr_per_minute(F.col("lab_value"), settings).alias("egfr")
-    scaled = rows.select("patient", "entry", "unit", "lab_value", egfr)
+    return band_results(rows.select("patient", "entry", "unit", "lab_value"), settings)
+
+
+def band_results(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``egfr`` per minute and its ``risk_band`` to typed eGFR results."""
+    scaled = results.withColumn("egfr", egfr_per_minute(F.col("lab_value"), settings))
     return scaled.withColumn("risk_band", risk_band(F.col("egfr"), settings))
 
 
@@ -54,6 +58,13 @@ def egfr_status(egfr: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     ).drop("last")
 
 
+def worse_than_known(incoming: DataFrame, known: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The patients whom a further source of eGFR results puts in a worse risk band than the known results do."""
+    news = egfr_status(incoming, settings).select("patient", "min_egfr", "first_low", "worst_band")
+    before = known.groupBy("patient").agg(F.max("risk_band").alias("known_band"))
+    return news.join(before, "patient", "left").where(F.col("worst_band") > F.zeroifnull("known_band"))
+
+
 def diagnosis_vs_risk(diagnoses: DataFrame, egfr: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``patient, was_diagnosed, risk_band`` for everyone who is diagnosed with CKD, at risk by the lab, or both."""
     at_risk = egfr.where(F.col("risk_band") > 0).groupBy("patient").agg(F.max("risk_band").alias("risk_band"))

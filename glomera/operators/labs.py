@@ -63,11 +63,6 @@ def tidy_panels(panels: DataFrame) -> DataFrame:
     )
 
 
-def panel_results(panels: DataFrame) -> DataFrame:
-    """Panels back in long form, with one row per sample and test."""
-    return panels.select("patient", "entry", F.inline("tests"))
-
-
 def measured_tests(results: DataFrame) -> list[int]:
     """The test codes that occur, ascending. They become column and feature names."""
     found = results.select("nclp").distinct().orderBy("nclp").take(MAX_TEST_CODES + 1)
@@ -76,6 +71,11 @@ def measured_tests(results: DataFrame) -> list[int]:
     return [row.nclp for row in found]
 
 
+def listed_tests(rows: DataFrame) -> list[int]:
+    """The test codes that occur in the rows' ``tests`` lists, ascending."""
+    return measured_tests(rows.select(F.explode("tests.nclp").alias("nclp")))
+
+
 def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
     """Replace ``tests`` by one column per listed code, null where a panel lacks it. Needs no shuffle."""
     kept = [f"`{column}`" for column in panels.columns if column != "tests"]
@@ -83,9 +83,14 @@ def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
     return by_code.selectExpr(*kept, *(f"tests[{code:d}] AS `{code:d}`" for code in codes))
 
 
+def pivoted_tests(wide: DataFrame) -> list[int]:
+    """The test codes that have a column in a table made by :func:`pivot_labs`."""
+    return [int(column) for column in wide.columns if column.removeprefix("-").isdigit()]
+
+
 def unpivot_labs(wide: DataFrame) -> DataFrame:
     """The long form of a table made by :func:`pivot_labs`: ``patient, entry, nclp, lab_value``."""
-    codes = [column for column in wide.columns if column.removeprefix("-").isdigit()]
+    codes = [str(code) for code in pivoted_tests(wide)]
     values = f"CAST(array({', '.join(f'`{code}`' for code in codes)}) AS array<double>)"
     cells = wide.selectExpr("patient", "entry", f"posexplode({values}) AS (position, lab_value)")
     code = F.expr(f"CAST(array({', '.join(codes)}) AS array<int>)[position]")

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glomera.operators.relational import require_known
+from glomera.operators.relational import require_known, summary_rows
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,7 +21,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.count_distinct(column) + (n_filled < n_rows).cast("long")).alias("n_distinct"),
         )
 
-    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    return summary_rows(rows, map(profile, columns))
 
 
 def table_size(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """General building blocks that stay parallel when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,11 @@ def repeat_rows(rows: DataFrame, count: str, chunk_size: int = _COPIES_PER_CHUNK
     return spread.withColumn("copy_no", F.explode(copies)).drop("chunk_start", count)
 
 
+def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from one pass, and all present even if there are no input rows."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def require_known(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which none of the columns is null."""
     known = F.lit(True)

@@ -1,63 +1,82 @@
 """Alerts and per-patient reports for doctors."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.functions.clinical import risk_band
-from glomera.operators.explanations import top_features
+from glomera.operators.relational import summary_rows
 from glomera.settings import DEFAULTS, Settings
 
+_REPORT_COLUMNS = (
+    "patient",
+    "prediction",
+    "risk_band",
+    "recommend",
+    "risk_diseases",
+    "was_diagnosed",
+    "last_entry",
+    "last_egfr",
+    "top_features",
+)
+
 
 def band_predictions(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the ``risk_band`` of each ``prediction``."""
     return scored.withColumn("risk_band", risk_band(F.col("prediction"), settings))
 
 
-def screening_alerts(scores: DataFrame, risk_diseases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def screening_alerts(scores: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Recommend a kidney test to everyone with a low prediction, and always to those with a known cause.
 
-    Both inputs have one row per patient, and a patient may be missing from either.
+    Scores and risk profiles have one row per patient. The result covers all who are scored or have a cause.
     """
     low_prediction = (F.col("prediction") < settings.low_egfr).eqNullSafe(True)
-    return scores.join(risk_diseases, "patient", "full").select(
+    risk_diseases = F.coalesce("risk_diseases", F.array())
+    has_cause = F.size(risk_diseases) > 0
+    screened = scores.join(profiles, "patient", "full").where(F.col("prediction").isNotNull() | has_cause)
+    return screened.select(
         *scores.columns,
         low_prediction.alias("low_prediction"),
-        F.coalesce("risk_diseases", F.array()).alias("risk_diseases"),
-        (low_prediction | F.col("risk_diseases").isNotNull()).alias("recommend"),
+        risk_diseases.alias("risk_diseases"),
+        (low_prediction | has_cause).alias("recommend"),
+        F.col("has_ckd").eqNullSafe(True).cast("int").alias("was_diagnosed"),
     )
 
 
+def threshold_curve(scored: DataFrame, thresholds: Sequence[float], settings: Settings = DEFAULTS) -> DataFrame:
+    """For each threshold, how well "``prediction`` is below it" finds the rows whose ``target`` is low."""
+    is_low = F.col("target") < settings.low_egfr
+
+    def outcome(threshold: float) -> Column:
+        is_flagged = F.col("prediction") < threshold
+        n_flagged, n_found = F.count_if(is_flagged), F.count_if(is_flagged & is_low)
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            n_flagged.alias("n_flagged"),
+            n_found.alias("n_found"),
+            F.try_divide(n_found, F.count_if(is_low)).alias("sensitivity"),
+            (1 - F.try_divide(n_flagged - n_found, F.count_if(~is_low))).alias("specificity"),
+            F.try_divide(n_found, n_flagged).alias("hit_rate"),
+        )
+
+    return summary_rows(scored, map(outcome, thresholds))
+
+
 def explained_alerts(
-    explained: DataFrame,
-    labels: Mapping[str, str],
-    risk_diseases: DataFrame,
-    settings: Settings = DEFAULTS,
-    skip_zero: bool = False,
+    explained: DataFrame, top_features: Column, profiles: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """:func:`screening_alerts` with the labels of each patient's ``top_features``, empty without a prediction."""
-    scores = explained.select("patient", "prediction", top_features(labels, skip_zero=skip_zero).alias("top_features"))
-    alerts = screening_alerts(scores, risk_diseases, settings)
+    """:func:`screening_alerts` with each patient's ``top_features``, an empty list without a prediction."""
+    scores = explained.select("patient", "prediction", top_features.alias("top_features"))
+    alerts = screening_alerts(scores, profiles, settings)
     return alerts.withColumn("top_features", F.coalesce("top_features", F.array()))
 
 
-def patient_report(
-    alerts: DataFrame, diagnosed: DataFrame, status: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """:func:`explained_alerts` with what is on record: the CKD diagnosis and the last measured eGFR."""
-    joined = band_predictions(alerts, settings).join(diagnosed, "patient", "left").join(status, "patient", "left")
-    return joined.select(
-        "patient",
-        "prediction",
-        "risk_band",
-        "recommend",
-        "risk_diseases",
-        F.zeroifnull("was_diagnosed").alias("was_diagnosed"),
-        "last_entry",
-        "last_egfr",
-        "top_features",
-    )
+def patient_report(alerts: DataFrame, status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`explained_alerts` with the predicted risk band and the last measured eGFR."""
+    joined = band_predictions(alerts, settings).join(status, "patient", "left")
+    return joined.select(*_REPORT_COLUMNS)
 
 
 def report_texts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,7 +110,7 @@ def report_texts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         advice,
         F.coalesce(estimate, F.lit("The model gives no estimate, because lab results or the sex are not on record.")),
         _listing("The estimate was moved most by: %s. A missing value can move it too.", "top_features"),
-        _listing("Diagnosed causes of kidney disease, which call for a test whatever the estimate: %s.", "risk_diseases"),
+        _listing("Diagnosed causes of kidney disease, which always call for a test: %s.", "risk_diseases"),
         F.coalesce(measured, F.lit("The screening found no usable eGFR measurement.")),
         F.when(F.col("was_diagnosed") == 1, "Chronic kidney disease is mentioned in the reports.").otherwise(
             "No diagnosis of chronic kidney disease is on record."

@@ -19,7 +19,7 @@ _MAX_BUCKET_PHRASES = 256
 
 
 def contained_phrases(
-    texts: DataFrame, phrases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    texts: DataFrame, phrases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, block_size: int = 1024
 ) -> DataFrame:
     """One row per occurrence of a non-empty ``phrase`` in a ``text``: its ``text_id`` and the phrase's row.
 
@@ -31,20 +31,23 @@ def contained_phrases(
     length = F.length("phrase")
     phrases = materialize(phrases.where(length > 0))
     strategy = lookup_strategy(phrases, "phrase", max_broadcast_bytes)
-    widths = _anchor_widths(phrases.agg(F.min(length)).first()[0] or _SELECTIVE_WIDTH)
+    shortest, longest = phrases.agg(F.min(length), F.max(length)).first()
+    widths = _anchor_widths(shortest or _SELECTIVE_WIDTH)
+    stride = max(block_size, longest or 0)
+    blocks = _blocks(texts, stride, overlap=longest or 0)
 
     widest_fit = F.coalesce(*(F.when(length >= width, width) for width in reversed(widths)))
-    anchors = phrases.groupBy(F.left("phrase", widest_fit).alias("anchor")).agg(
-        F.collect_set(length).alias("lengths")
-    )
+    anchors = phrases.groupBy(F.left("phrase", widest_fit).alias("anchor")).agg(F.collect_set(length).alias("lengths"))
     windows = F.array(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{width}}})).")) for width in widths))
-    positions = texts.select("text_id", F.explode(windows).alias("windows")).select(
-        "text_id", F.posexplode("windows").alias("offset", "anchor")
+    positions = (
+        blocks.select("text_id", "block", F.explode(windows).alias("windows"))
+        .select("text_id", "block", F.posexplode("windows").alias("offset", "anchor"))
+        .where(F.col("offset") < stride)
     )
-    starts = attach(positions, anchors.hint(strategy), ["anchor"]).select("text_id", "offset", "lengths")
     candidates = (
-        starts.join(texts.hint("merge"), "text_id")
-        .select("text_id", "text", "offset", F.explode("lengths").alias("length"))
+        attach(positions, anchors.hint(strategy), ["anchor"])
+        .join(blocks.hint("merge"), ["text_id", "block"])
+        .withColumn("length", F.explode("lengths"))
         .select("text_id", F.col("text").substr(F.col("offset") + 1, F.col("length")).alias("phrase"))
     )
     return attach(candidates, phrases.hint(strategy), ["phrase"])
@@ -92,6 +95,13 @@ def near_phrases(
     return measured.where(F.col("distance").between(0, max_distance))
 
 
+def _blocks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
+    """Whole texts as overlapping blocks, because finding a position costs as much as the text before it."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(stride))
+    blocks = texts.select("text_id", "text", F.explode(starts).alias("block"))
+    return blocks.withColumn("text", F.col("text").substr(F.col("block"), F.lit(stride + overlap)))
+
+
 def _anchor_widths(shortest_phrase: int) -> list[int]:
     """Few widths such that every phrase has one of at least half its length, or a selective one."""
     widths = [min(shortest_phrase, 2 * _SELECTIVE_WIDTH)]

@@ -6,7 +6,7 @@ is cut into calendar days that different tasks sort, and each day opens with a s
 before it. Times are whole seconds, so one day of a de-duplicated series is bounded whatever the size
 of the table, and the summaries are bounded by the calendar.
 
-Every input has the columns ``patient`` and ``entry`` (its time).
+Every input has the columns ``patient``, which is never null, and ``entry``, its time.
 """
 
 from collections.abc import Callable
@@ -127,9 +127,8 @@ def latest_values(
 
 def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
     """Cut crowded patients' events into days; a day with a moment opens with each item's last earlier value."""
-    own = crowded.cut(
-        events.where(crowded.includes_row).groupBy("patient", "entry", "item", "moment").agg(F.min("value").alias("value"))
-    )
+    same_event = events.where(crowded.includes_row).groupBy("patient", "entry", "item", "moment")
+    own = crowded.cut(same_event.agg(F.min("value").alias("value")))
     daily = own.groupBy("patient", "piece", "item", F.col("moment").isNotNull().alias("is_moment")).agg(
         F.max("entry").alias("entry"), F.max_by("value", "entry").alias("value")
     )

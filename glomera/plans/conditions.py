@@ -23,6 +23,12 @@ def codes_per_disease(spark: SparkSession, source: str, settings: Settings = DEF
     return conditions.codes_per_disease(Study(spark, source).extract("relevant_diseases"), settings)
 
 
+def disease_code_usage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many patients have each code of the risk list, which shows the entries that can never raise an alert."""
+    listed = codes_per_disease(spark, source, settings)
+    return conditions.disease_code_usage(listed, Study(spark, source, settings).diagnoses)
+
+
 def flag_relevant_codes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every patient's codes set against the list of risk diseases, including listed codes that nobody has."""
     study = Study(spark, source, settings)
@@ -43,7 +49,7 @@ def comorbidity_table(spark: SparkSession, source: str, settings: Settings = DEF
 def risk_disease_odds(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How strongly each listed risk disease goes with diagnosed CKD."""
     study = Study(spark, source, settings)
-    return conditions.risk_disease_odds(study.diagnoses, study.extract("relevant_diseases"), settings)
+    return conditions.risk_disease_odds(study.risk_profiles, study.extract("relevant_diseases"))
 
 
 def risk_group_testing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

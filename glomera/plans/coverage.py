@@ -69,7 +69,8 @@ def retest_intervals(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def feature_staleness(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each lab feature is known in the training rows, and how old its value is."""
-    return lab_statistics.feature_staleness(Study(spark, source, settings).timed_features)
+    study = Study(spark, source, settings)
+    return lab_statistics.feature_staleness(study.features_at(study.targets))
 
 
 def target_leak_check(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

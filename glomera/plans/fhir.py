@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.operators import fhir
+from glomera.operators import fhir, kidney, labs
+from glomera.settings import DEFAULTS, Settings
 from glomera.sources.fhir_files import read_fhir_files
-from glomera.sources.store import MergedTable, store_table
+from glomera.sources.store import MergedTable, output_table
 from glomera.sources.workspace import output_folder
 from glomera.streaming.feeds import split_loads
 from glomera.study import Study
@@ -16,10 +17,10 @@ def fhir_patients_ingest(
 ) -> DataFrame:
     """Store valid Patients as typed rows in ``fhir_patients``, and all that is unusable in ``fhir_rejects``."""
     output = output_folder(spark, output)
+    table = output_table(spark, output, "fhir_patients", replace)
     patients, rejects = fhir.sort_out_patients(_export(spark, source, files))
-    stored = store_table(patients, output, "fhir_patients", replace)
-    store_table(rejects, output, "fhir_rejects", replace)
-    return stored
+    output_table(spark, output, "fhir_rejects", replace=True).write(rejects)
+    return table.write(patients)
 
 
 def fhir_patient_upsert(
@@ -52,6 +53,15 @@ def fhir_observation_labs(
     return fhir.observation_labs(_export(spark, source, files), system)
 
 
+def fhir_new_risks(
+    spark: SparkSession, source: str, files: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Patients whose FHIR Observations show worse kidney function than anything in the lab extract."""
+    observed = fhir.observation_labs(_export(spark, source, files))
+    incoming = kidney.band_results(labs.select_test(observed, settings.egfr_test, settings.egfr_units), settings)
+    return kidney.worse_than_known(incoming, kidney.egfr_readings(Study(spark, source).labs, settings), settings)
+
+
 def fhir_sex_agreement(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
     """FHIR gender against the recorded sex, to see where the export could fill or contradict it."""
     versions = fhir.valid_patients(_export(spark, source, files))

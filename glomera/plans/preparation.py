@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from glomera.operators import body, diagnoses, explanations, features, labs, profiling
 from glomera.settings import DEFAULTS, Settings
-from glomera.sources.store import store_table
+from glomera.sources.catalog import publish_table
+from glomera.sources.store import output_table
 from glomera.sources.workspace import output_folder
 from glomera.study import PreparedStudy, Study
 
@@ -19,11 +20,22 @@ logger = logging.getLogger(__name__)
 
 
 def preparation_run(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
-    """Store all five prepared tables, keeping those that are up to date, and count their rows and patients."""
-    tables = PreparedStudy(spark, source, output_folder(spark, output), settings).tables()
-    sizes = (profiling.table_size(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    """Store all five prepared tables, keeping those that are up to date, and count their rows and patients.
+
+    With ``publish_in``, a catalog namespace, the tables also become readable there under their names.
+    """
+    study = PreparedStudy(spark, source, output_folder(spark, output), settings)
+    sizes = []
+    for name, table in study.tables().items():
+        sizes.append(profiling.table_size(table).select(F.lit(name).alias("table_name"), "*"))
+        if publish_in:
+            publish_table(study.stored_table(name), f"{publish_in}.{name}")
     return reduce(DataFrame.unionByName, sizes)
 
 
@@ -32,7 +44,7 @@ def diagnoses_build(
 ) -> DataFrame:
     """Store ``diagnoses``: the three-character codes of each patient and year, read from free text."""
     study = Study(spark, source, settings).require("dg_from_report", "mkn_10")
-    stored = store_table(study.diagnoses, output, "diagnoses", replace)
+    stored = output_table(spark, output, "diagnoses", replace).write(study.diagnoses)
     size = diagnoses.case_count(stored, settings).first()
     logger.info("diagnoses holds %d rows; %d patients have %s", *size, settings.ckd_code)
     return stored
@@ -48,7 +60,7 @@ def lab_quality_audit(
 ) -> DataFrame:
     """Store unusable lab rows in ``lab_quarantine``, and count all rows by test, unit and outcome."""
     study = Study(spark, source, settings).require("labs_all")
-    quarantine = store_table(labs.unusable_rows(study.labs, settings), output, "lab_quarantine", replace)
+    quarantine = output_table(spark, output, "lab_quarantine", replace).write(labs.unusable_rows(study.labs, settings))
     return labs.audit_outcomes(study.labs, quarantine, settings)
 
 
@@ -57,7 +69,7 @@ def lab_panels(
 ) -> DataFrame:
     """One row per lab sample with its list of tests; stores them with a column per test as ``pivot_lab_data``."""
     study = Study(spark, source, settings).require("labs_all")
-    store_table(study.wide_panels, output, "pivot_lab_data", replace)
+    output_table(spark, output, "pivot_lab_data", replace).write(study.wide_panels)
     return study.stored_panels
 
 
@@ -91,7 +103,7 @@ def labeled_dataset(
 ) -> DataFrame:
     """Store ``labeled_dataset``: every panel with label, sex and body measurement. Returns it without the tests."""
     study = Study(spark, source, settings).require(*PreparedStudy.EXTRACTS)
-    stored = store_table(study.wide_labeled, output, "labeled_dataset", replace)
+    stored = output_table(spark, output, "labeled_dataset", replace).write(study.wide_labeled)
     return stored.select("patient", "entry", "n_tests", "ckd", "sex", "measure_date", "bmi", "weight_kg", "height")
 
 
@@ -100,7 +112,7 @@ def egfr_results(
 ) -> DataFrame:
     """Store ``nclp_patients``: eGFR results per minute, with body surface area and risk band."""
     study = Study(spark, source, settings).require("labs_all", "bmi_dataset")
-    return store_table(study.egfr, output, "nclp_patients", replace)
+    return output_table(spark, output, "nclp_patients", replace).write(study.egfr)
 
 
 def target_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glomera.operators import profiling, reports
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.workspace import with_true_size
 from glomera.study import Study
 
 
@@ -58,7 +59,7 @@ def yearly_prevalence(spark: SparkSession, source: str, settings: Settings = DEF
 def ckd_definition_overlap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the number of CKD patients depends on which definition is applied."""
     study = Study(spark, source, settings)
-    return reports.ckd_definition_overlap(study.reports, study.dictionary, settings)
+    return reports.ckd_definition_overlap(study.reports, with_true_size(study.dictionary), settings)
 
 
 def patient_timeline(

@@ -7,10 +7,10 @@ from glomera.models.boosting import EgfrModel
 from glomera.models.encoding import FeatureSpace
 from glomera.models.selection import select_features
 from glomera.models.validation import errors_by_tree_count, split_rows
-from glomera.operators import diagnoses, explanations, features, kidney, screening
+from glomera.operators import explanations, features, kidney, screening
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import fingerprint
-from glomera.sources.store import StoredTable, Version, VersionedFolder, store_table
+from glomera.sources.store import Version, VersionedFolder, output_table
 from glomera.sources.workspace import output_folder
 from glomera.study import PreparedStudy, Study, digest
 
@@ -33,7 +33,7 @@ def screening_run(
         known = split_rows(rows, settings.training).where(~F.col("is_validation"))
         return select_features(known, study.feature_names, settings)
 
-    selection = StoredTable(spark, f"{study.output}/feature_selection").ensure(label, select)
+    selection = study.stored_table("feature_selection").ensure(label, select)
 
     def fit(version: Version) -> None:
         kept = [row.feature for row in selection.where(F.col("dropped_at").isNull()).collect()]
@@ -43,13 +43,13 @@ def screening_run(
 
     def report() -> DataFrame:
         model = EgfrModel.load(spark, saved.path)
-        labels = explanations.feature_labels(model.split_features, naming)
+        strongest = explanations.top_features(model.split_features, naming, skip_zero=True)
         explained = model.explain(study.current_features)
-        alerts = screening.explained_alerts(explained, labels, study.risk_diseases, settings, skip_zero=True)
+        alerts = screening.explained_alerts(explained, strongest, study.risk_profiles, settings)
         return alerts.select("patient", "risk_diseases", "prediction", "recommend", "top_features")
 
     lists = fingerprint(naming, study.extract("relevant_diseases"))
-    return StoredTable(spark, f"{study.output}/screening_report").ensure(digest(label, saved.number, lists), report)
+    return study.stored_table("screening_report").ensure(digest(label, saved.number, lists), report)
 
 
 def score_patients(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,6 +69,12 @@ def shap_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     return explanations.rank_features(named.select("feature", "label", "mean_abs_phi", "n_measured"))
 
 
+def feature_effects(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How low, high and missing values of each feature move the deployed model's predictions."""
+    study = Study(spark, source, settings)
+    return explanations.feature_effects(_explained(study), study.deployed_model.borders)
+
+
 def explain_predictions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each patient with a low prediction, the steps that lead from the base value to it."""
     study = Study(spark, source, settings)
@@ -80,7 +86,7 @@ def explain_predictions(spark: SparkSession, source: str, settings: Settings = D
 def screening_alerts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recommend a kidney test when the deployed model predicts low function or a known cause is diagnosed."""
     study = Study(spark, source, settings)
-    return screening.screening_alerts(_scores(study), study.risk_diseases, settings)
+    return screening.screening_alerts(_scores(study), study.risk_profiles, settings).drop("was_diagnosed")
 
 
 def patient_report(
@@ -89,7 +95,7 @@ def patient_report(
     """Store ``patient_report``: prediction, advice, reasons, last measured eGFR and the strongest features."""
     study = Study(spark, source, settings)
     study.require(*PreparedStudy.EXTRACTS, "egfr_trees", "relevant_diseases", "nclp_naming")
-    return store_table(_reports(study), output, "patient_report", replace)
+    return output_table(spark, output, "patient_report", replace).write(_reports(study))
 
 
 def patient_report_texts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,6 +110,13 @@ def deployed_model_error(spark: SparkSession, source: str, settings: Settings =
     return errors_by_tree_count(outputs.withColumn("lab_year", F.year("g_entry")), "lab_year")
 
 
+def alert_threshold_curve(spark: SparkSession, source: str, step: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each alert threshold would find and cost, judged on every patient's latest measured eGFR."""
+    study = Study(spark, source, settings)
+    scored = study.deployed_model.score(study.features_at(features.latest_targets(study.targets)))
+    return screening.threshold_curve(scored, range(step, int(settings.egfr_cap) + 1, step), settings)
+
+
 def _scores(study: Study) -> DataFrame:
     return study.deployed_model.score(study.current_features).select("patient", "prediction")
 
@@ -113,8 +126,6 @@ def _explained(study: Study) -> DataFrame:
 
 
 def _reports(study: Study) -> DataFrame:
-    settings = study.settings
-    labels = explanations.feature_labels(study.deployed_model.features, study.extract("nclp_naming"))
-    alerts = screening.explained_alerts(_explained(study), labels, study.risk_diseases, settings)
-    diagnosed = diagnoses.diagnosed_patients(study.diagnoses, settings)
-    return screening.patient_report(alerts, diagnosed, kidney.egfr_status(study.egfr, settings), settings)
+    strongest = explanations.top_features(study.deployed_model.features, study.extract("nclp_naming"))
+    alerts = screening.explained_alerts(_explained(study), strongest, study.risk_profiles, study.settings)
+    return screening.patient_report(alerts, kidney.egfr_status(study.egfr, study.settings), study.settings)

@@ -1,20 +1,9 @@
--- uses: training_features, tree_levels
-WITH inputs AS (
-    SELECT patient, g_entry, target, nclp::VARCHAR AS feature, lab_value AS feature_value FROM known_values
-    UNION ALL SELECT patient, g_entry, target, 'BMI', bmi FROM training_features
-    UNION ALL SELECT patient, g_entry, target, 'Sex', (sex = 'M')::DOUBLE FROM training_features
-), row_leaves AS (
-    SELECT patient, g_entry, target, tree_id,
-        sum(CASE WHEN feature_value > border THEN 1 << level ELSE 0 END)::INT AS leaf
-    FROM (SELECT patient, g_entry, target, l.* FROM training_features, tree_levels l)
-    LEFT JOIN inputs USING (patient, g_entry, target, feature)
-    GROUP BY ALL
-), staged AS (
+-- uses: tree_outputs
+SELECT lab_year, n_trees, count(*) AS n_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
+FROM (
     SELECT year(g_entry)::INT AS lab_year, (row_number() OVER so_far)::INT AS n_trees,
-        sum(leaf_values[leaf + 1]) OVER so_far - target AS miss
-    FROM row_leaves JOIN egfr_trees USING (tree_id)
+        sum(leaf_value) OVER so_far - target AS miss
+    FROM tree_outputs
     WINDOW so_far AS (PARTITION BY patient, g_entry, target ORDER BY tree_id)
 )
-SELECT lab_year, n_trees, count(*) AS n_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
-FROM staged
 GROUP BY ALL

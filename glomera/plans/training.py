@@ -25,9 +25,7 @@ logger = logging.getLogger(__name__)
 
 def validation_split(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which training rows are held out. A patient's rows are all on one side, the same one in every run."""
-    study = Study(spark, source, settings)
-    targets = features.targets_with_sex(features.target_events(study.egfr), study.sexes)
-    return split_rows(targets.select(*TRAINING_KEYS), settings.training)
+    return split_rows(Study(spark, source, settings).targets.select(*TRAINING_KEYS), settings.training)
 
 
 def assemble_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +64,7 @@ def egfr_model_shap(
     rows = materialize(Study(spark, source, settings).training_rows)
     model = _fit(rows, settings)
     _save(model, output, "final_model")
-    pairs = F.arrays_zip("contributions.feature", "contributions.phi").cast("array<struct<feature:string,phi:double>>")
+    pairs = F.arrays_zip("contributions.feature", "contributions.phi")
     return model.explain(rows).select(*TRAINING_KEYS, "prediction", "base_value", pairs.alias("contributions"))
 
 
@@ -75,8 +73,9 @@ def egfr_model_importance(spark: SparkSession, source: str, settings: Settings =
     study = Study(spark, source, settings)
     rows = materialize(study.training_rows)
     scores = explanations.mean_attributions(_fit(rows, settings).explain(rows))
-    named = explanations.feature_table(study.feature_names, study.extract("nclp_naming")).join(scores, "feature", "left")
-    return explanations.rank_features(named.select("feature", "label", "mean_abs_phi").fillna(0.0))
+    named = explanations.feature_table(study.feature_names, study.extract("nclp_naming"))
+    scored = named.join(scores, "feature", "left").select("feature", "label", "mean_abs_phi").fillna(0.0)
+    return explanations.rank_features(scored, decimals=None)
 
 
 def feature_elimination(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ extract, or ``catalog:<namespace>`` for the tables of a Spark catalog; ``catalog
 current namespace.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -66,11 +67,14 @@ def check_extracts(spark: SparkSession, source: str, names: Iterable[str]) -> No
 
 
 def fingerprint(*tables: DataFrame) -> str:
-    """A short text that changes when a file behind the tables is added, removed or rewritten."""
-    files = sorted({path for table in tables for path in table.inputFiles()})
-    if not files:
-        return "empty"
-    listing = tables[0].sparkSession.read.format("binaryFile").load(files)
+    """A short text that changes when a file behind the tables is added, removed or rewritten.
+
+    Nothing shows whether a table without files has changed, so with one the text is new every time.
+    """
+    files = [table.inputFiles() for table in tables]
+    if not all(files):
+        return uuid.uuid4().hex
+    listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(set().union(*files)))
     return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0].lower()
 
 

@@ -87,10 +87,8 @@ class StoredTable:
         """The table's rows."""
         return self._scan(self.history.versions()[-1:])
 
-    def write(self, rows: DataFrame, replace: bool = False) -> DataFrame:
-        """Store the rows and return them as stored."""
-        if not replace and self.history.latest():
-            raise TableExistsError(f"{self.history.folder} exists; pass replace=True to supersede it")
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as the table's new content and return them as stored."""
         return self._scan([self.history.add(_SNAPSHOT, lambda version: self._save(rows, version))])
 
     def ensure(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -137,7 +135,7 @@ class MergedTable(StoredTable):
         if load == _SNAPSHOT:
             raise ValueError(f"a load cannot be named {_SNAPSHOT!r}")
         if len(self._live_versions()) >= self._max_parts:
-            self.write(self._combine(self.parts()), replace=True)
+            self.write(self.read())
         return self._scan([self.history.add(load, lambda version: self._save(rows, version))])
 
     def parts(self) -> DataFrame:
@@ -189,7 +187,9 @@ class UpsertTable:
         return newest.select(*self._keys, "newest.*")
 
 
-def store_table(rows: DataFrame, output: str | None, name: str, replace: bool = False) -> DataFrame:
-    """Store rows as the table ``name`` of a job's output folder and return them as stored."""
-    spark = rows.sparkSession
-    return StoredTable(spark, f"{output_folder(spark, output)}/{name}").write(rows, replace)
+def output_table(spark: SparkSession, output: str | None, name: str, replace: bool = False) -> StoredTable:
+    """The table ``name`` in a job's output folder. Fails before any work is done if it exists and must stay."""
+    table = StoredTable(spark, f"{output_folder(spark, output)}/{name}")
+    if not replace and table.history.latest():
+        raise TableExistsError(f"{table.history.folder} exists; pass replace=True to supersede it")
+    return table

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default limit for broadcasting.
+_KNOWN_SMALL_BYTES = 10 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
@@ -12,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="glomera-"))
     return context.getCheckpointDir()
@@ -34,3 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """A lookup table whose real size Spark knows when it plans a join with it.
+
+    Spark takes an aggregate to be as large as its input, and so would shuffle the other side of the join
+    before it learns better. Once stored, the lookup is broadcast if it is small and shuffled if it is not.
+    """
+    estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return lookup if estimate <= _KNOWN_SMALL_BYTES else materialize(lookup)

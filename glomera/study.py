@@ -13,7 +13,7 @@ from glomera.operators.timeline import Crowded
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import check_extracts, fingerprint, scan_table
 from glomera.sources.store import StoredTable
-from glomera.sources.workspace import materialize
+from glomera.sources.workspace import materialize, with_true_size
 
 
 class Study:
@@ -56,7 +56,7 @@ class Study:
     @cached_property
     def panels(self) -> DataFrame:
         """One row per lab sample."""
-        return labs.lab_panels(labs.clean_labs(self.labs, self.settings), self.crowded)
+        return labs.lab_panels(self.results, self.crowded)
 
     @cached_property
     def body(self) -> DataFrame:
@@ -82,7 +82,7 @@ class Study:
     @cached_property
     def coded_lines(self) -> DataFrame:
         """The codes of every report line."""
-        return diagnoses.coded_lines(self.reports, self.dictionary, self.settings)
+        return diagnoses.coded_lines(self.reports, with_true_size(self.dictionary), self.settings)
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -95,9 +95,9 @@ class Study:
         return diagnoses.year_labels(self.diagnoses, self.settings)
 
     @cached_property
-    def risk_diseases(self) -> DataFrame:
-        """The known causes of CKD that each patient has."""
-        return conditions.patient_risk_diseases(self.diagnoses, self.extract("relevant_diseases"))
+    def risk_profiles(self) -> DataFrame:
+        """Whether each patient is diagnosed with CKD, and with which of its known causes."""
+        return conditions.risk_profiles(self.diagnoses, self.extract("relevant_diseases"), self.settings)
 
     @cached_property
     def egfr(self) -> DataFrame:
@@ -110,15 +110,18 @@ class Study:
         return self.results
 
     @cached_property
-    def timed_features(self) -> DataFrame:
-        """The training rows, with the time at which each test value was observed."""
-        targets = features.targets_with_sex(features.target_events(self.egfr), self.sexes)
+    def targets(self) -> DataFrame:
+        """The eGFR results that become training rows, with the patient's sex."""
+        return features.targets_with_sex(features.target_events(self.egfr), self.sexes)
+
+    def features_at(self, targets: DataFrame) -> DataFrame:
+        """Some or all :attr:`targets` with the features known at their time, and when each test was observed."""
         return features.features_at_targets(targets, self.history, self.body, self.settings, self.crowded)
 
     @cached_property
     def training_rows(self) -> DataFrame:
         """Each eGFR result with the features known at its time."""
-        return features.without_times(self.timed_features)
+        return features.without_times(self.features_at(self.targets))
 
     @cached_property
     def current_features(self) -> DataFrame:
@@ -128,7 +131,7 @@ class Study:
     @cached_property
     def feature_names(self) -> list[str]:
         """All model features in text order."""
-        return features.feature_names(labs.measured_tests(self.history), self.settings)
+        return features.feature_names(labs.measured_tests(self.results), self.settings)
 
     @cached_property
     def deployed_model(self) -> DeployedModel:
@@ -153,7 +156,7 @@ class Study:
 
     @cached_property
     def _panel_codes(self) -> list[int]:
-        return labs.measured_tests(labs.panel_results(self.stored_panels))
+        return labs.listed_tests(self.stored_panels)
 
 
 class PreparedStudy(Study):
@@ -172,6 +175,10 @@ class PreparedStudy(Study):
         shaping = replace(settings, training=DEFAULTS.training, crowded_rows=DEFAULTS.crowded_rows)
         self.label = digest(fingerprint(*map(self.extract, self.EXTRACTS)), shaping)
 
+    def stored_table(self, name: str) -> StoredTable:
+        """The place of a table under ``output``."""
+        return StoredTable(self.spark, f"{self.output}/{name}")
+
     def tables(self) -> dict[str, DataFrame]:
         """The five tables by name, each built and stored first unless it is up to date."""
         return {
@@ -214,11 +221,16 @@ class PreparedStudy(Study):
 
     @cached_property
     def history(self) -> DataFrame:
-        """The panels in long form, so that raw lab rows are parsed only once."""
-        return labs.panel_results(self.stored_panels)
+        """The stored panels in long form, so that raw lab rows are not parsed again."""
+        return labs.unpivot_labs(self.wide_panels)
+
+    @cached_property
+    def feature_names(self) -> list[str]:
+        """All model features in text order, read off the columns of the stored panels."""
+        return features.feature_names(labs.pivoted_tests(self.wide_panels), self.settings)
 
     def _stored(self, name: str, plan: Callable[[Study], DataFrame]) -> DataFrame:
-        return StoredTable(self.spark, f"{self.output}/{name}").ensure(self.label, lambda: plan(self))
+        return self.stored_table(name).ensure(self.label, lambda: plan(self))
 
 
 def digest(*parts: object) -> str:

@@ -89,6 +89,10 @@ def _patient(resource_id="1", **members) -> dict:
     return {"resourceType": "Patient", "id": resource_id, **members}
 
 
+def _bundle(entries) -> dict:
+    return {"resourceType": "Bundle", "entry": entries}
+
+
 def _observation(**members) -> dict:
     return {
         "resourceType": "Observation",
@@ -112,13 +116,15 @@ DOCUMENTS = [
     *(_patient("5", name=name) for name in ("x", {}, ["x"], [None], [[]], [{"family": 1}], [{"given": "x"}])),
     _patient("5", name=[{"given": ["a", 1]}]),
     _patient("6", telecom=[{"value": 5}]),
-    {"resourceType": "Bundle", "entry": [{}, None, 5, {"resource": None}, {"resource": _patient("7")}]},
-    {"resourceType": "Bundle", "entry": [{"resource": {"resourceType": "Bundle", "entry": [{"resource": _patient()}]}}]},
-    {"resourceType": "Bundle", "entry": {"resource": _patient()}},
+    _bundle([{}, None, 5, {"resource": None}, {"resource": _patient("7")}]),
+    _bundle([{"resource": _bundle([{"resource": _patient()}])}]),
+    _bundle({"resource": _patient()}),
     [_patient()],
     "text",
     None,
     _observation(),
+    _observation(valueQuantity={"value": 0.9, "unit": "ml/s/spt"}),
+    _observation(valueQuantity={"value": 0.9, "unit": "ml/s/spt"}, subject={"reference": "Patient/7"}),
     _observation(valueQuantity={"value": 1.5e-7, "unit": "g"}, id="o"),
     _observation(valueQuantity={"value": "1"}),
     _observation(valueQuantity={"value": True}),

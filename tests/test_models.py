@@ -39,8 +39,8 @@ def model(rows):
 
 def test_categories_and_missing_values_are_learned_and_attributed(rows, model):
     for row in model.explain(rows).collect():
-        values = dict(row.tests)
-        phi = {"1": 40 * (values[1] - 1 / 2), "2": 10 * ((2 not in values) - 1 / 2), "Sex": 20 * ((row.sex == "M") - 1 / 3)}
+        values, is_male = dict(row.tests), row.sex == "M"
+        phi = {"1": 40 * (values[1] - 1 / 2), "2": 10 * ((2 not in values) - 1 / 2), "Sex": 20 * (is_male - 1 / 3)}
         assert row.prediction == pytest.approx(row.target)
         assert row.base_value == pytest.approx(20 + 20 / 3 + 5)
         assert {item.feature: item.phi for item in row.contributions} == pytest.approx(phi)

@@ -61,8 +61,9 @@ def test_a_stopped_run_keeps_finished_tables_and_builds_the_rest(spark, awkward_
         if name in ("pivot_lab_data", "labeled_dataset"):
             assert_matches_definition(labs.unpivot_labs(stored), awkward_source, "panel_values")
 
-    assert_same_rows(preparation.preparation_run(spark, awkward_source, str(tmp_path)), counts)
+    assert_same_rows(preparation.preparation_run(spark, awkward_source, str(tmp_path), publish_in="default"), counts)
     assert finished(tmp_path) == after
+    assert_same_rows(spark.table("diagnoses"), expected["diagnoses"])
 
 
 def test_changed_input_or_settings_are_never_answered_from_old_tables(spark, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from glomera.sources.catalog import publish_table, save_table
-from glomera.sources.store import MergedTable, StoredTable, TableExistsError, UpsertTable
+from glomera.sources.store import MergedTable, StoredTable, TableExistsError, UpsertTable, output_table
 from glomera.sources.workspace import materialize
 from tests.support import assert_same_rows
 
@@ -22,11 +22,11 @@ def lowest(pairs):
 
 
 def test_a_table_is_replaced_only_on_request_and_readers_keep_their_version(spark, rows, tmp_path):
-    first = StoredTable(spark, str(tmp_path)).write(rows((1, 1)))
+    first = output_table(spark, str(tmp_path), "pairs").write(rows((1, 1)))
     with pytest.raises(TableExistsError):
-        StoredTable(spark, str(tmp_path)).write(rows((2, 2)))
-    StoredTable(spark, str(tmp_path)).write(rows((3, 3)), replace=True)
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), [(3, 3)])
+        output_table(spark, str(tmp_path), "pairs")
+    output_table(spark, str(tmp_path), "pairs", replace=True).write(rows((3, 3)))
+    assert_same_rows(StoredTable(spark, str(tmp_path / "pairs")).read(), [(3, 3)])
     assert_same_rows(first, [(1, 1)])
 
 
@@ -86,6 +86,6 @@ def test_a_catalog_table_is_never_overwritten(spark, rows):
 def test_publishing_points_a_view_at_the_newest_version(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for value in (1, 2):
-        table.write(rows((1, value)), replace=True)
+        table.write(rows((1, value)))
         publish_table(table, "published_pairs")
         assert_same_rows(spark.table("published_pairs"), [(1, value)])

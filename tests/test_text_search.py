@@ -36,10 +36,12 @@ def test_every_occurrence_is_found(spark, shortest, max_broadcast_bytes):
     texts = random_texts(1, 60, 0, 60)
     phrases = {*random_texts(2, 40, shortest, 9), *(text[3:] for text in texts if len(text) > 12), texts[-1] * 2}
     phrases = [phrase for phrase in phrases if len(phrase) >= shortest]
+    texts.append("".join(texts))
     found = contained_phrases(
         spark.createDataFrame(list(enumerate(texts)), "text_id int, text string"),
         spark.createDataFrame([(phrase,) for phrase in phrases], "phrase string"),
         max_broadcast_bytes,
+        block_size=1,
     )
     expected = [
         (text_id, phrase)

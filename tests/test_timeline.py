@@ -37,10 +37,11 @@ def test_running_totals(spark, crowded, rows):
     states=st.dictionaries(st.tuples(patients, times), st.none() | numbers, min_size=4, max_size=12),
 )
 def test_as_of_takes_the_whole_latest_state(spark, crowded, rows, states):
+    changes = [(*key, value) for key, value in states.items()]
     result = as_of(
         spark.createDataFrame(rows, "patient long, entry timestamp_ntz"),
         crowded,
-        state=spark.createDataFrame([(*key, v) for key, v in states.items()], "patient long, entry timestamp_ntz, v double"),
+        state=spark.createDataFrame(changes, "patient long, entry timestamp_ntz, value double"),
         always=spark.createDataFrame([(1, "x"), (9, "y")], "patient long, name string"),
     )
     expected = []
@@ -71,7 +72,8 @@ def test_latest_values_takes_each_item_separately(spark, configure, crowded, bat
     for patient, time, tag in moments:
         known = []
         for code in (None, -1, 0, 7):
-            history = [(when, -value) for who, when, item, value in observed if (who, item) == (patient, code) and when <= time]
+            own = [(when, -value) for who, when, item, value in observed if (who, item) == (patient, code)]
+            history = [observation for observation in own if observation[0] <= time]
             if history:
                 known.append((code, -max(history)[1], max(history)[0]))
         expected.append((patient, time, tag, known))

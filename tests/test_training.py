@@ -70,7 +70,8 @@ def test_attributions_add_up_and_rank_the_features(spark, medium_source, trainin
     assert np.allclose(rows.base_value + phi.sum(axis=1), rows.prediction, rtol=0, atol=1e-9)
 
     ranked = training.egfr_model_importance(spark, medium_source)
-    assert_same_rows(ranked.select("feature", "label"), defined(medium_source, "feature_labels").drop_columns("feature_no"))
+    labels = defined(medium_source, "feature_labels").drop_columns("feature_no")
+    assert_same_rows(ranked.select("feature", "label"), labels)
     ranking = to_pandas(ranked).sort_values("importance_rank").set_index("feature")
     assert list(ranking.importance_rank) == list(range(1, len(ranking) + 1))
     assert ranking.mean_abs_phi.is_monotonic_decreasing and "3086" in ranking.index[:5]
