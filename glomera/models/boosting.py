@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.functions.values import constant
-from glomera.models.encoding import FeatureSpace, zip_contributions
+from glomera.models.encoding import MISSING, FeatureSpace, zip_contributions
 from glomera.models.tree_shap import Tree, batch_explainer
 from glomera.operators.features import TRAINING_KEYS
+from glomera.operators.relational import evaluate_once
 from glomera.settings import Training
 from glomera.sources.literals import literal_table
 from glomera.sources.workspace import new_folder
@@ -70,9 +71,10 @@ class EgfrModel:
         trees = self.spark.sparkContext.broadcast(
             [_paths(nodes, weight, positions) for nodes, weight in self._weighted_trees]
         )
-        phi = F.arrow_udf(batch_explainer(trees, len(used.features)), "array<double>")(used.values())
-        contributions = zip_contributions(used.features, used.values(missing=None), phi)
-        return self.score(rows).withColumns({"base_value": F.lit(self.base_value), "contributions": contributions})
+        phi = F.arrow_udf(batch_explainer(trees, len(used.features), MISSING), "array<double>")("values")
+        contributions = zip_contributions(used.features, F.col("values"), phi)
+        scored = evaluate_once(self.score(rows), values=used.values(missing=None))
+        return scored.withColumns({"base_value": F.lit(self.base_value), "contributions": contributions}).drop("values")
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float | None]:
         """The error on ``target`` of the first tree, the first two, and so on; all null without rows."""

@@ -2,11 +2,10 @@
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glomera.operators.relational import attach, require_known
+from glomera.operators.relational import attach, lookup_strategy, require_known
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.literals import literal_table
 from glomera.sources.schemas import schema_of
@@ -137,47 +136,42 @@ def yearly_case_counts(diagnoses: DataFrame) -> DataFrame:
 def frequent_code_sets(
     diagnoses: DataFrame, min_percent: float = 1, min_patients: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """All sets of codes other than CKD that enough patients hold, and how many of those also have CKD."""
-    is_ckd = F.col("code") == settings.ckd_code
-    baskets = materialize(
-        require_known(diagnoses, ["patient"])
-        .groupBy("patient")
-        .agg(F.collect_set(F.when(~is_ckd, F.col("code"))).alias("held"), F.bool_or(is_ckd).alias("has_ckd"))
-        .drop("patient")
-    )
-    population = baskets.count()
-    needed = max(min_patients, -(-population * min_percent // 100), 1)
-    # FP-growth takes the ceiling of support times population; half a patient less is safe from float error.
-    support = min(1.0, (needed - 0.5) / max(population, 1))
-    partitions = int(diagnoses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mined = FPGrowth(itemsCol="held", minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    code_sets = materialize(
-        mined.where(F.col("freq") >= needed).select(
-            F.sort_array("items").alias("codes"), F.size("items").alias("set_size"), F.col("freq").alias("n_patients")
-        )
-    )
-    with_ckd = _count_holders(baskets.where("has_ckd"), code_sets).withColumnRenamed("count", "n_ckd")
-    counted = code_sets.join(with_ckd, "codes", "left").fillna(0, ["n_ckd"])
-    return counted.withColumn("ckd_share", F.col("n_ckd") / F.col("n_patients"))
+    """All sets of codes other than CKD that enough patients hold, and how many of those also have CKD.
 
-
-def _count_holders(baskets: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """Count the baskets that hold each set, growing only such sets as are both listed and held.
-
-    Every prefix of a frequent set is frequent, so each is reached from the empty set one code at a time.
+    Sets grow by one code per pass, and only by codes that were frequent with the same prefix (Agrawal and
+    Srikant, "Fast Algorithms for Mining Association Rules", 1994). A pass shuffles nothing but partial counts.
+    FP-growth would gather all holders of a code in one task's memory, and could not count CKD alongside.
     """
-    prefix = F.slice("codes", 1, F.col("set_size") - 1).alias("codes")
-    continuations = code_sets.groupBy(prefix).agg(F.collect_list(F.element_at("codes", -1)).alias("next_codes"))
-    level = baskets.select("held", F.array().cast("array<string>").alias("codes"))
-    reached = []
-    for _ in range(code_sets.agg(F.max("set_size")).first()[0] or 1):
-        level = (
-            attach(level, continuations, ["codes"])
-            .select("held", "codes", F.explode(F.array_intersect("next_codes", "held")).alias("code"))
-            .select("held", F.array_append("codes", F.col("code")).alias("codes"))
+    is_ckd = F.col("code") == settings.ckd_code
+    others = F.sort_array(F.collect_set(F.when(~is_ckd, F.col("code"))))
+    patients = require_known(diagnoses, ["patient"]).groupBy("patient")
+    baskets = materialize(patients.agg(F.bool_or(is_ckd).alias("has_ckd"), others.alias("options")).drop("patient"))
+    needed = max(min_patients, baskets.count() * min_percent / 100)
+
+    # One row per patient and frequent set that they hold, with the later codes that could still extend it.
+    holders = baskets.withColumn("codes", F.array().cast("array<string>"))
+    grown = F.array_append("codes", F.col("code")).alias("codes")
+    passes = []
+    while True:
+        frequent = materialize(
+            holders.withColumn("code", F.explode("options"))
+            .groupBy("codes", "code")
+            .agg(F.count("*").alias("n_patients"), F.count_if("has_ckd").alias("n_ckd"))
+            .where(F.col("n_patients") >= needed)
+        )
+        passes.append(frequent)
+        extensions = frequent.groupBy("codes").agg(F.collect_list("code").alias("viable")).where(F.size("viable") > 1)
+        if extensions.isEmpty():
+            break
+        holders = (
+            attach(holders, extensions.hint(lookup_strategy(frequent)), ["codes"])
+            .select("has_ckd", "codes", F.array_intersect("options", "viable").alias("options"))
+            .select("*", F.posexplode("options").alias("position", "code"))
+            .select("has_ckd", grown, F.slice("options", F.col("position") + 2, F.size("options")).alias("options"))
         )
-        reached.append(level.select("codes"))
-    return reduce(DataFrame.unionByName, reached).groupBy("codes").count()
+    ckd_share = (F.col("n_ckd") / F.col("n_patients")).alias("ckd_share")
+    found = reduce(DataFrame.unionByName, passes)
+    return found.select(grown, F.size(grown).alias("set_size"), "n_patients", "n_ckd", ckd_share)
 
 
 def _named_codes(diseases: DataFrame) -> DataFrame:

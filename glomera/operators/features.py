@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from glomera.functions.values import constant
 from glomera.operators.body import daily_measures
-from glomera.operators.relational import attach, require_known
+from glomera.operators.relational import attach, require_known, spread_join
 from glomera.operators.timeline import EVERYONE, NOBODY, Crowded, as_of, latest_values
 from glomera.settings import DEFAULTS, Settings
 
@@ -57,7 +57,7 @@ def panels_by_interval(
     offers = attach(dated, attributes, ["patient"], "left").withColumn(
         "interval", interval_key(F.when(start < end, F.col("date_lagged")))
     )
-    paired = attach(covered.withColumn("interval", wanted), offers, ["patient", "interval"])
+    paired = spread_join(covered.withColumn("interval", wanted).drop("measured"), offers, ["patient", "interval"])
     return paired.where(F.col("entry") >= start).select(
         *panels.columns, "ckd", "sex", "measure_date", "date_lagged", "bmi", "weight_kg", "height"
     )

@@ -8,8 +8,8 @@ from glomera.operators.relational import attach
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.workspace import materialize
 
-# Theta sketches of 2**14 entries count exactly up to that size, and beyond it err by under one percent.
-_SKETCH_BITS = 14
+# HyperLogLog sketches of 2**13 registers take 8 KB at most and have a standard error of 1.2 percent.
+_SKETCH_BITS = 13
 # Quantile sketches err by at most one thousandth of a group's rows in rank.
 _QUANTILE_ACCURACY = 1_000
 
@@ -40,12 +40,12 @@ def approx_patient_counts(results: DataFrame) -> DataFrame:
     Each row is sketched once; the totals are unions of those few sketches.
     """
     cells = results.groupBy("nclp", F.year("entry").alias("lab_year")).agg(
-        F.count("*").alias("n_rows"), F.theta_sketch_agg("patient", _SKETCH_BITS).alias("patients")
-    )
-    return cells.cube("nclp", "lab_year").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.theta_sketch_estimate(F.theta_union_agg("patients", _SKETCH_BITS)).alias("approx_patients"),
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("patient", _SKETCH_BITS).alias("patients")
     )
+    merged = F.hll_union_agg("patients")
+    # A sketch that was never merged estimates from the order of its input; a union with itself rules that out.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return cells.cube("nclp", "lab_year").agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_patients"))
 
 
 def approx_lab_quantiles(results: DataFrame) -> DataFrame:

@@ -83,20 +83,6 @@ def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
     return by_code.selectExpr(*kept, *(f"tests[{code:d}] AS `{code:d}`" for code in codes))
 
 
-def pivoted_tests(wide: DataFrame) -> list[int]:
-    """The test codes that have a column in a table made by :func:`pivot_labs`."""
-    return [int(column) for column in wide.columns if column.removeprefix("-").isdigit()]
-
-
-def unpivot_labs(wide: DataFrame) -> DataFrame:
-    """The long form of a table made by :func:`pivot_labs`: ``patient, entry, nclp, lab_value``."""
-    codes = [str(code) for code in pivoted_tests(wide)]
-    values = f"CAST(array({', '.join(f'`{code}`' for code in codes)}) AS array<double>)"
-    cells = wide.selectExpr("patient", "entry", f"posexplode({values}) AS (position, lab_value)")
-    code = F.expr(f"CAST(array({', '.join(codes)}) AS array<int>)[position]")
-    return require_known(cells, ["lab_value"]).withColumn("nclp", code).select(*RESULT_COLUMNS)
-
-
 def unusable_rows(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw rows that cleaning loses, unchanged, with the first reason that applies in ``outcome``."""
     reasons = {

@@ -5,9 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glomera.sources.workspace import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 64
 _COPIES_PER_CHUNK = 100_000
+_PAIRS_PER_LANE = 1_000_000
+_LANES_PER_PARTITION = 8
 
 
 def attach(rows: DataFrame, attributes: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,9 +26,33 @@ def attach(rows: DataFrame, attributes: DataFrame, on: Sequence[str], how: str =
     return left.join(right, ["key_hash", *on], how).drop("key_hash")
 
 
-def lookup_strategy(lookup: DataFrame, text: str, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
-    """The join hint for a table of texts: broadcast if it is measured to be small, else a shuffle join."""
-    size = lookup.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_lane: int = _PAIRS_PER_LANE
+) -> DataFrame:
+    """An inner join in which one key may put out far more rows than it takes in.
+
+    Adaptive execution sees only the input, and would leave such a key to one task. So each key gets as many
+    lanes as its output calls for: its left rows are dealt out among them, and its right rows go to all.
+    """
+    left, right, partitions = materialize(left), materialize(right), shuffle_partitions(left)
+    sizes = left.groupBy(*on).agg(F.count("*").alias("n_left")).join(right.groupBy(*on).count(), list(on))
+    wanted = F.ceil(F.col("n_left") / pairs_per_lane * F.col("count"))
+    lanes = sizes.select(*on, F.least(wanted, "n_left", F.lit(_LANES_PER_PARTITION * partitions)).alias("n_lanes"))
+    wide_keys = materialize(lanes.where(F.col("n_lanes") > 1))
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        assigned = attach(rows, wide_keys, on, "left").withColumn("lane", lane).drop("n_lanes")
+        return assigned.repartition(partitions, *on, "lane")
+
+    dealt = in_lanes(left, F.pmod(F.xxhash64(*left.columns), n_lanes))
+    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copied, [*on, "lane"]).drop("lane")
+
+
+def lookup_strategy(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
+    """The join hint for a stored table: broadcast if its rows are measured to be small, else a shuffle join."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return "broadcast" if size <= max_bytes else "merge"
 
 
@@ -41,14 +68,21 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, count: str, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``copy_no``. Large counts are spread over many tasks."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.col(count) - 1
     chunks = rows.withColumn("chunk_start", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_size))))
     copies = F.sequence("chunk_start", F.least(F.col("chunk_start") + chunk_size - 1, last))
-    spread = chunks.repartition(partitions, *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     return spread.withColumn("copy_no", F.explode(copies)).drop("chunk_start", count)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps Spark from merging partitions that are small now but about to multiply.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
     """One row per struct of aggregates, all from one pass, and all present even if there are no input rows."""
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.functions.values import constant
-from glomera.operators.relational import MAX_BROADCAST_BYTES, attach, lookup_strategy
+from glomera.operators.relational import MAX_BROADCAST_BYTES, attach, lookup_strategy, shuffle_partitions
 from glomera.sources.workspace import materialize
 
 # From this width on, the start of a phrase is rare enough in other texts to be worth a closer look.
@@ -30,7 +30,7 @@ def contained_phrases(
     """
     length = F.length("phrase")
     phrases = materialize(phrases.where(length > 0))
-    strategy = lookup_strategy(phrases, "phrase", max_broadcast_bytes)
+    strategy = lookup_strategy(phrases, max_broadcast_bytes)
     shortest, longest = phrases.agg(F.min(length), F.max(length)).first()
     widths = _anchor_widths(shortest or _SELECTIVE_WIDTH)
     stride = max(block_size, longest or 0)
@@ -63,14 +63,13 @@ def near_phrases(
     such segment. What is left of a close pair without the shared segment is no further apart, so a bucket
     of more than ``max_bucket`` phrases is cut again by the same rule instead of being compared pair by pair.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = phrases.select(
         "phrase", F.col("phrase").alias("rest"), F.length("phrase").cast("long").alias("bucket")
     ).distinct()
     sizes = F.sequence(F.greatest(F.length("text") - max_distance, F.lit(0)), F.length("text") + max_distance)
     probes = (
         texts.select("text")
-        .repartition(partitions, "text")
+        .repartition(shuffle_partitions(texts), "text")
         .distinct()
         .select("text", F.col("text").alias("rest"), F.explode(sizes).alias("size"))
         .withColumn("bucket", F.col("size").cast("long"))
@@ -84,7 +83,7 @@ def near_phrases(
         fill = entries.groupBy("bucket").agg(is_full.alias("is_full"))
         entries = materialize(attach(entries, fill.hint("merge"), ["bucket"]))
         settled = entries.where(~F.col("is_full")).select("bucket", "phrase")
-        pairs.append(probes.join(settled.hint(lookup_strategy(settled, "phrase")), "bucket").select("text", "phrase"))
+        pairs.append(probes.join(settled.hint(lookup_strategy(settled)), "bucket").select("text", "phrase"))
         entries = entries.where("is_full")
         if entries.isEmpty():
             break

@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A lab row takes about six bytes on disk, so even a small file holds enough work for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Per-test sketches have about a thousand groups, which fit in memory and need no sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs and stream batches share most of their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

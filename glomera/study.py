@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glomera.models.deployed import DeployedModel
 from glomera.operators import body, conditions, diagnoses, features, kidney, labs
@@ -219,15 +220,20 @@ class PreparedStudy(Study):
         """All body measurements, computed once for the three tables that need them."""
         return materialize(Study.body.func(self))
 
+    @cached_property
+    def stored_panels(self) -> DataFrame:
+        """The panels with their lists of tests, which are far cheaper to read back than the wide table."""
+        return self._stored("state/panels", Study.panels.func)
+
     @cached_property
     def history(self) -> DataFrame:
         """The stored panels in long form, so that raw lab rows are not parsed again."""
-        return labs.unpivot_labs(self.wide_panels)
+        return self.stored_panels.select("patient", "entry", F.inline("tests"))
 
     @cached_property
     def feature_names(self) -> list[str]:
-        """All model features in text order, read off the columns of the stored panels."""
-        return features.feature_names(labs.pivoted_tests(self.wide_panels), self.settings)
+        """All model features in text order, from the stored panels."""
+        return features.feature_names(self._panel_codes, self.settings)
 
     def _stored(self, name: str, plan: Callable[[Study], DataFrame]) -> DataFrame:
         return self.stored_table(name).ensure(self.label, lambda: plan(self))

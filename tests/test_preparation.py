@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from glomera import Settings
-from glomera.operators import labs
 from glomera.plans import legacy, preparation
 from glomera.sources import files
 from glomera.sources.extracts import MissingInputError
@@ -35,6 +34,12 @@ def finished(output: Path) -> set[Path]:
     return {marker.parent for marker in output.glob("*/*/_COMPLETE")}
 
 
+def filled_cells(wide):
+    codes = [column for column in wide.columns if column.removeprefix("-").isdigit()]
+    cells = wide.unpivot(["patient", "entry"], codes, "nclp", "lab_value").dropna()
+    return cells.withColumn("nclp", cells.nclp.cast("int"))
+
+
 def test_a_stopped_run_keeps_finished_tables_and_builds_the_rest(spark, awkward_source, tmp_path, monkeypatch):
     mark_finished = files.touch
 
@@ -59,7 +64,7 @@ def test_a_stopped_run_keeps_finished_tables_and_builds_the_rest(spark, awkward_
         shared = [column for column in rows.column_names if column in stored.columns]
         assert_same_rows(stored.select(shared), rows.select(shared))
         if name in ("pivot_lab_data", "labeled_dataset"):
-            assert_matches_definition(labs.unpivot_labs(stored), awkward_source, "panel_values")
+            assert_matches_definition(filled_cells(stored), awkward_source, "panel_values")
 
     assert_same_rows(preparation.preparation_run(spark, awkward_source, str(tmp_path), publish_in="default"), counts)
     assert finished(tmp_path) == after
@@ -131,7 +136,7 @@ def test_the_wide_table_takes_any_number_of_tests(spark, tmp_path):
     preparation.lab_panels(spark, write_source(tmp_path / "in", labs_all=rows), str(tmp_path / "out"))
     wide = StoredTable(spark, str(tmp_path / "out" / "pivot_lab_data")).read()
     expected = [(code % 3, at("2020-01-01 08:00"), code, float(code)) for code in range(-1, 700)]
-    assert_same_rows(labs.unpivot_labs(wide), expected)
+    assert_same_rows(filled_cells(wide), expected)
 
 
 def test_sparse_features_are_the_latest_features_as_a_map(spark, awkward_source):

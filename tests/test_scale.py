@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from glomera.operators.relational import attach, lookup_strategy, repeat_rows
+from glomera.operators.relational import attach, lookup_strategy, repeat_rows, spread_join
 from glomera.operators.timeline import Crowded, latest_values, running
 from glomera.plans import coverage, kidney, preparation, screening
 from tests.support import assert_same_rows, final_plan
@@ -51,6 +51,14 @@ def test_a_crowded_history_is_spread_over_all_tasks(lopsided):
     assert largest_task_share(latest_values(moments, lopsided, "code", "reading", crowded)) < 0.1
 
 
+def test_a_key_with_a_large_output_is_joined_by_many_tasks(lopsided):
+    left = lopsided.where("reading < 3000").select("patient", "entry")
+    right = lopsided.where("reading < 100").select("patient", "reading")
+    joined = spread_join(left, right, ["patient"], pairs_per_lane=100)
+    assert_same_rows(joined, left.join(right, "patient"))
+    assert largest_task_share(joined) < 0.2
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = repeat_rows(spark.createDataFrame([("a", 1_003), ("b", 1)], "name string, n long"), "n", chunk_size=10)
     assert_same_rows(copies, [("a", copy_no) for copy_no in range(1_003)] + [("b", 0)])
@@ -59,8 +67,8 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark):
     words = spark.createDataFrame([("x" * 500,)] * 4, "word string")
-    assert lookup_strategy(words, "word", max_bytes=10_000) == "broadcast"
-    assert lookup_strategy(words, "word", max_bytes=1_000) == "merge"
+    assert lookup_strategy(words, max_bytes=10_000) == "broadcast"
+    assert lookup_strategy(words, max_bytes=1_000) == "merge"
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, small_source, configure):
