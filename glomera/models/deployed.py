@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from glomera.functions.model_input import feature_values, is_male
 from glomera.functions.values import constant
 from glomera.models.encoding import zip_contributions
 from glomera.models.tree_shap import leaf_attributions
-from glomera.operators.features import feature_values, is_male
 from glomera.operators.relational import evaluate_once
 
 # The model travels inside the query plan. With at most 64 leaves a tree, this keeps it to some 40 MB.

@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glomera.functions.model_input import SEX, feature_values
 from glomera.functions.values import constant
-from glomera.operators.features import SEX, feature_names, feature_values
+from glomera.operators.features import feature_names
 from glomera.operators.labs import listed_tests
 from glomera.settings import DEFAULTS, Settings
 

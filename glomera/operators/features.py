@@ -1,68 +1,21 @@
-"""Labelled panels and point-in-time features for the models.
+"""Point-in-time features for the models.
 
 Model input has one shape everywhere: key columns plus ``sex``, ``bmi`` and ``tests``, a sparse list of
 the tests known so far. It stays that narrow however many tests the lab offers.
 """
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glomera.functions.values import constant
+from glomera.functions.model_input import BMI, SEX, is_male
 from glomera.operators.body import daily_measures
-from glomera.operators.relational import attach, require_known, spread_join
+from glomera.operators.relational import attach, require_known
 from glomera.operators.timeline import EVERYONE, NOBODY, Crowded, as_of, latest_values
 from glomera.settings import DEFAULTS, Settings
 
-BMI = "BMI"
-SEX = "Sex"
 TRAINING_KEYS = ("patient", "g_entry", "target")
 
 
-def recorded_sex(sex_records: DataFrame) -> DataFrame:
-    """One ``patient, sex`` row for everyone with a recorded sex; the smallest of conflicting values counts."""
-    return require_known(sex_records, ["patient", "sex"]).groupBy("patient").agg(F.min("sex").alias("sex"))
-
-
-def labeled_panels(
-    panels: DataFrame, labels: DataFrame, sexes: DataFrame, body: DataFrame, crowded: Crowded = EVERYONE
-) -> DataFrame:
-    """Every panel, once, with the patient's label and sex and the body measurement in force on its day."""
-    attributes = labels.join(sexes, "patient", "full")
-    joined = as_of(panels, crowded, attributes=attributes, measure=daily_measures(body))
-    return joined.select(*panels.columns, "attributes.*", "measure.*")
-
-
-def panels_by_interval(
-    panels: DataFrame, labels: DataFrame, sex_records: DataFrame, intervals: DataFrame, crowded: Crowded = EVERYONE
-) -> DataFrame:
-    """The legacy pairing: one row per panel, sex record and measurement whose validity interval covers it.
-
-    A measurement covers the time from ``date_lagged`` up to its date or, if both are equal, all time from
-    then on. Closed intervals never overlap, so an as-of join names the only one that can cover a panel.
-    Each panel is then joined with that one and with the open ones, not with the patient's whole history.
-    """
-    dated = require_known(intervals, ["measure_date"])
-    start, end = (F.col(name).cast("timestamp_ntz") for name in ("date_lagged", "measure_date"))
-    days = dated.select("patient", end.alias("entry"), F.col("measure_date").alias("day")).distinct()
-
-    def interval_key(closed_from: Column) -> Column:
-        return F.struct(closed_from.cast("date").alias("closed_from"))
-
-    covered = require_known(as_of(panels, crowded, measured=days), ["measured"])
-    wanted = F.explode(F.array(interval_key(F.col("measured.day")), interval_key(F.lit(None))))
-    attributes = labels.join(require_known(sex_records, ["patient"]), "patient", "full")
-    offers = attach(dated, attributes, ["patient"], "left").withColumn(
-        "interval", interval_key(F.when(start < end, F.col("date_lagged")))
-    )
-    paired = spread_join(covered.withColumn("interval", wanted).drop("measured"), offers, ["patient", "interval"])
-    return paired.where(F.col("entry") >= start).select(
-        *panels.columns, "ckd", "sex", "measure_date", "date_lagged", "bmi", "weight_kg", "height"
-    )
-
-
 def target_events(egfr: DataFrame) -> DataFrame:
     """The distinct things to predict: ``patient, g_entry, target`` for each dated, readable eGFR result."""
     return require_known(egfr, ["entry", "egfr"]).select("patient", "entry", "egfr").toDF(*TRAINING_KEYS).distinct()
@@ -153,11 +106,6 @@ def current_features(
     )
 
 
-def is_male() -> Column:
-    """Sex as the deployed model reads it: 1 for exactly ``M``, else 0."""
-    return F.col("sex").eqNullSafe("M").cast("double")
-
-
 def feature_rows(current: DataFrame) -> DataFrame:
     """:func:`current_features` in long form: ``patient, feature, feature_value, observed_at``."""
 
@@ -171,27 +119,6 @@ def feature_rows(current: DataFrame) -> DataFrame:
     return require_known(current.select("patient", F.inline(F.concat(tests, others))), ["feature_value"])
 
 
-def sparse_features(sex_value: Column) -> Column:
-    """A model input row's non-missing features as a map from feature name to value."""
-    names = F.concat(F.array(F.lit(BMI), F.lit(SEX)), F.col("tests.nclp").cast("array<string>"))
-    return F.map_filter(F.map_from_arrays(names, _own_values(sex_value)), lambda _, value: value.isNotNull())
-
-
-def feature_values(features: Sequence[str], sex_value: Column, missing: float | None = None) -> Column:
-    """A model input row's values of the given features, in their order, with ``missing`` for gaps."""
-    # Matching numbers is twice as fast as matching names. All that is no test code gets one beyond their range.
-    spare = {name: 2**31 + index for index, name in enumerate([BMI, SEX, *features])}
-    wanted = [int(name) if _is_test_code(name) else spare[name] for name in features]
-    gaps = F.array_repeat(F.lit(missing).cast("double"), len(features))
-    own_codes = F.concat(F.array(F.lit(spare[BMI]), F.lit(spare[SEX])), F.col("tests.nclp").cast("array<bigint>"))
-    merged = F.map_zip_with(
-        F.map_from_arrays(constant(wanted, "array<bigint>"), gaps),
-        F.map_from_arrays(own_codes, _own_values(sex_value)),
-        lambda _, gap, value: F.coalesce(value, gap),
-    )
-    return F.slice(F.map_values(merged), 1, len(features))
-
-
 def feature_names(codes: list[int], settings: Settings = DEFAULTS) -> list[str]:
     """The model features in text order, given the test codes that occur."""
     return sorted([str(code) for code in codes if code not in settings.leaking_tests] + [BMI, SEX])
@@ -212,11 +139,3 @@ def _with_bmi(rows: DataFrame, body: DataFrame) -> DataFrame:
     """Add the ``bmi`` in force to rows that days and tests bound per patient, so that no history needs cutting."""
     measured = as_of(rows, NOBODY, measure=daily_measures(body).select("patient", "entry", "bmi"))
     return measured.select(*rows.columns, "measure.bmi")
-
-
-def _own_values(sex_value: Column) -> Column:
-    return F.concat(F.array(F.col("bmi"), sex_value), F.col("tests.lab_value"))
-
-
-def _is_test_code(name: str) -> bool:
-    return bool(re.fullmatch("0|-?[1-9][0-9]*", name)) and abs(int(name)) < 2**31

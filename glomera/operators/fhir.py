@@ -14,6 +14,10 @@ from glomera.sources.workspace import materialize
 
 NCLP_SYSTEM = "urn:example:nclp"
 PATIENT_COLUMNS = ("line_id", "entry_no", "resource_id", "gender", "birth_date", "names", "telecoms")
+SUMMARY_SCHEMA = (
+    "resource_id string, line_id bigint, entry_no int, version_id string, last_updated timestamp_ntz, "
+    "gender string, birth_date string, family string"
+)
 
 # The part of the FHIR Patient schema that is kept: gender codes, HumanName and ContactPoint.
 _GENDERS = ("male", "female", "other", "unknown")
@@ -78,6 +82,13 @@ def valid_patients(export: DataFrame) -> DataFrame:
     return valid.select(*PATIENT_COLUMNS, "version_id", "last_updated")
 
 
+def patient_summaries(export: DataFrame) -> DataFrame:
+    """Every valid Patient resource as a flat row of :data:`SUMMARY_SCHEMA`, with the family of its first name."""
+    family = F.get("names", 0).family.alias("family")
+    columns = ("resource_id", "line_id", "entry_no", "version_id", "last_updated", "gender", "birth_date", family)
+    return valid_patients(export).select(*columns)
+
+
 def sort_out_patients(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one parse: the valid Patients, and what was set aside with its ``problem`` and ``content``."""
     is_valid = F.col("problem").isNull()

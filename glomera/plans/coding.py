@@ -53,6 +53,6 @@ def code_by_near_match(
 ) -> DataFrame:
     """Suggest a code for each uncoded text that is a slightly misspelt dictionary description."""
     study = Study(spark, source, settings)
-    dictionary = materialize(study.dictionary)
+    dictionary = materialize(diagnoses.code_dictionary(study.reports, study.extract("mkn_10")))
     uncoded = free_text.uncoded_texts(study.reports, dictionary, settings)
     return free_text.code_by_near_match(uncoded, dictionary, max_distance)

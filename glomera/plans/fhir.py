@@ -1,14 +1,14 @@
 """Jobs on a FHIR export: the ``fhir_export`` extract, or with ``files`` a folder of JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glomera.operators import fhir, kidney, labs
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.extracts import fingerprint
 from glomera.sources.fhir_files import read_fhir_files
 from glomera.sources.store import MergedTable, output_table
 from glomera.sources.workspace import output_folder
-from glomera.streaming.feeds import split_loads
+from glomera.streaming.feeds import pending_loads
 from glomera.study import Study
 
 
@@ -27,12 +27,13 @@ def fhir_patient_upsert(
     spark: SparkSession, source: str, output: str | None = None, loads: int = 2, files: str | None = None
 ) -> DataFrame:
     """Keep each patient's newest version in ``fhir_current_patients``, whatever order exports come in."""
-    table = MergedTable(spark, f"{output_folder(spark, output)}/fhir_current_patients", fhir.newest_versions)
-    family = F.get("names", 0).family.alias("family")
-    columns = ("resource_id", "line_id", "entry_no", "version_id", "last_updated", "gender", "birth_date", family)
-    for load, documents in split_loads(_export(spark, source, files), "exported_at", loads):
-        if load not in table.loads():
-            table.merge(load, fhir.newest_versions(fhir.valid_patients(documents).select(*columns)))
+    export = _export(spark, source, files)
+    folder = f"{output_folder(spark, output)}/fhir_current_patients"
+    table = MergedTable(spark, folder, fhir.newest_versions, fhir.SUMMARY_SCHEMA)
+    # Each export may replace the files of the one before, so they are known by their content, not their place.
+    origin = fingerprint(export) if files else source
+    for load, documents in pending_loads(export, "exported_at", origin, table.loads(), loads):
+        table.merge(load, fhir.newest_versions(fhir.patient_summaries(documents)))
     return table.read()
 
 
@@ -64,8 +65,7 @@ def fhir_new_risks(
 
 def fhir_sex_agreement(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
     """FHIR gender against the recorded sex, to see where the export could fill or contradict it."""
-    versions = fhir.valid_patients(_export(spark, source, files))
-    patients = fhir.newest_versions(versions.select("resource_id", "line_id", "entry_no", "last_updated", "gender"))
+    patients = fhir.newest_versions(fhir.patient_summaries(_export(spark, source, files)))
     return fhir.sex_agreement(patients, Study(spark, source).extract("patient_sex"))
 
 

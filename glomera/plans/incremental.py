@@ -11,7 +11,7 @@ from glomera.settings import DEFAULTS, Settings
 from glomera.sources.workspace import output_folder
 from glomera.streaming import follow_up, lab_feed, rescoring
 from glomera.streaming.diagnosis_loads import DiagnosisLoads
-from glomera.streaming.feeds import split_loads, stream_extract
+from glomera.streaming.feeds import pending_loads, stream_extract
 from glomera.study import Study
 
 
@@ -21,7 +21,7 @@ def diagnoses_merge(
     """Keep ``current_diagnoses``, with the day since which each code is known, as report loads arrive."""
     study = Study(spark, source, settings).require("dg_from_report", "mkn_10")
     table = DiagnosisLoads(spark, study.extract("mkn_10"), *_places(spark, output, "current_diagnoses"), settings)
-    for load, reports in split_loads(study.reports, "load_date", loads):
+    for load, reports in pending_loads(study.reports, "load_date", source, table.done(), loads):
         table.merge(load, reports)
     return table.read()
 
@@ -55,7 +55,10 @@ def stream_daily_lab_counts(
 def stream_patient_scores(
     spark: SparkSession, source: str, output: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep ``patient_scores`` by rescoring patients with the deployed model when their lab results arrive."""
+    """Keep ``patient_scores`` by rescoring patients with the deployed model when their lab results arrive.
+
+    The other inputs are taken as fixed. After deploying a new model, start again with a new ``output``.
+    """
     study = Study(spark, source, settings).require("bmi_dataset", "patient_sex", "egfr_trees")
     folder, state = _places(spark, output, "patient_scores")
     labs = stream_extract(spark, source, "labs_all", state, batches)

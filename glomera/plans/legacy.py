@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glomera.operators import body, features
+from glomera.operators import body, labeling
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.workspace import materialize
 from glomera.study import Study
@@ -39,7 +39,7 @@ def labeled_dataset_as_written(spark: SparkSession, source: str, settings: Setti
     study = _legacy_study(spark, source, settings)
     intervals = materialize(body.measurement_intervals(study.body))
     sex_records = study.extract("patient_sex")
-    return features.panels_by_interval(study.panels.drop("tests"), study.labels, sex_records, intervals, study.crowded)
+    return labeling.panels_by_interval(study.panels.drop("tests"), study.labels, sex_records, intervals, study.crowded)
 
 
 def _legacy_study(spark: SparkSession, source: str, settings: Settings) -> Study:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glomera.functions import model_input
 from glomera.operators import body, diagnoses, explanations, features, labs, profiling
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.catalog import publish_table
@@ -133,7 +134,7 @@ def latest_features(spark: SparkSession, source: str, settings: Settings = DEFAU
 def sparse_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's current, non-missing features as one map, the form in which a scoring request carries them."""
     current = Study(spark, source, settings).current_features
-    return current.select("patient", "sex", features.sparse_features(features.is_male()).alias("features"))
+    return current.select("patient", "sex", model_input.sparse_features(model_input.is_male()).alias("features"))
 
 
 def feature_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,9 +10,9 @@ from glomera.models.validation import errors_by_tree_count, split_rows
 from glomera.operators import explanations, features, kidney, screening
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import fingerprint
-from glomera.sources.store import Version, VersionedFolder, output_table
+from glomera.sources.store import Version, VersionedFolder, digest, output_table
 from glomera.sources.workspace import output_folder
-from glomera.study import PreparedStudy, Study, digest
+from glomera.study import PreparedStudy, Study
 
 
 def screening_run(

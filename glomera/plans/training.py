@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.functions.clinical import risk_band
+from glomera.functions.model_input import feature_values, is_male
 from glomera.models import boosting
 from glomera.models.boosting import EgfrModel
 from glomera.models.classifier import ckd_probabilities
@@ -34,7 +35,7 @@ def assemble_features(spark: SparkSession, source: str, settings: Settings = DEF
     A missing value is null, and sex is 1 for male, else 0, as the deployed model expects it.
     """
     study = Study(spark, source, settings)
-    values = features.feature_values(study.feature_names, features.is_male())
+    values = feature_values(study.feature_names, is_male())
     return study.training_rows.select(*TRAINING_KEYS, values.alias("features"))
 
 

@@ -1,15 +1,15 @@
-"""Extracts as streams or as a sequence of loads, and how a stream is run."""
+"""Extracts as streams or as a sequence of loads, and how a stream is run. Rows are only ever added to an extract."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from glomera.sources import files
-from glomera.sources.extracts import CATALOG_PREFIX, conform, extract_path, fingerprint, scan_table, table_name
-from glomera.sources.schemas import schema_of
-from glomera.sources.store import VersionedFolder
+from glomera.sources import extracts, files
+from glomera.sources.store import Version, VersionedFolder, digest
 
 
 def stream_extract(spark: SparkSession, source: str, name: str, state: str, batches: int) -> DataFrame:
@@ -19,29 +19,19 @@ def stream_extract(spark: SparkSession, source: str, name: str, state: str, batc
     run. Spark cannot divide a single file between batches, so that is first laid out by ``load_date``
     under the job's ``state`` folder.
     """
-    extract = scan_table(spark, source, name)
+    extracts.check_extracts(spark, source, [name])
+    extract = extracts.scan_table(spark, source, name)
 
-    def reader(n_files: int):
-        return spark.readStream.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1))
+    def reader(backlog: DataFrame) -> DataStreamReader:
+        return spark.readStream.option("maxFilesPerTrigger", max(math.ceil(len(backlog.inputFiles()) / batches), 1))
 
-    if source.startswith(CATALOG_PREFIX):
-        return conform(reader(len(extract.inputFiles())).table(table_name(source, name)), name)
-    folder = extract_path(source, name)
+    if source.startswith(extracts.CATALOG_PREFIX):
+        return extracts.conform(reader(extract).table(extracts.table_name(source, name)), name)
+    folder = extracts.extract_path(source, name)
     if not files.is_folder(spark, folder):
         folder = _lay_out_by_arrival(extract, f"{state}/{name}", batches)
-    n_files = len(spark.read.schema(schema_of(name)).parquet(folder).inputFiles())
-    return reader(n_files).schema(schema_of(name)).parquet(folder).select(*extract.columns)
-
-
-def split_loads(rows: DataFrame, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a table into ``count`` named loads by ascending ``arrival`` day.
-
-    The names are the same for the same files and differ for others, so a job can tell what it has done.
-    """
-    content = fingerprint(rows)
-    load_no = _load_number(rows, arrival, count)
-    for number in range(count):
-        yield f"{content}-{number + 1}of{count}", rows.where(load_no == number)
+    backlog = spark.read.schema(extract.schema).parquet(folder)
+    return reader(backlog).schema(extract.schema).parquet(folder).select(*extract.columns)
 
 
 def run_until_caught_up(stream: DataFrame, state: str, apply: Callable[[str, DataFrame], object]) -> None:
@@ -63,24 +53,37 @@ def run_until_caught_up(stream: DataFrame, state: str, apply: Callable[[str, Dat
         query.stop()
 
 
-def _load_number(rows: DataFrame, arrival: str, count: int) -> Column:
-    """Which of ``count`` equally long periods a row arrived in."""
-    day = F.unix_date(F.col(arrival).cast("date"))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(0)
-    return F.zeroifnull(F.floor((day - first) * count / (last - first + 1)))
+def pending_loads(
+    rows: DataFrame, arrival: str, origin: str, done: Collection[str], count: int
+) -> Iterator[tuple[str, DataFrame]]:
+    """The rows that the ``done`` loads do not cover, as up to ``count`` named loads by ascending ``arrival`` day.
+
+    A name stands for the rows' ``origin``, the load's last day and the number of rows up to that day. So it
+    stays valid while rows are added on later days, and lapses if one is added on an earlier day.
+    """
+    day = F.col(arrival).cast("date")
+    days = rows.groupBy(day.alias("day")).count().orderBy("day").collect()
+    names = [digest(origin, row.day, total) for row, total in zip(days, accumulate(row["count"] for row in days))]
+    covered = max((index + 1 for index, name in enumerate(names) if name in done), default=0)
+    cuts = sorted({covered + (len(days) - covered) * number // count for number in range(count + 1)})
+    for start, stop in pairwise(cuts):
+        after, up_to = days[start - 1].day if start else None, days[stop - 1].day
+        arrived = (day > after) & (day <= up_to) if after else day.isNull() | (day <= up_to)
+        yield names[stop - 1], rows.where(arrived)
 
 
 def _lay_out_by_arrival(extract: DataFrame, folder: str, count: int) -> str:
+    """Copy a file's rows, once, into one subfolder for each of ``count`` equally long periods of arrival."""
     deliveries = VersionedFolder(extract.sparkSession, folder)
-    content = fingerprint(extract)
+    content = extracts.fingerprint(extract)
     earlier = deliveries.latest()
     if earlier and earlier.label != content:
         raise ValueError("the file changed after it was streamed; deliver a growing extract as a folder of files")
 
-    def write(version) -> None:
-        numbered = extract.withColumn("delivery", _load_number(extract, "load_date", count))
-        numbered.write.partitionBy("delivery").parquet(version.path)
+    def write(version: Version) -> None:
+        day = F.unix_date("load_date")
+        first, n_days = extract.agg(F.min(day), F.max(day) - F.min(day) + 1).first()
+        period = F.zeroifnull(F.floor((day - first) * count / n_days))
+        extract.withColumn("delivery", period).write.partitionBy("delivery").parquet(version.path)
 
     return deliveries.ensure(content, write).path

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from glomera.models.deployed import DeployedModel
 from glomera.operators.body import body_readings, merge_body_measures
-from glomera.operators.features import current_features, decisive_results, recorded_sex
+from glomera.operators.features import current_features, decisive_results
+from glomera.operators.labeling import recorded_sex
 from glomera.operators.labs import RESULT_COLUMNS, clean_labs
 from glomera.operators.relational import attach
 from glomera.operators.screening import band_predictions

@@ -1,6 +1,5 @@
 """How the tables of the screening derive from the raw extracts and from each other."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
@@ -9,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.models.deployed import DeployedModel
-from glomera.operators import body, conditions, diagnoses, features, kidney, labs
+from glomera.operators import body, conditions, diagnoses, features, kidney, labeling, labs
 from glomera.operators.timeline import Crowded
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import check_extracts, fingerprint, scan_table
-from glomera.sources.store import StoredTable
+from glomera.sources.store import StoredTable, digest
 from glomera.sources.workspace import materialize, with_true_size
 
 
@@ -73,17 +72,17 @@ class Study:
     @cached_property
     def sexes(self) -> DataFrame:
         """The one sex of each patient who has any."""
-        return features.recorded_sex(self.extract("patient_sex"))
+        return labeling.recorded_sex(self.extract("patient_sex"))
 
     @cached_property
     def dictionary(self) -> DataFrame:
         """Diagnosis descriptions and their codes."""
-        return diagnoses.code_dictionary(self.reports, self.extract("mkn_10"))
+        return with_true_size(diagnoses.code_dictionary(self.reports, self.extract("mkn_10")))
 
     @cached_property
     def coded_lines(self) -> DataFrame:
         """The codes of every report line."""
-        return diagnoses.coded_lines(self.reports, with_true_size(self.dictionary), self.settings)
+        return diagnoses.coded_lines(self.reports, self.dictionary, self.settings)
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -152,7 +151,7 @@ class Study:
     @cached_property
     def wide_labeled(self) -> DataFrame:
         """The panels with label, sex, body measurement and one column per test."""
-        labeled = features.labeled_panels(self.stored_panels, self.labels, self.sexes, self.body, self.crowded)
+        labeled = labeling.labeled_panels(self.stored_panels, self.labels, self.sexes, self.body, self.crowded)
         return labs.pivot_labs(labeled, self._panel_codes)
 
     @cached_property
@@ -237,8 +236,3 @@ class PreparedStudy(Study):
 
     def _stored(self, name: str, plan: Callable[[Study], DataFrame]) -> DataFrame:
         return self.stored_table(name).ensure(self.label, lambda: plan(self))
-
-
-def digest(*parts: object) -> str:
-    """A short, stable label for the things that a stored result was made from."""
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]

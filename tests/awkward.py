@@ -141,6 +141,29 @@ TREES = [
 ]
 
 
+def _colliding_rows(chance: random.Random) -> dict[str, list[tuple]]:
+    """Patients whose rows are drawn from so few days, times and values that every kind of tie occurs."""
+    days = [None, "2021-10-02", "2021-12-31", "2021-12-31", "2022-01-01", "2022-01-01", "2022-04-01"]
+    times = [None, *(f"30.12.1899 {time}" for time in ("0:00:00", "00:00:00", "12:00:00", "23:59:59"))]
+    tests = [(17339, "", value) for value in ("0.5", "0.9", "1", "2", "x")]
+    tests += [(code, "", value) for code in (3086, 3084, 8574) for value in ("1", "9")]
+    body = [(20042, "Hmotnost", "70"), (20042, "váha pacienta", "90"), (20411, "výška", "160"), (20411, "výška", "0")]
+    texts = [None, "N18: ledviny", "N19: tlak", "I10: tlak", "E11: cukr", "ledviny", "tlak", "cukr", "bez CKD"]
+    pick = chance.choice
+    rows = {"labs_all": [], "dg_from_report": [], "bmi_dataset": [], "patient_sex": []}
+    for patient in range(100, 220):
+        for nclp, analyte, value in chance.choices(tests + body, k=chance.randrange(25)):
+            time = pick(times[:2] if analyte else times)
+            rows["labs_all"].append(lab(patient, pick(days), nclp, value, time, analyte=analyte, loaded=pick(days)))
+        for _ in range(chance.randrange(5)):
+            rows["dg_from_report"].append(report(patient, pick(days), pick(texts), pick(texts), pick(days)))
+        for _ in range(chance.randrange(6)):
+            values = pick([None, 20.0, 35.0]), pick([None, 70.0, 90.0]), pick([None, None, 160.0])
+            rows["bmi_dataset"].append(measurement(patient, pick(days), *values))
+        rows["patient_sex"] += [(patient, sex) for sex in chance.choices([None, "F", "M"], k=chance.randrange(4))]
+    return rows
+
+
 def write_awkward_source(base: str, folder: Path) -> str:
     """Copy a source with some values nulled and some rows repeated, and add the corner cases above."""
     chance = random.Random(7)
@@ -162,4 +185,6 @@ def write_awkward_source(base: str, folder: Path) -> str:
     tables["patient_sex"] += SEXES
     tables["relevant_diseases"] += [("kidneys", "N18"), (None, "n18"), ("sugar again", "E11")]
     tables["egfr_trees"] += TREES
+    for name, rows in _colliding_rows(chance).items():
+        tables[name] += rows
     return write_source(folder, **tables)

@@ -12,10 +12,12 @@ from tests.support import as_rows, assert_same_rows, at, defined, report, write_
 
 # Jobs that describe an empty source with rows of zeros or of fixed lists; all others return nothing.
 ROWS_WHEN_EMPTY = {
+    "alert_threshold_curve": 20,
     "case_count": 1,
     "codes_per_disease": 1,
     "cohort_coverage": 1,
     "cohort_funnel": 7,
+    "disease_code_usage": 1,
     "feature_labels": 2,
     "lab_coverage": 12,
     "report_profile": 4,

@@ -5,7 +5,7 @@ import json
 
 from glomera.plans import fhir
 from glomera.sources.store import StoredTable
-from tests.support import assert_matches_definition, assert_same_rows, at, defined, write_source
+from tests.support import assert_matches_definition, assert_same_rows, at, defined, read_rows, write_source
 
 
 def patient(resource_id, **members) -> dict:
@@ -75,8 +75,9 @@ def test_scalar_fields_keep_their_spelling(spark, tmp_path):
 
 
 def test_upserts_do_not_depend_on_how_loads_are_cut_or_repeated(spark, awkward_source, tmp_path):
-    for loads in (3, 3, 1):
-        table = fhir.fhir_patient_upsert(spark, awkward_source, str(tmp_path), loads)
+    same_again = write_source(tmp_path / "again", fhir_export=read_rows(awkward_source, "fhir_export"))
+    for source, loads in [(awkward_source, 3), (awkward_source, 3), (same_again, 1)]:
+        table = fhir.fhir_patient_upsert(spark, source, str(tmp_path), loads)
         assert_matches_definition(table, awkward_source, "fhir_patient_upsert")
     assert len(list(tmp_path.glob("*/*/_COMPLETE"))) == 4
 

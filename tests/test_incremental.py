@@ -1,6 +1,7 @@
 """Incremental jobs end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from glomera.plans import incremental
 from glomera.sources import files
 from glomera.sources.schemas import EXTRACTS
 from glomera.streaming.diagnosis_loads import DiagnosisLoads
+from glomera.streaming.feeds import pending_loads
 from tests.support import (
     arrow_extract,
     assert_matches_definition,
@@ -119,6 +121,18 @@ def test_diagnosis_loads_may_come_in_any_order_and_twice(spark, awkward_source,
     assert_matches_definition(table.read(), awkward_source, "diagnoses_merge")
 
 
+def test_only_rows_that_done_loads_do_not_cover_are_pending(spark):
+    def pending(days, done):
+        rows = spark.createDataFrame([(day and date(2020, 1, day),) for day in days], "loaded date")
+        return {name: load.count() for name, load in pending_loads(rows, "loaded", "here", done, count=2)}
+
+    first = pending([None, 1, 1, 2, 3], done=[])
+    assert list(first.values()) == [3, 2]
+    assert pending([None, 1, 1, 2, 3], first) == {}
+    assert list(pending([None, 1, 1, 2, 3, 9], first).values()) == [1]
+    assert list(pending([None, 1, 1, 2, 3, 3], first).values()) == [1, 2]
+
+
 def test_a_new_wording_codes_an_earlier_text(spark, tmp_path):
     lines = [report(1, "2018-01-01", None, "vysoký tlak"), report(2, "2021-01-01", "I10: vysoký tlak")]
     merged = incremental.diagnoses_merge(spark, write_source(tmp_path, dg_from_report=lines))
