@@ -1,14 +1,14 @@
 """The deployed eGFR model: symmetric trees that were fitted elsewhere and are delivered as a table.
 
-All nodes of a level share one split, so a row's leaf is a small bit pattern, and both the tree's output and
-its exact attributions are lookups by that pattern. Scoring and explaining are therefore plain column
-expressions, without a join, a shuffle or Python on the executors.
+All nodes of a level share one split, so a row's leaf is a small bit pattern. A prediction, and just as well a
+feature's exact attribution, is then a sum of lookups by those patterns, and needs neither a join nor a shuffle.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,8 +18,13 @@ from glomera.models.encoding import zip_contributions
 from glomera.models.tree_shap import leaf_attributions
 from glomera.operators.relational import evaluate_once
 
-# The model travels inside the query plan. With at most 64 leaves a tree, this keeps it to some 40 MB.
-MAX_TREES = 10_000
+# A tree has at most 64 leaves and 6 features, so its tables take under 4 KB. A small model becomes part of
+# the query plan and runs in the JVM. A larger one is broadcast and applied to Arrow batches.
+MAX_TREES_IN_PLAN = 200
+MAX_TREES = 50_000
+
+# The lookups that add up to one number: each is a tree's index and a value for every leaf of that tree.
+Terms = list[tuple[int, np.ndarray]]
 
 
 class DeployedModel:
@@ -28,6 +33,15 @@ class DeployedModel:
     def __init__(self, trees: Sequence[Row]):
         self.trees = trees
         self.features = sorted({feature for tree in trees for feature in tree.split_features})
+        self._outputs: Terms = [(index, np.array(tree.leaf_values)) for index, tree in enumerate(trees)]
+        slots = {feature: slot for slot, feature in enumerate(self.features)}
+        self._levels = [
+            [
+                {"slot": slots[feature], "border": border, "bit": 1 << level}
+                for level, (feature, border) in enumerate(zip(tree.split_features, tree.split_borders))
+            ]
+            for tree in trees
+        ]
 
     @classmethod
     def load(cls, table: DataFrame) -> "DeployedModel":
@@ -53,55 +67,60 @@ class DeployedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to model input rows."""
-        return self._with_prediction(rows).drop("leaves")
+        return self._with_sums(rows, [self._outputs]).withColumn("prediction", F.col("sums")[0]).drop("sums")
 
     def tree_outputs(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_outputs``: what each tree adds to the prediction."""
-        return self._with_leaves(rows).withColumn("tree_outputs", self._outputs()).drop("leaves")
+        return self._with_sums(rows, [[output] for output in self._outputs]).withColumnRenamed("sums", "tree_outputs")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on."""
-        terms = {feature: [] for feature in self.features}
+        attributions: dict[str, Terms] = {feature: [] for feature in self.features}
         for index, tree in enumerate(self.trees):
             for feature, by_leaf in _attributions_by_leaf(tree).items():
-                terms[feature].append({"tree": index, "by_leaf": by_leaf.tolist()})
-
-        def add_up(own_terms: Column) -> Column:
-            return F.aggregate(own_terms, F.lit(0.0), lambda phi, term: phi + term.by_leaf[F.col("leaves")[term.tree]])
-
-        all_terms = constant(list(terms.values()), "array<array<struct<tree:int,by_leaf:array<double>>>>")
-        contributions = zip_contributions(self.features, self._values(), F.transform(all_terms, add_up))
-        explained = evaluate_once(self._with_prediction(rows), contributions=contributions)
-        return explained.withColumn("base_value", F.lit(self.base_value)).drop("leaves")
-
-    def _values(self) -> Column:
-        return feature_values(self.features, is_male())
-
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaves``: the position of the row's leaf in each tree. A missing feature fails its split."""
-        slots = {feature: slot for slot, feature in enumerate(self.features)}
-        levels = [
-            [
-                {"slot": slots[feature], "border": border, "bit": 1 << level}
-                for level, (feature, border) in enumerate(zip(tree.split_features, tree.split_borders))
-            ]
-            for tree in self.trees
+                attributions[feature].append((index, by_leaf))
+        phi = F.slice("sums", 2, len(self.features))
+        explanation = {
+            "prediction": F.col("sums")[0],
+            "base_value": F.lit(self.base_value),
+            "contributions": zip_contributions(self.features, feature_values(self.features, is_male()), phi),
+        }
+        return self._with_sums(rows, [self._outputs, *attributions.values()]).withColumns(explanation).drop("sums")
+
+    def _with_sums(self, rows: DataFrame, wanted: list[Terms]) -> DataFrame:
+        """Add ``sums``, an array with one number per list of terms. A missing feature fails its splits."""
+        add_sums = _sums_in_plan if len(self.trees) <= MAX_TREES_IN_PLAN else _sums_in_batches
+        dense = evaluate_once(rows, values=feature_values(self.features, is_male()))
+        return add_sums(dense, self._levels, wanted).drop("values")
+
+
+def _sums_in_plan(rows: DataFrame, levels: list[list[dict]], wanted: list[Terms]) -> DataFrame:
+    def descend(leaf: Column, level: Column) -> Column:
+        return F.when(F.col("values")[level.slot] > level.border, leaf + level.bit).otherwise(leaf)
+
+    def add_up(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.by_leaf[F.col("leaves")[term.tree]])
+
+    trees = constant(levels, "array<array<struct<slot:int,border:double,bit:int>>>")
+    tables = [[{"tree": tree, "by_leaf": by_leaf.tolist()} for tree, by_leaf in terms] for terms in wanted]
+    sums = F.transform(constant(tables, "array<array<struct<tree:int,by_leaf:array<double>>>>"), add_up)
+    placed = evaluate_once(rows, leaves=F.transform(trees, lambda tree: F.aggregate(tree, F.lit(0), descend)))
+    return evaluate_once(placed, sums=sums).drop("leaves")
+
+
+def _sums_in_batches(rows: DataFrame, levels: list[list[dict]], wanted: list[Terms]) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast((levels, wanted))
+
+    def add_up(batch: pa.Array) -> pa.Array:
+        trees, all_terms = shared.value
+        values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+        leaves = [
+            sum((values[level["slot"]] > level["border"]) * np.uint16(level["bit"]) for level in tree) for tree in trees
         ]
+        sums = np.column_stack([sum(by_leaf[leaves[tree]] for tree, by_leaf in terms) for terms in all_terms])
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(all_terms), sums.ravel())
 
-        def descend(leaf: Column, level: Column) -> Column:
-            return F.when(F.col("values")[level.slot] > level.border, leaf + level.bit).otherwise(leaf)
-
-        trees = constant(levels, "array<array<struct<slot:int,border:double,bit:int>>>")
-        leaves = F.transform(trees, lambda tree: F.aggregate(tree, F.lit(0), descend))
-        return evaluate_once(evaluate_once(rows, values=self._values()), leaves=leaves).drop("values")
-
-    def _outputs(self) -> Column:
-        leaf_values = constant([tree.leaf_values for tree in self.trees], "array<array<double>>")
-        return F.zip_with(leaf_values, "leaves", lambda values, leaf: values[leaf])
-
-    def _with_prediction(self, rows: DataFrame) -> DataFrame:
-        total = F.aggregate(self._outputs(), F.lit(0.0), lambda so_far, output: so_far + output)
-        return evaluate_once(self._with_leaves(rows), prediction=total)
+    return evaluate_once(rows, sums=F.arrow_udf(add_up, "array<double>")("values"))
 
 
 def _attributions_by_leaf(tree: Row) -> dict[str, np.ndarray]:

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.functions.values import constant
-from glomera.operators.relational import MAX_BROADCAST_BYTES, attach, lookup_strategy, shuffle_partitions
+from glomera.operators.relational import MAX_BROADCAST_BYTES, attach, evaluate_once, lookup_strategy, shuffle_partitions
 from glomera.sources.workspace import materialize
 
 # From this width on, the start of a phrase is rare enough in other texts to be worth a closer look.
 _SELECTIVE_WIDTH = 6
-_MAX_BUCKET_PHRASES = 256
+_MAX_BUCKET_PHRASES = 64
 
 
 def contained_phrases(
@@ -88,9 +88,11 @@ def near_phrases(
         if entries.isEmpty():
             break
         probes = materialize(attach(probes, entries.select("bucket").distinct(), ["bucket"], "left_semi"))
-    measured = reduce(DataFrame.unionByName, pairs).withColumn(
-        "distance", F.levenshtein("text", "phrase", max_distance)
-    )
+    # Each further cut multiplies the buckets in which a close pair meets, so those repeats are worth a shuffle.
+    candidates, *recut = pairs
+    if recut:
+        candidates = candidates.unionByName(reduce(DataFrame.unionByName, recut).distinct())
+    measured = evaluate_once(candidates, distance=F.levenshtein("text", "phrase", max_distance))
     return measured.where(F.col("distance").between(0, max_distance))
 
 

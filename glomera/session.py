@@ -14,8 +14,6 @@ RECOMMENDED = {
     "spark.sql.files.openCostInBytes": "256k",
     # Per-test sketches have about a thousand groups, which fit in memory and need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Arrow batches are bounded by their number of rows; measuring their bytes after every row is costly.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Jobs and stream batches share most of their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

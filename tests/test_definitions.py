@@ -4,6 +4,7 @@ import pytest
 
 from glomera import Settings
 from glomera.cli import jobs
+from glomera.models import deployed
 from glomera.plans import sql
 from tests.support import assert_matches_definition
 
@@ -28,3 +29,9 @@ def test_job_matches_its_definition(spark, awkward_source, name):
 def test_cutting_up_crowded_patients_changes_nothing(spark, awkward_source, name):
     result = JOBS[name](spark, awkward_source, settings=Settings(crowded_rows=5))
     assert_matches_definition(result, awkward_source, name)
+
+
+@pytest.mark.parametrize("name", ["score_patients", "explain_predictions", "deployed_model_error"])
+def test_a_model_too_large_for_the_plan_gives_the_same(spark, awkward_source, monkeypatch, name):
+    monkeypatch.setattr(deployed, "MAX_TREES_IN_PLAN", 0)
+    assert_matches_definition(JOBS[name](spark, awkward_source), awkward_source, name)
