@@ -22,7 +22,8 @@ def select_features(rows: DataFrame, features: Sequence[str], settings: Settings
     surplus = max(len(features) - training.kept_features, 0)
     remaining, scores, dropped_at = list(features), {}, {}
     for step in range(1, training.elimination_steps + 1):
-        if step == 1 or step - 1 in dropped_at.values():
+        features_changed = step == 1 or step - 1 in dropped_at.values()
+        if features_changed:
             model = EgfrModel.fit(rows, space.keeping(remaining), training)
             scores |= dict.fromkeys(remaining, 0.0)
             scores |= mean_attributions(model.explain(rows)).select("feature", "mean_abs_phi").collect()

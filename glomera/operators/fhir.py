@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glomera.functions import json_values as json
+from glomera.functions import variant
 from glomera.functions.values import finite
 from glomera.operators.relational import evaluate_once, require_known
 from glomera.sources.workspace import materialize
@@ -35,9 +35,9 @@ def resources(export: DataFrame, with_spelling: bool = False) -> DataFrame:
     Parsing respells numbers, so ``with_spelling`` adds ``spelled``: the resource with numbers in quotes.
     """
     payload = F.col("payload")
-    documents = {"resource": json.parse_document(payload)}
+    documents = {"resource": variant.parse_document(payload)}
     if with_spelling:
-        documents["spelled"] = F.try_parse_json(json.quote_numbers(payload))
+        documents["spelled"] = F.try_parse_json(variant.quote_numbers(payload))
     is_malformed = F.col("resource").isNull()
     entries = F.arrays_zip(*(_resources_in(F.col(name)).alias(name) for name in documents))
     return (
@@ -45,7 +45,7 @@ def resources(export: DataFrame, with_spelling: bool = False) -> DataFrame:
         .withColumns({"is_malformed": is_malformed, "payload": F.when(is_malformed, payload)})
         .select("line_id", "is_malformed", "payload", F.posexplode(entries).alias("entry_no", "entry"))
         .select("line_id", "entry_no", "entry.*", "is_malformed", "payload")
-        .withColumn("resource_type", json.text(_member("$.resourceType")))
+        .withColumn("resource_type", variant.text(_member("$.resourceType")))
     )
 
 
@@ -53,14 +53,14 @@ def check_patients(unpacked: DataFrame) -> DataFrame:
     """The Patients and malformed documents among :func:`resources`, typed; ``problem`` is null if valid."""
     found = unpacked.where(F.col("is_malformed") | (F.col("resource_type") == "Patient"))
     gender, birth_date, names, telecoms = map(_member, ("$.gender", "$.birthDate", "$.name", "$.telecom"))
-    resource_id = json.text(_member("$.id"))
+    resource_id = variant.text(_member("$.id"))
     requirements = {
         "malformed_payload": ~F.col("is_malformed"),
         "missing_id": resource_id != "",
-        "bad_gender": json.is_absent(gender) | json.text(gender).isin(*_GENDERS),
-        "bad_birth_date": json.is_absent(birth_date) | json.is_partial_date(json.text(birth_date)),
-        "bad_name": json.is_absent(names) | _is_list_of(names, _NAME_FIELDS),
-        "bad_telecom": json.is_absent(telecoms) | _is_list_of(telecoms, _TELECOM_FIELDS),
+        "bad_gender": variant.is_absent(gender) | variant.text(gender).isin(*_GENDERS),
+        "bad_birth_date": variant.is_absent(birth_date) | variant.is_partial_date(variant.text(birth_date)),
+        "bad_name": variant.is_absent(names) | _is_list_of(names, _NAME_FIELDS),
+        "bad_telecom": variant.is_absent(telecoms) | _is_list_of(telecoms, _TELECOM_FIELDS),
     }
     problem = F.coalesce(*(F.when(~is_met.eqNullSafe(True), name) for name, is_met in requirements.items()))
     return evaluate_once(found, problem=problem).withColumns(
@@ -70,8 +70,8 @@ def check_patients(unpacked: DataFrame) -> DataFrame:
             "birth_date": birth_date.try_cast("string"),
             "names": names.try_cast(_list_type(_NAME_FIELDS)),
             "telecoms": telecoms.try_cast(_list_type(_TELECOM_FIELDS)),
-            "version_id": json.scalar_text(_member("$.meta.versionId")),
-            "last_updated": json.utc_time(json.text(_member("$.meta.lastUpdated"))),
+            "version_id": variant.scalar_text(_member("$.meta.versionId")),
+            "last_updated": variant.utc_time(variant.text(_member("$.meta.lastUpdated"))),
         }
     )
 
@@ -128,38 +128,37 @@ def patient_fields(export: DataFrame) -> DataFrame:
         F.explode(F.col("resource").try_cast("map<string,variant>")).alias("field_name", "value"),
     )
     value = F.col("value")
-    return members.where(~json.is_absent(value)).select(
+    return members.where(~variant.is_absent(value)).select(
         "line_id",
         "entry_no",
         "field_name",
         "resource_id",
-        F.when(~json.is_nested(value), F.col("spelled")[F.col("field_name")].cast("string")).alias("scalar_text"),
-        F.when(json.is_nested(value), F.to_json(value)).alias("nested_json"),
+        F.when(~variant.is_nested(value), F.col("spelled")[F.col("field_name")].cast("string")).alias("scalar_text"),
+        F.when(variant.is_nested(value), F.to_json(value)).alias("nested_json"),
     )
 
 
 def observation_labs(export: DataFrame, system: str = NCLP_SYSTEM) -> DataFrame:
     """The final Observations that have a patient, a time, a test code of ``system`` and a number."""
     final = resources(export).where(
-        (F.col("resource_type") == "Observation") & (json.text(_member("$.status")) == "final")
+        (F.col("resource_type") == "Observation") & (variant.text(_member("$.status")) == "final")
     )
-    codings = F.filter(
-        json.elements(_member("$.code.coding")), lambda coding: json.text(json.member(coding, "$.system")) == system
-    )
-    coded = evaluate_once(final, code=json.member(F.get(codings, 0), "$.code"))
-    subject = json.text(_member("$.subject.reference"))
+    codings = variant.elements(_member("$.code.coding"))
+    of_system = F.filter(codings, lambda coding: variant.text(variant.member(coding, "$.system")) == system)
+    coded = evaluate_once(final, code=variant.member(F.get(of_system, 0), "$.code"))
+    subject = variant.text(_member("$.subject.reference"))
     required = {
         "patient": F.regexp_extract(subject, r"^Patient/(\d+)\z", 1).try_cast("long"),
-        "entry": json.local_time(json.text(_member("$.effectiveDateTime"))),
-        "nclp": F.regexp_extract(json.scalar_text(F.col("code")), r"^\d+\z", 0).try_cast("int"),
-        "lab_value": finite(json.number(_member("$.valueQuantity.value"))),
+        "entry": variant.local_time(variant.text(_member("$.effectiveDateTime"))),
+        "nclp": F.regexp_extract(variant.scalar_text(F.col("code")), r"^\d+\z", 0).try_cast("int"),
+        "lab_value": finite(variant.number(_member("$.valueQuantity.value"))),
     }
     return require_known(evaluate_once(coded, **required), list(required)).select(
         "line_id",
         "entry_no",
-        json.scalar_text(_member("$.id")).alias("observation_id"),
+        variant.scalar_text(_member("$.id")).alias("observation_id"),
         *required,
-        json.scalar_text(_member("$.valueQuantity.unit")).alias("unit"),
+        variant.scalar_text(_member("$.valueQuantity.unit")).alias("unit"),
     )
 
 
@@ -183,11 +182,11 @@ def sex_agreement(patients: DataFrame, sex_records: DataFrame) -> DataFrame:
 
 
 def _member(path: str) -> Column:
-    return json.member(F.col("resource"), path)
+    return variant.member(F.col("resource"), path)
 
 
 def _resources_in(document: Column) -> Column:
-    is_bundle = json.text(json.member(document, "$.resourceType")) == "Bundle"
+    is_bundle = variant.text(variant.member(document, "$.resourceType")) == "Bundle"
     entries = F.try_variant_get(document, "$.entry", "array<struct<resource:variant>>")
     return F.when(is_bundle, entries.getField("resource")).otherwise(F.array(document))
 
@@ -199,11 +198,11 @@ def _list_type(fields: Mapping[str, str]) -> str:
 def _is_list_of(value: Column, fields: Mapping[str, str]) -> Column:
     def fits(element: Column) -> Column:
         checks = (
-            F.coalesce(F.schema_of_variant(json.member(element, f"$.{name}")), F.lit("VOID")).isin(
+            F.coalesce(F.schema_of_variant(variant.member(element, f"$.{name}")), F.lit("VOID")).isin(
                 *_FITTING_TYPES[data_type]
             )
             for name, data_type in fields.items()
         )
-        return reduce(and_, checks, json.is_object(element))
+        return reduce(and_, checks, variant.is_object(element))
 
-    return F.forall(json.elements(value), fits)
+    return F.forall(variant.elements(value), fits)

@@ -1,7 +1,7 @@
 """Carry the latest value of every item forward through sorted events.
 
 No window function keeps one value per key. Built-in substitutes need either a column per item or a row
-per moment and item, and the latter measured four times slower. So Spark shuffles and sorts the events,
+per moment and item, and the latter takes twice as long. So Spark shuffles and sorts the events,
 spilling as it needs to, and they pass through here one Arrow batch at a time. Between batches only one
 value per item is held, never a group.
 """

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glomera.operators.sweep import sweep
-from glomera.sources.workspace import materialize
 
 _MAX_LISTED_PATIENTS = 1_000
 
@@ -119,7 +118,7 @@ def latest_values(
     asked = moments.select("patient", "entry", F.struct(*moments.columns).alias("moment"))
     events = observed.unionByName(asked, allowMissingColumns=True)
     if crowded.anyone:
-        events = _cut_with_openings(materialize(events), crowded)
+        events = _cut_with_openings(events, crowded)
     item_type, value_type = (observations.schema[name].dataType.simpleString() for name in (item, value))
     known_type = f"array<struct<{item}:{item_type},{value}:{value_type},observed_at:timestamp_ntz>>"
     return sweep(events, crowded.keys).select("moment.*", F.col("known").cast(known_type))

@@ -6,45 +6,45 @@ from pyspark.sql import functions as F
 from glomera.operators import diagnoses, free_text
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.workspace import materialize
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def stack_diagnoses(spark: SparkSession, source: str) -> DataFrame:
     """All diagnosis texts by patient and year, two per report line."""
-    texts = diagnoses.stack_diagnoses(Study(spark, source).reports)
+    texts = diagnoses.stack_diagnoses(open_study(spark, source).reports)
     return texts.select("patient", F.year("report_date").alias("dg_year"), "text")
 
 
 def normalize_diagnoses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The codes per patient and year that the texts state themselves."""
-    return diagnoses.codes_per_year(diagnoses.codes_by_text(Study(spark, source).reports, settings))
+    return diagnoses.codes_per_year(diagnoses.codes_by_text(open_study(spark, source).reports, settings))
 
 
 def observed_descriptions(spark: SparkSession, source: str) -> DataFrame:
     """The wordings that doctors use for each code in main diagnoses."""
-    return diagnoses.observed_descriptions(Study(spark, source).reports)
+    return diagnoses.observed_descriptions(open_study(spark, source).reports)
 
 
 def code_dictionary(spark: SparkSession, source: str) -> DataFrame:
     """The dictionary from descriptions to codes, out of the catalogue and the observed wordings."""
-    return Study(spark, source).dictionary
+    return open_study(spark, source).dictionary
 
 
 def code_by_description(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The codes per patient and year that come from looking secondary texts up in the dictionary."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return diagnoses.codes_per_year(diagnoses.codes_by_description(study.reports, study.dictionary, settings))
 
 
 def uncoded_texts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Secondary texts that yield no code, with how many lines and patients have them."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return free_text.uncoded_texts(study.reports, study.dictionary, settings)
 
 
 def code_by_substring(spark: SparkSession, source: str) -> DataFrame:
     """Code each secondary text by the dictionary descriptions that occur inside it."""
-    study = Study(spark, source)
+    study = open_study(spark, source)
     return free_text.code_by_substring(study.reports, study.dictionary)
 
 
@@ -52,7 +52,7 @@ def code_by_near_match(
     spark: SparkSession, source: str, max_distance: int = 2, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Suggest a code for each uncoded text that is a slightly misspelt dictionary description."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     dictionary = materialize(diagnoses.code_dictionary(study.reports, study.extract("mkn_10")))
     uncoded = free_text.uncoded_texts(study.reports, dictionary, settings)
     return free_text.code_by_near_match(uncoded, dictionary, max_distance)

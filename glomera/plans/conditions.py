@@ -5,33 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from glomera.operators import conditions, diagnoses
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.workspace import materialize
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def case_count(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The size of the diagnoses table and its number of CKD patients."""
-    return diagnoses.case_count(Study(spark, source, settings).diagnoses, settings)
+    return diagnoses.case_count(open_study(spark, source, settings).diagnoses, settings)
 
 
 def yearly_case_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All, new and cumulative patients per diagnosis code and year."""
-    return conditions.yearly_case_counts(Study(spark, source, settings).diagnoses)
+    return conditions.yearly_case_counts(open_study(spark, source, settings).diagnoses)
 
 
 def codes_per_disease(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The diagnosis codes of each risk disease, and of CKD itself."""
-    return conditions.codes_per_disease(Study(spark, source).extract("relevant_diseases"), settings)
+    return conditions.codes_per_disease(open_study(spark, source).extract("relevant_diseases"), settings)
 
 
 def disease_code_usage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many patients have each code of the risk list, which shows the entries that can never raise an alert."""
     listed = codes_per_disease(spark, source, settings)
-    return conditions.disease_code_usage(listed, Study(spark, source, settings).diagnoses)
+    return conditions.disease_code_usage(listed, open_study(spark, source, settings).diagnoses)
 
 
 def flag_relevant_codes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every patient's codes set against the list of risk diseases, including listed codes that nobody has."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     held = materialize(study.diagnoses.select("patient", "code").distinct())
     return conditions.flag_relevant_codes(held, study.extract("relevant_diseases"), settings)
 
@@ -48,13 +48,13 @@ def comorbidity_table(spark: SparkSession, source: str, settings: Settings = DEF
 
 def risk_disease_odds(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How strongly each listed risk disease goes with diagnosed CKD."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return conditions.risk_disease_odds(study.risk_profiles, study.extract("relevant_diseases"))
 
 
 def risk_group_testing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per risk disease and year, the share of its patients whose kidney function was tested."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return conditions.risk_group_testing(study.diagnoses, study.extract("relevant_diseases"), study.results, settings)
 
 
@@ -62,4 +62,5 @@ def frequent_code_sets(
     spark: SparkSession, source: str, min_percent: float = 1, min_patients: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Combinations of diagnoses that many patients share and their CKD rate, as candidates for the risk list."""
-    return conditions.frequent_code_sets(Study(spark, source, settings).diagnoses, min_percent, min_patients, settings)
+    study = open_study(spark, source, settings)
+    return conditions.frequent_code_sets(study.diagnoses, min_percent, min_patients, settings)

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glomera.operators import coverage, kidney, lab_statistics, labs, profiling
 from glomera.settings import DEFAULTS, Settings
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def cohort_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Patients with reports, with lab rows and with an eGFR test, and the share tested."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return coverage.cohort_coverage(study.labs, study.reports, settings)
 
 
 def cohort_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where rows and patients are lost between raw lab rows and training rows."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return coverage.cohort_funnel(study.labs, study.bsa, study.sexes, settings)
 
 
 def lab_presence(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every patient, which of the kidney-related tests they ever had."""
-    return coverage.lab_presence(Study(spark, source, settings).results, settings.kidney_tests)
+    return coverage.lab_presence(open_study(spark, source, settings).results, settings.kidney_tests)
 
 
 def lab_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,25 +31,25 @@ def lab_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
 def pivot_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every lab sample with one column for each kidney-related test."""
-    return labs.pivot_labs(Study(spark, source, settings).panels.drop("n_tests"), settings.kidney_tests)
+    return labs.pivot_labs(open_study(spark, source, settings).panels.drop("n_tests"), settings.kidney_tests)
 
 
 def missing_targets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Patients who have an eGFR value but are missing from the eGFR table, and why."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return coverage.missing_targets(study.labs, study.bsa, settings)
 
 
 def select_test(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw eGFR rows in accepted units, readable or not."""
-    return labs.select_test(Study(spark, source).labs, settings.egfr_test, settings.egfr_units)
+    return labs.select_test(open_study(spark, source).labs, settings.egfr_test, settings.egfr_units)
 
 
 def patient_lab_lookup(
     spark: SparkSession, source: str, patient: int | None = None, test: int | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One patient's raw rows of one test beside what is read from them; by default the busiest patient's eGFR."""
-    rows = Study(spark, source).labs
+    rows = open_study(spark, source).labs
     if patient is None:
         patient = profiling.busiest_patient(rows)
     found = profiling.patient_lookup(rows, patient, nclp=settings.egfr_test if test is None else test)
@@ -58,32 +58,32 @@ def patient_lab_lookup(
 
 def lab_history_depth(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much lab history stands behind each eGFR result."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return coverage.lab_history_depth(study.egfr, study.panels, study.crowded)
 
 
 def retest_intervals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often, and after how many days, each test is repeated for the same patient."""
-    return lab_statistics.retest_intervals(Study(spark, source, settings).results)
+    return lab_statistics.retest_intervals(open_study(spark, source, settings).results)
 
 
 def feature_staleness(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each lab feature is known in the training rows, and how old its value is."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return lab_statistics.feature_staleness(study.features_at(study.targets))
 
 
 def target_leak_check(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each test's correlation with the eGFR of the same sample, to check the list of leaking tests."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return lab_statistics.target_leak_check(study.results, kidney.egfr_series(study.egfr), settings)
 
 
 def approx_patient_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated distinct patients per test and year, with totals, from one pass over the lab rows."""
-    return lab_statistics.approx_patient_counts(Study(spark, source, settings).results)
+    return lab_statistics.approx_patient_counts(open_study(spark, source, settings).results)
 
 
 def approx_lab_quantiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extremes and approximate quartiles per test and year, to spot drift and outliers."""
-    return lab_statistics.approx_lab_quantiles(Study(spark, source, settings).results)
+    return lab_statistics.approx_lab_quantiles(open_study(spark, source, settings).results)

@@ -9,7 +9,7 @@ from glomera.sources.fhir_files import read_fhir_files
 from glomera.sources.store import MergedTable, output_table
 from glomera.sources.workspace import output_folder
 from glomera.streaming.feeds import pending_loads
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def fhir_patients_ingest(
@@ -60,14 +60,14 @@ def fhir_new_risks(
     """Patients whose FHIR Observations show worse kidney function than anything in the lab extract."""
     observed = fhir.observation_labs(_export(spark, source, files))
     incoming = kidney.band_results(labs.select_test(observed, settings.egfr_test, settings.egfr_units), settings)
-    return kidney.worse_than_known(incoming, kidney.egfr_readings(Study(spark, source).labs, settings), settings)
+    return kidney.worse_than_known(incoming, kidney.egfr_readings(open_study(spark, source).labs, settings), settings)
 
 
 def fhir_sex_agreement(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
     """FHIR gender against the recorded sex, to see where the export could fill or contradict it."""
     patients = fhir.newest_versions(fhir.patient_summaries(_export(spark, source, files)))
-    return fhir.sex_agreement(patients, Study(spark, source).extract("patient_sex"))
+    return fhir.sex_agreement(patients, open_study(spark, source).extract("patient_sex"))
 
 
 def _export(spark: SparkSession, source: str, files: str | None) -> DataFrame:
-    return read_fhir_files(spark, files) if files else Study(spark, source).extract("fhir_export")
+    return read_fhir_files(spark, files) if files else open_study(spark, source).extract("fhir_export")

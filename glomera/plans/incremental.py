@@ -12,14 +12,14 @@ from glomera.sources.workspace import output_folder
 from glomera.streaming import follow_up, lab_feed, rescoring
 from glomera.streaming.diagnosis_loads import DiagnosisLoads
 from glomera.streaming.feeds import pending_loads, stream_extract
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def diagnoses_merge(
     spark: SparkSession, source: str, output: str | None = None, loads: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep ``current_diagnoses``, with the day since which each code is known, as report loads arrive."""
-    study = Study(spark, source, settings).require("dg_from_report", "mkn_10")
+    study = open_study(spark, source, settings).require("dg_from_report", "mkn_10")
     table = DiagnosisLoads(spark, study.extract("mkn_10"), *_places(spark, output, "current_diagnoses"), settings)
     for load, reports in pending_loads(study.reports, "load_date", source, table.done(), loads):
         table.merge(load, reports)
@@ -59,7 +59,7 @@ def stream_patient_scores(
 
     The other inputs are taken as fixed. After deploying a new model, start again with a new ``output``.
     """
-    study = Study(spark, source, settings).require("bmi_dataset", "patient_sex", "egfr_trees")
+    study = open_study(spark, source, settings).require("bmi_dataset", "patient_sex", "egfr_trees")
     folder, state = _places(spark, output, "patient_scores")
     labs = stream_extract(spark, source, "labs_all", state, batches)
     measurements, sex_records = study.extract("bmi_dataset"), study.extract("patient_sex")

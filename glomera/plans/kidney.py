@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glomera.operators import kidney
 from glomera.settings import DEFAULTS, Settings
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def diagnosis_vs_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Everyone with a CKD diagnosis or a low eGFR, with which of the two they have."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return kidney.diagnosis_vs_risk(study.diagnoses, study.egfr, settings)
 
 
@@ -20,13 +20,13 @@ def diagnosis_gap(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 def undiagnosed_worklist(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The patients behind the diagnosis gap: low measured kidney function and no recorded diagnosis."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return kidney.undiagnosed_worklist(study.diagnoses, study.egfr, settings)
 
 
 def diagnosis_delay(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The time from each patient's first low eGFR to their first recorded CKD diagnosis."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return kidney.diagnosis_delay(study.coded_lines, study.egfr, settings)
 
 
@@ -34,15 +34,15 @@ def low_egfr_episodes(
     spark: SparkSession, source: str, chronic_days: int = 90, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Unbroken runs of low kidney function, telling chronic ones from passing dips."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return kidney.low_egfr_episodes(kidney.egfr_series(study.egfr), chronic_days, settings, study.crowded)
 
 
 def egfr_trend(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's yearly change in kidney function."""
-    return kidney.egfr_trend(kidney.egfr_series(Study(spark, source, settings).egfr))
+    return kidney.egfr_trend(kidney.egfr_series(open_study(spark, source, settings).egfr))
 
 
 def risk_band_transitions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How patients move between risk bands from one year to the next."""
-    return kidney.risk_band_transitions(Study(spark, source, settings).egfr)
+    return kidney.risk_band_transitions(open_study(spark, source, settings).egfr)

@@ -15,7 +15,7 @@ from glomera.settings import DEFAULTS, Settings
 from glomera.sources.catalog import publish_table
 from glomera.sources.store import output_table
 from glomera.sources.workspace import output_folder
-from glomera.study import PreparedStudy, Study
+from glomera.study import PreparedStudy, open_study
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def diagnoses_build(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store ``diagnoses``: the three-character codes of each patient and year, read from free text."""
-    study = Study(spark, source, settings).require("dg_from_report", "mkn_10")
+    study = open_study(spark, source, settings).require("dg_from_report", "mkn_10")
     stored = output_table(spark, output, "diagnoses", replace).write(study.diagnoses)
     size = diagnoses.case_count(stored, settings).first()
     logger.info("diagnoses holds %d rows; %d patients have %s", *size, settings.ckd_code)
@@ -53,14 +53,14 @@ def diagnoses_build(
 
 def clean_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Typed lab results with one timestamp each, without body measures and unusable rows."""
-    return Study(spark, source, settings).results
+    return open_study(spark, source, settings).results
 
 
 def lab_quality_audit(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store unusable lab rows in ``lab_quarantine``, and count all rows by test, unit and outcome."""
-    study = Study(spark, source, settings).require("labs_all")
+    study = open_study(spark, source, settings).require("labs_all")
     quarantine = output_table(spark, output, "lab_quarantine", replace).write(labs.unusable_rows(study.labs, settings))
     return labs.audit_outcomes(study.labs, quarantine, settings)
 
@@ -69,41 +69,41 @@ def lab_panels(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per lab sample with its list of tests; stores them with a column per test as ``pivot_lab_data``."""
-    study = Study(spark, source, settings).require("labs_all")
+    study = open_study(spark, source, settings).require("labs_all")
     output_table(spark, output, "pivot_lab_data", replace).write(study.wide_panels)
     return study.stored_panels
 
 
 def stable_height(spark: SparkSession, source: str) -> DataFrame:
     """Recorded body measurements in which every height is the patient's greatest."""
-    return body.stable_height(Study(spark, source).extract("bmi_dataset"))
+    return body.stable_height(open_study(spark, source).extract("bmi_dataset"))
 
 
 def body_measures_from_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The body measurements that hide among lab results as pairs of weight and height."""
-    return body.body_measures_from_labs(body.body_readings(Study(spark, source).labs, settings), settings)
+    return body.body_measures_from_labs(body.body_readings(open_study(spark, source).labs, settings), settings)
 
 
 def body_measures(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All body measurements with missing heights filled, each linked to the date of the one before."""
-    return body.measurement_intervals(Study(spark, source, settings).body)
+    return body.measurement_intervals(open_study(spark, source, settings).body)
 
 
 def patient_bsa(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's greatest body surface area by the Du Bois and Mosteller formulas."""
-    return Study(spark, source, settings).bsa
+    return open_study(spark, source, settings).bsa
 
 
 def year_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each patient with a diagnosis in the label year, whether one of them is CKD."""
-    return Study(spark, source, settings).labels
+    return open_study(spark, source, settings).labels
 
 
 def labeled_dataset(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store ``labeled_dataset``: every panel with label, sex and body measurement. Returns it without the tests."""
-    study = Study(spark, source, settings).require(*PreparedStudy.EXTRACTS)
+    study = open_study(spark, source, settings).require(*PreparedStudy.EXTRACTS)
     stored = output_table(spark, output, "labeled_dataset", replace).write(study.wide_labeled)
     return stored.select("patient", "entry", "n_tests", "ckd", "sex", "measure_date", "bmi", "weight_kg", "height")
 
@@ -112,32 +112,33 @@ def egfr_results(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store ``nclp_patients``: eGFR results per minute, with body surface area and risk band."""
-    study = Study(spark, source, settings).require("labs_all", "bmi_dataset")
+    study = open_study(spark, source, settings).require("labs_all", "bmi_dataset")
     return output_table(spark, output, "nclp_patients", replace).write(study.egfr)
 
 
 def target_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct eGFR results that a model could be asked to predict."""
-    return features.target_events(Study(spark, source, settings).egfr)
+    return features.target_events(open_study(spark, source, settings).egfr)
 
 
 def training_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every eGFR result with the latest value of each feature known at its time."""
-    return Study(spark, source, settings).training_rows
+    return open_study(spark, source, settings).training_rows
 
 
 def latest_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's current, non-missing features, one row per feature."""
-    return features.feature_rows(Study(spark, source, settings).current_features)
+    return features.feature_rows(open_study(spark, source, settings).current_features)
 
 
 def sparse_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's current, non-missing features as one map, the form in which a scoring request carries them."""
-    current = Study(spark, source, settings).current_features
+    current = open_study(spark, source, settings).current_features
     return current.select("patient", "sex", model_input.sparse_features(model_input.is_male()).alias("features"))
 
 
 def feature_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The model's features in vector order, each with a readable label."""
-    study = Study(spark, source, settings)
-    return explanations.feature_table(study.feature_names, study.extract("nclp_naming"))
+    study = open_study(spark, source, settings)
+    names = features.feature_names(labs.measured_tests(study.results), settings)
+    return explanations.feature_table(names, study.extract("nclp_naming"))

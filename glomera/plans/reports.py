@@ -6,58 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glomera.operators import profiling, reports
 from glomera.settings import DEFAULTS, Settings
-from glomera.study import Study
+from glomera.study import open_study
 
 
 def report_profile(spark: SparkSession, source: str) -> DataFrame:
     """Rows, filled values and distinct values for each column of the reports."""
     columns = ["patient", "report_date", "main_dg_code", "other_dg_code"]
-    return profiling.column_profile(Study(spark, source).reports, columns)
+    return profiling.column_profile(open_study(spark, source).reports, columns)
 
 
 def reports_per_year(spark: SparkSession, source: str) -> DataFrame:
     """Report lines per calendar year."""
-    return reports.reports_per_year(Study(spark, source).reports)
+    return reports.reports_per_year(open_study(spark, source).reports)
 
 
 def reports_per_day(spark: SparkSession, source: str) -> DataFrame:
     """Report lines per day, which shows gaps and peaks in the extract."""
-    return reports.reports_per_day(Study(spark, source).reports)
+    return reports.reports_per_day(open_study(spark, source).reports)
 
 
 def visit_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Per year, how many patients have how many lines with a main diagnosis."""
-    return reports.visit_histogram(Study(spark, source).reports)
+    return reports.visit_histogram(open_study(spark, source).reports)
 
 
 def reconcile_main_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each main diagnosis split into code and description, with its lines counted by either."""
-    return reports.reconcile_counts(Study(spark, source).reports)
+    return reports.reconcile_counts(open_study(spark, source).reports)
 
 
 def echoed_diagnoses(spark: SparkSession, source: str) -> DataFrame:
     """Lines whose secondary diagnosis merely repeats the main description."""
-    return reports.echoed_diagnoses(Study(spark, source).reports)
+    return reports.echoed_diagnoses(open_study(spark, source).reports)
 
 
 def same_day_matches(spark: SparkSession, source: str) -> DataFrame:
     """Main descriptions that the same patient also has as a secondary diagnosis on the same day."""
-    return reports.same_day_matches(Study(spark, source).reports)
+    return reports.same_day_matches(open_study(spark, source).reports)
 
 
 def primary_cases(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Patient-years with CKD as the main diagnosis, and the secondary texts that came with it."""
-    return reports.primary_cases(Study(spark, source).reports, settings)
+    return reports.primary_cases(open_study(spark, source).reports, settings)
 
 
 def yearly_prevalence(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Patients with and without a mention of CKD in each year."""
-    return reports.yearly_prevalence(Study(spark, source).reports, settings)
+    return reports.yearly_prevalence(open_study(spark, source).reports, settings)
 
 
 def ckd_definition_overlap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the number of CKD patients depends on which definition is applied."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return reports.ckd_definition_overlap(study.reports, study.dictionary, settings)
 
 
@@ -69,7 +69,7 @@ def patient_timeline(
     main_dg_code: str | None = None,
 ) -> DataFrame:
     """One patient's report lines in date order, by default the one with the most. Can be narrowed further."""
-    lines = Study(spark, source).reports
+    lines = open_study(spark, source).reports
     if patient is None:
         patient = profiling.busiest_patient(lines)
     timeline = reports.patient_timeline(profiling.patient_lookup(lines, patient))

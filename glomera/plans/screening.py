@@ -12,7 +12,7 @@ from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import fingerprint
 from glomera.sources.store import Version, VersionedFolder, digest, output_table
 from glomera.sources.workspace import output_folder
-from glomera.study import PreparedStudy, Study
+from glomera.study import PreparedStudy, Study, open_study
 
 
 def screening_run(
@@ -54,30 +54,30 @@ def screening_run(
 
 def score_patients(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The deployed model's prediction and risk band for every patient's current features."""
-    return screening.band_predictions(_scores(Study(spark, source, settings)), settings)
+    return screening.band_predictions(_scores(open_study(spark, source, settings)), settings)
 
 
 def patient_shap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's prediction by the deployed model, attributed exactly to its features."""
-    return explanations.attribution_rows(_explained(Study(spark, source, settings)), ["patient"])
+    return explanations.attribution_rows(_explained(open_study(spark, source, settings)), ["patient"])
 
 
 def shap_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The deployed model's features, ranked by how much they move predictions across all patients."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     named = features.name_features(explanations.mean_attributions(_explained(study)), study.extract("nclp_naming"))
     return explanations.rank_features(named.select("feature", "label", "mean_abs_phi", "n_measured"))
 
 
 def feature_effects(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How low, high and missing values of each feature move the deployed model's predictions."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return explanations.feature_effects(_explained(study), study.deployed_model.borders)
 
 
 def explain_predictions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each patient with a low prediction, the steps that lead from the base value to it."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     flagged = _explained(study).where(F.col("prediction") < settings.low_egfr)
     steps = features.name_features(explanations.explanation_steps(flagged, ["patient"]), study.extract("nclp_naming"))
     return steps.select("patient", "feature", "label", "feature_value", "phi", "step_no", "running_value", "prediction")
@@ -85,7 +85,7 @@ def explain_predictions(spark: SparkSession, source: str, settings: Settings = D
 
 def screening_alerts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recommend a kidney test when the deployed model predicts low function or a known cause is diagnosed."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return screening.screening_alerts(_scores(study), study.risk_profiles, settings).drop("was_diagnosed")
 
 
@@ -93,26 +93,26 @@ def patient_report(
     spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store ``patient_report``: prediction, advice, reasons, last measured eGFR and the strongest features."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     study.require(*PreparedStudy.EXTRACTS, "egfr_trees", "relevant_diseases", "nclp_naming")
     return output_table(spark, output, "patient_report", replace).write(_reports(study))
 
 
 def patient_report_texts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A short letter for each patient's doctor that gives the advice and explains its grounds."""
-    return screening.report_texts(_reports(Study(spark, source, settings)), settings)
+    return screening.report_texts(_reports(open_study(spark, source, settings)), settings)
 
 
 def deployed_model_error(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The deployed model's error per year and number of trees, which shows drift and where boosting levels off."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     outputs = study.deployed_model.tree_outputs(study.training_rows)
     return errors_by_tree_count(outputs.withColumn("lab_year", F.year("g_entry")), "lab_year")
 
 
 def alert_threshold_curve(spark: SparkSession, source: str, step: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
     """What each alert threshold would find and cost, judged on every patient's latest measured eGFR."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     scored = study.deployed_model.score(study.features_at(features.latest_targets(study.targets)))
     return screening.threshold_curve(scored, range(step, int(settings.egfr_cap) + 1, step), settings)
 

@@ -19,14 +19,14 @@ from glomera.operators.features import TRAINING_KEYS
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.store import VersionedFolder
 from glomera.sources.workspace import materialize, output_folder
-from glomera.study import Study
+from glomera.study import Study, open_study
 
 logger = logging.getLogger(__name__)
 
 
 def validation_split(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which training rows are held out. A patient's rows are all on one side, the same one in every run."""
-    return split_rows(Study(spark, source, settings).targets.select(*TRAINING_KEYS), settings.training)
+    return split_rows(open_study(spark, source, settings).targets.select(*TRAINING_KEYS), settings.training)
 
 
 def assemble_features(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,7 +34,7 @@ def assemble_features(spark: SparkSession, source: str, settings: Settings = DEF
 
     A missing value is null, and sex is 1 for male, else 0, as the deployed model expects it.
     """
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     values = feature_values(study.feature_names, is_male())
     return study.training_rows.select(*TRAINING_KEYS, values.alias("features"))
 
@@ -43,7 +43,7 @@ def egfr_model_train(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the eGFR model without the held-out patients, save it as ``validated_model`` and score all rows."""
-    sides = _sides(Study(spark, source, settings))
+    sides = _sides(open_study(spark, source, settings))
     model = _fit(sides.where(~F.col("is_validation")), settings)
     _save(model, output, "validated_model")
     scored = model.score(sides).select(*TRAINING_KEYS, "is_validation", "prediction")
@@ -54,7 +54,7 @@ def egfr_model_train(
 
 def validation_curve(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The error on both sides of the split as boosting proceeds, to choose the number of trees."""
-    sides = _sides(Study(spark, source, settings))
+    sides = _sides(open_study(spark, source, settings))
     return boosting.validation_curve(_fit(sides.where(~F.col("is_validation")), settings), sides)
 
 
@@ -62,7 +62,7 @@ def egfr_model_shap(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the eGFR model on all rows, save it as ``final_model`` and attribute every prediction to its features."""
-    rows = materialize(Study(spark, source, settings).training_rows)
+    rows = open_study(spark, source, settings).stored_training_rows
     model = _fit(rows, settings)
     _save(model, output, "final_model")
     pairs = F.arrays_zip("contributions.feature", "contributions.phi")
@@ -71,8 +71,8 @@ def egfr_model_shap(
 
 def egfr_model_importance(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the eGFR model on all rows and rank its named features by mean absolute attribution."""
-    study = Study(spark, source, settings)
-    rows = materialize(study.training_rows)
+    study = open_study(spark, source, settings)
+    rows = study.stored_training_rows
     scores = explanations.mean_attributions(_fit(rows, settings).explain(rows))
     named = explanations.feature_table(study.feature_names, study.extract("nclp_naming"))
     scored = named.join(scores, "feature", "left").select("feature", "label", "mean_abs_phi").fillna(0.0)
@@ -81,7 +81,7 @@ def egfr_model_importance(spark: SparkSession, source: str, settings: Settings =
 
 def feature_elimination(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preselect features by refitting in steps and dropping those that contribute least."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     return select_features(_sides(study).where(~F.col("is_validation")), study.feature_names, settings)
 
 
@@ -89,7 +89,7 @@ def screening_backtest(
     spark: SparkSession, source: str, cutoff: date | str = "2022-01-01", settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit on results before ``cutoff``, and set predicted against measured risk bands from then on."""
-    rows = materialize(Study(spark, source, settings).training_rows)
+    rows = open_study(spark, source, settings).stored_training_rows
     earlier = F.col("g_entry") < F.lit(str(cutoff)).cast("timestamp_ntz")
     scored = _fit(rows.where(earlier), settings).score(rows.where(~earlier))
     return scored.select(
@@ -102,7 +102,7 @@ def screening_backtest(
 
 def ckd_label_model(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn the label year's CKD diagnosis from the lab results, BMI and sex known before that year."""
-    study = Study(spark, source, settings)
+    study = open_study(spark, source, settings)
     earlier = study.results.where(F.year("entry") < settings.label_year)
     labeled = features.current_features(earlier, study.body, study.sexes, settings).join(study.labels, "patient")
     patients = materialize(split_rows(labeled, settings.training))
@@ -110,7 +110,7 @@ def ckd_label_model(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def _sides(study: Study) -> DataFrame:
-    return materialize(split_rows(study.training_rows, study.settings.training))
+    return split_rows(study.stored_training_rows, study.settings.training)
 
 
 def _fit(rows: DataFrame, settings: Settings) -> EgfrModel:

@@ -52,8 +52,11 @@ class Settings:
     # Follow the conventions of tables made by earlier tooling, defects included; see glomera.plans.legacy.
     legacy: bool = False
 
-    # A patient with more lab rows than this is processed day by day. It never changes a result.
+    # The next two never change a result. A patient with more lab rows than this is processed day by day.
     crowded_rows: int = 200_000
+    # The output folder of preparation_run. If it is set, jobs read its tables instead of deriving them again,
+    # and first bring up to date those they need.
+    prepared: str | None = None
 
     training: Training = Training()
 

@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's default limit for broadcasting.
-_KNOWN_SMALL_BYTES = 10 * 2**20
+# What Spark by default takes to be small enough to broadcast.
+SMALL_BYTES = 10 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def with_true_size(lookup: DataFrame) -> DataFrame:
-    """A lookup table whose real size Spark knows when it plans a join with it.
-
-    Spark takes an aggregate to be as large as its input, and so would shuffle the other side of the join
-    before it learns better. Once stored, the lookup is broadcast if it is small and shuffled if it is not.
-    """
-    estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return lookup if estimate <= _KNOWN_SMALL_BYTES else materialize(lookup)
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, unless the rows come from so little input that computing them again is cheaper."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows if estimate <= SMALL_BYTES else materialize(rows)

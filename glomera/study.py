@@ -13,7 +13,7 @@ from glomera.operators.timeline import Crowded
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import check_extracts, fingerprint, scan_table
 from glomera.sources.store import StoredTable, digest
-from glomera.sources.workspace import materialize, with_true_size
+from glomera.sources.workspace import materialize, materialize_if_large
 
 
 class Study:
@@ -61,7 +61,7 @@ class Study:
     @cached_property
     def body(self) -> DataFrame:
         """All body measurements."""
-        readings = body.body_readings(self.labs, self.settings)
+        readings = body.body_readings(self._egfr_and_body_rows, self.settings)
         return body.merge_body_measures(self.extract("bmi_dataset"), readings, self.settings)
 
     @cached_property
@@ -76,8 +76,12 @@ class Study:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        """Diagnosis descriptions and their codes."""
-        return with_true_size(diagnoses.code_dictionary(self.reports, self.extract("mkn_10")))
+        """Diagnosis descriptions and their codes.
+
+        Spark takes an aggregate to be as large as its input, and would shuffle all report lines to join it.
+        Once it is stored its true size decides: it is broadcast if it is small, and shuffled if it is not.
+        """
+        return materialize_if_large(diagnoses.code_dictionary(self.reports, self.extract("mkn_10")))
 
     @cached_property
     def coded_lines(self) -> DataFrame:
@@ -102,12 +106,12 @@ class Study:
     @cached_property
     def egfr(self) -> DataFrame:
         """The eGFR results of patients with a body surface area."""
-        return kidney.attach_bsa(kidney.egfr_readings(self.labs, self.settings), self.bsa)
+        return kidney.attach_bsa(kidney.egfr_readings(self._egfr_and_body_rows, self.settings), self.bsa)
 
     @cached_property
     def history(self) -> DataFrame:
-        """The results that features are drawn from; repeats within a sample may or may not be among them."""
-        return self.results
+        """The results in a form that is cheap to read again. Repeats within a sample may have been removed."""
+        return materialize_if_large(self.results)
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -126,12 +130,12 @@ class Study:
     @cached_property
     def current_features(self) -> DataFrame:
         """Each patient's features as of now."""
-        return features.current_features(self.history, self.body, self.sexes, self.settings)
+        return features.current_features(self.results, self.body, self.sexes, self.settings)
 
     @cached_property
     def feature_names(self) -> list[str]:
         """All model features in text order."""
-        return features.feature_names(labs.measured_tests(self.results), self.settings)
+        return features.feature_names(labs.measured_tests(self.history), self.settings)
 
     @cached_property
     def deployed_model(self) -> DeployedModel:
@@ -141,7 +145,12 @@ class Study:
     @cached_property
     def stored_panels(self) -> DataFrame:
         """:attr:`panels`, computed once for the wide tables, which must first learn their columns."""
-        return materialize(self.panels)
+        return self._computed_once(self.panels)
+
+    @cached_property
+    def stored_training_rows(self) -> DataFrame:
+        """:attr:`training_rows`, computed once for model fitting, which reads them many times."""
+        return self._computed_once(self.training_rows)
 
     @cached_property
     def wide_panels(self) -> DataFrame:
@@ -154,10 +163,19 @@ class Study:
         labeled = labeling.labeled_panels(self.stored_panels, self.labels, self.sexes, self.body, self.crowded)
         return labs.pivot_labs(labeled, self._panel_codes)
 
+    @cached_property
+    def _egfr_and_body_rows(self) -> DataFrame:
+        """The few percent of the raw lab rows that two different steps need, from one scan."""
+        wanted = F.col("nclp").isin(self.settings.egfr_test, *self.settings.body_tests)
+        return materialize_if_large(self.labs.where(wanted).drop("load_date"))
+
     @cached_property
     def _panel_codes(self) -> list[int]:
         return labs.listed_tests(self.stored_panels)
 
+    def _computed_once(self, table: DataFrame) -> DataFrame:
+        return materialize(table)
+
 
 class PreparedStudy(Study):
     """A study that stores its five main tables under ``output`` and builds all else on the stored ones.
@@ -172,7 +190,7 @@ class PreparedStudy(Study):
         super().__init__(spark, source, settings)
         self.require(*self.EXTRACTS)
         self.output = output
-        shaping = replace(settings, training=DEFAULTS.training, crowded_rows=DEFAULTS.crowded_rows)
+        shaping = replace(settings, training=DEFAULTS.training, crowded_rows=DEFAULTS.crowded_rows, prepared=None)
         self.label = digest(fingerprint(*map(self.extract, self.EXTRACTS)), shaping)
 
     def stored_table(self, name: str) -> StoredTable:
@@ -220,19 +238,34 @@ class PreparedStudy(Study):
         return materialize(Study.body.func(self))
 
     @cached_property
-    def stored_panels(self) -> DataFrame:
+    def panels(self) -> DataFrame:
         """The panels with their lists of tests, which are far cheaper to read back than the wide table."""
         return self._stored("state/panels", Study.panels.func)
 
     @cached_property
     def history(self) -> DataFrame:
         """The stored panels in long form, so that raw lab rows are not parsed again."""
-        return self.stored_panels.select("patient", "entry", F.inline("tests"))
+        return self.panels.select("patient", "entry", F.inline("tests"))
+
+    @cached_property
+    def current_features(self) -> DataFrame:
+        """Each patient's features as of now, from the stored panels."""
+        return features.current_features(self.history, self.body, self.sexes, self.settings)
 
     @cached_property
     def feature_names(self) -> list[str]:
         """All model features in text order, from the stored panels."""
         return features.feature_names(self._panel_codes, self.settings)
 
+    def _computed_once(self, table: DataFrame) -> DataFrame:
+        return table
+
     def _stored(self, name: str, plan: Callable[[Study], DataFrame]) -> DataFrame:
         return self.stored_table(name).ensure(self.label, lambda: plan(self))
+
+
+def open_study(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> Study:
+    """The study of a source, on prepared tables if the settings name a folder of them."""
+    if settings.prepared:
+        return PreparedStudy(spark, source, settings.prepared.rstrip("/"), settings)
+    return Study(spark, source, settings)

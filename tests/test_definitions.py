@@ -6,6 +6,7 @@ from glomera import Settings
 from glomera.cli import jobs
 from glomera.models import deployed
 from glomera.plans import sql
+from glomera.sources import workspace
 from tests.support import assert_matches_definition
 
 JOBS = jobs()
@@ -35,3 +36,11 @@ def test_cutting_up_crowded_patients_changes_nothing(spark, awkward_source, name
 def test_a_model_too_large_for_the_plan_gives_the_same(spark, awkward_source, monkeypatch, name):
     monkeypatch.setattr(deployed, "MAX_TREES_IN_PLAN", 0)
     assert_matches_definition(JOBS[name](spark, awkward_source), awkward_source, name)
+
+
+@pytest.mark.parametrize("name", ["diagnosis_gap", "training_features", "patient_report"])
+def test_the_plans_for_large_input_give_the_same(spark, awkward_source, monkeypatch, configure, name):
+    monkeypatch.setattr(workspace, "SMALL_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = JOBS[name](spark, awkward_source, settings=Settings(crowded_rows=300))
+    assert_matches_definition(result, awkward_source, name)

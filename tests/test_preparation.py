@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from glomera import Settings
-from glomera.plans import legacy, preparation
+from glomera.plans import kidney, legacy, preparation
 from glomera.sources import files
 from glomera.sources.extracts import MissingInputError
 from glomera.sources.store import StoredTable, TableExistsError
@@ -83,6 +83,17 @@ def test_changed_input_or_settings_are_never_answered_from_old_tables(spark, tmp
     assert n_rows(Settings(egfr_test=5))["nclp_patients"] == 1
 
 
+def test_jobs_can_share_prepared_tables(spark, awkward_source, tmp_path):
+    settings = Settings(prepared=str(tmp_path))
+    for job in (kidney.diagnosis_gap, kidney.undiagnosed_worklist):
+        result = job(spark, awkward_source, settings)
+        assert_matches_definition(result, awkward_source, job.__name__)
+        assert all(str(tmp_path) in path for path in result.inputFiles())
+        assert len(finished(tmp_path)) == 2
+    features = preparation.latest_features(spark, awkward_source, settings)
+    assert_matches_definition(features, awkward_source, "latest_features")
+
+
 def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     source = write_source(tmp_path / "in")
     Path(source, "patient_sex.parquet").unlink()
