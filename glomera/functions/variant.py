@@ -86,5 +86,6 @@ def local_time(written: Column) -> Column:
 
 def utc_time(written: Column) -> Column:
     """An ISO 8601 instant as wall-clock time in UTC; null if it has no offset."""
-    instant = F.when(written.rlike(rf"^{_DATE_AND_TIME}{_FRACTION}{_OFFSET}\z"), written.try_cast("timestamp"))
+    has_offset = written.rlike(rf"^{_DATE_AND_TIME}{_FRACTION}{_OFFSET}\z")
+    instant = F.when(has_offset, written.try_cast("timestamp_ltz"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(F.lit(0)))

@@ -78,7 +78,9 @@ def feature_effects(spark: SparkSession, source: str, settings: Settings = DEFAU
 def explain_predictions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each patient with a low prediction, the steps that lead from the base value to it."""
     study = open_study(spark, source, settings)
-    flagged = _explained(study).where(F.col("prediction") < settings.low_egfr)
+    model = study.deployed_model
+    low = model.score(study.current_features).where(F.col("prediction") < settings.low_egfr)
+    flagged = model.explain(low.drop("prediction"))
     steps = features.name_features(explanations.explanation_steps(flagged, ["patient"]), study.extract("nclp_naming"))
     return steps.select("patient", "feature", "label", "feature_value", "phi", "step_no", "running_value", "prediction")
 

@@ -1,7 +1,5 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +11,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that hold a file of that name."""
-    escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, pattern = _locate(spark, f"{escaped}/*/{file_name}")
+    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
     return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ())
 
 

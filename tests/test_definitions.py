@@ -44,3 +44,17 @@ def test_the_plans_for_large_input_give_the_same(spark, awkward_source, monkeypa
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = JOBS[name](spark, awkward_source, settings=Settings(crowded_rows=300))
     assert_matches_definition(result, awkward_source, name)
+
+
+@pytest.mark.parametrize("name", ["egfr_trend", "fhir_patient_upsert", "latest_features"])
+def test_session_settings_do_not_show_in_results(spark, awkward_source, configure, name):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.caseSensitive": "true",
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.timestampType": "TIMESTAMP_NTZ",
+        }
+    )
+    assert_matches_definition(JOBS[name](spark, awkward_source), awkward_source, name)
