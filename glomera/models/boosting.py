@@ -9,7 +9,6 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.functions.values import constant
 from glomera.models.encoding import MISSING, FeatureSpace, zip_contributions
 from glomera.models.tree_shap import Tree, batch_explainer
 from glomera.operators.features import TRAINING_KEYS
@@ -55,8 +54,8 @@ class EgfrModel:
     def save(self, folder: str) -> None:
         """Write the trees and the feature list to a folder that does not hold a model yet."""
         self.booster.save(f"{folder}/trees")
-        lists = (constant(names, "array<string>").alias(name) for name, names in vars(self.space).items())
-        self.spark.range(1, numPartitions=1).select(*lists).write.json(f"{folder}/features")
+        space = literal_table(self.spark, [(self.space.features, self.space.sexes)], _SPACE_SCHEMA)
+        space.write.json(f"{folder}/features")
         self.folder = folder
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +63,10 @@ class EgfrModel:
         return self.booster.transform(self.space.assemble(rows)).drop("features")
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on."""
+        """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on.
+
+        The ``feature_value`` of sex is its category: its position in ``space.sexes``, counted from 1.
+        """
         used = self.space.keeping(self.split_features)
         positions = {self.space.features.index(feature): index for index, feature in enumerate(used.features)}
         # The training parameters bound the trees' size, whatever the size of the data.

@@ -17,9 +17,8 @@ from glomera.settings import DEFAULTS, Settings
 
 # Spark's trees reject NaN. A value below every measurement lets them split on "not measured" instead.
 MISSING = -1e308
-_ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_PER_PARTITION = 10_000
-_SMALL_FIT_PARTITIONS = 16
+# Merging one partition's histograms takes about as long as counting this many rows into them.
+_ROWS_PER_MERGE = 4_000
 
 
 def zip_contributions(features: Sequence[str], values: Column, phi: Column) -> Column:
@@ -71,10 +70,8 @@ class FeatureSpace:
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        partitions = max(
-            math.ceil(n_rows / _ROWS_PER_PARTITION),
-            min(math.ceil(n_rows / _MIN_ROWS_PER_PARTITION), _SMALL_FIT_PARTITIONS),
-        )
+        # One task merges a node's histograms from all partitions; the square root balances that against counting.
+        partitions = math.ceil(math.sqrt(n_rows / _ROWS_PER_MERGE))
         laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
         examples = self.assemble(laid_out).select("features", F.col(label).cast("double").alias("label"))
         try:

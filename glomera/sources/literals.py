@@ -9,7 +9,7 @@ from glomera.functions.values import constant
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Rows of numbers, texts and booleans as a table that, unlike ``createDataFrame``, starts no Python worker."""
+    """Rows of JSON-like values as a table that, unlike ``createDataFrame``, starts no Python worker."""
     row_type = StructType.fromDDL(schema)
     records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
     return spark.tvf.inline(constant(records, ArrayType(row_type).simpleString()))
