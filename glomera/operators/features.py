@@ -68,19 +68,13 @@ def decisive_results(results: DataFrame) -> DataFrame:
     ``is_latest`` marks the former. Days matter because they decide which sample last had a BMI in force.
     Among results of the same time the lowest is the latest.
     """
-    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp").alias("recency")
-    return (
-        results.select("patient", "nclp", _day(), recency)
-        .groupingSets([["patient", "nclp"], ["patient", "day"]], "patient", "nclp", "day")
-        .agg(F.max("recency").alias("last"))
-        .select(
-            "patient",
-            "last.entry",
-            "last.nclp",
-            (-F.col("last.negated")).alias("lab_value"),
-            F.col("day").isNull().alias("is_latest"),
-        )
-    )
+    groups = F.posexplode(F.array("nclp", F.unix_date(_day()))).alias("kind", "group")
+    keys = ("patient", "kind", "group")
+    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp")
+    # This aggregate sorts, which is much faster if the first key alone tells groups apart.
+    latest = results.select("*", groups).groupBy(F.xxhash64(*keys), *keys).agg(F.max(recency).alias("last"))
+    lab_value = (-F.col("last.negated")).alias("lab_value")
+    return latest.select("patient", "last.entry", "last.nclp", lab_value, (F.col("kind") == 0).alias("is_latest"))
 
 
 def current_features(
