@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from glomera.functions.values import entry_timestamp, lab_number
 from glomera.operators.relational import evaluate_once, require_known
@@ -77,10 +78,13 @@ def listed_tests(rows: DataFrame) -> list[int]:
 
 
 def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
-    """Replace ``tests`` by one column per listed code, null where a panel lacks it. Needs no shuffle."""
-    kept = [f"`{column}`" for column in panels.columns if column != "tests"]
-    by_code = panels.withColumn("tests", F.map_from_entries("tests"))
-    return by_code.selectExpr(*kept, *(f"tests[{code:d}] AS `{code:d}`" for code in codes))
+    """Replace ``tests`` by one column per listed code, null where a panel lacks it. Needs no shuffle.
+
+    One cast fills all columns by name; a lookup per column would compile to huge code for thousands of tests.
+    """
+    by_name = F.to_variant_object(F.map_from_arrays(F.col("tests.nclp").cast("array<string>"), "tests.lab_value"))
+    columns = StructType([StructField(str(code), DoubleType()) for code in codes])
+    return panels.select("*", F.inline(F.array(by_name.cast(columns)))).drop("tests")
 
 
 def unusable_rows(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
