@@ -22,10 +22,18 @@ def bounded(
             yield batch.slice(start, end - start)
 
 
-def rows_of(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[dict]:
-    """The rows as dictionaries, converted a bounded batch at a time."""
-    for batch in bounded(batches, column):
-        yield from batch.to_pylist()
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches of rows sorted by the number ``key``, recut so that none ends inside a group."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_start = run_bounds(keys)[-2]
+        if last_start or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

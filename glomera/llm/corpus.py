@@ -34,23 +34,34 @@ def sized_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint(lookup_strategy(stored, _BROADCAST_BYTES))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
-    """Every row beside the one row of ``findings`` with its document key.
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
+    """Join every row to the one row of ``findings`` that has its document key.
 
     Returns the joined rows and the finding, a struct that is null for rows without one. It has a name that no
     column of ``docs`` has.
     """
-    return _join_findings(docs, findings, "left")
+    name = f"finding_{uuid.uuid4().hex}"
+    finding = F.col(name)
+    packed = sized_lookup(findings).select(F.struct("*").alias(name))
+    same_document = (_text_hash() == finding["text_hash"]) & doc_id().eqNullSafe(finding["doc_id"])
+    return docs.join(packed, same_document, how), finding
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document key is not in ``unwanted``."""
-    return _join_findings(docs, unwanted.select(*DOCUMENT_KEY), "left_anti")[0]
+    return with_findings(docs, unwanted.select(*DOCUMENT_KEY), "left_anti")[0]
 
 
 def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose document key is in ``wanted``."""
-    return _join_findings(docs, wanted.select(*DOCUMENT_KEY), "left_semi")[0]
+    return with_findings(docs, wanted.select(*DOCUMENT_KEY), "left_semi")[0]
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row per document. Among rows that differ in other columns, the choice is arbitrary but repeatable."""
+    row = F.struct(*own_columns(docs))
+    keyed = docs.select(doc_id().alias("doc_id"), _text_hash().alias("text_hash"), row.alias("row"))
+    return keyed.groupBy(*DOCUMENT_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def own_columns(docs: DataFrame, **replaced: Column) -> list[Column]:
@@ -63,11 +74,3 @@ def own_columns(docs: DataFrame, **replaced: Column) -> list[Column]:
 
 def _text_hash() -> Column:
     return F.xxhash64(whole_text())
-
-
-def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, Column]:
-    name = f"finding_{uuid.uuid4().hex}"
-    finding = F.col(name)
-    packed = sized_lookup(findings).select(F.struct("*").alias(name))
-    same_document = (_text_hash() == finding["text_hash"]) & doc_id().eqNullSafe(finding["doc_id"])
-    return docs.join(packed, same_document, how), finding

@@ -7,6 +7,7 @@ A *pattern* says how many items of each length share one bin.
 import numpy as np
 
 _EPSILON = 1e-9
+_SMALLEST_PIVOT = 1e-7
 _PRICINGS_PER_LENGTH = 2
 _PIVOTS_PER_PRICING = 16
 
@@ -41,22 +42,19 @@ def solve_relaxation(
     within ``tolerance`` of a lower bound, or after a number of pricings that only the lengths decide.
     """
     basis = _greedy_basis(lengths, demands, capacity)
-    inverse = np.linalg.inv(basis)
-    uses = np.maximum(inverse @ demands, 0)
     lower_bound = float(lengths @ demands) / capacity
     for _ in range(_PRICINGS_PER_LENGTH * len(lengths)):
-        prices = inverse.sum(axis=0)
-        columns = price_patterns(lengths, prices, capacity).astype(np.float64)
+        columns = price_patterns(lengths, basis.prices(), capacity).astype(np.float64)
         # Scaled down by the best pattern's value, the prices are feasible for the dual program.
-        lower_bound = max(lower_bound, uses.sum() / (columns @ prices).max())
-        if uses.sum() <= (1 + tolerance) * lower_bound:
+        lower_bound = max(lower_bound, basis.uses.sum() / (columns @ basis.prices()).max())
+        if basis.uses.sum() <= (1 + tolerance) * lower_bound:
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            values = columns @ inverse.sum(axis=0)
+            values = columns @ basis.prices()
             if values.max() <= 1 + _EPSILON:
                 break
-            _pivot(basis, inverse, uses, columns[values.argmax()])
-    return basis, uses
+            basis.pivot(columns[values.argmax()])
+    return basis.patterns, basis.uses
 
 
 def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -74,28 +72,37 @@ def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return patterns
 
 
-def _pivot(basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> None:
-    held = np.flatnonzero(entering)
-    direction = inverse[:, held] @ entering[held]
-    shrinking = np.flatnonzero(direction > 1e-7)
-    leaving = shrinking[((uses[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
-    step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    moved = np.flatnonzero(np.abs(direction) > 1e-13)
-    inverse[moved] -= np.outer(direction[moved], row)
-    np.maximum(uses - step * direction, 0, out=uses)
-    basis[:, leaving], inverse[leaving], uses[leaving] = entering, row, step
-
-
-def _greedy_basis(lengths: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible start. Each pattern uses up one length that no later one holds, so they are independent."""
-    left, available = demands.astype(np.float64), np.full(len(lengths), capacity)
-    basis = np.zeros((len(lengths), len(lengths)), np.int64)
-    for column in range(len(lengths)):
-        basis[:, column] = pattern = _fill_longest_first(lengths, available, capacity)
-        held = np.flatnonzero(pattern)
-        used_up = held[(left[held] / pattern[held]).argmin()]
-        left = np.maximum(left - pattern * left[used_up] / pattern[used_up], 0)
-        available[used_up] = 0
+class _Basis:
+    """The simplex state: one pattern per length as a column, their inverse, and how often each is used."""
+
+    def __init__(self, demands: np.ndarray):
+        self.patterns = np.eye(len(demands), dtype=np.int64)
+        self.uses = demands.astype(np.float64)
+        self._inverse = np.eye(len(demands))
+
+    def prices(self) -> np.ndarray:
+        """The dual price of every length, as every pattern costs one bin."""
+        return self._inverse.sum(axis=0)
+
+    def pivot(self, entering: np.ndarray) -> int:
+        """Use a pattern as often as the demands allow, and return the column that it displaces."""
+        held = np.flatnonzero(entering)
+        direction = self._inverse[:, held] @ entering[held]
+        shrinking = np.flatnonzero(direction > _SMALLEST_PIVOT)
+        leaving = shrinking[((self.uses[shrinking] + _EPSILON) / direction[shrinking]).argmin()]
+        step, row = self.uses[leaving] / direction[leaving], self._inverse[leaving] / direction[leaving]
+        moved = np.flatnonzero(direction)
+        self._inverse[moved] -= np.outer(direction[moved], row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.patterns[:, leaving], self._inverse[leaving], self.uses[leaving] = entering, row, step
+        return leaving
+
+
+def _greedy_basis(lengths: np.ndarray, demands: np.ndarray, capacity: int) -> _Basis:
+    """A good start: from one bin per item, greedy patterns use up one length after another."""
+    basis, available = _Basis(demands), np.full(len(lengths), capacity)
+    for _ in lengths:
+        available[basis.pivot(_fill_longest_first(lengths, available, capacity))] = 0
     return basis
 
 

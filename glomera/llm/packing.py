@@ -4,31 +4,21 @@ Documents are cut only where they exceed a sequence. A histogram of the pieces'
 whose rounded patterns offer numbered places for each length; pieces take them in the order of their rank.
 """
 
-import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from glomera.llm.arrays import bounded, offsets_of, owners_of, raw_bytes
+from glomera.llm.arrays import bounded, offsets_of, owners_of
 from glomera.llm.corpus import doc_id, whole_text
 from glomera.llm.cutting_stock import plan_bins
-from glomera.llm.words import Words, spaced_words
+from glomera.llm.tokens import ID_TYPE, Encoder
 from glomera.operators.relational import shuffle_partitions
 from glomera.sources.workspace import materialize
 
-_ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 500_000
-_CACHED_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 4096
-# A tokenizer that treats this text as the sum of its words is taken to ignore white space.
-_SPACING_PROBE = " One two,  three's\n\n4\t56 (seven)\r\n"
-
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise every row, append ``end_id`` and cut after every ``capacity`` ids.
@@ -39,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = Encoder(definition.value)
         for batch in bounded(batches):
             ids, bounds = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -47,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
             owners = owners_of(first_piece)
             starts = (np.arange(len(owners)) - first_piece[owners]) * capacity
             lengths = np.minimum(doc_tokens[owners] - starts, capacity)
-            byte_bounds = (offsets_of(lengths) * _ID_TYPE.itemsize).astype(np.int32)
+            byte_bounds = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
             buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
@@ -97,7 +87,7 @@ def sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     gathered = packed.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, capacity * _ID_TYPE.itemsize, F.lit(np.array(pad_id, _ID_TYPE).tobytes()))
+    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     ids = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded)
     return gathered.select("sequence_id", ids.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
@@ -116,40 +106,3 @@ def _places(histogram: DataFrame, n_classes: int) -> DataFrame:
     names = ["size", "first_rank", "n_places", "per_sequence", "first_sequence"]
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return histogram.sparkSession.createDataFrame(pa.table(list(columns), names))
-
-
-class _Encoder:
-    """Turns texts into ids. Where the tokenizer ignores white space, each distinct word is tokenised only once."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._tokenise([_SPACING_PROBE])[0] == b"".join(self._tokenise(_SPACING_PROBE.split()))
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where each text's ids start, followed by the total."""
-        if len(self._cache) > _CACHED_WORDS or self._cached_bytes > _CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        units = spaced_words(texts) if self._by_word else Words(texts, np.arange(len(texts) + 1))
-        distinct, codes = units.encoded()
-        distinct = distinct.to_numpy(zero_copy_only=False)
-        known = list(map(self._cache.get, distinct))
-        missing = [number for number, ids in enumerate(known) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[start : start + _WORDS_PER_CALL]
-            for number, ids in zip(numbers, self._tokenise(distinct[numbers].tolist())):
-                known[number] = self._cache[distinct[number]] = ids
-                self._cached_bytes += len(ids)
-        data, offsets = raw_bytes(pa.array(known, pa.large_binary()).take(codes))
-        return data.view(_ID_TYPE), offsets[units.offsets] // _ID_TYPE.itemsize
-
-    def _tokenise(self, texts: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), _ID_TYPE).tobytes()
-        bounds = (offsets_of(list(map(len, ids))) * _ID_TYPE.itemsize).tolist()
-        return [data[start:end] for start, end in zip(bounds, bounds[1:])]

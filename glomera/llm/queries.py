@@ -6,19 +6,26 @@ in ``held_out``, so that their quality can be measured on the result.
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.llm import packing
+from glomera.llm import decontamination, packing, pseudonyms, substrings
 from glomera.llm.language import LanguageModel
 from glomera.llm.lattice import Vocabulary
 from glomera.llm.likelihood import SubwordModel
+from glomera.llm.lines import LineDeduplicator
+from glomera.llm.near_duplicates import NearDuplicates
 from glomera.llm.quality import CompressionClassifier
+from glomera.llm.search import SearchIndex
 from glomera.sources.extracts import extract_path
 
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.glomera.pseudonym.secret"
+_TRIAL_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -49,6 +56,27 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words")
 
 
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings that occur twice, and a digest of what remains."""
+    return substrings.remove_repeats(read_table(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every text without the lines that repeat an earlier line of the corpus within two edits."""
+    return LineDeduplicator().clean(read_table(spark, source))
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the lowest id in its class of copies, linked at a similarity of 0.8 or more."""
+    return NearDuplicates().classes(read_table(spark, source)).select("doc_id", "class_id", "class_size", "is_duplicate")
+
+
 def compression_quality(spark: SparkSession, source: str) -> DataFrame:
     """Every document's probability of being of good quality, and the verdict at one half."""
     docs, held_out = read_table(spark, source), _in_fold(1, of=3)
@@ -57,6 +85,29 @@ def compression_quality(spark: SparkSession, source: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "size_difference")
 
 
+def pseudonymised_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every text with its personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    The key is the session's ``spark.glomera.pseudonym.secret``. Without it the job warns and uses a public key.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    return pseudonyms.pseudonymise(read_table(spark, source), (key or _TRIAL_KEY).encode())
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, whether it holds four fifths of a benchmark item's five-word shingles, and of which."""
+    return decontamination.contamination(read_table(spark, source), read_table(spark, source, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, source: str, every: int = 50, k: int = 10) -> DataFrame:
+    """The ``k`` best BM25 matches, among all documents, for the whole text of each whose id ``every`` divides."""
+    docs = read_table(spark, source)
+    queries = docs.where(F.col("doc_id") % every == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs).search(queries, k)
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
     return packing_layout(read_table(spark, source), tokenizer_dir)

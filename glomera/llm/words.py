@@ -36,8 +36,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of every word."""
         distinct, codes = self.encoded()
-        spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))[codes]
+        return word_hashes(distinct)[codes]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
 def spaced_words(texts: pa.Array) -> Words:
