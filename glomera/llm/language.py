@@ -113,14 +113,17 @@ def _log_frequencies(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _grams(words: pa.Array, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length from 1: the hash of every n-gram of the words between spaces, and the number of its word."""
+    """For each length from 1: the hash of every n-gram, and the number of its word.
+
+    A space marks both ends of a word, but is no n-gram by itself.
+    """
     padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     points = code_points(raw_bytes(padded)[0])
     owners = owners_of(offsets_of(pc.utf8_length(padded).to_numpy()))
     hashes = np.zeros(len(points) + 1, np.uint64)
     for length in range(1, longest + 1):
         hashes = mix(hashes[:-1] + points[length - 1 :])
-        inside = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
+        inside = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :] if length > 1 else points != ord(" "))
         yield length, hashes[inside].view(np.int64), owners[inside]
 
 

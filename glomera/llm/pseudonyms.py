@@ -43,7 +43,7 @@ _SHAPES = {
     ),
 }
 _ANY_SHAPE = "|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items())
-_CANDIDATE = re.compile(f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?![A-Za-z0-9])")
+_CANDIDATE = re.compile(f"(?<![A-Za-z0-9])(?:{_ANY_SHAPE})(?:(?![A-Za-z0-9])|(?=T[0-9][0-9]:))")
 # Every shape holds one of these characters and no line feed, so lines without one need no search.
 _TRIGGER = re.compile("[0-9@]")
 
@@ -73,17 +73,22 @@ class Pseudonymiser:
 
     def rewrite(self, text: str) -> tuple[str, list[str]]:
         """The text with every valid value replaced, and the kind of each."""
-        kinds = []
+        kinds: list[str] = []
+        lines = [self._rewrite_line(line, kinds) if _TRIGGER.search(line) else line for line in text.split("\n")]
+        return "\n".join(lines), kinds
 
-        def replace(match: re.Match) -> str:
+    def _rewrite_line(self, line: str, kinds: list[str]) -> str:
+        parts, copied, position = [], 0, 0
+        while match := _CANDIDATE.search(line, position):
             pseudonym = getattr(self, f"_{match.lastgroup}")(match[0])
             if pseudonym is None:
-                return match[0]
+                # A valid value may still begin inside an invalid one.
+                position = match.start() + 1
+                continue
             kinds.append(match.lastgroup)
-            return pseudonym
-
-        lines = [_CANDIDATE.sub(replace, line) if _TRIGGER.search(line) else line for line in text.split("\n")]
-        return "\n".join(lines), kinds
+            parts += [line[copied : match.start()], pseudonym]
+            copied = position = match.end()
+        return "".join(parts) + line[copied:]
 
     def _card(self, value: str) -> str | None:
         network, *account, check = _digits(value)
@@ -111,7 +116,7 @@ class Pseudonymiser:
 
     def _ip_address(self, value: str) -> str | None:
         octets = value.split(".")
-        domains = [range(10 ** (len(octet) - 1)) if octet != str(int(octet)) else _OCTETS_BY_WIDTH[len(octet)] for octet in octets]
+        domains = [_OCTETS_BY_WIDTH[len(str(int(octet)))] for octet in octets]
         moved = self._move("ip address", list(map(int, octets)), domains)
         return moved and ".".join(str(number).zfill(len(octet)) for number, octet in zip(moved, octets))
 
