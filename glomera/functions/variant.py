@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from glomera.functions.values import wall_clock
 
-_END_MARK = "end of document"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d+)?"
@@ -16,10 +15,12 @@ def parse_document(payload: Column) -> Column:
     """The payload as a variant, or null unless all of it is exactly one JSON value.
 
     Spark stops reading after the first value. Parsing the payload as the head of a list with a known
-    second element shows whether anything follows it.
+    second element shows whether anything follows it. That element is a hash of the payload, so that
+    no payload happens to hold it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(wrapped), lambda pair: text(member(pair, "$[1]")) == _END_MARK)
+    end_mark = F.xxhash64(payload).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), end_mark, F.lit('"]')))
+    whole = F.filter(F.array(wrapped), lambda pair: text(member(pair, "$[1]")) == end_mark)
     return member(F.get(whole, 0), "$[0]")
 
 

@@ -14,6 +14,8 @@ from glomera.sources.workspace import materialize
 
 NCLP_SYSTEM = "urn:example:nclp"
 PATIENT_COLUMNS = ("line_id", "entry_no", "resource_id", "gender", "birth_date", "names", "telecoms")
+# What makes one version of a patient newer than another.
+RECENCY = ("last_updated", "line_id", "entry_no")
 SUMMARY_SCHEMA = (
     "resource_id string, line_id bigint, entry_no int, version_id string, last_updated timestamp_ntz, "
     "gender string, birth_date string, family string"
@@ -70,23 +72,26 @@ def check_patients(unpacked: DataFrame) -> DataFrame:
             "birth_date": birth_date.try_cast("string"),
             "names": names.try_cast(_list_type(_NAME_FIELDS)),
             "telecoms": telecoms.try_cast(_list_type(_TELECOM_FIELDS)),
-            "version_id": variant.scalar_text(_member("$.meta.versionId")),
             "last_updated": variant.utc_time(variant.text(_member("$.meta.lastUpdated"))),
         }
     )
 
 
 def valid_patients(export: DataFrame) -> DataFrame:
-    """Every valid Patient resource, repeats and older versions included, with its version and time."""
+    """Every valid Patient resource, repeats and older versions included, with the time of its last update."""
     valid = check_patients(resources(export)).where(F.col("problem").isNull())
-    return valid.select(*PATIENT_COLUMNS, "version_id", "last_updated")
+    return valid.select(*PATIENT_COLUMNS, "last_updated")
 
 
 def patient_summaries(export: DataFrame) -> DataFrame:
-    """Every valid Patient resource as a flat row of :data:`SUMMARY_SCHEMA`, with the family of its first name."""
+    """Every valid Patient resource as a flat row of :data:`SUMMARY_SCHEMA`.
+
+    It has the version as it is written, and the family of the first name.
+    """
+    valid = check_patients(resources(export, with_spelling=True)).where(F.col("problem").isNull())
+    version = variant.scalar_text(variant.member(F.col("spelled"), "$.meta.versionId")).alias("version_id")
     family = F.get("names", 0).family.alias("family")
-    columns = ("resource_id", "line_id", "entry_no", "version_id", "last_updated", "gender", "birth_date", family)
-    return valid_patients(export).select(*columns)
+    return valid.select("resource_id", "line_id", "entry_no", version, "last_updated", "gender", "birth_date", family)
 
 
 def sort_out_patients(export: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +108,7 @@ def sort_out_patients(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def newest_versions(patients: DataFrame) -> DataFrame:
     """The most recently updated row of each patient. Undated versions lose; ties go to the later line."""
-    recency = F.struct("last_updated", "line_id", "entry_no")
+    recency = F.struct(*RECENCY)
     newest = patients.groupBy("resource_id").agg(F.max_by(F.struct(*patients.columns), recency).alias("newest"))
     return newest.select("newest.*")
 

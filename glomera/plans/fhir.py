@@ -4,37 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glomera.operators import fhir, kidney, labs
 from glomera.settings import DEFAULTS, Settings
-from glomera.sources.extracts import fingerprint
-from glomera.sources.fhir_files import read_fhir_files
-from glomera.sources.store import MergedTable, output_table
+from glomera.sources.fhir_files import files_fingerprint, read_fhir_files
+from glomera.sources.store import output_table
 from glomera.sources.workspace import output_folder
-from glomera.streaming.feeds import pending_loads
+from glomera.streaming.feeds import Destination
+from glomera.streaming.fhir_loads import upsert_patients
 from glomera.study import open_study
 
 
 def fhir_patients_ingest(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, files: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    files: str | None = None,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Store valid Patients as typed rows in ``fhir_patients``, and all that is unusable in ``fhir_rejects``."""
     output = output_folder(spark, output)
-    table = output_table(spark, output, "fhir_patients", replace)
+    table = output_table(spark, output, "fhir_patients", replace, publish_in)
     patients, rejects = fhir.sort_out_patients(_export(spark, source, files))
     output_table(spark, output, "fhir_rejects", replace=True).write(rejects)
     return table.write(patients)
 
 
 def fhir_patient_upsert(
-    spark: SparkSession, source: str, output: str | None = None, loads: int = 2, files: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loads: int = 2,
+    files: str | None = None,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep each patient's newest version in ``fhir_current_patients``, whatever order exports come in."""
-    export = _export(spark, source, files)
-    folder = f"{output_folder(spark, output)}/fhir_current_patients"
-    table = MergedTable(spark, folder, fhir.newest_versions, fhir.SUMMARY_SCHEMA)
+    to = Destination.under(spark, output, "fhir_current_patients", publish_in)
     # Each export may replace the files of the one before, so they are known by their content, not their place.
-    origin = fingerprint(export) if files else source
-    for load, documents in pending_loads(export, "exported_at", origin, table.loads(), loads):
-        table.merge(load, fhir.newest_versions(fhir.patient_summaries(documents)))
-    return table.read()
+    origin = files_fingerprint(spark, files) if files else source
+    return upsert_patients(_export(spark, source, files), origin, to, loads)
 
 
 def fhir_family_search(spark: SparkSession, source: str, family: str = "drumel", files: str | None = None) -> DataFrame:
@@ -65,7 +71,7 @@ def fhir_new_risks(
 
 def fhir_sex_agreement(spark: SparkSession, source: str, files: str | None = None) -> DataFrame:
     """FHIR gender against the recorded sex, to see where the export could fill or contradict it."""
-    patients = fhir.newest_versions(fhir.patient_summaries(_export(spark, source, files)))
+    patients = fhir.newest_versions(fhir.valid_patients(_export(spark, source, files)))
     return fhir.sex_agreement(patients, open_study(spark, source).extract("patient_sex"))
 
 

@@ -2,68 +2,94 @@
 
 Each keeps its table and its progress under ``output``. Run again with the same ``output``, it resumes after
 a stop and takes in new files, without losing or doubling input. A first run works off the backlog in
-about ``batches`` batches, or in ``loads`` loads.
+about ``batches`` batches, or in ``loads`` loads. With ``publish_in``, a view in that catalog namespace gives the
+whole current table after every load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glomera.settings import DEFAULTS, Settings
-from glomera.sources.workspace import output_folder
 from glomera.streaming import follow_up, lab_feed, rescoring
 from glomera.streaming.diagnosis_loads import DiagnosisLoads
-from glomera.streaming.feeds import pending_loads, stream_extract
+from glomera.streaming.feeds import Destination, pending_loads, stream_extract
 from glomera.study import open_study
 
 
 def diagnoses_merge(
-    spark: SparkSession, source: str, output: str | None = None, loads: int = 3, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loads: int = 3,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep ``current_diagnoses``, with the day since which each code is known, as report loads arrive."""
     study = open_study(spark, source, settings).require("dg_from_report", "mkn_10")
-    table = DiagnosisLoads(spark, study.extract("mkn_10"), *_places(spark, output, "current_diagnoses"), settings)
+    to = Destination.under(spark, output, "current_diagnoses", publish_in)
+    table = DiagnosisLoads(spark, study.extract("mkn_10"), to, settings)
     for load, reports in pending_loads(study.reports, "load_date", source, table.done(), loads):
         table.merge(load, reports)
     return table.read()
 
 
 def stream_lab_panels(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = 3,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep ``current_panels`` from a stream in which a sample's results arrive in pieces, late or twice."""
-    folder, state = _places(spark, output, "current_panels")
-    return lab_feed.follow_panels(stream_extract(spark, source, "labs_all", state, batches), folder, state, settings)
+    to = Destination.under(spark, output, "current_panels", publish_in)
+    return lab_feed.follow_panels(stream_extract(spark, source, "labs_all", to.state, batches), to, settings)
 
 
 def stream_egfr_status(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = 3,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep ``egfr_status``: each patient's latest and worst kidney function."""
-    folder, state = _places(spark, output, "egfr_status")
-    labs = stream_extract(spark, source, "labs_all", state, batches)
-    return lab_feed.follow_egfr_status(labs, folder, state, settings)
+    to = Destination.under(spark, output, "egfr_status", publish_in)
+    return lab_feed.follow_egfr_status(stream_extract(spark, source, "labs_all", to.state, batches), to, settings)
 
 
 def stream_daily_lab_counts(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, late_days: int = 7
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = 3,
+    late_days: int = 7,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_lab_counts``: the lab feed's volume, unusable values and late arrivals per day and test."""
-    folder, state = _places(spark, output, "daily_lab_counts")
-    labs = stream_extract(spark, source, "labs_all", state, batches)
-    return lab_feed.follow_daily_counts(labs, folder, state, late_days)
+    to = Destination.under(spark, output, "daily_lab_counts", publish_in)
+    return lab_feed.follow_daily_counts(stream_extract(spark, source, "labs_all", to.state, batches), to, late_days)
 
 
 def stream_patient_scores(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = 3, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = 3,
+    settings: Settings = DEFAULTS,
+    model: str | None = None,
+    publish_in: str | None = None,
 ) -> DataFrame:
-    """Keep ``patient_scores`` by rescoring patients with the deployed model when their lab results arrive.
+    """Keep ``patient_scores`` by rescoring patients when their lab results arrive.
 
-    The other inputs are taken as fixed. After deploying a new model, start again with a new ``output``.
+    It uses the deployed model, or the one saved in the folder ``model``. The other inputs are taken as they are at
+    the first run. After changing the model or those inputs, start again with a new ``output``.
     """
-    study = open_study(spark, source, settings).require("bmi_dataset", "patient_sex", "egfr_trees")
-    folder, state = _places(spark, output, "patient_scores")
-    labs = stream_extract(spark, source, "labs_all", state, batches)
+    study = open_study(spark, source, settings).require("bmi_dataset", "patient_sex")
+    to = Destination.under(spark, output, "patient_scores", publish_in)
+    labs = stream_extract(spark, source, "labs_all", to.state, batches)
     measurements, sex_records = study.extract("bmi_dataset"), study.extract("patient_sex")
-    return rescoring.follow_scores(labs, measurements, sex_records, study.deployed_model, folder, state, settings)
+    return rescoring.follow_scores(labs, measurements, sex_records, study.model(model), to, settings)
 
 
 def stream_unanswered_low_egfr(
@@ -73,14 +99,9 @@ def stream_unanswered_low_egfr(
     batches: int = 3,
     answer_days: int = 90,
     settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Keep ``low_egfr_follow_up``: whether a CKD diagnosis followed each low eGFR within ``answer_days``."""
-    folder, state = _places(spark, output, "low_egfr_follow_up")
-    labs, reports = (stream_extract(spark, source, name, state, batches) for name in ("labs_all", "dg_from_report"))
-    return follow_up.follow_low_results(labs, reports, folder, state, answer_days, settings)
-
-
-def _places(spark: SparkSession, output: str | None, table: str) -> tuple[str, str]:
-    """The folders of a table and of the state that keeps it current."""
-    folder = output_folder(spark, output)
-    return f"{folder}/{table}", f"{folder}/state/{table}"
+    to = Destination.under(spark, output, "low_egfr_follow_up", publish_in)
+    labs, reports = (stream_extract(spark, source, name, to.state, batches) for name in ("labs_all", "dg_from_report"))
+    return follow_up.follow_low_results(labs, reports, to, answer_days, settings)

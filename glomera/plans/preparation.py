@@ -1,6 +1,7 @@
 """From raw extracts to the tables that training and reporting read.
 
-A job that stores a table refuses to supersede an existing one unless ``replace`` is set.
+A job that stores a table refuses to supersede an existing one unless ``replace`` is set. The table can then
+be read by its name: in the catalog namespace ``publish_in``, or without one in the session that ran the job.
 """
 
 import logging
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.functions import model_input
-from glomera.operators import body, diagnoses, explanations, features, labs, profiling
+from glomera.operators import body, diagnoses, features, labs, profiling
 from glomera.settings import DEFAULTS, Settings
-from glomera.sources.catalog import publish_table
 from glomera.sources.store import output_table
 from glomera.sources.workspace import output_folder
 from glomera.study import PreparedStudy, open_study
@@ -36,16 +36,21 @@ def preparation_run(
     for name, table in study.tables().items():
         sizes.append(profiling.table_size(table).select(F.lit(name).alias("table_name"), "*"))
         if publish_in:
-            publish_table(study.stored_table(name), f"{publish_in}.{name}")
+            study.stored_table(name).publish_as(f"{publish_in}.{name}")
     return reduce(DataFrame.unionByName, sizes)
 
 
 def diagnoses_build(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Store ``diagnoses``: the three-character codes of each patient and year, read from free text."""
     study = open_study(spark, source, settings).require("dg_from_report", "mkn_10")
-    stored = output_table(spark, output, "diagnoses", replace).write(study.diagnoses)
+    stored = output_table(spark, output, "diagnoses", replace, publish_in).write(study.diagnoses)
     size = diagnoses.case_count(stored, settings).first()
     logger.info("diagnoses holds %d rows; %d patients have %s", *size, settings.ckd_code)
     return stored
@@ -57,20 +62,30 @@ def clean_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 
 def lab_quality_audit(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Store unusable lab rows in ``lab_quarantine``, and count all rows by test, unit and outcome."""
     study = open_study(spark, source, settings).require("labs_all")
-    quarantine = output_table(spark, output, "lab_quarantine", replace).write(labs.unusable_rows(study.labs, settings))
-    return labs.audit_outcomes(study.labs, quarantine, settings)
+    quarantine = output_table(spark, output, "lab_quarantine", replace, publish_in)
+    return labs.audit_outcomes(study.labs, quarantine.write(labs.unusable_rows(study.labs, settings)), settings)
 
 
 def lab_panels(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """One row per lab sample with its list of tests; stores them with a column per test as ``pivot_lab_data``."""
     study = open_study(spark, source, settings).require("labs_all")
-    output_table(spark, output, "pivot_lab_data", replace).write(study.wide_panels)
+    output_table(spark, output, "pivot_lab_data", replace, publish_in).write(study.wide_panels)
     return study.stored_panels
 
 
@@ -100,20 +115,30 @@ def year_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 
 def labeled_dataset(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Store ``labeled_dataset``: every panel with label, sex and body measurement. Returns it without the tests."""
     study = open_study(spark, source, settings).require(*PreparedStudy.EXTRACTS)
-    stored = output_table(spark, output, "labeled_dataset", replace).write(study.wide_labeled)
+    stored = output_table(spark, output, "labeled_dataset", replace, publish_in).write(study.wide_labeled)
     return stored.select("patient", "entry", "n_tests", "ckd", "sex", "measure_date", "bmi", "weight_kg", "height")
 
 
 def egfr_results(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Store ``nclp_patients``: eGFR results per minute, with body surface area and risk band."""
     study = open_study(spark, source, settings).require("labs_all", "bmi_dataset")
-    return output_table(spark, output, "nclp_patients", replace).write(study.egfr)
+    return output_table(spark, output, "nclp_patients", replace, publish_in).write(study.egfr)
 
 
 def target_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,5 +165,5 @@ def sparse_features(spark: SparkSession, source: str, settings: Settings = DEFAU
 def feature_labels(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The model's features in vector order, each with a readable label."""
     study = open_study(spark, source, settings)
-    names = features.feature_names(labs.measured_tests(study.results), settings)
-    return explanations.feature_table(names, study.extract("nclp_naming"))
+    named = features.name_features(features.numbered_features(study.history, settings), study.extract("nclp_naming"))
+    return named.select("feature", "feature_no", "label")

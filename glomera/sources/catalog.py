@@ -1,12 +1,16 @@
-"""Hand results to SQL users through the Spark catalog."""
+"""Hand results to SQL users through the Spark catalog. Nothing here removes a file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from glomera.sources.store import StoredTable
+from pyspark.sql import DataFrame, SparkSession
 
 _MODES = ("error", "append", "ignore")
+# The property by which a published name remembers the table that it stands for.
+_FOLDER_PROPERTY = "glomera.folder"
+
+
+class TableExistsError(FileExistsError):
+    """A write would replace a table without having been told to."""
 
 
 def save_table(rows: DataFrame, name: str, mode: str = "error", partition_by: Sequence[str] = ()) -> None:
@@ -16,14 +20,67 @@ def save_table(rows: DataFrame, name: str, mode: str = "error", partition_by: Se
     rows.write.saveAsTable(name, format="parquet", mode=mode, partitionBy=list(partition_by) or None)
 
 
-def publish_table(table: StoredTable, name: str) -> None:
-    """Point the catalog view ``name`` at the newest version of a table that is written whole."""
-    latest = table.history.latest()
-    if latest is None:
-        raise FileNotFoundError(f"{table.history.folder} holds no finished table")
-    view = ".".join(map(_quoted, name.split(".")))
-    table.history.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(latest.path)}")
+def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
+    """Create a namespace at the folder unless it exists."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(folder)}")
+
+
+def claim_name(spark: SparkSession, name: str, folder: str, replace: bool = False) -> None:
+    """Fail unless the name is free, stands for the table in ``folder`` already, or may be replaced.
+
+    A managed table is never replaced, because its files would go with it.
+    """
+    kind = _kind(spark, name)
+    if kind in ("MANAGED", "TEMPORARY"):
+        raise TableExistsError(f"{name} is a {kind.lower()} table; drop it or choose another name")
+    if kind and not replace:
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+        if properties.get(_FOLDER_PROPERTY) != folder:
+            raise TableExistsError(f"{name} exists; pass replace=True to point it at {folder}")
+
+
+def point_table(spark: SparkSession, name: str, folder: str, version: str) -> None:
+    """Make a claimed name an external table on one version of a table. Unless the columns change, this is one step."""
+    table, kind = _identifier(name), _kind(spark, name)
+    if kind == "EXTERNAL" and spark.table(table).dtypes == spark.read.parquet(version).dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(version)}")
+        spark.sql(f"ALTER TABLE {table} SET {_properties(folder)}")
+        return
+    if kind in ("EXTERNAL", "VIEW"):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {_literal(version)} {_properties(folder)}")
+
+
+def point_view(spark: SparkSession, name: str, folder: str, statement: str) -> None:
+    """Make a claimed name a view that gives the current rows of a table."""
+    if _kind(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {_identifier(name)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} {_properties(folder)} AS {statement}")
 
 
-def _quoted(identifier: str) -> str:
+def name_in_session(rows: DataFrame, name: str) -> None:
+    """Let this session read the rows by name, unless that would hide a table of the catalog."""
+    if _kind(rows.sparkSession, name) in (None, "TEMPORARY"):
+        rows.createOrReplaceTempView(name)
+
+
+def quoted(identifier: str) -> str:
+    """A column name or path as an SQL identifier."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    table = _identifier(name)
+    return spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
+
+
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _properties(folder: str) -> str:
+    return f"TBLPROPERTIES ({_literal(_FOLDER_PROPERTY)} = {_literal(folder)})"

@@ -78,6 +78,11 @@ def fingerprint(*tables: DataFrame) -> str:
     return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0].lower()
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that has just been opened."""
+    return int(table._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
+
+
 def _as_found(spark: SparkSession, source: str, name: str) -> DataFrame:
     try:
         if source.startswith(CATALOG_PREFIX):

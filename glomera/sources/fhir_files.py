@@ -1,23 +1,39 @@
 """Read a FHIR export that was delivered as a folder of JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glomera.functions.values import wall_clock
+from glomera.sources.extracts import fingerprint
+from glomera.sources.workspace import materialize
 
 
 def read_fhir_files(spark: SparkSession, folder: str) -> DataFrame:
     """The documents below a folder, in the shape of the ``fhir_export`` extract.
 
     Each line of a ``.ndjson`` or ``.jsonl`` file is one document, and so is each whole ``.json`` file,
-    typically a Bundle. Files may be gzipped. ``exported_at`` is the file's modification time in UTC.
+    typically a Bundle. Files may be gzipped. ``exported_at`` is the file's modification time in UTC. ``line_id``
+    counts the documents from 0, by that time, the file's path and the place in it, however Spark splits the files.
     """
+    documents = materialize(_documents(spark, folder).withColumn("read_as", F.monotonically_increasing_id()))
+    split = ["exported_at", "file_path", "file_block_start"]
+    earlier = F.sum("count").over(Window.orderBy(*split)) - F.col("count")
+    splits = documents.groupBy(*split).agg(F.count("*").alias("count"), F.min("read_as").alias("first"))
+    numbered = documents.join(splits.select(*split, (earlier - F.col("first")).alias("shift")), split)
+    return numbered.select((F.col("read_as") + F.col("shift")).alias("line_id"), "exported_at", "payload")
 
+
+def files_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when one of the export's files is added, removed or rewritten."""
+    return fingerprint(_documents(spark, folder))
+
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
     def documents(names: str, whole_files: bool) -> DataFrame:
         found = spark.read.text(folder, wholetext=whole_files, pathGlobFilter=names, recursiveFileLookup=True)
-        modified = wall_clock(F.unix_seconds("_metadata.file_modification_time"))
-        return found.select(modified.alias("exported_at"), F.col("value").alias("payload"))
+        modified = wall_clock(F.unix_seconds("_metadata.file_modification_time")).alias("exported_at")
+        payload = F.col("value").alias("payload")
+        return found.select(modified, "_metadata.file_path", "_metadata.file_block_start", payload)
 
     lines = documents("*.{ndjson,jsonl,ndjson.gz,jsonl.gz}", whole_files=False).where(F.trim("payload") != "")
-    bundles = documents("*.{json,json.gz}", whole_files=True)
-    return lines.unionByName(bundles).select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return lines.unionByName(documents("*.{json,json.gz}", whole_files=True))

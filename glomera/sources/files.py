@@ -11,8 +11,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that hold a file of that name."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ())
+    return sorted(found.getParent().getName() for found in _matches(spark, f"{folder}/*/{file_name}"))
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
+    return sorted(found.getName() for found in _matches(spark, f"{folder}/{pattern}"))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -21,6 +25,33 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def _matches(spark: SparkSession, pattern: str) -> list:
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath() for found in file_system.globStatus(location) or ()]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,16 +1,19 @@
 """Declared schemas of the raw extracts. Any value may be null and any row may repeat."""
 
+_LAB_RESULT = {
+    "patient": "bigint",
+    "entry_date": "date",
+    "entry_time": "string",
+    "nclp": "int",
+    "analyte": "string",
+    "value_number": "string",
+    "unit": "string",
+    "load_date": "date",
+}
+
 EXTRACTS: dict[str, dict[str, str]] = {
-    "labs_all": {
-        "patient": "bigint",
-        "entry_date": "date",
-        "entry_time": "string",
-        "nclp": "int",
-        "analyte": "string",
-        "value_number": "string",
-        "unit": "string",
-        "load_date": "date",
-    },
+    "labs_all": _LAB_RESULT,
+    "urine_labs": _LAB_RESULT,
     "dg_from_report": {
         "patient": "bigint",
         "report_date": "date",

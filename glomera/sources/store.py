@@ -6,26 +6,27 @@ subfolders is left to the storage's retention policy.
 """
 
 import hashlib
+import json
+import math
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from glomera.sources import files
+from glomera.sources import catalog, files
+from glomera.sources.catalog import TableExistsError, quoted
+from glomera.sources.combining import UPSERT_NO, Rule
 from glomera.sources.workspace import output_folder
 
 MAX_PARTS = 32
 _MARKER = "_COMPLETE"
+_LAYOUT = "_LAYOUT.json"
 _SNAPSHOT = "snapshot"
-_UPSERT_NO = "upsert_no"
-
-
-class TableExistsError(FileExistsError):
-    """A write would replace a table without having been told to."""
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -38,19 +39,18 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of finished writes, such as tables or saved models."""
+    """A folder of finished writes, such as tables or saved models. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known: list[Version] | None = None
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        found = []
-        for name in files.subfolders_holding(self.spark, self.folder, _MARKER):
-            number, label, _attempt = name.split(".")
-            found.append(Version(int(number), label, f"{self.folder}/{name}"))
-        return found
+        """The finished writes, oldest first. The folder is listed once; later writes by others need a new object."""
+        if self._known is None:
+            self._known = list(map(self._parse, files.subfolders_holding(self.spark, self.folder, _MARKER)))
+        return self._known
 
     def latest(self) -> Version | None:
         """The newest finished write, if there is one."""
@@ -66,6 +66,7 @@ class VersionedFolder:
         version = Version(number, label, f"{self.folder}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}")
         write(version)
         files.touch(self.spark, f"{version.path}/{_MARKER}")
+        self.versions().append(version)
         return version
 
     def ensure(self, label: str, write: Callable[[Version], None]) -> Version:
@@ -73,46 +74,82 @@ class VersionedFolder:
         latest = self.latest()
         return latest if latest and latest.label == label else self.add(label, write)
 
+    def _parse(self, name: str) -> Version:
+        number, label, _attempt = name.split(".")
+        return Version(int(number), label, f"{self.folder}/{name}")
+
 
 class StoredTable:
-    """A table that is written whole; its newest version is its content.
+    """A table that is written whole, so that its newest version is its content, and the reader of every table.
 
     With a declared ``schema``, a table that was never written reads as empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.history = VersionedFolder(spark, folder)
-        self._schema = schema
+        self.on_change: Callable[[], None] = lambda: None
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._scan(self.history.versions()[-1:])
+        """All the table's current rows. A table that was kept through loads is combined by its own rule."""
+        merged = self._as_merged()
+        return merged.read() if merged else self._scan(version.path for version in self.history.versions()[-1:])
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, label: str = _SNAPSHOT) -> DataFrame:
         """Store the rows as the table's new content and return them as stored."""
-        return self._scan([self.history.add(_SNAPSHOT, lambda version: self._save(rows, version))])
+        version = self.history.add(label, lambda version: rows.write.parquet(version.path))
+        self._schema = rows.schema
+        self.on_change()
+        return self._scan([version.path])
 
     def ensure(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows if they carry the label; otherwise build and store them first."""
-        return self._scan([self.history.ensure(label, lambda version: self._save(build(), version))])
-
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows.write.parquet(version.path)
-        self._schema = rows.schema
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions and not self._schema:
+        latest = self.history.latest()
+        return self.read() if latest and latest.label == label else self.write(build(), label)
+
+    def publish_as(self, name: str, replace: bool = False) -> None:
+        """Let a catalog name give the whole table, from now on and after every write through this object."""
+        catalog.claim_name(self.history.spark, name, self.history.folder, replace)
+        self.on_change = lambda: self._point(name)
+        if self.history.latest():
+            self.on_change()
+
+    def _point(self, name: str) -> None:
+        spark, folder = self.history.spark, self.history.folder
+        if merged := self._as_merged():
+            catalog.point_view(spark, name, folder, merged.statement())
+        else:
+            catalog.point_table(spark, name, folder, self.history.latest().path)
+
+    def _layout(self) -> dict | None:
+        """What a table of loads records about itself; None for any other."""
+        latest = self.history.latest()
+        return json.loads(latest and files.read_text(self.history.spark, f"{latest.path}/{_LAYOUT}") or "null")
+
+    def _as_merged(self) -> "MergedTable | None":
+        layout = self._layout()
+        if layout and not layout["rule"]:
+            raise ValueError(f"{self.history.folder} holds loads that only the job that wrote them can combine")
+        return layout and MergedTable(self.history.spark, self.history.folder, Rule(**layout["rule"]))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths and not self._schema:
             raise FileNotFoundError(f"{self.history.folder} holds no finished table")
         reader = self.history.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*(v.path for v in versions))
+        return (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
 
 
 class MergedTable(StoredTable):
     """A table kept current load by load, at a cost that follows the size of the load.
 
-    ``combine`` reduces rows to one per key. It must give the same result however rows are grouped or
-    repeated, as minima and maxima do; a load that is applied twice is then harmless. Loads are stored
-    side by side and combined on reading. After ``max_parts`` of them they are folded into a snapshot.
+    ``combine`` reduces rows to one per key. It must give the same result however rows are grouped or repeated,
+    as minima and maxima do; a load that is applied twice is then harmless. If it is a :class:`Rule`, anyone can
+    read or publish the table. Loads are stored side by side and combined on reading.
+
+    Rows lie in buckets by a hash of ``bucket_by``, which must be part of the key and is by default the first
+    column. A new table takes as many buckets as the session has shuffle partitions. A bucket with ``max_parts``
+    loads is folded into a snapshot, but only so many buckets per load that none rewrites the whole table.
     """
 
     def __init__(
@@ -122,10 +159,20 @@ class MergedTable(StoredTable):
         combine: Callable[[DataFrame], DataFrame],
         schema: StructType | str | None = None,
         max_parts: int = MAX_PARTS,
+        bucket_by: Sequence[str] | None = None,
+        n_buckets: int | None = None,
     ):
         super().__init__(spark, folder, schema)
         self._combine = combine
         self._max_parts = max_parts
+        self._bucket_by = bucket_by
+        self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets_in: dict[Version, list[int]] = {}
+        if layout := self._layout():
+            self._schema = StructType.fromJson(layout["schema"])
+            self._bucket_by, self.n_buckets = layout["bucket_by"], layout["n_buckets"]
+        elif self.history.latest():
+            raise ValueError(f"{folder} holds a table of another layout; start again in a new folder")
 
     def loads(self) -> list[str]:
         """The names of the loads merged so far, in order."""
@@ -135,25 +182,93 @@ class MergedTable(StoredTable):
         """Insert the rows, or combine them with the stored rows of the same key. Returns the load as stored."""
         if load == _SNAPSHOT:
             raise ValueError(f"a load cannot be named {_SNAPSHOT!r}")
-        if len(self._live_versions()) >= self._max_parts:
-            self.write(self.read())
-        return self._scan([self.history.add(load, lambda version: self._save(rows, version))])
-
-    def parts(self) -> DataFrame:
-        """The stored rows before they are combined, for readers that narrow them down first."""
-        return self._scan(self._live_versions())
+        live = self._live_parts()
+        full = sorted((bucket for bucket in live if len(live[bucket]) >= self._max_parts), key=lambda b: -len(live[b]))
+        if full:
+            self._add(_SNAPSHOT, self._combine(self.parts(full[: math.ceil(self.n_buckets / self._max_parts)])))
+        version = self._add(load, rows)
+        self.on_change()
+        return self._scan(_bucket_path(version, bucket) for bucket in self.last_buckets())
+
+    def write(self, rows: DataFrame, label: str = _SNAPSHOT) -> DataFrame:
+        """A table of loads is never replaced whole."""
+        raise TypeError("add to a merged table with merge()")
+
+    def last_buckets(self) -> list[int]:
+        """The buckets that the latest load has rows in."""
+        return self._buckets(self.history.latest())
+
+    def parts(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of some or all buckets before they are combined, for readers that narrow them down first."""
+        live = self._live_parts()
+        wanted = live.keys() if buckets is None else live.keys() & buckets
+        return self._scan(_bucket_path(version, bucket) for bucket in wanted for version in live[bucket])
 
     def read(self) -> DataFrame:
         """One row per key."""
         return self._combine(self.parts())
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.history.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
-
-class UpsertTable:
+    def statement(self) -> str:
+        """SQL that gives what :meth:`read` gives now."""
+        if not isinstance(self._combine, Rule):
+            raise ValueError(f"{self.history.folder} is not combined by a rule that SQL can apply")
+        columns, live = ", ".join(map(quoted, self._schema.names)), {}
+        for bucket, versions in self._live_parts().items():
+            for version in versions:
+                live.setdefault(version.path, []).append(str(bucket))
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self._schema)
+        selects = [
+            f"SELECT {columns} FROM parquet.{quoted(path)} WHERE {_BUCKET} IN ({', '.join(buckets)})"
+            for path, buckets in live.items()
+        ] or [f"SELECT {', '.join(nulls)} WHERE false"]
+        return self._combine.statement(f"({' UNION ALL '.join(selects)})", self._schema.names)
+
+    def publish_as(self, name: str, replace: bool = False) -> None:
+        """Let a catalog view give the whole table, from now on and after every load through this object."""
+        super().publish_as(name, replace)
+        if not self.history.latest():
+            self.on_change()
+
+    def _as_merged(self) -> "MergedTable":
+        return self
+
+    def _add(self, label: str, rows: DataFrame) -> Version:
+        self._schema, self._bucket_by = rows.schema, self._bucket_by or rows.columns[:1]
+        rule = asdict(self._combine) if isinstance(self._combine, Rule) else None
+        layout = {"rule": rule, "bucket_by": self._bucket_by, "n_buckets": self.n_buckets}
+
+        def write(version: Version) -> None:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(version.path)
+            described = json.dumps(layout | {"schema": rows.schema.jsonValue()})
+            files.write_text(self.history.spark, f"{version.path}/{_LAYOUT}", described)
+
+        return self.history.add(label, write)
+
+    def _bucket(self) -> Column:
+        """Spark's own partitioning hash, so that rows already shuffled by these columns make one file per task."""
+        return F.pmod(F.hash(*self._bucket_by), F.lit(self.n_buckets))
+
+    def _buckets(self, version: Version) -> list[int]:
+        if version not in self._buckets_in:
+            names = files.names_in(self.history.spark, version.path, f"{_BUCKET}=*")
+            self._buckets_in[version] = [int(name.partition("=")[2]) for name in names]
+        return self._buckets_in[version]
+
+    def _live_parts(self) -> dict[int, list[Version]]:
+        """For each bucket, the versions that hold rows of it, back to its last snapshot."""
+        live, folded = {}, set()
+        for version in reversed(self.history.versions()):
+            if len(folded) == self.n_buckets:
+                break
+            for bucket in set(self._buckets(version)) - folded:
+                live.setdefault(bucket, []).append(version)
+            if version.label == _SNAPSHOT:
+                folded.update(self._buckets(version))
+        return live
+
+
+class UpsertTable(MergedTable):
     """A table in which a key's most recently written row replaces its earlier ones."""
 
     def __init__(
@@ -163,29 +278,16 @@ class UpsertTable:
         keys: Sequence[str],
         schema: StructType | str,
         max_parts: int = MAX_PARTS,
+        bucket_by: Sequence[str] | None = None,
     ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        numbered = StructType([*fields, StructField(_UPSERT_NO, IntegerType())])
-        self._keys = list(keys)
-        self._rows = MergedTable(spark, folder, self._newest, numbered, max_parts)
+        numbered = StructType([*fields, StructField(UPSERT_NO, IntegerType())])
+        super().__init__(spark, folder, Rule("greatest", keys, [UPSERT_NO]), numbered, max_parts, bucket_by or keys)
 
-    def loads(self) -> list[str]:
-        """The names of the loads written so far, in order."""
-        return self._rows.loads()
-
-    def upsert(self, load: str, rows: DataFrame) -> None:
-        """Write changed rows, at most one per key."""
-        latest = self._rows.history.latest()
-        self._rows.merge(load, rows.withColumn(_UPSERT_NO, F.lit(latest.number if latest else 0)))
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._rows.read().drop(_UPSERT_NO)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(column for column in rows.columns if column not in self._keys))
-        newest = rows.groupBy(*self._keys).agg(F.max_by(values, _UPSERT_NO).alias("newest"))
-        return newest.select(*self._keys, "newest.*")
+    def upsert(self, load: str, rows: DataFrame) -> DataFrame:
+        """Write changed rows, at most one per key, and return them as stored."""
+        latest = self.history.latest()
+        return self.merge(load, rows.withColumn(UPSERT_NO, F.lit(latest.number if latest else 0))).drop(UPSERT_NO)
 
 
 def digest(*parts: object) -> str:
@@ -193,9 +295,29 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
-def output_table(spark: SparkSession, output: str | None, name: str, replace: bool = False) -> StoredTable:
-    """The table ``name`` in a job's output folder. Fails before any work is done if it exists and must stay."""
+def publish_table(table: StoredTable, name: str, replace: bool = False) -> None:
+    """Let a catalog name give all current rows of a finished table, however it was written."""
+    if table.history.latest() is None:
+        raise FileNotFoundError(f"{table.history.folder} holds no finished table")
+    table.publish_as(name, replace)
+
+
+def output_table(
+    spark: SparkSession, output: str | None, name: str, replace: bool = False, publish_in: str | None = None
+) -> StoredTable:
+    """The table ``name`` in a job's output folder. Fails before any work is done if it exists and must stay.
+
+    Once written, it can be read by name: in the catalog namespace ``publish_in``, or else in this session.
+    """
     table = StoredTable(spark, f"{output_folder(spark, output)}/{name}")
     if not replace and table.history.latest():
         raise TableExistsError(f"{table.history.folder} exists; pass replace=True to supersede it")
+    if publish_in is None:
+        table.on_change = lambda: catalog.name_in_session(table.read(), name)
+    else:
+        table.publish_as(f"{publish_in}.{name}", replace)
     return table
+
+
+def _bucket_path(version: Version, bucket: int) -> str:
+    return f"{version.path}/{_BUCKET}={bucket}"

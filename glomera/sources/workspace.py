@@ -1,24 +1,23 @@
 """Scratch space that every executor can reach, so that losing one of them loses no finished work."""
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-# What Spark by default takes to be small enough to broadcast.
-SMALL_BYTES = 10 * 2**20
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``, which every session with executors of its own must set.
+
+    A single-process session without it uses Spark's own working folder, which Spark removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="glomera-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,9 +36,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, unless the rows come from so little input that computing them again is cheaper."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows if estimate <= SMALL_BYTES else materialize(rows)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from glomera.operators.diagnoses import catalog_wordings, codes_by_description, codes_by_text, observed_wordings
 from glomera.operators.relational import require_known
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.combining import Rule
 from glomera.sources.store import MergedTable
+from glomera.streaming.feeds import Destination
 
 _DIAGNOSIS_SCHEMA = "patient bigint, dg_year int, code string, known_since date"
 _TEXT_SCHEMA = "patient bigint, dg_year int, other_dg_code string, known_since date"
@@ -14,21 +16,20 @@ _WORDING_SCHEMA = "code string, description string, known_since date"
 
 
 class DiagnosisLoads:
-    """The table ``patient, dg_year, code, known_since`` in ``folder``, with its working tables in ``state``.
+    """The table ``patient, dg_year, code, known_since`` at a destination, with its working tables.
 
     A wording first seen in today's main diagnoses also codes the secondary texts of earlier loads. So the
     distinct secondary texts and wordings are kept too, each with the first day it was known. All three
     tables only ever take minima, which makes the result independent of how loads are cut, ordered or repeated.
     """
 
-    def __init__(
-        self, spark: SparkSession, catalog: DataFrame, folder: str, state: str, settings: Settings = DEFAULTS
-    ):
+    def __init__(self, spark: SparkSession, catalog: DataFrame, to: Destination, settings: Settings = DEFAULTS):
         self._catalog = catalog_wordings(catalog)
         self._settings = settings
-        self._diagnoses = MergedTable(spark, folder, _earliest, schema=_DIAGNOSIS_SCHEMA)
-        self._texts = MergedTable(spark, f"{state}/secondary_texts", _earliest, schema=_TEXT_SCHEMA)
-        self._wordings = MergedTable(spark, f"{state}/wordings", _earliest, schema=_WORDING_SCHEMA)
+        rule = Rule("least", ["patient", "dg_year", "code"], ["known_since"])
+        self._diagnoses = to.published(MergedTable(spark, to.folder, rule, schema=_DIAGNOSIS_SCHEMA))
+        self._texts = MergedTable(spark, f"{to.state}/secondary_texts", _earliest, schema=_TEXT_SCHEMA)
+        self._wordings = MergedTable(spark, f"{to.state}/wordings", _earliest, schema=_WORDING_SCHEMA)
 
     def done(self) -> list[str]:
         """The names of the loads that were merged in full."""

@@ -2,28 +2,61 @@
 
 import math
 from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from glomera.sources import extracts, files
-from glomera.sources.store import Version, VersionedFolder, digest
+from glomera.sources.store import MergedTable, Version, VersionedFolder, digest
+from glomera.sources.workspace import output_folder
+
+MAX_BATCH_BYTES = 64 * 2**30
+# By default Spark ignores a file that is a week older than the newest it has seen, as moved and restored files are.
+_ANY_FILE_AGE = "365000d"
+
+
+@dataclass(frozen=True)
+class Destination:
+    """Where a job keeps its table and its progress, and the catalog name, if any, that follows the table."""
+
+    folder: str
+    state: str
+    name: str | None = None
+    replace: bool = False
+
+    @classmethod
+    def under(
+        cls, spark: SparkSession, output: str | None, table: str, publish_in: str | None = None, replace: bool = False
+    ) -> "Destination":
+        """The places of ``table`` in a job's output folder, and its name in the namespace ``publish_in``."""
+        folder = output_folder(spark, output)
+        return cls(f"{folder}/{table}", f"{folder}/state/{table}", publish_in and f"{publish_in}.{table}", replace)
+
+    def published(self, table: MergedTable) -> MergedTable:
+        """The table, from now on under its catalog name if it has one."""
+        if self.name:
+            table.publish_as(self.name, self.replace)
+        return table
 
 
 def stream_extract(spark: SparkSession, source: str, name: str, state: str, batches: int) -> DataFrame:
-    """An extract as a stream that works off its present content in about ``batches`` batches.
+    """An extract as a stream that works off its present content in about ``batches`` batches of bounded size.
 
     A catalog table or a folder is followed in place, so files that arrive later are picked up by the next
-    run. Spark cannot divide a single file between batches, so that is first laid out by ``load_date``
-    under the job's ``state`` folder.
+    run, however old their modification time. Spark cannot divide a single file between batches, so that is
+    first laid out by ``load_date`` under the job's ``state`` folder.
     """
     extracts.check_extracts(spark, source, [name])
     extract = extracts.scan_table(spark, source, name)
 
     def reader(backlog: DataFrame) -> DataStreamReader:
-        return spark.readStream.option("maxFilesPerTrigger", max(math.ceil(len(backlog.inputFiles()) / batches), 1))
+        # Batches hold whole files and so fall short of the limit; the half batch makes up for that.
+        batch_bytes = min(math.ceil(extracts.stored_bytes(backlog) / (batches - 0.5)) + 1, MAX_BATCH_BYTES)
+        return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
     if source.startswith(extracts.CATALOG_PREFIX):
         return extracts.conform(reader(extract).table(extracts.table_name(source, name)), name)
@@ -58,12 +91,13 @@ def pending_loads(
 ) -> Iterator[tuple[str, DataFrame]]:
     """The rows that the ``done`` loads do not cover, as up to ``count`` named loads by ascending ``arrival`` day.
 
-    A name stands for the rows' ``origin``, the load's last day and the number of rows up to that day. So it
-    stays valid while rows are added on later days, and lapses if one is added on an earlier day.
+    A name stands for the rows' ``origin``, the load's last day, and the rows up to that day with the files that
+    hold them. So it stays valid while rows are added on later days, and lapses if one is added on an earlier day
+    or a file is replaced.
     """
     day = F.col(arrival).cast("date")
-    days = rows.groupBy(day.alias("day")).count().orderBy("day").collect()
-    names = [digest(origin, row.day, total) for row, total in zip(days, accumulate(row["count"] for row in days))]
+    days = rows.groupBy(day.alias("day")).agg(F.sum(_file_mark(rows)).alias("mark")).orderBy("day").collect()
+    names = [digest(origin, row.day, total) for row, total in zip(days, accumulate(row.mark for row in days))]
     covered = max((index + 1 for index, name in enumerate(names) if name in done), default=0)
     cuts = sorted({covered + (len(days) - covered) * number // count for number in range(count + 1)})
     for start, stop in pairwise(cuts):
@@ -72,6 +106,15 @@ def pending_loads(
         yield names[stop - 1], rows.where(arrived)
 
 
+def _file_mark(rows: DataFrame) -> Column:
+    """A positive number for each row that follows from its file, if it comes straight from one."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit(1)
+    return F.pmod(F.xxhash64(file.file_name, file.file_size, file.file_modification_time), F.lit(2**24)) + 1
+
+
 def _lay_out_by_arrival(extract: DataFrame, folder: str, count: int) -> str:
     """Copy a file's rows, once, into one subfolder for each of ``count`` equally long periods of arrival."""
     deliveries = VersionedFolder(extract.sparkSession, folder)

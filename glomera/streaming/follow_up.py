@@ -2,12 +2,13 @@
 
 A stream-to-stream join could report a missing diagnosis only behind a watermark, and would lose the rows
 that come later still. Here both streams are reduced to one row per patient and day, and the affected
-patients are judged again with every batch, so that a report of any age revises the stored verdict.
+patients are judged again with every batch, so that a report of any age revises the stored verdict. A batch
+reads only its patients' buckets of those days, and the small table of verdicts that are not yet due.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glomera.functions.diagnosis_text import condition_flag
@@ -15,33 +16,51 @@ from glomera.operators.diagnoses import stack_diagnoses
 from glomera.operators.kidney import egfr_readings
 from glomera.operators.relational import evaluate_once, require_known
 from glomera.settings import DEFAULTS, Settings
-from glomera.sources.store import MergedTable, UpsertTable
-from glomera.streaming.feeds import run_until_caught_up
+from glomera.sources.store import MergedTable, StoredTable, UpsertTable
+from glomera.streaming.feeds import Destination, run_until_caught_up
 
+_VERDICT_KEYS = ("patient", "low_date")
 _VERDICT_SCHEMA = "patient bigint, low_date date, min_egfr double, answer_date date, status string"
+_BEFORE_ANY_REPORT = "undated"
 
 
 def follow_low_results(
-    labs: DataFrame, reports: DataFrame, folder: str, state: str, answer_days: int = 90, settings: Settings = DEFAULTS
+    labs: DataFrame, reports: DataFrame, to: Destination, answer_days: int = 90, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep one row per patient and day with a low eGFR, ``answered``, ``waiting`` or ``overdue``, and return them."""
     spark = labs.sparkSession
-    days = MergedTable(spark, f"{state}/days", _per_day)
-    verdicts = UpsertTable(spark, folder, ["patient", "low_date"], schema=_VERDICT_SCHEMA)
+    days = MergedTable(spark, f"{to.state}/days", _per_day)
+    # Its label is the latest report day so far.
+    waiting = StoredTable(spark, f"{to.state}/waiting", _VERDICT_SCHEMA)
+    verdicts = to.published(UpsertTable(spark, to.folder, _VERDICT_KEYS, _VERDICT_SCHEMA, bucket_by=["patient"]))
 
     def judge(load: str, batch: DataFrame) -> None:
         arrived = days.merge(load, _per_day(batch))
-        known = days.parts()
-        today = known.where(F.col("patient").isNull()).agg(F.max("day")).first()[0]
-        # Time passes for everyone, so those who were waiting are judged again even without news.
-        waiting = verdicts.read().where(F.col("status") == "waiting")
-        affected = arrived.select("patient").unionByName(waiting.select("patient")).distinct()
-        verdicts.upsert(load, _verdicts(_per_day(known.join(affected, "patient", "left_semi")), today, answer_days))
-
-    run_until_caught_up(_events(labs, reports, settings), state, judge)
+        today, affected = _latest_report_day(waiting, arrived), arrived.select("patient").distinct()
+        known = days.parts(days.last_buckets()).join(affected, "patient", "left_semi")
+        # Time passes for everyone, so those who were waiting may fall due without any news.
+        silent = waiting.read().join(affected, "patient", "left_anti")
+        is_due = _is_due(F.col("low_date"), today, answer_days)
+        overdue = silent.where(is_due).withColumn("status", F.lit("overdue"))
+        changed = verdicts.upsert(load, _verdicts(_per_day(known), today, answer_days).unionByName(overdue))
+        still_waiting = changed.where(F.col("status") == "waiting").unionByName(silent.where(~is_due))
+        waiting.write(still_waiting, label=str(today or _BEFORE_ANY_REPORT))
+
+    run_until_caught_up(_events(labs, reports, settings), to.state, judge)
     return verdicts.read()
 
 
+def _latest_report_day(waiting: StoredTable, arrived: DataFrame) -> date | None:
+    days = [arrived.where(F.col("patient").isNull()).agg(F.max("day")).first()[0]]
+    if (before := waiting.history.latest()) and before.label != _BEFORE_ANY_REPORT:
+        days.append(date.fromisoformat(before.label))
+    return max(filter(None, days), default=None)
+
+
+def _is_due(low_day: Column, today: date | None, answer_days: int) -> Column:
+    return (F.datediff(F.lit(today), low_day) > answer_days).eqNullSafe(True)
+
+
 def _events(labs: DataFrame, reports: DataFrame, settings: Settings) -> DataFrame:
     """Low results and CKD diagnoses by patient and day. Under a null patient, the days that have any report."""
     low = require_known(egfr_readings(labs, settings), ["patient", "entry"]).where(F.col("egfr") < settings.low_egfr)
@@ -69,7 +88,7 @@ def _verdicts(days: DataFrame, today: date | None, answer_days: int) -> DataFram
     answer_date = F.when(F.datediff("next_diagnosis", day) <= answer_days, F.col("next_diagnosis"))
     status = (
         F.when(answer_date.isNotNull(), "answered")
-        .when(F.datediff(F.lit(today), day) > answer_days, "overdue")
+        .when(_is_due(day, today, answer_days), "overdue")
         .otherwise("waiting")
     )
     low_days = require_known(days.withColumn("next_diagnosis", next_diagnosis), ["min_egfr"])

@@ -1,7 +1,7 @@
 """Tables that follow the stream of raw lab rows. No row is too late, so there is no watermark.
 
-Each function works off what the stream has available, keeps its table in ``folder`` and its progress in
-``state``, and returns the table. Called again with the same places, it goes on where it stopped.
+Each function works off what the stream has available, keeps its table and its progress at a destination,
+and returns the table. Called again with the same destination, it goes on where it stopped.
 """
 
 from pyspark.sql import DataFrame
@@ -9,48 +9,50 @@ from pyspark.sql import functions as F
 
 from glomera.functions.values import lab_number
 from glomera.operators.kidney import egfr_readings, egfr_status
-from glomera.operators.labs import tidy_panels, usable_results
+from glomera.operators.labs import usable_results
 from glomera.operators.relational import require_known
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.combining import Rule
 from glomera.sources.store import MergedTable, UpsertTable
-from glomera.streaming.feeds import run_until_caught_up
+from glomera.streaming.feeds import Destination, run_until_caught_up
 
-_PANEL_COLUMNS = ("patient", "entry", "n_tests", "tests", "first_load", "last_load")
+_PANEL_KEYS = ("patient", "entry")
 
 
-def follow_daily_counts(labs: DataFrame, folder: str, state: str, late_days: int = 7) -> DataFrame:
+def follow_daily_counts(labs: DataFrame, to: Destination, late_days: int = 7) -> DataFrame:
     """Per sample day and test: rows, rows with a number, and rows that arrived over ``late_days`` late."""
     counts = labs.groupBy("entry_date", "nclp").agg(
         F.count("*").alias("n_rows"),
         F.count(lab_number(F.col("value_number"))).alias("n_numeric"),
         F.count_if(F.datediff("load_date", "entry_date") > late_days).alias("n_late"),
     )
-    return _store_changes(counts, ["entry_date", "nclp"], folder, state)
+    return _store_changes(counts, ["entry_date", "nclp"], to)
 
 
-def follow_egfr_status(labs: DataFrame, folder: str, state: str, settings: Settings = DEFAULTS) -> DataFrame:
+def follow_egfr_status(labs: DataFrame, to: Destination, settings: Settings = DEFAULTS) -> DataFrame:
     """Each patient's latest and worst kidney function. Spark keeps one small row of state per patient."""
     results = require_known(egfr_readings(labs, settings), ["patient", "entry", "lab_value"])
     status = egfr_status(results, settings).select(
         "patient", "last_entry", "last_egfr", "last_band", "worst_band", "first_low", "n_results"
     )
-    return _store_changes(status, ["patient"], folder, state)
+    return _store_changes(status, ["patient"], to)
 
 
-def follow_panels(labs: DataFrame, folder: str, state: str, settings: Settings = DEFAULTS) -> DataFrame:
+def follow_panels(labs: DataFrame, to: Destination, settings: Settings = DEFAULTS) -> DataFrame:
     """Lab panels with the days of their first and last delivery.
 
     Any panel may still change, so streaming state would be as large as the table. Instead each batch
     merges its pieces of panels into the stored table.
     """
-    table = MergedTable(labs.sparkSession, folder, _combine_panels, schema=_panel_pieces(labs, settings).schema)
-    run_until_caught_up(labs, state, lambda load, batch: table.merge(load, _panel_pieces(batch, settings)))
+    rule, schema = Rule("panels", _PANEL_KEYS), _panel_pieces(labs, settings).schema
+    table = to.published(MergedTable(labs.sparkSession, to.folder, rule, schema, bucket_by=_PANEL_KEYS))
+    run_until_caught_up(labs, to.state, lambda load, batch: table.merge(load, _panel_pieces(batch, settings)))
     return table.read()
 
 
-def _store_changes(aggregates: DataFrame, keys: list[str], folder: str, state: str) -> DataFrame:
-    table = UpsertTable(aggregates.sparkSession, folder, keys, schema=aggregates.schema)
-    run_until_caught_up(aggregates, state, table.upsert)
+def _store_changes(aggregates: DataFrame, keys: list[str], to: Destination) -> DataFrame:
+    table = to.published(UpsertTable(aggregates.sparkSession, to.folder, keys, schema=aggregates.schema))
+    run_until_caught_up(aggregates, to.state, table.upsert)
     return table.read()
 
 
@@ -66,11 +68,5 @@ def _panel_pieces(labs: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _combine_panels(pieces: DataFrame) -> DataFrame:
-    """A panel has at most one piece per stored part, and a piece at most one value per test."""
-    tests = F.flatten(F.collect_list("tests")).alias("tests")
-    return tidy_panels(pieces.groupBy("patient", "entry").agg(tests, *_delivery_span())).select(*_PANEL_COLUMNS)
-
-
 def _delivery_span(first: str = "first_load", last: str = "last_load"):
     return F.min(first).alias("first_load"), F.max(last).alias("last_load")

@@ -1,8 +1,9 @@
-"""Rescore patients with the deployed model whenever lab rows arrive for them."""
+"""Rescore patients whenever lab rows arrive for them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glomera.models.boosting import EgfrModel
 from glomera.models.deployed import DeployedModel
 from glomera.operators.body import body_readings, merge_body_measures
 from glomera.operators.features import current_features, decisive_results
@@ -12,7 +13,7 @@ from glomera.operators.relational import attach
 from glomera.operators.screening import band_predictions
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.store import MergedTable, UpsertTable
-from glomera.streaming.feeds import run_until_caught_up
+from glomera.streaming.feeds import Destination, run_until_caught_up
 
 _SCORE_SCHEMA = "patient bigint, prediction double, risk_band double, last_entry timestamp_ntz"
 _READING_KEYS = ("patient", "entry_date", "entry_time", "analyte")
@@ -22,34 +23,37 @@ def follow_scores(
     labs: DataFrame,
     measurements: DataFrame,
     sex_records: DataFrame,
-    model: DeployedModel,
-    folder: str,
-    state: str,
+    model: DeployedModel | EgfrModel,
+    to: Destination,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep the table in ``folder`` equal to a batch scoring of all rows streamed so far, and return it.
+    """Keep a table equal to a batch scoring of all rows streamed so far, and return it.
 
-    The job remembers only the rows that can still bear on a score. Each batch adds its own, and the
-    patients it touches are scored again by the same steps as in the batch job.
+    The job remembers only the rows that can still bear on a score, in buckets by patient. Body measurements and
+    sexes are laid out the same way, once. A batch adds its own rows, reads back just the buckets that it touched,
+    and scores its patients again by the same steps as the batch job.
     """
     spark = labs.sparkSession
-    evidence = MergedTable(spark, f"{state}/evidence", lambda rows: _decisive_rows(*_by_kind(rows)))
-    scores = UpsertTable(spark, folder, ["patient"], schema=_SCORE_SCHEMA)
+    fixed = MergedTable(spark, f"{to.state}/patients", lambda rows: rows)
+    if not fixed.loads():
+        fixed.merge("all", measurements.unionByName(recorded_sex(sex_records), allowMissingColumns=True))
+    evidence = MergedTable(
+        spark, f"{to.state}/evidence", lambda rows: _decisive_rows(*_by_kind(rows)), n_buckets=fixed.n_buckets
+    )
+    scores = to.published(UpsertTable(spark, to.folder, ["patient"], schema=_SCORE_SCHEMA))
 
     def rescore(load: str, batch: DataFrame) -> None:
         arrived = evidence.merge(load, _decisive_rows(clean_labs(batch, settings), body_readings(batch, settings)))
-        affected = arrived.select("patient").distinct()
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return attach(rows, affected, ["patient"], "left_semi")
-
-        results, readings = _by_kind(of_affected(evidence.parts()))
-        body = merge_body_measures(of_affected(measurements), readings, settings)
-        features = current_features(results, body, recorded_sex(sex_records), settings)
+        affected, touched = arrived.select("patient").distinct(), evidence.last_buckets()
+        results, readings = _by_kind(attach(evidence.parts(touched), affected, ["patient"], "left_semi"))
+        patients = attach(fixed.parts(touched), affected, ["patient"], "left_semi")
+        is_sex = F.col("sex").isNotNull()
+        body = merge_body_measures(patients.where(~is_sex), readings, settings)
+        features = current_features(results, body, patients.where(is_sex).select("patient", "sex"), settings)
         scored = band_predictions(model.score(features), settings)
         scores.upsert(load, scored.select("patient", "prediction", "risk_band", "last_entry"))
 
-    run_until_caught_up(labs, state, rescore)
+    run_until_caught_up(labs, to.state, rescore)
     return scores.read()
 
 

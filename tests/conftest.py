@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from glomera.session import create_session
 from tests.awkward import write_awkward_source
@@ -41,16 +42,37 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Fills with every DataFrame that is stored during one test."""
+    write, stored = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        stored.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return stored
+
+
+@pytest.fixture(scope="session")
+def data_folder() -> Path:
+    """The folder that holds the test tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_source() -> str:
+def small_source(data_folder) -> str:
     """The extracts of about a hundred patients."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(data_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_source() -> str:
+def medium_source(data_folder) -> str:
     """The extracts of about a thousand patients, enough for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -76,12 +76,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def first_plan(rows: DataFrame) -> str:
+    """The physical plan before anything has run."""
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def run_sql(source: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the extracts of a folder."""
+    """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in EXTRACTS:
-            path = Path(source, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -5,6 +5,7 @@ import json
 
 from glomera.plans import fhir
 from glomera.sources.store import StoredTable
+from glomera.sources.fhir_files import read_fhir_files
 from tests.support import assert_matches_definition, assert_same_rows, at, defined, read_rows, write_source
 
 
@@ -93,3 +94,23 @@ def test_an_older_or_invalid_version_never_replaces_a_newer_one(spark, tmp_path)
     table = fhir.fhir_patient_upsert(spark, second, str(tmp_path / "out"))
     expected = [("1", "2", at("2022-01-01 10:30")), ("2", None, None)]
     assert_same_rows(table.select("resource_id", "version_id", "last_updated"), expected)
+
+
+def test_a_numeric_version_keeps_its_spelling(spark, tmp_path):
+    payload = '{"resourceType": "Patient", "id": "1", "meta": {"versionId": 1.10}}'
+    table = fhir.fhir_patient_upsert(spark, write_source(tmp_path, fhir_export=export(payload)))
+    assert_same_rows(table.select("version_id"), [("1.10",)])
+
+
+def test_a_payload_cannot_end_the_document_itself(spark, tmp_path):
+    # Deliberately malformed for the test.
+    payloads = ['{"resourceType":"Patient","id":"2"}' + rest for rest in (',"end of document"] junk', "] junk", ",1")]
+    assert fhir.fhir_patients_ingest(spark, write_source(tmp_path, fhir_export=export(*payloads))).isEmpty()
+
+
+def test_documents_are_numbered_the_same_however_files_are_split(spark, tmp_path, configure):
+    for name, size in [("a", 3), ("b", 200)]:
+        (tmp_path / f"{name}.ndjson").write_text("".join(f'"{name}{line:03}"\n' for line in range(size)))
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    rows = sorted(read_fhir_files(spark, str(tmp_path)).collect(), key=lambda row: row.payload)
+    assert [row.line_id for row in rows] == list(range(203))

@@ -1,17 +1,22 @@
 """Incremental jobs end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
+import re
+import time
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from glomera.cli import jobs
 from glomera.plans import incremental
 from glomera.sources import files
 from glomera.sources.schemas import EXTRACTS
+from glomera.sources.store import StoredTable
 from glomera.streaming.diagnosis_loads import DiagnosisLoads
-from glomera.streaming.feeds import pending_loads
+from glomera.streaming.feeds import Destination, pending_loads
 from tests.support import (
     arrow_extract,
     assert_matches_definition,
@@ -24,20 +29,25 @@ from tests.support import (
     write_source,
 )
 
-STREAMS = (
-    "stream_daily_lab_counts",
-    "stream_egfr_status",
-    "stream_lab_panels",
-    "stream_patient_scores",
-    "stream_unanswered_low_egfr",
-)
+TABLES = {
+    "diagnoses_merge": "current_diagnoses",
+    "fhir_patient_upsert": "fhir_current_patients",
+    "stream_daily_lab_counts": "daily_lab_counts",
+    "stream_egfr_status": "egfr_status",
+    "stream_lab_panels": "current_panels",
+    "stream_patient_scores": "patient_scores",
+    "stream_unanswered_low_egfr": "low_egfr_follow_up",
+}
+STREAMS = [name for name in TABLES if name.startswith("stream_")]
 
 
-def deliver(folder: Path, delivery: str, **tables) -> str:
+def deliver(folder: Path, delivery: str, days_old: int = 0, **tables) -> str:
     """Add one file to each of the named extracts of a source whose extracts are folders."""
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_extract(name, rows), folder / f"{name}.parquet" / f"{delivery}.parquet")
+        path = folder / f"{name}.parquet" / f"{delivery}.parquet"
+        pq.write_table(arrow_extract(name, rows), path)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
     return str(folder)
 
 
@@ -64,21 +74,61 @@ def run_until_stopped(job, monkeypatch, at_write: int, finish_it: bool) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_stops_and_takes_later_files_in_any_order(spark, awkward_source, tmp_path, monkeypatch, name):
+def test_a_stream_survives_stops_and_takes_later_files_of_any_age(spark, awkward_source, tmp_path, monkeypatch, name):
     moving = {table: shuffled_parts(awkward_source, table, 3) for table in ("labs_all", "dg_from_report")}
     fixed = {table: read_rows(awkward_source, table) for table in EXTRACTS if table not in moving}
     source = deliver(tmp_path / "in", "all", **fixed)
 
     def job():
-        return getattr(incremental, name)(spark, source, str(tmp_path / "out"))
+        return getattr(incremental, name)(spark, source, str(tmp_path / "out"), publish_in=name)
 
+    spark.sql(f"CREATE NAMESPACE {name}")
     for part in (0, 1):
         deliver(tmp_path / "in", f"part{part}", **{table: parts[part] for table, parts in moving.items()})
     run_until_stopped(job, monkeypatch, at_write=2, finish_it=True)
     run_until_stopped(job, monkeypatch, at_write=1, finish_it=False)
-    deliver(tmp_path / "in", "part2", **{table: parts[2] for table, parts in moving.items()})
+    deliver(tmp_path / "in", "part2", days_old=400, **{table: parts[2] for table, parts in moving.items()})
     assert_matches_definition(job(), awkward_source, name)
+    assert_matches_definition(spark.table(f"{name}.{TABLES[name]}"), awkward_source, name)
     assert_matches_definition(job(), awkward_source, name)
+    assert_matches_definition(StoredTable(spark, f"{tmp_path}/out/{TABLES[name]}").read(), awkward_source, name)
+
+
+@pytest.mark.parametrize("name", sorted(TABLES.keys() - STREAMS))
+def test_a_table_of_loads_is_read_in_full_by_folder_and_by_name(spark, awkward_source, tmp_path, name):
+    spark.sql(f"CREATE NAMESPACE {name}")
+    jobs()[name](spark, awkward_source, str(tmp_path), publish_in=name)
+    assert_matches_definition(spark.table(f"{name}.{TABLES[name]}"), awkward_source, name)
+    assert_matches_definition(StoredTable(spark, f"{tmp_path}/{TABLES[name]}").read(), awkward_source, name)
+
+
+def test_an_old_file_added_to_a_catalog_table_is_streamed(spark, tmp_path):
+    folder = deliver(tmp_path / "in", "new", labs_all=[lab(1, "2020-01-01", 17339, "1")])
+    spark.sql("CREATE NAMESPACE late_files")
+    spark.sql(f"CREATE TABLE late_files.labs_all USING parquet LOCATION '{folder}/labs_all.parquet'")
+    incremental.stream_egfr_status(spark, "catalog:late_files", str(tmp_path / "out"))
+    deliver(tmp_path / "in", "restored", days_old=15_000, labs_all=[lab(2, "2020-01-01", 17339, "0.3")])
+    status = incremental.stream_egfr_status(spark, "catalog:late_files", str(tmp_path / "out"))
+    assert_same_rows(status.select("patient", "last_egfr"), [(1, 60.0), (2, 18.0)])
+
+
+@pytest.mark.parametrize("name", ["stream_patient_scores", "stream_unanswered_low_egfr"])
+def test_a_batch_for_one_patient_reads_only_that_patients_bucket(spark, small_source, tmp_path, written, name):
+    source = deliver(tmp_path / "in", "all", **{table: read_rows(small_source, table) for table in EXTRACTS})
+    patient = getattr(incremental, name)(spark, source, str(tmp_path / "out")).first().patient
+    deliver(tmp_path / "in", "news", labs_all=[lab(patient, "2023-01-01", 17339, "0.3")])
+    written.clear()
+    getattr(incremental, name)(spark, source, str(tmp_path / "out"))
+    read = " ".join(path for step in written for path in step.inputFiles())
+    assert len(set(re.findall(r"bucket=\d+", read))) == 1
+    assert "all.parquet/all" not in read and "bmi_dataset" not in read and "patient_sex" not in read
+
+
+def test_a_file_replaced_by_one_with_the_same_counts_is_loaded(spark, tmp_path):
+    for code in ("I10", "N18"):
+        source = write_source(tmp_path / "in", dg_from_report=[report(1, "2020-01-01", code)])
+        merged = incremental.diagnoses_merge(spark, source, str(tmp_path / "out"))
+    assert_same_rows(merged.select("code"), [("i10",), ("n18",)])
 
 
 def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark, tmp_path):
@@ -113,7 +163,7 @@ def test_a_stopped_merge_of_diagnoses_resumes(spark, awkward_source, tmp_path, m
 
 def test_diagnosis_loads_may_come_in_any_order_and_twice(spark, awkward_source, tmp_path):
     catalog = extract(spark, "mkn_10", read_rows(awkward_source, "mkn_10"))
-    table = DiagnosisLoads(spark, catalog, str(tmp_path / "table"), str(tmp_path / "state"))
+    table = DiagnosisLoads(spark, catalog, Destination.under(spark, str(tmp_path), "diagnoses"))
     first, second = shuffled_parts(awkward_source, "dg_from_report", 2)
     for load, rows in [("a", first), ("b", second), ("b", second), ("a-again", first)]:
         table.merge(load, extract(spark, "dg_from_report", rows))

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from glomera.sources.catalog import publish_table, save_table
-from glomera.sources.store import MergedTable, StoredTable, TableExistsError, UpsertTable, output_table
+from glomera.sources.catalog import TableExistsError, save_table
+from glomera.sources.combining import Rule
+from glomera.sources.store import MergedTable, StoredTable, UpsertTable, output_table, publish_table
 from glomera.sources.workspace import materialize
 from tests.support import assert_same_rows
 
@@ -52,7 +53,7 @@ def test_ensure_builds_only_when_the_label_changes(spark, rows, tmp_path):
 
 
 def test_merged_loads_survive_repeats_and_folding(spark, rows, tmp_path):
-    table = MergedTable(spark, str(tmp_path), lowest, SCHEMA, max_parts=2)
+    table = MergedTable(spark, str(tmp_path), lowest, SCHEMA, max_parts=2, n_buckets=1)
     assert_same_rows(table.read(), [])
     for load, pairs in [("a", [(1, 5), (None, 5)]), ("b", [(1, 3)]), ("b", [(1, 3)]), ("c", [(1, 4), (None, 2)])]:
         table.merge(load, rows(*pairs))
@@ -83,9 +84,43 @@ def test_a_catalog_table_is_never_overwritten(spark, rows):
     assert_same_rows(spark.table("saved_pairs"), [(1, 1), (3, 3)])
 
 
-def test_publishing_points_a_view_at_the_newest_version(spark, rows, tmp_path):
+def test_a_name_follows_its_table_and_goes_to_another_only_on_request(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for value in (1, 2):
         table.write(rows((1, value)))
         publish_table(table, "published_pairs")
         assert_same_rows(spark.table("published_pairs"), [(1, value)])
+    with pytest.raises(TableExistsError):
+        output_table(spark, str(tmp_path / "other"), "published_pairs", publish_in="default")
+    output_table(spark, str(tmp_path / "other"), "published_pairs", True, "default").write(rows((5, 5)).drop("key"))
+    assert_same_rows(spark.table("published_pairs"), [(5,)])
+    assert_same_rows(table.read(), [(1, 2)])
+
+
+def test_a_managed_table_is_neither_replaced_nor_hidden(spark, rows, tmp_path):
+    save_table(rows((1, 1)), "managed_pairs")
+    with pytest.raises(TableExistsError, match="managed"):
+        output_table(spark, str(tmp_path), "managed_pairs", replace=True, publish_in="default")
+    output_table(spark, str(tmp_path), "managed_pairs").write(rows((2, 2)))
+    assert_same_rows(spark.table("managed_pairs"), [(1, 1)])
+
+
+def test_every_reader_sees_all_loads_while_buckets_are_folded_a_few_at_a_time(spark, rows, tmp_path):
+    table = MergedTable(spark, str(tmp_path), Rule("least", ["key"], ["value"]), SCHEMA, max_parts=2, n_buckets=4)
+    table.publish_as("merged_pairs")
+    expected = {}
+    for load in range(6):
+        assert_same_rows(spark.table("merged_pairs"), expected.items())
+        pairs = {key: (key * load + 3) % 7 for key in range(load, load + 20)}
+        table.merge(f"load{load}", rows(*pairs.items()))
+        expected |= {key: min(value, expected.get(key, value)) for key, value in pairs.items()}
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected.items())
+    assert {len(list(snapshot.glob("bucket=*"))) for snapshot in tmp_path.glob("*.snapshot.*")} == {2}
+
+
+def test_loads_without_a_public_rule_are_refused_rather_than_read_in_part(spark, rows, tmp_path):
+    MergedTable(spark, str(tmp_path), lowest).merge("a", rows((1, 1)))
+    with pytest.raises(ValueError, match="loads"):
+        StoredTable(spark, str(tmp_path)).read()
+    with pytest.raises(ValueError, match="loads"):
+        publish_table(StoredTable(spark, str(tmp_path)), "private_pairs")
