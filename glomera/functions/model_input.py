@@ -26,17 +26,17 @@ def sparse_features(sex_value: Column) -> Column:
     return F.map_filter(F.map_from_arrays(names, _own_values(sex_value)), lambda _, value: value.isNotNull())
 
 
-def feature_values(features: Sequence[str], sex_value: Column, missing: float | None = None) -> Column:
-    """A model input row's values of the given features, in their order, with ``missing`` for gaps."""
+def feature_values(features: Sequence[str], sex_value: Column) -> Column:
+    """A model input row's values of the given features, in their order, with null for gaps."""
     # Matching numbers is twice as fast as matching names. All that is no test code gets one beyond their range.
     spare = {name: 2**31 + index for index, name in enumerate([BMI, SEX, *features])}
     wanted = [int(name) if _is_test_code(name) else spare[name] for name in features]
-    gaps = F.array_repeat(F.lit(missing).cast("double"), len(features))
+    gaps = F.array_repeat(F.lit(None).cast("double"), len(features))
     own_codes = F.concat(F.array(F.lit(spare[BMI]), F.lit(spare[SEX])), F.col("tests.nclp").cast("array<bigint>"))
     merged = F.map_zip_with(
         F.map_from_arrays(constant(wanted, "array<bigint>"), gaps),
         F.map_from_arrays(own_codes, _own_values(sex_value)),
-        lambda _, gap, value: F.coalesce(value, gap),
+        lambda _code, _gap, value: value,
     )
     return F.slice(F.map_values(merged), 1, len(features))
 

@@ -1,23 +1,27 @@
 """The eGFR model: gradient-boosted regression trees, fitted by Spark ML and explained by Tree SHAP."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.models.encoding import MISSING, FeatureSpace, zip_contributions
+from glomera.functions.model_input import feature_values, is_male
+from glomera.models.encoding import FeatureSpace, zip_contributions
 from glomera.models.tree_shap import Tree, batch_explainer
 from glomera.operators.features import TRAINING_KEYS
 from glomera.operators.relational import evaluate_once
 from glomera.settings import Training
+from glomera.sources import files
 from glomera.sources.literals import literal_table
+from glomera.sources.store import VersionedFolder
 from glomera.sources.workspace import new_folder
 
-_SPACE_SCHEMA = "features array<string>, sexes array<string>"
+_SPACE_FILE = "features.json"
 
 
 @dataclass
@@ -37,7 +41,7 @@ class EgfrModel:
             maxIter=training.trees,
             maxDepth=training.depth,
             stepSize=training.learning_rate,
-            maxBins=training.bins,
+            maxBins=space.max_bins,
             minInstancesPerNode=training.min_leaf_rows,
             seed=training.seed,
         )
@@ -46,16 +50,19 @@ class EgfrModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EgfrModel":
-        """Read a model written by :meth:`save`."""
-        saved = spark.read.schema(_SPACE_SCHEMA).json(f"{folder}/features").first()
-        space = FeatureSpace(tuple(saved.features), tuple(saved.sexes))
+        """Read a model written by :meth:`save`, or the newest in a folder to which a training job saves them."""
+        newest = VersionedFolder(spark, folder).latest()
+        folder = newest.path if newest else folder
+        saved = json.loads(files.read_text(spark, f"{folder}/{_SPACE_FILE}") or "null")
+        if saved is None:
+            raise FileNotFoundError(f"{folder} holds no saved model")
+        space = FeatureSpace(tuple(saved["features"]), tuple(saved["sexes"]), saved["borders"])
         return cls(spark, space, GBTRegressionModel.load(f"{folder}/trees"), folder)
 
     def save(self, folder: str) -> None:
-        """Write the trees and the feature list to a folder that does not hold a model yet."""
+        """Write the trees, the feature list and the bins' borders to a folder that does not hold a model yet."""
         self.booster.save(f"{folder}/trees")
-        space = literal_table(self.spark, [(self.space.features, self.space.sexes)], _SPACE_SCHEMA)
-        space.write.json(f"{folder}/features")
+        files.write_text(self.spark, f"{folder}/{_SPACE_FILE}", json.dumps(asdict(self.space)))
         self.folder = folder
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ class EgfrModel:
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on.
 
-        The ``feature_value`` of sex is its category: its position in ``space.sexes``, counted from 1.
+        The ``feature_value`` of sex is 1 for male, else 0, as in the deployed model, though all sexes are told apart.
         """
         used = self.space.keeping(self.split_features)
         positions = {self.space.features.index(feature): index for index, feature in enumerate(used.features)}
@@ -73,10 +80,10 @@ class EgfrModel:
         trees = self.spark.sparkContext.broadcast(
             [_paths(nodes, weight, positions) for nodes, weight in self._weighted_trees]
         )
-        phi = F.arrow_udf(batch_explainer(trees, len(used.features), MISSING), "array<double>")("values")
-        contributions = zip_contributions(used.features, F.col("values"), phi)
-        scored = evaluate_once(self.score(rows), values=used.values(missing=None))
-        return scored.withColumns({"base_value": F.lit(self.base_value), "contributions": contributions}).drop("values")
+        phi = F.arrow_udf(batch_explainer(trees, len(used.features)), "array<double>")("bins")
+        contributions = zip_contributions(used.features, feature_values(used.features, is_male()), phi)
+        scored = evaluate_once(self.score(rows), bins=used.bins())
+        return evaluate_once(scored, base_value=F.lit(self.base_value), contributions=contributions).drop("bins")
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float | None]:
         """The error on ``target`` of the first tree, the first two, and so on; all null without rows."""

@@ -20,7 +20,7 @@ def ckd_probabilities(patients: DataFrame, settings: Settings = DEFAULTS, trees:
         numTrees=trees,
         maxDepth=depth,
         featureSubsetStrategy="onethird",
-        maxBins=settings.training.bins,
+        maxBins=space.max_bins,
         minInstancesPerNode=settings.training.min_leaf_rows,
         seed=settings.training.seed,
     )

@@ -4,52 +4,44 @@ All nodes of a level share one split, so a row's leaf is a small bit pattern. A
 feature's exact attribution, is then a sum of lookups by those patterns, and needs neither a join nor a shuffle.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.functions.model_input import feature_values, is_male
-from glomera.functions.values import constant
 from glomera.models.encoding import zip_contributions
 from glomera.models.tree_shap import leaf_attributions
 from glomera.operators.relational import evaluate_once
+from glomera.sources.workspace import materialize
 
-# A tree has at most 64 leaves and 6 features, so its tables take under 4 KB. A small model becomes part of
-# the query plan and runs in the JVM. A larger one is broadcast and applied to Arrow batches.
-MAX_TREES_IN_PLAN = 200
-MAX_TREES = 50_000
+MAX_PART_BYTES = 64 * 2**20
 
-# The lookups that add up to one number: each is a tree's index and a value for every leaf of that tree.
-Terms = list[tuple[int, np.ndarray]]
+# A tree as its levels' feature slots and borders, the sums that it adds to, and what each leaf adds to each of them.
+Lookup = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class DeployedModel:
-    """An ensemble of rows of the ``egfr_trees`` extract, in boosting order."""
+    """An ensemble of rows of the ``egfr_trees`` extract, in boosting order.
 
-    def __init__(self, trees: Sequence[Row]):
+    Its lookup tables are measured, then broadcast and applied in parts of about ``max_part_bytes`` at most.
+    """
+
+    def __init__(self, trees: Sequence[Row], max_part_bytes: int = MAX_PART_BYTES):
         self.trees = trees
-        self.features = sorted({feature for tree in trees for feature in tree.split_features})
-        self._outputs: Terms = [(index, np.array(tree.leaf_values)) for index, tree in enumerate(trees)]
-        slots = {feature: slot for slot, feature in enumerate(self.features)}
-        self._levels = [
-            [
-                {"slot": slots[feature], "border": border, "bit": 1 << level}
-                for level, (feature, border) in enumerate(zip(tree.split_features, tree.split_borders))
-            ]
-            for tree in trees
-        ]
+        self.split_features = sorted({feature for tree in trees for feature in tree.split_features})
+        self._slots = {feature: slot for slot, feature in enumerate(self.split_features)}
+        self._max_part_bytes = max_part_bytes
 
     @classmethod
     def load(cls, table: DataFrame) -> "DeployedModel":
         """Read the model from its table."""
-        trees = table.orderBy("tree_id").take(MAX_TREES + 1)
-        if len(trees) > MAX_TREES:
-            raise ValueError(f"the deployed model has more than {MAX_TREES} trees")
-        return cls(trees)
+        return cls(sorted(table.collect(), key=lambda tree: tree.tree_id))
 
     @cached_property
     def base_value(self) -> float:
@@ -59,7 +51,7 @@ class DeployedModel:
     @cached_property
     def borders(self) -> dict[str, list[float]]:
         """For each feature, the distinct values at which any tree splits it, ascending."""
-        found = {feature: set() for feature in self.features}
+        found = {feature: set() for feature in self.split_features}
         for tree in self.trees:
             for feature, border in zip(tree.split_features, tree.split_borders):
                 found[feature].add(border)
@@ -67,60 +59,59 @@ class DeployedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to model input rows."""
-        return self._with_sums(rows, [self._outputs]).withColumn("prediction", F.col("sums")[0]).drop("sums")
+        lookups = [self._lookup(tree, {0: tree.leaf_values}) for tree in self.trees]
+        return self._with_sums(rows, lookups, 1).withColumn("prediction", F.col("sums")[0]).drop("sums", "values")
 
     def tree_outputs(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_outputs``: what each tree adds to the prediction."""
-        return self._with_sums(rows, [[output] for output in self._outputs]).withColumnRenamed("sums", "tree_outputs")
+        lookups = [self._lookup(tree, {index: tree.leaf_values}) for index, tree in enumerate(self.trees)]
+        return self._with_sums(rows, lookups, len(lookups)).withColumnRenamed("sums", "tree_outputs").drop("values")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on."""
-        attributions: dict[str, Terms] = {feature: [] for feature in self.features}
-        for index, tree in enumerate(self.trees):
-            for feature, by_leaf in _attributions_by_leaf(tree).items():
-                attributions[feature].append((index, by_leaf))
-        phi = F.slice("sums", 2, len(self.features))
+        lookups, n_features = [], len(self.split_features)
+        for tree in self.trees:
+            attributions = {self._slots[feature]: by_leaf for feature, by_leaf in _attributions_by_leaf(tree).items()}
+            lookups.append(self._lookup(tree, {**attributions, n_features: tree.leaf_values}))
         explanation = {
-            "prediction": F.col("sums")[0],
+            "prediction": F.col("sums")[n_features],
             "base_value": F.lit(self.base_value),
-            "contributions": zip_contributions(self.features, feature_values(self.features, is_male()), phi),
+            "contributions": zip_contributions(self.split_features, F.col("values"), F.slice("sums", 1, n_features)),
         }
-        return self._with_sums(rows, [self._outputs, *attributions.values()]).withColumns(explanation).drop("sums")
-
-    def _with_sums(self, rows: DataFrame, wanted: list[Terms]) -> DataFrame:
-        """Add ``sums``, an array with one number per list of terms. A missing feature fails its splits."""
-        add_sums = _sums_in_plan if len(self.trees) <= MAX_TREES_IN_PLAN else _sums_in_batches
-        dense = evaluate_once(rows, values=feature_values(self.features, is_male()))
-        return add_sums(dense, self._levels, wanted).drop("values")
-
-
-def _sums_in_plan(rows: DataFrame, levels: list[list[dict]], wanted: list[Terms]) -> DataFrame:
-    def descend(leaf: Column, level: Column) -> Column:
-        return F.when(F.col("values")[level.slot] > level.border, leaf + level.bit).otherwise(leaf)
-
-    def add_up(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term.by_leaf[F.col("leaves")[term.tree]])
-
-    trees = constant(levels, "array<array<struct<slot:int,border:double,bit:int>>>")
-    tables = [[{"tree": tree, "by_leaf": by_leaf.tolist()} for tree, by_leaf in terms] for terms in wanted]
-    sums = F.transform(constant(tables, "array<array<struct<tree:int,by_leaf:array<double>>>>"), add_up)
-    placed = evaluate_once(rows, leaves=F.transform(trees, lambda tree: F.aggregate(tree, F.lit(0), descend)))
-    return evaluate_once(placed, sums=sums).drop("leaves")
-
-
-def _sums_in_batches(rows: DataFrame, levels: list[list[dict]], wanted: list[Terms]) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((levels, wanted))
+        return self._with_sums(rows, lookups, n_features + 1).withColumns(explanation).drop("sums", "values")
+
+    def _lookup(self, tree: Row, added: Mapping[int, Sequence[float]]) -> Lookup:
+        slots = [self._slots[feature] for feature in tree.split_features]
+        return np.array(slots), np.array(tree.split_borders), np.array(list(added)), np.array(list(added.values()))
+
+    def _with_sums(self, rows: DataFrame, lookups: list[Lookup], n_sums: int) -> DataFrame:
+        """Add the features' ``values`` and the ``sums``. Rows are stored between parts, so a task holds only one."""
+        sizes = accumulate(sum(array.nbytes for array in lookup) for lookup in lookups)
+        parts = defaultdict(list)
+        for lookup, bytes_so_far in zip(lookups, sizes):
+            parts[bytes_so_far // self._max_part_bytes].append(lookup)
+        first, *further = (_adder(rows.sparkSession, part, n_sums) for part in parts.values() or [[]])
+        dense = evaluate_once(rows, values=feature_values(self.split_features, is_male()))
+        summed = evaluate_once(dense, sums=first("values"))
+        for adder in further:
+            summed = materialize(summed).withColumn("sums", F.zip_with("sums", adder("values"), lambda a, b: a + b))
+        return summed
+
+
+def _adder(spark: SparkSession, lookups: list[Lookup], n_sums: int) -> Callable[[str], Column]:
+    """An Arrow function from feature values to the sums of these lookups. A missing feature fails its splits."""
+    shared = spark.sparkContext.broadcast(lookups)
 
     def add_up(batch: pa.Array) -> pa.Array:
-        trees, all_terms = shared.value
-        values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
-        leaves = [
-            sum((values[level["slot"]] > level["border"]) * np.uint16(level["bit"]) for level in tree) for tree in trees
-        ]
-        sums = np.column_stack([sum(by_leaf[leaves[tree]] for tree, by_leaf in terms) for terms in all_terms])
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(all_terms), sums.ravel())
-
-    return evaluate_once(rows, sums=F.arrow_udf(add_up, "array<double>")("values"))
+        flat = batch.flatten().to_numpy(zero_copy_only=False)
+        values = flat.reshape(len(batch), len(flat) // max(len(batch), 1)).T.copy()
+        sums = np.zeros((n_sums, len(batch)))
+        for slots, borders, targets, by_leaf in shared.value:
+            leaves = (1 << np.arange(len(slots))) @ (values[slots] > borders[:, None])
+            sums[targets] += by_leaf.take(leaves, axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_sums, sums.T.ravel())
+
+    return F.arrow_udf(add_up, "array<double>")
 
 
 def _attributions_by_leaf(tree: Row) -> dict[str, np.ndarray]:

@@ -1,24 +1,30 @@
-"""From sparse model input (``sex``, ``bmi``, ``tests``) to the fixed-length vectors that Spark ML reads."""
+"""From sparse model input (``sex``, ``bmi``, ``tests``) to the fixed-length vectors that Spark ML reads.
+
+Spark's trees reject NaN, and their quantiles would lump a stand-in for it together with low values. So every feature
+is binned here, on its measured values alone, and bin 0 is kept for "not measured".
+"""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glomera.functions.model_input import SEX, feature_values
+from glomera.functions.model_input import BMI, SEX, feature_values
 from glomera.functions.values import constant
 from glomera.operators.features import feature_names
-from glomera.operators.labs import listed_tests
+from glomera.operators.relational import require_known
 from glomera.settings import DEFAULTS, Settings
 
-# Spark's trees reject NaN. A value below every measurement lets them split on "not measured" instead.
-MISSING = -1e308
 # Merging one partition's histograms takes about as long as counting this many rows into them.
 _ROWS_PER_MERGE = 4_000
+# 64 MB of cached vectors.
+_MAX_PARTITION_VALUES = 2**23
+# Values that differ by less than one part in so many are counted together when borders are chosen.
+_RESOLUTION = 4096
 
 
 def zip_contributions(features: Sequence[str], values: Column, phi: Column) -> Column:
@@ -27,29 +33,61 @@ def zip_contributions(features: Sequence[str], values: Column, phi: Column) -> C
     return zipped.cast("array<struct<feature:string,feature_value:double,phi:double>>")
 
 
+def training_partitions(n_rows: int, n_features: int) -> int:
+    """Into how many partitions a training set is cut; this depends on the data alone.
+
+    One task merges a node's histograms from all partitions, and the square root balances that against counting.
+    Once partitions reach their greatest size, their number grows with the rows.
+    """
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_PER_MERGE), n_rows * n_features / _MAX_PARTITION_VALUES))
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The features of a model in vector order, and the sexes it tells apart; any other is category 0."""
+    """The features of a model in vector order, the sexes it tells apart, and the values at which bins 2, 3, ... start.
+
+    A sex that is not listed is category 0.
+    """
 
     features: tuple[str, ...]
     sexes: tuple[str, ...]
+    borders: Mapping[str, Sequence[float]]
 
     @classmethod
     def of(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> "FeatureSpace":
-        """The features that occur in the rows, and as many of the commonest sexes as a split can handle."""
-        sexes = rows.groupBy("sex").count().orderBy(F.desc("count"), "sex").take(settings.training.bins - 1)
-        return cls(tuple(feature_names(listed_tests(rows), settings)), tuple(row.sex for row in sexes))
+        """All features and sexes that occur in the rows, each feature with bins of about equally many rows."""
+        sexes = sorted(row.sex for row in require_known(rows.select("sex"), ["sex"]).distinct().collect())
+        borders = _borders(rows, settings.training.bins - 1)
+        names = feature_names([code for code in borders if code is not None], settings)
+        by_name = {BMI if code is None else str(code): own for code, own in borders.items()}
+        return cls(tuple(names), tuple(sexes), by_name)
+
+    @property
+    def max_bins(self) -> int:
+        """The most bins or categories that a feature has, so that Spark ML merges none."""
+        return max(len(self.sexes) + 1, 2, *(len(borders) + 2 for borders in self.borders.values()))
 
     def keeping(self, features: Sequence[str]) -> "FeatureSpace":
         """The same space with just these features."""
         return replace(self, features=tuple(sorted(features)))
 
-    def values(self, missing: float | None = MISSING) -> Column:
-        """A model input row as an array of doubles."""
-        category = F.zeroifnull(F.array_position(constant(self.sexes, "array<string>"), F.col("sex")))
-        return feature_values(self.features, category.cast("double"), missing)
+    def bins(self) -> Column:
+        """A model input row as an array of bin numbers, each found by binary search."""
+        position = F.array_position(constant(self.sexes, "array<string>"), F.col("sex"))
+        borders = {**self.borders, SEX: list(range(2, len(self.sexes) + 1))}
+        strides = constant([1 << bit for bit in reversed(range((self.max_bins - 2).bit_length()))], "array<int>")
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
+        def bin_of(value: Column, own: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(own, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+            return F.when(value.isNull(), 0.0).otherwise(F.aggregate(strides, F.lit(0), advance) + 1.0)
+
+        values = feature_values(self.features, F.nullifzero(position).cast("double"))
+        in_order = constant([borders.get(name, []) for name in self.features], "array<array<double>>")
+        return F.zip_with(values, in_order, bin_of)
+
+    def assemble(self, rows: DataFrame, bins: Column | None = None) -> DataFrame:
         """Add the vector ``features``, with metadata that makes Spark ML treat sex as a category."""
         slots = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         attributes = {
@@ -58,7 +96,8 @@ class FeatureSpace:
         }
         described = {kind: found for kind, found in attributes.items() if found}
         metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": described}}
-        return rows.select("*", array_to_vector(self.values()).alias("features", metadata=metadata))
+        vector = array_to_vector(self.bins() if bins is None else bins)
+        return rows.select("*", vector.alias("features", metadata=metadata))
 
     @contextmanager
     def training_set(self, rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[DataFrame]:
@@ -70,11 +109,31 @@ class FeatureSpace:
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        # One task merges a node's histograms from all partitions; the square root balances that against counting.
-        partitions = math.ceil(math.sqrt(n_rows / _ROWS_PER_MERGE))
-        laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-        examples = self.assemble(laid_out).select("features", F.col(label).cast("double").alias("label"))
+        binned = rows.select(*keys, self.bins().alias("bins"), F.col(label).cast("double").alias("label"))
+        partitions = training_partitions(n_rows, len(self.features))
+        laid_out = binned.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        examples = self.assemble(laid_out, F.col("bins")).select("features", "label")
         try:
             yield examples.persist()
         finally:
             examples.unpersist()
+
+
+def _borders(rows: DataFrame, n_bins: int) -> dict[int | None, list[float]]:
+    """By test code, and None for BMI, the values that cut the measured ones into at most ``n_bins`` bins.
+
+    They come from exact counts on a logarithmic grid, which bounds the work per feature and, unlike a quantile
+    sketch, does not depend on the order of the rows.
+    """
+    bmi = F.struct(F.lit(None).cast("int").alias("nclp"), F.col("bmi").alias("lab_value"))
+    with_bmi = F.array_append(F.arrays_zip("tests.nclp", "tests.lab_value"), bmi)
+    measured, value = require_known(rows.select(F.inline(with_bmi)), ["lab_value"]), F.col("lab_value")
+    cells = measured.groupBy("nclp", F.signum(value), F.floor(F.ln(F.abs(value)) * _RESOLUTION))
+    cells = cells.agg(F.min(value).alias("start"), F.count("*").alias("n"))
+    feature = Window.partitionBy("nclp").orderBy("start")
+    whole = feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quantile = F.floor((F.sum("n").over(feature) - F.col("n") / 2) / F.sum("n").over(whole) * n_bins)
+    number = F.when(F.count("*").over(whole) > n_bins, quantile).otherwise(F.row_number().over(feature))
+    numbered = cells.withColumn("bin", number)
+    starts = numbered.groupBy("nclp", "bin").agg(F.min("start").alias("start"))
+    return {code: own[1:] for code, own in starts.groupBy("nclp").agg(F.sort_array(F.collect_list("start"))).collect()}

@@ -61,11 +61,11 @@ def tree_attributions(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
     return phi.T
 
 
-def batch_explainer(trees: Broadcast, n_features: int, missing: float) -> Callable[[pa.Array], pa.Array]:
-    """A function from an Arrow column of feature arrays to that of their attributions. Nulls read as ``missing``."""
+def batch_explainer(trees: Broadcast, n_features: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from an Arrow column of feature arrays to that of their attributions."""
 
     def explain(rows: pa.Array) -> pa.Array:
-        values = rows.flatten().fill_null(missing).to_numpy().reshape(len(rows), n_features)
+        values = rows.flatten().to_numpy().reshape(len(rows), n_features)
         phi = tree_attributions(trees.value, values)
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_features, phi.ravel())
 

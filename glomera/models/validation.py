@@ -21,6 +21,11 @@ def split_rows(rows: DataFrame, training: Training = Training(), by: tuple[str,
     return rows.withColumn("is_validation", bucket < training.validation_share * _HASH_BUCKETS)
 
 
+def root_mean_squared_error(scored: DataFrame) -> float | None:
+    """The error of ``prediction`` against ``target``, all rows weighing the same; None without rows."""
+    return scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
+
+
 def errors_by_tree_count(rows: DataFrame, group: str) -> DataFrame:
     """Per integer ``group`` and ``n_trees``, the errors against ``target`` of the first ``tree_outputs`` summed.
 

@@ -1,7 +1,7 @@
 """Fit, validate and explain models of kidney function."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from glomera.models.boosting import EgfrModel
 from glomera.models.classifier import ckd_probabilities
 from glomera.models.encoding import FeatureSpace
 from glomera.models.selection import select_features
-from glomera.models.validation import split_rows
-from glomera.operators import explanations, features
+from glomera.models.validation import root_mean_squared_error, split_rows
+from glomera.operators import explanations, features, profiling
 from glomera.operators.features import TRAINING_KEYS
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.store import VersionedFolder
 from glomera.sources.workspace import materialize, output_folder
-from glomera.study import Study, open_study
+from glomera.study import PatientStudy, Study, open_study
 
 logger = logging.getLogger(__name__)
 
@@ -43,15 +43,33 @@ def egfr_model_train(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the eGFR model without the held-out patients, save it as ``validated_model`` and score all rows."""
-    sides = _sides(open_study(spark, source, settings))
-    model = _fit(sides.where(~F.col("is_validation")), settings)
-    _save(model, output, "validated_model")
-    scored = model.score(sides).select(*TRAINING_KEYS, "is_validation", "prediction")
-    error = scored.where("is_validation").agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
+    study = open_study(spark, source, settings)
+    model = _validated_model(study, output)
+    scored = model.score(_sides(study)).select(*TRAINING_KEYS, "is_validation", "prediction")
+    error = root_mean_squared_error(scored.where("is_validation"))
     logger.info("held-out root mean squared error: %s; model saved in %s", error, model.folder)
     return scored
 
 
+def model_rollout_check(
+    spark: SparkSession, source: str, model: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whose risk band would change if a candidate replaced the deployed model, and both errors on held-out rows.
+
+    ``model`` is where ``egfr_model_train`` saved the candidate; without it, one is trained and saved first.
+    """
+    study = open_study(spark, source, settings)
+    models = {"deployed": study.deployed_model, "candidate": study.model(model or _validated_model(study).folder)}
+    patients, held_out, errors = study.current_features, _sides(study).where("is_validation"), []
+    for name, trees in models.items():
+        banded = trees.score(patients).withColumn(f"{name}_band", risk_band(F.col("prediction"), settings))
+        patients = banded.withColumnRenamed("prediction", f"{name}_prediction")
+        errors.append(F.lit(root_mean_squared_error(trees.score(held_out))).cast("double").alias(f"{name}_rmse"))
+    outcomes = (f"{name}_{outcome}" for name in models for outcome in ("prediction", "band"))
+    changed = (F.col("deployed_band") != F.col("candidate_band")).alias("band_changed")
+    return patients.select("patient", *outcomes, changed, *errors)
+
+
 def validation_curve(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The error on both sides of the split as boosting proceeds, to choose the number of trees."""
     sides = _sides(open_study(spark, source, settings))
@@ -62,11 +80,35 @@ def egfr_model_shap(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the eGFR model on all rows, save it as ``final_model`` and attribute every prediction to its features."""
-    rows = open_study(spark, source, settings).stored_training_rows
-    model = _fit(rows, settings)
-    _save(model, output, "final_model")
+    study = open_study(spark, source, settings)
+    explained = _final_model(study, output).explain(study.stored_training_rows)
     pairs = F.arrays_zip("contributions.feature", "contributions.phi")
-    return model.explain(rows).select(*TRAINING_KEYS, "prediction", "base_value", pairs.alias("contributions"))
+    return explained.select(*TRAINING_KEYS, "prediction", "base_value", pairs.alias("contributions"))
+
+
+def explain_training_row(
+    spark: SparkSession,
+    source: str,
+    model: str | None = None,
+    patient: int | None = None,
+    g_entry: datetime | str | None = None,
+    target: float | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """One training row, explained feature by feature from the base value to its prediction.
+
+    ``model`` is where ``egfr_model_shap`` saved the model; without it, one is trained and saved first. Of the rows
+    that fit the parts of the key given, that with the lowest target is taken, then by patient and time.
+    """
+    study = open_study(spark, source, settings)
+    trees = study.model(model or _final_model(study).folder)
+    fitting = profiling.matching(study.targets, patient=patient, g_entry=g_entry and str(g_entry), target=target)
+    chosen = materialize(fitting.orderBy("target", "patient", "g_entry").limit(1))
+    own_study = PatientStudy(spark, source, next((row.patient for row in chosen.collect()), None), settings)
+    explained = explanations.with_all_features(trees.explain(own_study.features_at(chosen)), study.feature_names)
+    steps = explanations.explanation_steps(explained, TRAINING_KEYS)
+    named = features.name_features(steps, study.extract("nclp_naming"))
+    return named.select(*TRAINING_KEYS, "feature", "label", *steps.columns[len(TRAINING_KEYS) + 1 :])
 
 
 def egfr_model_importance(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,6 +159,15 @@ def _fit(rows: DataFrame, settings: Settings) -> EgfrModel:
     return EgfrModel.fit(rows, FeatureSpace.of(rows, settings), settings.training)
 
 
-def _save(model: EgfrModel, output: str | None, name: str) -> None:
-    saved = VersionedFolder(model.spark, f"{output_folder(model.spark, output)}/{name}")
-    saved.add("model", lambda version: model.save(version.path))
+def _validated_model(study: Study, output: str | None = None) -> EgfrModel:
+    return _saved(_fit(_sides(study).where(~F.col("is_validation")), study.settings), output, "validated_model")
+
+
+def _final_model(study: Study, output: str | None = None) -> EgfrModel:
+    return _saved(_fit(study.stored_training_rows, study.settings), output, "final_model")
+
+
+def _saved(model: EgfrModel, output: str | None, name: str) -> EgfrModel:
+    versions = VersionedFolder(model.spark, f"{output_folder(model.spark, output)}/{name}")
+    versions.add("model", lambda version: model.save(version.path))
+    return model

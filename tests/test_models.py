@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from glomera import Settings, Training
 from glomera.models.boosting import EgfrModel, validation_curve
 from glomera.models.classifier import ckd_probabilities
-from glomera.models.encoding import FeatureSpace
+from glomera.models.deployed import DeployedModel
+from glomera.models.encoding import FeatureSpace, training_partitions
 from glomera.models.selection import select_features
 from glomera.models.validation import split_rows
 from glomera.sources.workspace import materialize
@@ -108,3 +110,50 @@ def test_the_split_holds_out_its_share_and_follows_the_seed(spark):
 def test_the_classifier_never_sees_held_out_labels(rows):
     patients = split_rows(rows).withColumn("ckd", F.col("is_validation").cast("int"))
     assert_same_rows(ckd_probabilities(patients).select("probability").distinct(), [(0.0,)])
+
+
+def generated(spark, target, tests="array()", sex="'F'", count=40_000):
+    """Training rows from SQL expressions over ``id`` and ``reading``, which is evenly spread from 0 to 100."""
+    return spark.range(count).selectExpr("id", "id * 7919 % 10007 / 100.07D AS reading").selectExpr(
+        "id AS patient",
+        "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS g_entry",
+        f"double({target}) AS target",
+        f"{sex} AS sex",
+        "double(NULL) AS bmi",
+        f"CAST({tests} AS array<struct<nclp:int,lab_value:double>>) AS tests",
+    )
+
+
+def share_wrong(rows) -> float:
+    scored = EgfrModel.fit(rows, FeatureSpace.of(rows), QUICK).score(rows)
+    return scored.selectExpr("avg(int(abs(prediction - target) > 1))").first()[0]
+
+
+def test_a_rarely_missing_value_is_not_taken_for_a_low_one(spark):
+    rows = generated(spark, "if(id % 200 = 0, 20, 90)", "if(id % 200 = 0, array(), array(struct(1, reading)))")
+    assert share_wrong(rows) == 0
+
+
+def test_a_step_in_a_rarely_known_test_is_learned(spark):
+    tests = "if(id % 50 = 0, array(struct(1, reading)), array())"
+    rows = generated(spark, "if(id % 50 = 0 AND reading > 75, 20, 90)", tests)
+    # Only the one bin that the step falls into may be off.
+    assert share_wrong(rows) <= 1 / 50 / 50
+
+
+def test_every_sex_is_told_apart_however_many_there_are(spark):
+    assert share_wrong(generated(spark, "if(id % 2 = 0, 20, 90)", sex="string(id % 80)", count=1_600)) == 0
+
+
+def test_training_partitions_stay_bounded_in_size():
+    assert training_partitions(1, 100) == 1
+    assert training_partitions(10**10, 100) == pytest.approx(10 * training_partitions(10**9, 100), abs=10)
+
+
+def test_a_deployed_model_of_8000_trees(rows):
+    stump = {"split_features": ["3"], "leaf_values": [0.0, 1.0], "leaf_weights": [1.0, 1.0]}
+    model = DeployedModel([Row(split_borders=[number / 8_000], **stump) for number in range(8_000)])
+    for row in model.explain(rows).collect():
+        passed = sum(dict(row.tests)[3] > number / 8_000 for number in range(8_000))
+        assert (row.prediction, row.base_value) == (passed, 4_000)
+        assert row.contributions[0].phi == pytest.approx(passed - 4_000)
