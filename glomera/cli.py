@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import tomllib
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from glomera.settings import Settings, Training
 from glomera.sources.catalog import save_table
 
 Job = Callable[..., DataFrame]
+_DESCRIPTION = "Spark jobs for chronic kidney disease screening."
 
 
 def jobs() -> dict[str, Job]:
@@ -39,11 +40,13 @@ def read_settings(path: str) -> Settings:
     return Settings(**frozen, training=training)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with one option per parameter of its function."""
-    parser = argparse.ArgumentParser(prog="glomera", description="Spark jobs for chronic kidney disease screening.")
+def build_parser(
+    available: Mapping[str, Job] | None = None, description: str = _DESCRIPTION
+) -> argparse.ArgumentParser:
+    """One subcommand per job, by default those of the screening, with one option per parameter of its function."""
+    parser = argparse.ArgumentParser(prog="glomera", description=description)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.partition("\n")[0], description=about, argument_default=argparse.SUPPRESS
@@ -57,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, folder, table = options.pop("job"), options.pop("result", None), options.pop("result_table", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("glomera").setLevel(logging.INFO)

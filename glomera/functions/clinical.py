@@ -8,6 +8,10 @@ from glomera.settings import DEFAULTS, Settings
 
 # The body surface area in square metres to which eGFR is normalised.
 STANDARD_BSA = 1.73
+# CKD-EPI 2021 by sex: the creatinine in mg/dl at which the curve bends, the exponent below it, and a factor.
+_CKD_EPI = {"F": (0.7, -0.241, 1.012), "M": (0.9, -0.302, 1.0)}
+_MICROMOLES_PER_MG_DL = 88.4
+_ADULT_AGE = 18
 
 
 def body_mass_index(weight: Column, height: Column, settings: Settings = DEFAULTS) -> Column:
@@ -38,6 +42,24 @@ def egfr_per_minute(per_second: Column, settings: Settings = DEFAULTS) -> Column
     return F.when(scaled > settings.egfr_cap, settings.egfr_cap).otherwise(finite(scaled))
 
 
+def egfr_from_creatinine(creatinine: Column, sex: Column, age: Column, settings: Settings = DEFAULTS) -> Column:
+    """The capped CKD-EPI 2021 estimate (Inker et al.) from micromoles per litre; null unless for an adult F or M."""
+
+    def estimate(bend: float, low_exponent: float, factor: float) -> Column:
+        ratio, one = creatinine / (_MICROMOLES_PER_MG_DL * bend), F.lit(1.0)
+        uncapped = 142 * F.least(ratio, one) ** low_exponent * F.greatest(ratio, one) ** -1.2 * 0.9938**age * factor
+        return F.least(uncapped, F.lit(settings.egfr_cap))
+
+    applies = creatinine.isNotNull() & (age >= _ADULT_AGE)
+    return F.coalesce(*(F.when(applies & (sex == name), estimate(*terms)) for name, terms in _CKD_EPI.items()))
+
+
+def completed_years(birth: Column, day: Column) -> Column:
+    """The age on a day, null before birth. In common years a leap-day birthday falls on 1 March."""
+    before_birthday = F.month(day) * 100 + F.dayofmonth(day) < F.month(birth) * 100 + F.dayofmonth(birth)
+    return F.when(day >= birth, F.year(day) - F.year(birth) - before_birthday.cast("int"))
+
+
 def risk_band(egfr: Column, settings: Settings = DEFAULTS) -> Column:
     """1 for high risk, 0.5 for reduced function, else 0. No eGFR means no band, or 0 in legacy tables."""
     band = F.when(egfr <= settings.high_risk_egfr, 1.0).when(egfr < settings.low_egfr, 0.5)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glomera.functions.model_input import BMI, feature_values, is_male
 from glomera.functions.values import constant
 from glomera.operators.features import name_features
 
@@ -61,6 +62,17 @@ def rank_features(features: DataFrame, decimals: int | None = _RANK_DECIMALS) ->
     return features.withColumn("importance_rank", F.row_number().over(Window.orderBy(score.desc(), "feature")))
 
 
+def with_all_features(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Widen ``contributions`` to these features; those that the model never splits on contribute 0."""
+    phi_of = F.map_from_arrays("contributions.feature", "contributions.phi")
+
+    def contribution(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("feature"), value.alias("feature_value"), F.zeroifnull(phi_of[name]).alias("phi"))
+
+    widened = F.zip_with(constant(list(features), "array<string>"), feature_values(features, is_male()), contribution)
+    return explained.withColumn("contributions", widened)
+
+
 def explanation_steps(explained: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The way from the base value to each prediction, one feature at a time and the strongest first."""
     ranked = explained.select(
@@ -73,6 +85,7 @@ def explanation_steps(explained: DataFrame, keys: Sequence[str]) -> DataFrame:
         "step.feature_value",
         "step.phi",
         (F.col("position") + 1).alias("step_no"),
+        "base_value",
         (F.col("base_value") + F.sum("step.phi").over(so_far)).alias("running_value"),
         "prediction",
     )
@@ -84,12 +97,29 @@ def feature_table(features: Sequence[str], naming: DataFrame) -> DataFrame:
     return name_features(numbered.toDF("feature_no", "feature"), naming).select("feature", "feature_no", "label")
 
 
-def top_features(features: Sequence[str], naming: DataFrame, count: int = 5, skip_zero: bool = False) -> Column:
-    """The labels of an explained row's strongest ``features``; ``skip_zero`` leaves out those without effect."""
+def top_factors(features: Sequence[str], naming: DataFrame, count: int = 5, skip_zero: bool = False) -> Column:
+    """An explained row's strongest ``features``; ``skip_zero`` leaves out those without effect.
+
+    Each has ``feature``, ``label``, ``feature_value``, ``observed_at`` and the ``direction`` in which it moves the
+    prediction. The row must also have the columns of current features.
+    """
     labels = {row.feature: row.label for row in feature_table(features, naming).collect()}
     label_of = constant(labels, "map<string,string>")
+    tested_at = F.map_from_arrays(F.col("tests.nclp").cast("array<string>"), "tests.observed_at")
+
+    def factor(step: Column) -> Column:
+        effect = F.round(step.phi, _RANK_DECIMALS)
+        observed_at = F.when(step.feature == BMI, F.col("bmi_observed_at")).otherwise(tested_at[step.feature])
+        return F.struct(
+            step.feature.alias("feature"),
+            label_of[step.feature].alias("label"),
+            step.feature_value.alias("feature_value"),
+            observed_at.alias("observed_at"),
+            F.when(effect > 0, "raises").when(effect < 0, "lowers").otherwise("neutral").alias("direction"),
+        )
+
     steps = F.filter(_strongest_first(), lambda step: step.phi != 0) if skip_zero else _strongest_first()
-    return F.transform(F.slice(steps, 1, count), lambda step: label_of[step.feature])
+    return F.transform(F.slice(steps, 1, count), factor)
 
 
 def _strongest_first() -> Column:

@@ -4,7 +4,7 @@ Model input has one shape everywhere: key columns plus ``sex``, ``bmi`` and ``te
 the tests known so far. It stays that narrow however many tests the lab offers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glomera.functions.model_input import BMI, SEX, is_male
@@ -12,6 +12,7 @@ from glomera.operators.body import daily_measures
 from glomera.operators.relational import attach, require_known
 from glomera.operators.timeline import EVERYONE, NOBODY, Crowded, as_of, latest_values
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.literals import literal_table
 
 TRAINING_KEYS = ("patient", "g_entry", "target")
 
@@ -37,8 +38,8 @@ def features_at_targets(
     sample_days = results.groupBy("patient", _day()).agg(F.min("entry").alias("entry"))
     bmi = require_known(_with_bmi(sample_days.drop("day"), body), ["bmi"]).withColumnRenamed("bmi", "lab_value")
     tests = results.where(~F.col("nclp").isin(*settings.leaking_tests))
-    observations = tests.unionByName(bmi, allowMissingColumns=True)
-    moments = targets.withColumnRenamed("g_entry", "entry")
+    observations = tests.unionByName(crowded.read_twice(bmi), allowMissingColumns=True)
+    moments = crowded.read_twice(targets).withColumnRenamed("g_entry", "entry")
     first = F.get("known", 0)
     return latest_values(moments, observations, "nclp", "lab_value", crowded).select(
         "patient",
@@ -118,6 +119,14 @@ def feature_names(codes: list[int], settings: Settings = DEFAULTS) -> list[str]:
     return sorted([str(code) for code in codes if code not in settings.leaking_tests] + [BMI, SEX])
 
 
+def numbered_features(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`feature_names` as a table of ``feature`` and ``feature_no``, from 0. It has one row per test code."""
+    codes = results.where(~F.col("nclp").isin(*settings.leaking_tests)).select("nclp").distinct()
+    others = literal_table(results.sparkSession, [(BMI,), (SEX,)], "feature string")
+    names = others.union(codes.select(F.col("nclp").cast("string")))
+    return names.withColumn("feature_no", F.row_number().over(Window.orderBy("feature")) - 1)
+
+
 def name_features(rows: DataFrame, naming: DataFrame) -> DataFrame:
     """Add ``label``: ``<feature>-<the test's smallest name>``, or the bare ``feature`` if it has no name."""
     names = naming.groupBy(F.col("nclp").cast("string").alias("feature")).agg(F.min("nclp_name").alias("name"))

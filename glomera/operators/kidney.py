@@ -33,6 +33,12 @@ def attach_bsa(readings: DataFrame, bsa: DataFrame) -> DataFrame:
     return joined.select("patient", "entry", "unit", "lab_value", "bsa", convert_gfr, "egfr", "risk_band")
 
 
+def worst_bands(readings: DataFrame, bsa: DataFrame) -> DataFrame:
+    """The worst ``risk_band`` of each patient in :func:`attach_bsa`, found before the join instead of after it."""
+    worst = readings.groupBy("patient").agg(F.max("risk_band").alias("risk_band"))
+    return worst.join(require_known(bsa, ["bsa"]), "patient", "left_semi")
+
+
 def egfr_series(egfr: DataFrame) -> DataFrame:
     """One point per patient and time: the lowest eGFR measured then."""
     return require_known(egfr, ["entry", "egfr"]).groupBy("patient", "entry").agg(F.min("egfr").alias("egfr"))

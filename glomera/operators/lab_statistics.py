@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from glomera.functions.values import finite
 from glomera.operators.relational import attach
 from glomera.settings import DEFAULTS, Settings
+from glomera.sources.literals import literal_table
 from glomera.sources.workspace import materialize
 
 # HyperLogLog sketches of 2**13 registers take 8 KB at most and have a standard error of 1.2 percent.
@@ -45,7 +46,11 @@ def approx_patient_counts(results: DataFrame) -> DataFrame:
     merged = F.hll_union_agg("patients")
     # A sketch that was never merged estimates from the order of its input; a union with itself rules that out.
     estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
-    return cells.cube("nclp", "lab_year").agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_patients"))
+    totals = cells.cube("nclp", "lab_year").agg(F.sum("n_rows").alias("n_rows"), estimate.alias("approx_patients"))
+    # A cube of no rows has no overall row.
+    zeros = literal_table(results.sparkSession, [(None, None, 0, 0)], totals.schema.toNullable().toDDL())
+    greatest = (F.max(name).alias(name) for name in ("n_rows", "approx_patients"))
+    return totals.union(zeros).groupBy("nclp", "lab_year").agg(*greatest)
 
 
 def approx_lab_quantiles(results: DataFrame) -> DataFrame:

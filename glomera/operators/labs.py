@@ -12,8 +12,6 @@ from glomera.operators.timeline import EVERYONE, Crowded
 from glomera.settings import DEFAULTS, Settings
 
 RESULT_COLUMNS = ("patient", "entry", "nclp", "lab_value")
-# NCLP codes have five digits, so more distinct codes than this mean that the column holds something else.
-MAX_TEST_CODES = 100_000
 
 
 def read_values(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,10 +64,7 @@ def tidy_panels(panels: DataFrame) -> DataFrame:
 
 def measured_tests(results: DataFrame) -> list[int]:
     """The test codes that occur, ascending. They become column and feature names."""
-    found = results.select("nclp").distinct().orderBy("nclp").take(MAX_TEST_CODES + 1)
-    if len(found) > MAX_TEST_CODES:
-        raise ValueError(f"nclp holds more than {MAX_TEST_CODES} distinct values, so they are not test codes")
-    return [row.nclp for row in found]
+    return sorted(row.nclp for row in results.select("nclp").distinct().collect())
 
 
 def listed_tests(rows: DataFrame) -> list[int]:
@@ -77,6 +72,12 @@ def listed_tests(rows: DataFrame) -> list[int]:
     return measured_tests(rows.select(F.explode("tests.nclp").alias("nclp")))
 
 
+def pivot_results(results: DataFrame, codes: Sequence[int]) -> DataFrame:
+    """One row per sample with the lowest value of each of a few tests, by one conditional aggregate."""
+    lowest = (F.min(F.when(F.col("nclp") == code, F.col("lab_value"))).alias(str(code)) for code in codes)
+    return results.groupBy("patient", "entry").agg(*lowest)
+
+
 def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
     """Replace ``tests`` by one column per listed code, null where a panel lacks it. Needs no shuffle.
 

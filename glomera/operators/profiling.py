@@ -6,19 +6,25 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glomera.operators.relational import require_known, summary_rows
+from glomera.functions.values import finite
+from glomera.operators.relational import attach, require_known, summary_rows
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, from one scan: the numbers of rows, filled values and distinct values, null being one."""
+    """Per column, from one scan: the numbers of rows, filled values and distinct values, null being one.
+
+    In a column of doubles, NaN and infinities are not filled, and distinct values are not counted.
+    """
 
     def profile(column: str) -> Column:
-        n_rows, n_filled = F.count("*"), F.count(column)
+        is_double = dict(rows.dtypes)[column] == "double"
+        n_rows, n_filled = F.count("*"), F.count(finite(F.col(column)) if is_double else column)
+        n_distinct = F.lit(None) if is_double else F.count_distinct(column) + (n_filled < n_rows).cast("long")
         return F.struct(
             F.lit(column).alias("column_name"),
             n_rows.alias("n_rows"),
             n_filled.alias("n_filled"),
-            (F.count_distinct(column) + (n_filled < n_rows).cast("long")).alias("n_distinct"),
+            n_distinct.cast("long").alias("n_distinct"),
         )
 
     return summary_rows(rows, map(profile, columns))
@@ -38,8 +44,25 @@ def busiest_patient(rows: DataFrame) -> int | None:
 
 def patient_lookup(rows: DataFrame, patient: int | None, **equals: Any) -> DataFrame:
     """One patient's rows, narrowed by every column value given that is not ``None``."""
-    wanted = F.col("patient") == F.lit(patient)
+    return matching(rows.where(F.col("patient") == F.lit(patient)), **equals)
+
+
+def matching(rows: DataFrame, **equals: Any) -> DataFrame:
+    """The rows that have every column value given that is not ``None``."""
     for column, value in equals.items():
         if value is not None:
-            wanted &= F.col(column) == F.lit(value)
-    return rows.where(wanted)
+            rows = rows.where(F.col(column) == F.lit(value))
+    return rows
+
+
+def trace_entries(labeled: DataFrame, egfr: DataFrame, bsa: DataFrame, egfr_test: int) -> DataFrame:
+    """Labelled panels and eGFR results side by side, one row per patient and time; a null time is one too."""
+    own_test = F.get(F.filter("tests", lambda test: test.nclp == egfr_test), 0)
+    panels = labeled.select("patient", "entry", "n_tests", "ckd", "sex", "bmi", own_test.lab_value.alias("panel_value"))
+    results = egfr.groupBy("patient", "entry").agg(
+        F.count("*").alias("n_results"), F.min("egfr").alias("egfr"), F.min_by("risk_band", "egfr").alias("risk_band")
+    )
+    either = panels.join(results, ["patient", "entry"], "full").fillna(0, ["n_results"])
+    in_labeled = F.col("n_tests").isNotNull().alias("in_labeled")
+    traced = attach(either, bsa.select("patient", "bsa"), ["patient"], "left")
+    return traced.select("patient", "entry", in_labeled, *either.columns[2:], "bsa")

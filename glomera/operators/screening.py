@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.functions.clinical import risk_band
+from glomera.functions.model_input import SEX
+from glomera.functions.values import constant
 from glomera.operators.relational import summary_rows
 from glomera.settings import DEFAULTS, Settings
 
-_REPORT_COLUMNS = (
+REPORT_COLUMNS = (
     "patient",
     "prediction",
     "risk_band",
@@ -20,6 +22,16 @@ _REPORT_COLUMNS = (
     "last_egfr",
     "top_features",
 )
+_OPENINGS = {
+    "known_ckd": "Please check that the monitoring of this patient's kidney function is up to date.",
+    "low_measured": (
+        "Please follow up this patient's low measured kidney function: repeat the eGFR, test urine albumin "
+        "and consider the diagnosis of chronic kidney disease."
+    ),
+    "test": "Please send this patient for a kidney test (eGFR and urine albumin).",
+    "none": "The screening gives no reason for an additional kidney test.",
+}
+_EFFECTS = {"raises": "raises the estimate", "lowers": "lowers the estimate", "neutral": "does not move the estimate"}
 
 
 def band_predictions(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,28 +77,32 @@ def threshold_curve(scored: DataFrame, thresholds: Sequence[float], settings: Se
 
 
 def explained_alerts(
-    explained: DataFrame, top_features: Column, profiles: DataFrame, settings: Settings = DEFAULTS
+    explained: DataFrame, factors: Column, profiles: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """:func:`screening_alerts` with each patient's ``top_features``, an empty list without a prediction."""
-    scores = explained.select("patient", "prediction", top_features.alias("top_features"))
-    alerts = screening_alerts(scores, profiles, settings)
-    return alerts.withColumn("top_features", F.coalesce("top_features", F.array()))
+    """:func:`screening_alerts` with each patient's ``factors`` and their labels, ``top_features``; none if unscored."""
+    alerts = screening_alerts(explained.select("patient", "prediction", factors.alias("factors")), profiles, settings)
+    listed = F.coalesce("factors", F.array())
+    return alerts.withColumns({"factors": listed, "top_features": listed.label})
 
 
 def patient_report(alerts: DataFrame, status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`explained_alerts` with the predicted risk band and the last measured eGFR."""
+    """:func:`explained_alerts` with the predicted risk band, the last measured eGFR and the ``advice``.
+
+    A measurement outranks the model: no undiagnosed patient whose last eGFR is low is left without advice.
+    """
+    advice = (
+        F.when(F.col("was_diagnosed") == 1, "known_ckd")
+        .when(F.col("last_egfr") < settings.low_egfr, "low_measured")
+        .when(F.col("recommend"), "test")
+        .otherwise("none")
+    )
     joined = band_predictions(alerts, settings).join(status, "patient", "left")
-    return joined.select(*_REPORT_COLUMNS)
+    return joined.select(*REPORT_COLUMNS, advice.alias("advice"), "factors")
 
 
 def report_texts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each :func:`patient_report` row as a few plain sentences that give the advice and teach its grounds."""
     threshold = f"{settings.low_egfr:g} ml/min"
-    advice = (
-        F.when(~F.col("recommend"), "The screening gives no reason for an additional kidney test.")
-        .when(F.col("was_diagnosed") == 1, "Please check that the monitoring of kidney function is up to date.")
-        .otherwise("Please send this patient for a kidney test (eGFR and urine albumin).")
-    )
     meaning = (
         F.when(F.col("risk_band") == 1, "markedly reduced kidney function")
         .when(F.col("risk_band") > 0, "moderately reduced kidney function")
@@ -107,11 +123,11 @@ def report_texts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         F.lit("."),
     )
     sentences = [
-        advice,
-        F.coalesce(estimate, F.lit("The model gives no estimate, because lab results or the sex are not on record.")),
-        _listing("The estimate was moved most by: %s. A missing value can move it too.", "top_features"),
-        _listing("Diagnosed causes of kidney disease, which always call for a test: %s.", "risk_diseases"),
+        constant(_OPENINGS, "map<string,string>")[F.col("advice")],
         F.coalesce(measured, F.lit("The screening found no usable eGFR measurement.")),
+        F.coalesce(estimate, F.lit("The model gives no estimate, because lab results or the sex are not on record.")),
+        _listing("What moved it most:\n%s", F.transform("factors", _factor_line), "\n"),
+        _listing("Diagnosed causes of kidney disease, which always call for a test: %s.", F.col("risk_diseases"), ", "),
         F.when(F.col("was_diagnosed") == 1, "Chronic kidney disease is mentioned in the reports.").otherwise(
             "No diagnosis of chronic kidney disease is on record."
         ),
@@ -120,7 +136,7 @@ def report_texts(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
             "It causes no symptoms for years and is therefore often missed."
         ),
     ]
-    return reports.select("patient", "recommend", F.concat_ws("\n", *sentences).alias("report_text"))
+    return reports.select("patient", "recommend", "advice", F.concat_ws("\n", *sentences).alias("report_text"))
 
 
 def _per_minute(egfr: Column) -> Column:
@@ -128,5 +144,18 @@ def _per_minute(egfr: Column) -> Column:
     return F.concat(F.floor(egfr.try_cast("decimal(30,6)"), 1).cast("string"), F.lit(" ml/min"))
 
 
-def _listing(sentence: str, names: str) -> Column:
-    return F.when(F.size(names) > 0, F.format_string(sentence, F.array_join(names, ", ")))
+def _factor_line(factor: Column) -> Column:
+    value = factor.feature_value
+    day = factor.observed_at.cast("date").cast("string")
+    number = F.when(F.abs(value) >= 1, F.round(value, 3)).otherwise(value).cast("string")
+    finding = (
+        F.when(factor.feature == SEX, F.when(value == 1, "male").otherwise("not male"))
+        .when(value.isNull(), "not measured")
+        .otherwise(F.concat_ws(" on ", number, day))
+    )
+    effect = constant(_EFFECTS, "map<string,string>")[factor.direction]
+    return F.format_string("- %s, %s, %s.", factor.label, finding, effect)
+
+
+def _listing(sentence: str, items: Column, separator: str) -> Column:
+    return F.when(F.size(items) > 0, F.format_string(sentence, F.array_join(items, separator)))

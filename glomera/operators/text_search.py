@@ -38,6 +38,8 @@ def contained_phrases(
 
     widest_fit = F.coalesce(*(F.when(length >= width, width) for width in reversed(widths)))
     anchors = phrases.groupBy(F.left("phrase", widest_fit).alias("anchor")).agg(F.collect_set(length).alias("lengths"))
+    # Anchors are far fewer than phrases, and their join has a row for every character.
+    anchor_strategy = strategy if strategy == "broadcast" else lookup_strategy(anchors, max_broadcast_bytes)
     windows = F.array(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{width}}})).")) for width in widths))
     positions = (
         blocks.select("text_id", "block", F.explode(windows).alias("windows"))
@@ -45,7 +47,7 @@ def contained_phrases(
         .where(F.col("offset") < stride)
     )
     candidates = (
-        attach(positions, anchors.hint(strategy), ["anchor"])
+        attach(positions, anchors.hint(anchor_strategy), ["anchor"])
         .join(blocks.hint("merge"), ["text_id", "block"])
         .withColumn("length", F.explode("lengths"))
         .select("text_id", F.col("text").substr(F.col("offset") + 1, F.col("length")).alias("phrase"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glomera.operators.sweep import sweep
+from glomera.sources.workspace import materialize
 
 _MAX_LISTED_PATIENTS = 1_000
 
@@ -54,6 +55,10 @@ class Crowded:
         """Add ``piece``: the day of ``entry`` for crowded patients, null for the others."""
         return rows.withColumn("piece", F.when(self.includes_row, F.col("entry").cast("date")))
 
+    def read_twice(self, rows: DataFrame) -> DataFrame:
+        """Derived rows, computed once if the crowded patients and the others are going to read them separately."""
+        return materialize(rows) if self.anyone else rows
+
     def reduce(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a size-bounding aggregation to the crowded patients, and spare the others its shuffle."""
         if not self.anyone:
@@ -127,7 +132,7 @@ def latest_values(
 def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
     """Cut crowded patients' events into days; a day with a moment opens with each item's last earlier value."""
     same_event = events.where(crowded.includes_row).groupBy("patient", "entry", "item", "moment")
-    own = crowded.cut(same_event.agg(F.min("value").alias("value")))
+    own = materialize(crowded.cut(same_event.agg(F.min("value").alias("value"))))
     daily = own.groupBy("patient", "piece", "item", F.col("moment").isNotNull().alias("is_moment")).agg(
         F.max("entry").alias("entry"), F.max_by("value", "entry").alias("value")
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glomera.operators import coverage, kidney, lab_statistics, labs, profiling
+from glomera.operators import coverage, kidney, lab_statistics, labeling, labs, profiling
 from glomera.settings import DEFAULTS, Settings
-from glomera.study import open_study
+from glomera.study import PatientStudy, open_study
 
 
 def cohort_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +31,7 @@ def lab_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
 def pivot_labs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every lab sample with one column for each kidney-related test."""
-    return labs.pivot_labs(open_study(spark, source, settings).panels.drop("n_tests"), settings.kidney_tests)
+    return labs.pivot_results(open_study(spark, source, settings).results, settings.kidney_tests)
 
 
 def missing_targets(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,6 +56,21 @@ def patient_lab_lookup(
     return labs.read_values(found, settings).select("patient", "nclp", "entry", "value_number", "lab_value", "unit")
 
 
+def patient_trace(
+    spark: SparkSession, source: str, patient: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One patient in the labelled, eGFR and body-surface tables side by side; by default the busiest patient.
+
+    It shows at which step a result is changed or lost.
+    """
+    if patient is None:
+        patient = profiling.busiest_patient(open_study(spark, source).labs)
+    study = PatientStudy(spark, source, patient, settings)
+    labels = profiling.patient_lookup(study.labels, patient)
+    labeled = labeling.labeled_panels(study.panels, labels, study.sexes, study.stored_body, study.crowded)
+    return profiling.trace_entries(labeled, study.egfr, study.bsa, settings.egfr_test)
+
+
 def lab_history_depth(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much lab history stands behind each eGFR result."""
     study = open_study(spark, source, settings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glomera.operators import kidney
+from glomera.operators import fhir, kidney, staging
 from glomera.settings import DEFAULTS, Settings
 from glomera.study import open_study
 
@@ -10,7 +10,7 @@ from glomera.study import open_study
 def diagnosis_vs_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Everyone with a CKD diagnosis or a low eGFR, with which of the two they have."""
     study = open_study(spark, source, settings)
-    return kidney.diagnosis_vs_risk(study.diagnoses, study.egfr, settings)
+    return kidney.diagnosis_vs_risk(study.diagnoses, study.worst_bands, settings)
 
 
 def diagnosis_gap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,3 +46,18 @@ def egfr_trend(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def risk_band_transitions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How patients move between risk bands from one year to the next."""
     return kidney.risk_band_transitions(open_study(spark, source, settings).egfr)
+
+
+def ckd_stage_by_guideline(
+    spark: SparkSession, source: str, confirm_days: int = 90, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each patient's stage, G1 to G5 and A1 to A3, from eGFR and albuminuria that lasted ``confirm_days``."""
+    study = open_study(spark, source, settings)
+    return staging.guideline_stages(study.labs, study.extract("urine_labs"), confirm_days, settings)
+
+
+def egfr_from_creatinine(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Kidney function estimated from creatinine, age and sex, for the patients who never had the eGFR test."""
+    study = open_study(spark, source, settings)
+    people = fhir.valid_patients(study.extract("fhir_export")).select("resource_id", "birth_date", *fhir.RECENCY)
+    return staging.creatinine_estimates(study.labs, study.sexes, fhir.newest_versions(people), settings)

@@ -1,4 +1,7 @@
-"""Score patients, explain the scores and advise their doctors."""
+"""Score patients, explain the scores and advise their doctors.
+
+A job with a ``model`` parameter uses the deployed model unless that names a folder in which a training job saved one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import fingerprint
 from glomera.sources.store import Version, VersionedFolder, digest, output_table
 from glomera.sources.workspace import output_folder
-from glomera.study import PreparedStudy, Study, open_study
+from glomera.study import PatientStudy, PreparedStudy, Study, open_study
 
 
 def screening_run(
@@ -43,7 +46,7 @@ def screening_run(
 
     def report() -> DataFrame:
         model = EgfrModel.load(spark, saved.path)
-        strongest = explanations.top_features(model.split_features, naming, skip_zero=True)
+        strongest = explanations.top_factors(model.split_features, naming, skip_zero=True)
         explained = model.explain(study.current_features)
         alerts = screening.explained_alerts(explained, strongest, study.risk_profiles, settings)
         return alerts.select("patient", "risk_diseases", "prediction", "recommend", "top_features")
@@ -52,20 +55,27 @@ def screening_run(
     return study.stored_table("screening_report").ensure(digest(label, saved.number, lists), report)
 
 
-def score_patients(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The deployed model's prediction and risk band for every patient's current features."""
-    return screening.band_predictions(_scores(open_study(spark, source, settings)), settings)
+def score_patients(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """The model's prediction and risk band for every patient's current features."""
+    return screening.band_predictions(_scores(open_study(spark, source, settings), model), settings)
 
 
-def patient_shap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each patient's prediction by the deployed model, attributed exactly to its features."""
-    return explanations.attribution_rows(_explained(open_study(spark, source, settings)), ["patient"])
+def patient_shap(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Each patient's prediction, attributed exactly to the model's features."""
+    return explanations.attribution_rows(_explained(open_study(spark, source, settings), model), ["patient"])
 
 
-def shap_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The deployed model's features, ranked by how much they move predictions across all patients."""
+def shap_summary(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """The model's features, ranked by how much they move predictions across all patients."""
     study = open_study(spark, source, settings)
-    named = features.name_features(explanations.mean_attributions(_explained(study)), study.extract("nclp_naming"))
+    scores = explanations.mean_attributions(_explained(study, model))
+    named = features.name_features(scores, study.extract("nclp_naming"))
     return explanations.rank_features(named.select("feature", "label", "mean_abs_phi", "n_measured"))
 
 
@@ -75,34 +85,58 @@ def feature_effects(spark: SparkSession, source: str, settings: Settings = DEFAU
     return explanations.feature_effects(_explained(study), study.deployed_model.borders)
 
 
-def explain_predictions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each patient with a low prediction, the steps that lead from the base value to it."""
+def explain_predictions(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    model: str | None = None,
+    patient: int | None = None,
+) -> DataFrame:
+    """The steps that lead from the base value to the prediction, for one ``patient`` or else all with a low one."""
+    study = open_study(spark, source, settings) if patient is None else PatientStudy(spark, source, patient, settings)
+    trees, chosen = study.model(model), study.current_features
+    if patient is None:
+        chosen = trees.score(chosen).where(F.col("prediction") < settings.low_egfr).drop("prediction")
+    steps = explanations.explanation_steps(trees.explain(chosen), ["patient"])
+    named = features.name_features(steps, study.extract("nclp_naming"))
+    return named.select("patient", "feature", "label", "feature_value", "phi", "step_no", "running_value", "prediction")
+
+
+def screening_alerts(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Recommend a kidney test when the model predicts low function or a known cause is diagnosed."""
     study = open_study(spark, source, settings)
-    model = study.deployed_model
-    low = model.score(study.current_features).where(F.col("prediction") < settings.low_egfr)
-    flagged = model.explain(low.drop("prediction"))
-    steps = features.name_features(explanations.explanation_steps(flagged, ["patient"]), study.extract("nclp_naming"))
-    return steps.select("patient", "feature", "label", "feature_value", "phi", "step_no", "running_value", "prediction")
+    return screening.screening_alerts(_scores(study, model), study.risk_profiles, settings).drop("was_diagnosed")
 
 
-def screening_alerts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recommend a kidney test when the deployed model predicts low function or a known cause is diagnosed."""
-    study = open_study(spark, source, settings)
-    return screening.screening_alerts(_scores(study), study.risk_profiles, settings).drop("was_diagnosed")
+def patient_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    replace: bool = False,
+    settings: Settings = DEFAULTS,
+    publish_in: str | None = None,
+    model: str | None = None,
+) -> DataFrame:
+    """Store ``patient_report``: prediction, recommendation, reasons, last measured eGFR and the strongest features."""
+    study = open_study(spark, source, settings).require(*PreparedStudy.EXTRACTS, "relevant_diseases", "nclp_naming")
+    table = output_table(spark, output, "patient_report", replace, publish_in)
+    return table.write(_reports(study, model).select(*screening.REPORT_COLUMNS))
 
 
-def patient_report(
-    spark: SparkSession, source: str, output: str | None = None, replace: bool = False, settings: Settings = DEFAULTS
+def patient_advice(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
-    """Store ``patient_report``: prediction, advice, reasons, last measured eGFR and the strongest features."""
-    study = open_study(spark, source, settings)
-    study.require(*PreparedStudy.EXTRACTS, "egfr_trees", "relevant_diseases", "nclp_naming")
-    return output_table(spark, output, "patient_report", replace).write(_reports(study))
+    """What each doctor's letter advises, and the strongest features with the patient's values and their directions."""
+    return _reports(open_study(spark, source, settings), model).select("patient", "advice", "factors")
 
 
-def patient_report_texts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def patient_report_texts(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
     """A short letter for each patient's doctor that gives the advice and explains its grounds."""
-    return screening.report_texts(_reports(open_study(spark, source, settings)), settings)
+    return screening.report_texts(_reports(open_study(spark, source, settings), model), settings)
 
 
 def deployed_model_error(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,15 +153,16 @@ def alert_threshold_curve(spark: SparkSession, source: str, step: int = 5, setti
     return screening.threshold_curve(scored, range(step, int(settings.egfr_cap) + 1, step), settings)
 
 
-def _scores(study: Study) -> DataFrame:
-    return study.deployed_model.score(study.current_features).select("patient", "prediction")
+def _scores(study: Study, model: str | None) -> DataFrame:
+    return study.model(model).score(study.current_features).select("patient", "prediction")
 
 
-def _explained(study: Study) -> DataFrame:
-    return study.deployed_model.explain(study.current_features)
+def _explained(study: Study, model: str | None = None) -> DataFrame:
+    return study.model(model).explain(study.current_features)
 
 
-def _reports(study: Study) -> DataFrame:
-    strongest = explanations.top_features(study.deployed_model.features, study.extract("nclp_naming"))
-    alerts = screening.explained_alerts(_explained(study), strongest, study.risk_profiles, study.settings)
-    return screening.patient_report(alerts, kidney.egfr_status(study.egfr, study.settings), study.settings)
+def _reports(study: Study, model: str | None) -> DataFrame:
+    trees, settings = study.model(model), study.settings
+    strongest = explanations.top_factors(trees.split_features, study.extract("nclp_naming"))
+    alerts = screening.explained_alerts(trees.explain(study.current_features), strongest, study.risk_profiles, settings)
+    return screening.patient_report(alerts, kidney.egfr_status(study.egfr, settings), settings)

@@ -39,6 +39,11 @@ class Settings:
     leaking_tests: tuple[int, ...] = (17339, 17341, 14845, 18066, 1450, 1451, 14691, 8553, 8574, 8572)
     marker_tests: tuple[int, ...] = (3086, 3084)
 
+    # Blood creatinine with its accepted units (the micro sign), and the urine albumin-to-creatinine ratio.
+    creatinine_tests: tuple[int, ...] = (8574, 8572)
+    creatinine_units: tuple[str, ...] = ("µmol/l", "µmol/L")
+    albumin_ratio_test: int = 39101
+
     # ICD-10 codes and phrases, in lower case. Every hit of ckd_codes or ckd_phrases is stored as ckd_code.
     ckd_code: str = "n18"
     ckd_codes: tuple[str, ...] = ("n18", "n19")

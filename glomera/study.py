@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glomera.models.boosting import EgfrModel
 from glomera.models.deployed import DeployedModel
-from glomera.operators import body, conditions, diagnoses, features, kidney, labeling, labs
+from glomera.operators import body, conditions, diagnoses, features, kidney, labeling, labs, profiling
 from glomera.operators.timeline import Crowded
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.extracts import check_extracts, fingerprint, scan_table
 from glomera.sources.store import StoredTable, digest
-from glomera.sources.workspace import materialize, materialize_if_large
+from glomera.sources.workspace import materialize
 
 
 class Study:
@@ -61,8 +62,12 @@ class Study:
     @cached_property
     def body(self) -> DataFrame:
         """All body measurements."""
-        readings = body.body_readings(self._egfr_and_body_rows, self.settings)
-        return body.merge_body_measures(self.extract("bmi_dataset"), readings, self.settings)
+        return self._body_from(self.labs)
+
+    @cached_property
+    def stored_body(self) -> DataFrame:
+        """:attr:`body`, computed once for the tables that need both the BMI and the body surface area."""
+        return materialize(self._body_from(self._egfr_and_body_rows))
 
     @cached_property
     def bsa(self) -> DataFrame:
@@ -81,7 +86,7 @@ class Study:
         Spark takes an aggregate to be as large as its input, and would shuffle all report lines to join it.
         Once it is stored its true size decides: it is broadcast if it is small, and shuffled if it is not.
         """
-        return materialize_if_large(diagnoses.code_dictionary(self.reports, self.extract("mkn_10")))
+        return materialize(diagnoses.code_dictionary(self.reports, self.extract("mkn_10")))
 
     @cached_property
     def coded_lines(self) -> DataFrame:
@@ -106,21 +111,27 @@ class Study:
     @cached_property
     def egfr(self) -> DataFrame:
         """The eGFR results of patients with a body surface area."""
-        return kidney.attach_bsa(kidney.egfr_readings(self._egfr_and_body_rows, self.settings), self.bsa)
+        return kidney.attach_bsa(self._readings, body.patient_bsa(self._body_for_egfr))
+
+    @cached_property
+    def worst_bands(self) -> DataFrame:
+        """The worst risk band of each patient in :attr:`egfr`."""
+        return kidney.worst_bands(self._readings, body.patient_bsa(self._body_for_egfr))
 
     @cached_property
     def history(self) -> DataFrame:
-        """The results in a form that is cheap to read again. Repeats within a sample may have been removed."""
-        return materialize_if_large(self.results)
+        """The results that features are taken from. Repeats within a sample may have been removed."""
+        return self.results
 
     @cached_property
     def targets(self) -> DataFrame:
         """The eGFR results that become training rows, with the patient's sex."""
-        return features.targets_with_sex(features.target_events(self.egfr), self.sexes)
+        egfr = kidney.attach_bsa(self._readings, body.patient_bsa(self.stored_body))
+        return features.targets_with_sex(features.target_events(egfr), self.sexes)
 
     def features_at(self, targets: DataFrame) -> DataFrame:
         """Some or all :attr:`targets` with the features known at their time, and when each test was observed."""
-        return features.features_at_targets(targets, self.history, self.body, self.settings, self.crowded)
+        return features.features_at_targets(targets, self.history, self.stored_body, self.settings, self.crowded)
 
     @cached_property
     def training_rows(self) -> DataFrame:
@@ -140,7 +151,11 @@ class Study:
     @cached_property
     def deployed_model(self) -> DeployedModel:
         """The model in the ``egfr_trees`` extract."""
-        return DeployedModel.load(self.extract("egfr_trees"))
+        return DeployedModel.load(self.require("egfr_trees").extract("egfr_trees"))
+
+    def model(self, folder: str | None = None) -> DeployedModel | EgfrModel:
+        """The model that a training job saved in the folder; without one, the deployed model."""
+        return EgfrModel.load(self.spark, folder) if folder else self.deployed_model
 
     @cached_property
     def stored_panels(self) -> DataFrame:
@@ -167,7 +182,19 @@ class Study:
     def _egfr_and_body_rows(self) -> DataFrame:
         """The few percent of the raw lab rows that two different steps need, from one scan."""
         wanted = F.col("nclp").isin(self.settings.egfr_test, *self.settings.body_tests)
-        return materialize_if_large(self.labs.where(wanted).drop("load_date"))
+        return materialize(self.labs.where(wanted).drop("load_date"))
+
+    @cached_property
+    def _readings(self) -> DataFrame:
+        return kidney.egfr_readings(self._egfr_and_body_rows, self.settings)
+
+    @cached_property
+    def _body_for_egfr(self) -> DataFrame:
+        return self._body_from(self._egfr_and_body_rows)
+
+    def _body_from(self, lab_rows: DataFrame) -> DataFrame:
+        readings = body.body_readings(lab_rows, self.settings)
+        return body.merge_body_measures(self.extract("bmi_dataset"), readings, self.settings)
 
     @cached_property
     def _panel_codes(self) -> list[int]:
@@ -177,6 +204,20 @@ class Study:
         return materialize(table)
 
 
+class PatientStudy(Study):
+    """A study of one patient, which reads no other's lab rows. Reports stay whole, as all teach the dictionary."""
+
+    def __init__(self, spark: SparkSession, source: str, patient: int | None, settings: Settings = DEFAULTS):
+        super().__init__(spark, source, settings)
+        self.patient = patient
+
+    def extract(self, name: str) -> DataFrame:
+        """A raw extract, narrowed to the patient where others' rows cannot matter."""
+        rows = super().extract(name)
+        is_personal = "patient" in rows.columns and name != "dg_from_report"
+        return profiling.patient_lookup(rows, self.patient) if is_personal else rows
+
+
 class PreparedStudy(Study):
     """A study that stores its five main tables under ``output`` and builds all else on the stored ones.
 
@@ -197,15 +238,16 @@ class PreparedStudy(Study):
         """The place of a table under ``output``."""
         return StoredTable(self.spark, f"{self.output}/{name}")
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five tables by name, each built and stored first unless it is up to date."""
-        return {
-            "diagnoses": self.diagnoses,
-            "pivot_lab_data": self.wide_panels,
-            "labeled_dataset": self.wide_labeled,
-            "nclp_patients": self.egfr,
-            "training_features": self.training_rows,
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, or all five, each built and stored first unless it is up to date."""
+        plans = {
+            "diagnoses": lambda: self.diagnoses,
+            "pivot_lab_data": lambda: self.wide_panels,
+            "labeled_dataset": lambda: self.wide_labeled,
+            "nclp_patients": lambda: self.egfr,
+            "training_features": lambda: self.training_rows,
         }
+        return {name: plans[name]() for name in names or plans}
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -235,7 +277,17 @@ class PreparedStudy(Study):
     @cached_property
     def body(self) -> DataFrame:
         """All body measurements, computed once for the three tables that need them."""
-        return materialize(Study.body.func(self))
+        return self.stored_body
+
+    @cached_property
+    def worst_bands(self) -> DataFrame:
+        """The worst risk band of each patient, from the stored results."""
+        return self.egfr.groupBy("patient").agg(F.max("risk_band").alias("risk_band"))
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        """The eGFR results that become training rows, from the stored results."""
+        return features.targets_with_sex(features.target_events(self.egfr), self.sexes)
 
     @cached_property
     def panels(self) -> DataFrame:
@@ -257,6 +309,10 @@ class PreparedStudy(Study):
         """All model features in text order, from the stored panels."""
         return features.feature_names(self._panel_codes, self.settings)
 
+    @cached_property
+    def _body_for_egfr(self) -> DataFrame:
+        return self.stored_body
+
     def _computed_once(self, table: DataFrame) -> DataFrame:
         return table
 

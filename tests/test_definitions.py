@@ -4,9 +4,8 @@ import pytest
 
 from glomera import Settings
 from glomera.cli import jobs
-from glomera.models import deployed
+from glomera.models.deployed import DeployedModel
 from glomera.plans import sql
-from glomera.sources import workspace
 from tests.support import assert_matches_definition
 
 JOBS = jobs()
@@ -18,6 +17,7 @@ ORDER_DEPENDENT = (
     "feature_staleness",
     "lab_history_depth",
     "low_egfr_episodes",
+    "patient_trace",
 )
 
 
@@ -33,14 +33,13 @@ def test_cutting_up_crowded_patients_changes_nothing(spark, awkward_source, name
 
 
 @pytest.mark.parametrize("name", ["score_patients", "explain_predictions", "deployed_model_error"])
-def test_a_model_too_large_for_the_plan_gives_the_same(spark, awkward_source, monkeypatch, name):
-    monkeypatch.setattr(deployed, "MAX_TREES_IN_PLAN", 0)
+def test_a_model_too_large_for_one_broadcast_gives_the_same(spark, awkward_source, monkeypatch, name):
+    monkeypatch.setattr(DeployedModel.__init__, "__defaults__", (10_000,))
     assert_matches_definition(JOBS[name](spark, awkward_source), awkward_source, name)
 
 
 @pytest.mark.parametrize("name", ["diagnosis_gap", "training_features", "patient_report"])
-def test_the_plans_for_large_input_give_the_same(spark, awkward_source, monkeypatch, configure, name):
-    monkeypatch.setattr(workspace, "SMALL_BYTES", 0)
+def test_shuffling_every_join_gives_the_same(spark, awkward_source, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = JOBS[name](spark, awkward_source, settings=Settings(crowded_rows=300))
     assert_matches_definition(result, awkward_source, name)

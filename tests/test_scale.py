@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from glomera import Settings
 from glomera.operators.relational import attach, lookup_strategy, repeat_rows, spread_join
 from glomera.operators.timeline import Crowded, latest_values, running
 from glomera.plans import coverage, kidney, preparation, screening
-from tests.support import assert_same_rows, final_plan
+from glomera.study import Study
+from tests.support import assert_same_rows, final_plan, first_plan
 
 
 @pytest.fixture
@@ -71,10 +73,10 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark):
     assert lookup_strategy(words, max_bytes=1_000) == "merge"
 
 
-def test_filters_and_column_choice_reach_the_scan(spark, small_source, configure):
+def test_filters_and_column_choice_reach_the_scan(spark, small_source, configure, written):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(kidney.diagnosis_gap(spark, small_source))
-    assert "EqualTo(nclp,17339)" in plan and "In(nclp, [20042,20411])" in plan
+    plan = final_plan(kidney.diagnosis_gap(spark, small_source)) + "".join(map(first_plan, written))
+    assert "In(nclp, [17339,20042,20411])" in plan and plan.count("labs_all.parquet") == 1
     assert "load_date" not in plan
     assert "EqualTo(patient,5)" in final_plan(coverage.patient_lab_lookup(spark, small_source, patient=5))
 
@@ -85,6 +87,24 @@ def test_cleaning_parses_each_value_once_and_does_not_shuffle(spark, small_sourc
     assert "Exchange" not in plan
 
 
-def test_the_deployed_model_is_explained_without_python_or_a_cross_join(spark, small_source):
+def test_the_deployed_model_is_explained_in_one_arrow_step_without_a_cross_join(spark, small_source):
     plan = final_plan(screening.patient_shap(spark, small_source))
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    assert re.findall(r"\w*(?:Python|Arrow|Cartesian|NestedLoop)\w*", plan) == ["ArrowEvalPython"]
+
+
+def test_training_features_derive_measurements_and_targets_once_when_crowded(spark, small_source, configure, written):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    result = preparation.training_features(spark, small_source, Settings(crowded_rows=300))
+    plans = "".join(map(first_plan, [*written, result]))
+    assert "piece" in plans
+    body_once = first_plan(Study(spark, small_source).body)
+    assert plans.count("bmi_dataset.parquet") == body_once.count("bmi_dataset.parquet")
+    assert plans.count("patient_sex.parquet") == 1
+    assert first_plan(result).count("labs_all.parquet") == 1
+    assert max(step.count() for step in written) < preparation.clean_labs(spark, small_source).count() / 2
+
+
+def test_a_few_tests_are_pivoted_by_one_hash_aggregate(spark, small_source):
+    plan = final_plan(coverage.pivot_labs(spark, small_source))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert not re.search("ObjectHashAggregate|Sort", plan)

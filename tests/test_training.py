@@ -6,9 +6,10 @@ import pytest
 
 from glomera import Settings, Training
 from glomera.models.boosting import EgfrModel
-from glomera.plans import screening, training
+from glomera.plans import incremental, screening, training
 from glomera.sources import files
 from glomera.sources.store import VersionedFolder
+from glomera.sources.workspace import materialize
 from glomera.study import Study
 from tests.support import assert_same_rows, defined
 
@@ -147,8 +148,50 @@ def test_every_letter_states_what_its_report_row_holds(spark, awkward_source):
     reports = defined(awkward_source, "patient_report").to_pylist()
     assert len(letters) == len(reports)
     for row in reports:
-        letter = letters[row["patient"]]
-        assert letter.startswith("Please") == row["recommend"]
+        letter, is_low = letters[row["patient"]], row["last_egfr"] is not None and row["last_egfr"] < 60
+        assert letter.startswith("Please") == bool(row["recommend"] or row["was_diagnosed"] or is_low)
         assert all(name in letter for name in row["risk_diseases"] + row["top_features"])
         assert ("no estimate" in letter) == (row["prediction"] is None)
         assert row["last_entry"] is None or str(row["last_entry"].date()) in letter
+
+
+def test_the_rollout_check_compares_the_saved_model_without_refitting(spark, medium_source, trained, monkeypatch):
+    monkeypatch.setattr(EgfrModel, "fit", pytest.fail)
+    rows, folder = to_pandas(trained[0].where("is_validation")), str(trained[1] / "validated_model")
+    check = materialize(training.model_rollout_check(spark, medium_source, folder))
+    as_deployed = defined(medium_source, "score_patients")
+    assert_same_rows(check.select("patient", "deployed_prediction", "deployed_band"), as_deployed)
+    candidate = screening.score_patients(spark, medium_source, model=folder)
+    assert_same_rows(check.select("patient", "candidate_prediction", "candidate_band"), candidate)
+    assert {row.band_changed == (row.deployed_band != row.candidate_band) for row in check.collect()} == {True}
+
+    study = Study(spark, medium_source)
+    deployed = to_pandas(study.deployed_model.score(study.training_rows)).merge(rows[KEYS])
+    errors = tuple(float(((side.prediction - side.target) ** 2).mean() ** 0.5) for side in (deployed, rows))
+    assert_same_rows(check.select("deployed_rmse", "candidate_rmse").distinct(), [errors])
+
+
+def test_a_chosen_row_or_patient_is_explained_with_the_saved_model(spark, small_source, tmp_path, monkeypatch):
+    fitted = training.egfr_model_shap(spark, small_source, str(tmp_path), QUICK).orderBy("target", *KEYS).collect()
+    monkeypatch.setattr(EgfrModel, "fit", pytest.fail)
+    folder, labels = str(tmp_path / "final_model"), defined(small_source, "feature_labels").drop_columns("feature_no")
+    inputs = {tuple(row[key] for key in KEYS): row for row in defined(small_source, "training_features").to_pylist()}
+    for row, key in [(fitted[0], ()), (fitted[-1], fitted[-1][:3])]:
+        steps = training.explain_training_row(spark, small_source, folder, *key).orderBy("step_no").collect()
+        own = inputs[row[:3]]
+        values = {str(test["nclp"]): test["lab_value"] for test in own["tests"]}
+        values |= {"BMI": own["bmi"], "Sex": float(own["sex"] == "M")}
+        assert_same_rows([(step.feature, step.label) for step in steps], labels)
+        assert {step[:3] for step in steps} == {row[:3]}
+        assert [step.feature_value for step in steps] == pytest.approx([values.get(step.feature) for step in steps])
+        assert [step.phi for step in steps] == [dict(row.contributions).get(step.feature, 0) for step in steps]
+        assert steps == sorted(steps, key=lambda step: (-round(abs(step.phi), 9), step.feature))
+        assert steps[-1].running_value == pytest.approx(row.prediction) == steps[-1].prediction
+    assert training.explain_training_row(spark, small_source, folder, patient=-1).isEmpty()
+
+    explained = screening.explain_predictions(spark, small_source, model=folder, patient=row.patient)
+    steps = explained.orderBy("step_no").collect()
+    assert {step.patient for step in steps} == {row.patient}
+    assert steps[-1].running_value == pytest.approx(steps[-1].prediction)
+    streamed = incremental.stream_patient_scores(spark, small_source, batches=1, model=folder)
+    assert_same_rows(streamed.drop("last_entry"), screening.score_patients(spark, small_source, model=folder))
