@@ -42,19 +42,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tu
     """
     name = f"finding_{uuid.uuid4().hex}"
     finding = F.col(name)
-    packed = sized_lookup(findings).select(F.struct("*").alias(name))
+    packed = findings.select(F.struct("*").alias(name))
     same_document = (_text_hash() == finding["text_hash"]) & doc_id().eqNullSafe(finding["doc_id"])
     return docs.join(packed, same_document, how), finding
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose document key is not in ``unwanted``."""
-    return with_findings(docs, unwanted.select(*DOCUMENT_KEY), "left_anti")[0]
+    return with_findings(docs, sized_lookup(unwanted.select(*DOCUMENT_KEY)), "left_anti")[0]
 
 
 def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose document key is in ``wanted``."""
-    return with_findings(docs, wanted.select(*DOCUMENT_KEY), "left_semi")[0]
+    return with_findings(docs, sized_lookup(wanted.select(*DOCUMENT_KEY)), "left_semi")[0]
 
 
 def one_row_each(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from glomera.llm.arrays import bounded, offsets_of, owners_of, ranges, run_bounds
 from glomera.llm.blocks import for_each_block
-from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, whole_text, with_findings, without_documents
+from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, sized_lookup, whole_text, with_findings, without_documents
 from glomera.llm.shingles import SHINGLE_WORDS, hashed_shingles, spelled_shingles
 from glomera.llm.words import Words, plain_words
 
@@ -70,7 +70,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     """
     per_document = contained_items(docs, benchmark, **options).groupBy(*DOCUMENT_KEY)
     findings = per_document.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("containment").alias("best"))
-    rows, finding = with_findings(keyed_texts(docs), findings)
+    rows, finding = with_findings(keyed_texts(docs), sized_lookup(findings))
     return rows.select(
         "doc_id",
         finding.isNotNull().alias("contaminated"),

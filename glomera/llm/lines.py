@@ -42,7 +42,7 @@ class LineDeduplicator:
         Repeated rows are one document and get the same result. A null text comes back empty, as one line.
         """
         texts = keyed_texts(docs)
-        rows, finding = with_findings(texts, self._removals(texts))
+        rows, finding = with_findings(texts, sized_lookup(self._removals(texts)))
         n_removed, n_near = (F.coalesce(value, F.lit(0)).cast("long") for value in (F.array_size(finding["line_nos"]), finding["n_near"]))
         n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
         return rows.select(
@@ -58,7 +58,7 @@ class LineDeduplicator:
 
         A row that loses lines and keeps only white space goes. Rows that lose nothing stay exactly as they are.
         """
-        rows, finding = with_findings(docs, self._removals(keyed_texts(docs)))
+        rows, finding = with_findings(docs, sized_lookup(self._removals(keyed_texts(docs))))
 
         def outcome(text: Column) -> Column:
             changed = {"text": text, "n_chars": F.length(text)}
@@ -135,7 +135,7 @@ class LineDeduplicator:
         meeting = materialize(meeting)
 
         wanted = meeting.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place.line_no").alias("line_nos"))
-        rows, finding = with_findings(texts, wanted, "inner")
+        rows, finding = with_findings(texts, sized_lookup(wanted), "inner")
         picked = let(F.split("text", "\n"), lambda all_lines: F.transform(finding["line_nos"], lambda no: all_lines[no]))
         fetched = rows.select(*DOCUMENT_KEY, F.inline(F.arrays_zip(finding["line_nos"], picked)).alias("line_no", "line"))
         fetched = fetched.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "line").dropDuplicates(["place"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from glomera.llm.arrays import bounded, lists_of, mix, offsets_of, owners_of, ranges, raw_bytes, run_bounds, whole_groups
-from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
+from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, sized_lookup, with_findings
 from glomera.llm.suffix_array import common_prefixes, shared_across_runs, suffix_array
 from glomera.operators.relational import attach, shuffle_partitions
 from glomera.sources.workspace import materialize
@@ -59,8 +59,11 @@ def remove_repeats(
     anchors = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("recurs"))
     shared = attach(stretches, anchors.where((F.col("count") > 1) | F.col("recurs")), ["anchor"])
     listed = F.array_sort(F.collect_list(F.struct(*_STRETCH.names)))
-    rows, finding = with_findings(texts, shared.groupBy(*DOCUMENT_KEY).agg(listed.alias("stretches")), "inner")
-    regions = _map(_as_bytes(rows.select(*texts.columns, finding["stretches"].alias("stretches"))), _cut_regions, _REGIONS, width)
+    # There is a stretch for every hundred repeated bytes, so these lists are never worth a broadcast.
+    suspects = shared.groupBy(*DOCUMENT_KEY).agg(listed.alias("stretches")).hint("merge")
+    rows, finding = with_findings(texts, suspects, "inner")
+    marked = _as_bytes(rows.select(*texts.columns, finding["stretches"].alias("stretches")))
+    regions = _map(marked, _cut_regions, _REGIONS, width)
 
     # Regions meet by their lowest anchor. Those of a very common anchor are dealt out over lanes.
     lowest = F.array_min(F.transform("stretches", lambda stretch: F.struct(stretch["anchor"], stretch["count"].alias("n"))))
@@ -72,7 +75,7 @@ def remove_repeats(
     repeats = searched.where(F.col("group").isNull()).select(*_REPEATS.names).unionByName(between)
 
     windows = F.array_sort(F.collect_set(F.struct("start", "end")))
-    rows, finding = with_findings(texts, repeats.groupBy(*DOCUMENT_KEY).agg(windows.alias("windows")))
+    rows, finding = with_findings(texts, sized_lookup(repeats.groupBy(*DOCUMENT_KEY).agg(windows.alias("windows"))))
     return _map(_as_bytes(rows.select("doc_id", "text", finding["windows"].alias("windows"))), _cut_out, _RESULT, width)
 
 
