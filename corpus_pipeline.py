@@ -17,7 +17,7 @@ from glomera.sources.workspace import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the rows that state a ``lang``; drop null texts, those without letters and those in no clear language."""
+    """Learn from the rows that state a ``lang``; drop null and letterless texts, and those in no clear language."""
     return LanguageModel.fit(docs).keep_identified(docs)
 
 

@@ -15,7 +15,7 @@ def for_each_block(
     queries: DataFrame,
     n_bytes: Column,
     block_bytes: int,
-    search: Callable[["Broadcast[pa.Table]"], DataFrame],
+    search: Callable[[Broadcast[pa.Table]], DataFrame],
 ) -> DataFrame:
     """The union of what ``search`` finds for each block of the distinct ``queries``, which it gets as a broadcast.
 
@@ -37,5 +37,6 @@ def for_each_block(
 
 def _largest_block(stored: DataFrame, n_blocks: int) -> int:
     inseparable = stored.groupBy("turn").agg(F.sum("n_bytes").alias("n_bytes"))
-    blocks = inseparable.groupBy(F.pmod("turn", F.lit(n_blocks))).agg((F.sum("n_bytes") - F.max("n_bytes")).alias("size"))
+    besides_largest = (F.sum("n_bytes") - F.max("n_bytes")).alias("size")
+    blocks = inseparable.groupBy(F.pmod("turn", F.lit(n_blocks))).agg(besides_largest)
     return blocks.agg(F.max("size")).first()[0] or 0

@@ -64,12 +64,13 @@ def contained_items(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row, repeats included: ``doc_id``, ``contaminated``, the ``item_ids`` held and the best ``containment``.
+    """For every row, repeats included: ``doc_id``, ``contaminated``, its ``item_ids`` and the best ``containment``.
 
     A clean row has no items and containment 0. Options are those of :func:`contained_items`.
     """
     per_document = contained_items(docs, benchmark, **options).groupBy(*DOCUMENT_KEY)
-    findings = per_document.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("containment").alias("best"))
+    items = F.sort_array(F.collect_set("item_id"))
+    findings = per_document.agg(items.alias("items"), F.max("containment").alias("best"))
     rows, finding = with_findings(keyed_texts(docs), sized_lookup(findings))
     return rows.select(
         "doc_id",

@@ -19,7 +19,8 @@ def bounded_edit_distance(first: Column, second: Column, limit: int) -> Column:
         return let(_common(F.left, pair), lambda size: F.transform(pair, lambda text: F.substr(text, size + 1)))
 
     def without_suffix(pair: Column) -> Column:
-        return let(_common(F.right, pair), lambda size: F.transform(pair, lambda text: F.left(text, F.length(text) - size)))
+        shared = _common(F.right, pair)
+        return let(shared, lambda size: F.transform(pair, lambda text: F.left(text, F.length(text) - size)))
 
     middles = let(let(F.array(first, second), without_prefix), without_suffix)
     characters = F.transform(middles, lambda text: F.array_remove(F.split(text, ""), ""))
@@ -64,7 +65,8 @@ def _banded_distance(rows: Column, columns: Column, limit: int) -> Column:
             return (matches.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(matches).bitwiseOR(down).bitwiseAND(band)
 
         def next_state(free: Column) -> Column:
-            rises, falls, below = down.bitwiseOR(inverted(free.bitwiseOR(up))), free.bitwiseAND(up), F.shiftright(free, 1)
+            rises, falls = down.bitwiseOR(inverted(free.bitwiseOR(up))), free.bitwiseAND(up)
+            below = F.shiftright(free, 1)
             cost = state["cost"] + 1 - F.getbit(free, limit + skew)
             return _state(falls.bitwiseOR(inverted(below.bitwiseOR(rises))), below.bitwiseAND(rises), cost)
 

@@ -45,9 +45,8 @@ class Vocabulary:
         ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
         weights = 1 / ranks if np.array_equal(scores, np.round(scores)) else np.exp(scores)
         pieces = [model.id_to_piece(number).replace(_WORD_START, " ").encode() for number in ids]
-        return cls.from_weights(
-            {piece: weight for piece, weight in zip(pieces, weights) if b" " not in piece[1:] and piece == piece.lower()}
-        )
+        fitting = {piece for piece in pieces if b" " not in piece[1:] and piece == piece.lower()}
+        return cls.from_weights({piece: weight for piece, weight in zip(pieces, weights) if piece in fitting})
 
     def trie(self) -> tuple[pd.Index, np.ndarray]:
         """The steps ``256 * state + byte``, of which number i leads to state i + 1, and each state's piece or -1."""

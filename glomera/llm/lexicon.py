@@ -104,7 +104,8 @@ def sum_over_words(
             yield keys.append_column("values", matrix_to_lists(np.hstack(totals))).append_column("rare", rare_words)
 
     key_schema = "doc_id long, text_hash long"
-    begun = materialize(keyed_texts(docs).mapInArrow(sum_common, f"{key_schema}, values array<double>, rare array<string>"))
+    begun_schema = f"{key_schema}, values array<double>, rare array<string>"
+    begun = materialize(keyed_texts(docs).mapInArrow(sum_common, begun_schema))
     unseen = F.array_repeat(F.lit(0).cast("long"), n_labels)
     rest = (
         begun.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
@@ -115,5 +116,6 @@ def sum_over_words(
     parts = begun.select(*DOCUMENT_KEY, "values", F.lit(1).alias("n_rows")).unionByName(
         rest.select(*DOCUMENT_KEY, "values", F.lit(0).alias("n_rows"))
     )
-    summed = parts.groupBy(*DOCUMENT_KEY).agg(sum_arrays("values", width).alias("sums"), F.sum("n_rows").alias("n_rows"))
+    sums = sum_arrays("values", width).alias("sums")
+    summed = parts.groupBy(*DOCUMENT_KEY).agg(sums, F.sum("n_rows").alias("n_rows"))
     return summed.select(*DOCUMENT_KEY, F.transform("sums", lambda total: total / F.col("n_rows")).alias("totals"))

@@ -1,11 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits, using only Spark SQL.
 
-This is a partition-based edit join (Li et al., 2011). Cut into one segment more than there may be edits, a line
-keeps one segment intact in any line close to it, and near its old place. So every distinct line indexes its
-segments under its class of lengths, and probes the few substrings at which such a segment could lie. Only the
-lines that meet another one have their text fetched and verified.
-
-Verification is a semi-join that stops at a line's first match, so no pairs are listed.
+Lines travel as hashes. Exact repeats are reduced to one distinct line first, and only the distinct lines that share
+a segment with another have their text fetched for :mod:`glomera.llm.edit_join`.
 """
 
 from dataclasses import dataclass
@@ -14,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, own_columns, sized_lookup, whole_text, with_findings
-from glomera.llm.edit_distance import bounded_edit_distance, let
+from glomera.llm.edit_distance import let
+from glomera.llm.edit_join import near_repeats, with_segment_keys
 from glomera.operators.relational import attach
 from glomera.sources.workspace import materialize
 
 # Two independent hashes identify a line's text.
 _DIGEST = ["high", "low"]
+_DOCUMENT_OF_PLACE = [f"place.{name}" for name in DOCUMENT_KEY]
 
 
 @dataclass(frozen=True)
@@ -28,13 +26,15 @@ class LineDeduplicator:
 
     Lines end at line feeds, and are ordered by their document's key and their place in it. Those of fewer than
     ``min_chars`` characters, such as blank lines and closing brackets, are structure and take no part.
-    ``crowded_lines`` is how many lines may share a segment before they are told apart further; it never changes
-    the result.
+
+    ``crowded_lines`` is how many lines may share a segment before they are told apart further, and ``lane_lines``
+    how many of them one task holds. Neither changes the result.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     crowded_lines: int = 16
+    lane_lines: int = 4096
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, the remaining ``text``, ``n_lines``, and the ``n_exact`` and ``n_near`` removed.
@@ -42,141 +42,86 @@ class LineDeduplicator:
         Repeated rows are one document and get the same result. A null text comes back empty, as one line.
         """
         texts = keyed_texts(docs)
-        rows, finding = with_findings(texts, sized_lookup(self._removals(texts)))
-        n_removed, n_near = (F.coalesce(value, F.lit(0)).cast("long") for value in (F.array_size(finding["line_nos"]), finding["n_near"]))
+        rows, finding = with_findings(texts, self._removals(texts))
+        n_removed, n_near = F.zeroifnull(F.array_size(finding["line_nos"])), F.zeroifnull(finding["n_near"])
         n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
         return rows.select(
             "doc_id",
             F.when(finding.isNull(), F.col("text")).otherwise(_remaining(F.col("text"), finding)).alias("text"),
             n_lines.cast("long").alias("n_lines"),
-            (n_removed - n_near).alias("n_exact"),
-            n_near.alias("n_near"),
+            (n_removed - n_near).cast("long").alias("n_exact"),
+            n_near.cast("long").alias("n_near"),
         )
 
     def rewrite(self, docs: DataFrame) -> DataFrame:
-        """The rows with their repeated lines removed from ``text``, and ``n_chars``, if there is one, brought up to date.
+        """The rows with repeated lines removed from ``text``, and ``n_chars``, if they have it, brought up to date.
 
         A row that loses lines and keeps only white space goes. Rows that lose nothing stay exactly as they are.
         """
-        rows, finding = with_findings(docs, sized_lookup(self._removals(keyed_texts(docs))))
+        rows, finding = with_findings(docs, self._removals(keyed_texts(docs)))
+        types = dict(docs.dtypes)
 
-        def outcome(text: Column) -> Column:
-            changed = {"text": text, "n_chars": F.length(text)}
-            types = dict(docs.dtypes)
-            row = F.struct(*own_columns(docs, **{name: changed[name].cast(types[name]) for name in changed.keys() & types}))
-            return F.when(text.rlike(r"\S"), F.array(row))
+        def shortened(text: Column) -> Column:
+            values = {"text": text, "n_chars": F.length(text)}
+            changed = {name: value.cast(types[name]) for name, value in values.items() if name in types}
+            return F.when(text.rlike(r"\S"), F.array(F.struct(*own_columns(docs, **changed))))
 
-        unchanged = F.array(F.struct(*own_columns(docs)))
-        return rows.select(F.inline(F.when(finding.isNull(), unchanged).otherwise(let(_remaining(whole_text(), finding), outcome))))
+        unchanged = F.when(finding.isNull(), F.array(F.struct(*own_columns(docs))))
+        return rows.select(F.inline(unchanged.otherwise(let(_remaining(whole_text(), finding), shortened))))
 
     def _removals(self, texts: DataFrame) -> DataFrame:
         """Per document that loses lines: its key, their ``line_nos`` and ``n_near``, those that repeat none exactly."""
-        lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = lines.withColumn("length", F.length("line")).where(F.col("length") >= self.min_chars)
-        lines = lines.withColumns(
-            {"place": F.struct(*DOCUMENT_KEY, "line_no"), "high": F.xxhash64("line"), "low": F.xxhash64("length", "line")}
-        )
-        keyed = self._with_segment_keys(lines).select(*_DIGEST, "place", "keys")
+        lines = self._lines(texts)
         summary = F.min("place").alias("place"), F.count("*").alias("n_places"), F.first("keys").alias("keys")
-        distinct = materialize(keyed.groupBy(*_DIGEST).agg(*summary))
-
-        near = self._near_repeats(self._suspects(texts, distinct)).select(*_DIGEST, "place", F.lit(True).alias("is_near"))
-        copied = distinct.where("n_places > 1").select(*_DIGEST, "place", F.lit(False).alias("is_near"))
-        verdicts = near.unionByName(copied).groupBy(*_DIGEST, F.col("place").alias("first")).agg(F.max("is_near").alias("is_near"))
+        distinct = materialize(with_segment_keys(lines, self.max_edits).groupBy(*_DIGEST).agg(*summary))
+        suspects = self._suspects(texts, distinct)
+        entries = suspects.select("place", "line", "length", F.inline("entries"))
+        near = suspects.join(near_repeats(entries, self.max_edits, self.lane_lines), "place", "left_semi")
+        verdicts = (
+            near.select(*_DIGEST, "place", F.lit(True).alias("is_near"))
+            .union(distinct.where("n_places > 1").select(*_DIGEST, "place", F.lit(False)))
+            .groupBy(*_DIGEST, F.col("place").alias("first"))
+            .agg(F.max("is_near").alias("is_near"))
+        )
         is_first = F.col("place") == F.col("first")
         removed = attach(lines.select(*_DIGEST, "place"), verdicts, _DIGEST).where(~is_first | F.col("is_near"))
-        return removed.groupBy("place.doc_id", "place.text_hash").agg(
-            F.collect_set("place.line_no").alias("line_nos"),
-            F.size(F.collect_set(F.when(is_first, F.col("place.line_no")))).alias("n_near"),
+        return sized_lookup(
+            removed.groupBy(*_DOCUMENT_OF_PLACE).agg(
+                F.collect_set("place.line_no").alias("line_nos"),
+                F.size(F.collect_set(F.when(is_first, F.col("place.line_no")))).alias("n_near"),
+            )
         )
 
-    def _with_segment_keys(self, lines: DataFrame) -> DataFrame:
-        """Adds ``keys``: first the line's own segments, then the other substrings that it probes with.
-
-        Segments are sized by the class of the length, and laid out from both ends of the line. Some intact segment
-        has at most as many edits on each side as there are segments on that side, which bounds how far it moves.
-        """
-        n_segments, length = self.max_edits + 1, F.col("length")
-
-        def keys(length_class: str) -> Column:
-            size = F.floor(F.col(length_class) / n_segments).cast("int")
-
-            def key(segment: int, shift: int) -> Column:
-                start = segment * size if 2 * segment < n_segments else length - (n_segments - segment) * size
-                return F.xxhash64(length_class, F.lit(segment), F.substring("line", start + shift + 1, size))
-
-            shifted = [
-                key(segment, sign * shift)
-                for segment in range(n_segments)
-                for shift in range(1, min(segment, self.max_edits - segment) + 1)
-                for sign in (-1, 1)
-            ]
-            return F.array(*(key(segment, 0) for segment in range(n_segments)), *shifted)
-
-        classes = {"own": length, "shorter": length - self.max_edits, "longer": length + self.max_edits}
-        classed = lines.withColumns({name: self._length_class(value) for name, value in classes.items()})
-        neighbours = (F.when(F.col(name) != F.col("own"), keys(name)).otherwise(F.array()) for name in ("shorter", "longer"))
-        return classed.withColumn("keys", F.concat(keys("own"), *neighbours))
-
-    def _length_class(self, length: Column) -> Column:
-        """The length rounded down to three significant bits, in steps wider than the edits allowed."""
-        length = F.greatest(length, F.lit(0))
-        step_bits = F.greatest(F.floor(F.log2(length + 0.5)) - 2, F.lit(self.max_edits.bit_length()))
-        return length - length % F.pow(2, step_bits).cast("int")
+    def _lines(self, texts: DataFrame) -> DataFrame:
+        lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        long_enough = lines.withColumn("length", F.length("line")).where(F.col("length") >= self.min_chars)
+        digest = dict(zip(_DIGEST, [F.xxhash64("line"), F.xxhash64("length", "line")]))
+        return long_enough.withColumns({"place": F.struct(*DOCUMENT_KEY, "line_no"), **digest})
 
     def _suspects(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-        """One row per distinct line and key that it shares with another: its text, and whether it indexes the key."""
-        entries = distinct.select(*_DIGEST, "place", F.posexplode("keys").alias("key_no", "key"))
-        entries = entries.withColumn("indexed", F.col("key_no") <= self.max_edits)
-        buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.max("indexed").alias("is_segment"))
-        shared = buckets.where("size > 1 AND is_segment").select("key", (F.col("size") > self.crowded_lines).alias("crowded"))
-        meeting = entries.join(sized_lookup(shared), "key").groupBy(*_DIGEST, "place")
-        meeting = meeting.agg(F.collect_set(F.struct("key", "indexed", "crowded")).alias("entries"))
-        meeting = materialize(meeting)
-
-        wanted = meeting.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place.line_no").alias("line_nos"))
-        rows, finding = with_findings(texts, sized_lookup(wanted), "inner")
-        picked = let(F.split("text", "\n"), lambda all_lines: F.transform(finding["line_nos"], lambda no: all_lines[no]))
-        fetched = rows.select(*DOCUMENT_KEY, F.inline(F.arrays_zip(finding["line_nos"], picked)).alias("line_no", "line"))
-        fetched = fetched.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "line").dropDuplicates(["place"])
-        suspects = materialize(meeting.join(fetched, "place").withColumn("length", F.length("line")))
-        return suspects.select(*_DIGEST, "place", "line", "length", F.inline("entries"))
-
-    def _near_repeats(self, entries: DataFrame) -> DataFrame:
-        """The entries of lines that have an earlier, different line within the edits allowed.
-
-        In a crowded bucket, lines are first held against its earliest one, which settles a group of true near
-        copies in linear time. The others are told apart by a second, equally exact key.
-        """
-        sparse, crowded = entries.where("NOT crowded"), entries.where("crowded")
-        leaders = crowded.where("indexed").groupBy("key").agg(F.min(F.struct("place", "line", "length")).alias("leader"))
-        settled = materialize(self._with_earlier_match(crowded, leaders.select("key", "leader.*")))
-        unsettled = crowded.join(settled.select(*_DIGEST), _DIGEST, "left_anti")
-        still_asked = attach(crowded.where("indexed"), unsettled.select("key").distinct(), ["key"], "left_semi")
-        refined = self._with_earlier_match(self._by_character_class(unsettled), self._by_character_class(still_asked))
-        return self._with_earlier_match(sparse, sparse.where("indexed")).unionByName(settled).unionByName(refined)
-
-    def _by_character_class(self, entries: DataFrame) -> DataFrame:
-        """Splits the alphabet into classes and adds to the key, in turn, the line's characters of each.
-
-        An edit touches two classes at most, so close lines agree in one, however much text they share with others.
-        """
-        n_classes = 2 * self.max_edits + 1
+        """The distinct lines that share a key with another, with their text and their ``entries`` for those keys."""
+        keys = distinct.select(*_DIGEST, "place", F.posexplode("keys").alias("key_no", "key"))
+        keys = keys.withColumn("indexed", F.col("key_no") <= self.max_edits)
+        shared = (
+            keys.groupBy("key")
+            .agg(F.count("*").alias("size"), F.max("indexed").alias("is_segment"))
+            .where("size > 1 AND is_segment")
+            .select("key", (F.col("size") > self.crowded_lines).alias("crowded"))
+        )
+        entries = F.collect_set(F.struct("key", "indexed", "crowded")).alias("entries")
+        meeting = materialize(keys.join(sized_lookup(shared), "key").groupBy(*_DIGEST, "place").agg(entries))
+        return materialize(meeting.join(_lines_at(texts, meeting), "place").withColumn("length", F.length("line")))
 
-        def keys(points: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(0), F.lit(n_classes - 1)),
-                lambda number: F.xxhash64("key", number, F.filter(points, lambda point: point % n_classes == number)),
-            )
 
-        return entries.withColumn("key", F.explode(let(F.transform(F.split("line", ""), lambda c: F.ascii(c)), keys)))
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    wanted = places.groupBy(*_DOCUMENT_OF_PLACE).agg(F.collect_list("place.line_no").alias("line_nos"))
+    rows, finding = with_findings(texts, sized_lookup(wanted), "inner")
+
+    def picked(all_lines: Column) -> Column:
+        return F.transform(finding["line_nos"], lambda no: F.struct(no.alias("line_no"), all_lines[no].alias("line")))
 
-    def _with_earlier_match(self, probes: DataFrame, index: DataFrame) -> DataFrame:
-        other = index.select(F.struct("key", "place", "line", "length").alias("other"))
-        plausible = (F.abs(F.col("length") - F.col("other.length")) <= self.max_edits) & (F.col("other.place") < F.col("place"))
-        close = bounded_edit_distance(F.col("line"), F.col("other.line"), self.max_edits) <= self.max_edits
-        matches = (F.col("key") == F.col("other.key")) & F.when(plausible, close).otherwise(False)
-        return probes.join(other.hint("merge"), matches, "left_semi").select(*_DIGEST, "place")
+    found = rows.select(*DOCUMENT_KEY, F.inline(let(F.split("text", "\n"), picked)))
+    return found.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "line").dropDuplicates(["place"])
 
 
 def _remaining(text: Column, finding: Column) -> Column:

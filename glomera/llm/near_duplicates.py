@@ -93,7 +93,8 @@ class NearDuplicates:
         components = connected_components(self._links(texts, sketches)).toDF("digest", "root")
         documents = sketches.groupBy(*DOCUMENT_KEY, "digest").agg(F.count("*").alias("n_rows"))
         rooted = attach(documents, components, ["digest"], "left").withColumn("root", F.coalesce("root", "digest"))
-        summaries = rooted.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("size"))
+        first = F.min(F.struct(*DOCUMENT_KEY))
+        summaries = rooted.groupBy("root").agg(first.alias("first"), F.count("*").alias("size"))
         return attach(rooted, summaries, ["root"]).select(
             *DOCUMENT_KEY,
             "n_rows",
@@ -150,7 +151,7 @@ class NearDuplicates:
         forest = materialize(self._span(tiles))
 
         split_families = _block_counts(members, "n_blocks").where("n_blocks > 1")
-        unsettled = forest.where("root != family").select("family").distinct().join(split_families, "family", "left_semi")
+        unsettled = split_families.join(forest.where("root != family").select("family").distinct(), "family")
         linked = members.join(sized_lookup(unsettled), "family", "left_semi").join(forest, ["family", "digest"])
         across = self._span(_tiles_across_blocks(materialize(self._with_enough_in_common(linked))))
         return forest.unionByName(across).select("digest", "root")
@@ -177,7 +178,8 @@ class NearDuplicates:
                     start + rule.connect(bags[start:end], registers[start:end], roots[start:end], asks[start:end])
                     for start, end in pairwise(run_bounds(batch["tile"].to_numpy()))
                 ]
-                yield batch.select(["family", "digest"]).append_column("root", batch["root"].take(np.concatenate(firsts)))
+                new_roots = batch["root"].take(np.concatenate(firsts))
+                yield batch.select(["family", "digest"]).append_column("root", new_roots)
 
         rows = tiles.select("tile", "family", "digest", "root", "asks", "signature", "text")
         ordered = rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions(

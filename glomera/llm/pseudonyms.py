@@ -139,7 +139,8 @@ class Pseudonymiser:
         written = dict(zip(order, fields))
         named = written["m"] in _MONTHS
         try:
-            day = date(int(written["y"]), _MONTHS.index(written["m"]) + 1 if named else int(written["m"]), int(written["d"]))
+            month_no = _MONTHS.index(written["m"]) + 1 if named else int(written["m"])
+            day = date(int(written["y"]), month_no, int(written["d"]))
         except ValueError:
             return None
         moved = self._move("date", [(day - _FIRST_DAY).days], [range(_N_DAYS)])

@@ -74,7 +74,8 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the lowest id in its class of copies, linked at a similarity of 0.8 or more."""
-    return NearDuplicates().classes(read_table(spark, source)).select("doc_id", "class_id", "class_size", "is_duplicate")
+    classes = NearDuplicates().classes(read_table(spark, source))
+    return classes.select("doc_id", "class_id", "class_size", "is_duplicate")
 
 
 def compression_quality(spark: SparkSession, source: str) -> DataFrame:
@@ -122,3 +123,17 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls into the fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = (
+    subword_likelihood,
+    document_languages,
+    repeated_substrings,
+    deduplicated_lines,
+    near_duplicate_classes,
+    compression_quality,
+    pseudonymised_texts,
+    benchmark_contamination,
+    similar_documents,
+    packed_pieces,
+)

@@ -99,7 +99,9 @@ class SearchIndex:
         for low, high in zip([0.0, *shares], shares):
             yield self.shards.where((F.col("turn") >= low) & (F.col("turn") < high)).select(*SHARD_SCHEMA.names)
 
-    def _search_wave(self, wave: DataFrame, block: Broadcast, floors: np.ndarray, k: int, k1: float, b: float) -> DataFrame:
+    def _search_wave(
+        self, wave: DataFrame, block: Broadcast, floors: np.ndarray, k: int, k1: float, b: float
+    ) -> DataFrame:
         average_length = self.average_length
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from glomera.llm.arrays import bounded, lists_of, mix, offsets_of, owners_of, ranges, raw_bytes, run_bounds, whole_groups
+from glomera.llm.arrays import (
+    bounded,
+    lists_of,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    whole_groups,
+)
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, sized_lookup, with_findings
 from glomera.llm.suffix_array import common_prefixes, shared_across_runs, suffix_array
 from glomera.operators.relational import attach, shuffle_partitions
@@ -40,13 +50,14 @@ _STRETCHES = pa.schema({**_KEY, **_SPAN, "anchor": pa.int64(), "periodic": pa.bo
 _REGIONS = pa.schema({**_KEY, "text": pa.binary(), "stretches": pa.list_(_STRETCH)})
 _REPEATS = pa.schema({**_KEY, **_SPAN})
 _SHARD_OUTPUT = pa.schema({**_KEY, **_SPAN, "group": pa.int64(), "text": pa.binary(), "run": pa.list_(pa.int16())})
-_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
+_SPANS = pa.list_(pa.struct(_SPAN))
+_RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": _SPANS, "kept": pa.binary()})
 
 
 def remove_repeats(
     docs: DataFrame, width: int = 400, shard_bytes: int = 2**19, merged_stretches: int = 2048
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
+    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans``, with exclusive ends, and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``width`` bytes that also starts anywhere else, in the same text or
     another; every occurrence goes, and overlaps count. Repeated rows are therefore repeats of each other. Null,
@@ -66,7 +77,7 @@ def remove_repeats(
     regions = _map(marked, _cut_regions, _REGIONS, width)
 
     # Regions meet by their lowest anchor. Those of a very common anchor are dealt out over lanes.
-    lowest = F.array_min(F.transform("stretches", lambda stretch: F.struct(stretch["anchor"], stretch["count"].alias("n"))))
+    lowest = F.array_min(F.arrays_zip("stretches.anchor", F.col("stretches.count").alias("n")))
     n_lanes = F.ceil(lowest["n"] * F.length("text") / (_SHARDS_PER_LANE * shard_bytes))
     route = F.xxhash64(lowest, F.pmod(F.xxhash64(*DOCUMENT_KEY, F.col("stretches")[0]["start"]), n_lanes))
     shards = _gather(regions.withColumn("route", route), "route")

@@ -35,10 +35,12 @@ class Encoder:
         self._cache: dict[str, bytes] = {}
         self._by_word = self._full_ids(_SPACING_PROBE) == b"".join(map(self._full_ids, _SPACING_PROBE.split()))
         self._spelling = self._letter_spellings()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = map(_SIMPLE_WORD.fullmatch, _SIMPLE_PROBES)
         self._by_model = (
             self._by_word
-            and not any(_SIMPLE_WORD.match(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
-            and all(self._simple_ids(*_SIMPLE_WORD.match(word).groups()) == self._full_ids(word) for word in _SIMPLE_PROBES)
+            and not any(map(_SIMPLE_WORD.match, added))
+            and all(self._simple_ids(*probe.groups()) == self._full_ids(probe[0]) for probe in probes)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +76,9 @@ class Encoder:
     def _letter_spellings(self) -> list[str]:
         """What the tokenizer hands to its model for each of the first 256 characters."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        letters = [normalizer.normalize_str(chr(point)) if normalizer is not None else chr(point) for point in range(256)]
+        letters = list(map(chr, range(256)))
+        if normalizer is not None:
+            letters = list(map(normalizer.normalize_str, letters))
         if splitter is None:
             return letters
         return ["".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in letters]

@@ -77,11 +77,13 @@ class Shard:
 
     def __init__(self, row: pa.RecordBatch, k1: float, b: float, average_length: float):
         self.doc_ids = row["doc_ids"].flatten()
-        lengths, self._terms, self._sizes = (row[name].flatten().to_numpy() for name in ("lengths", "terms", "list_sizes"))
+        self._terms, self._sizes = row["terms"].flatten().to_numpy(), row["list_sizes"].flatten().to_numpy()
         self._starts = offsets_of(self._sizes)
         self._docs = np.frombuffer(row["postings"][0].as_buffer(), "<u2")
         frequencies = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")
-        self._impacts = (k1 + 1) * frequencies / (frequencies + (k1 * (1 - b + b * lengths / average_length))[self._docs])
+        lengths = row["lengths"].flatten().to_numpy()
+        saturation = k1 * (1 - b + b * lengths / average_length)
+        self._impacts = (k1 + 1) * frequencies / (frequencies + saturation[self._docs])
 
         n_blocks = -(-len(lengths) // _BLOCK_DOCS)
         long_lists = np.flatnonzero(self._sizes >= n_blocks)
@@ -89,7 +91,8 @@ class Shard:
         self._column[long_lists] = np.arange(len(long_lists))
         postings = ranges(self._starts[long_lists], self._sizes[long_lists])
         self._by_document = np.zeros((n_blocks * _BLOCK_DOCS, len(long_lists)))
-        self._by_document[self._docs[postings], owners_of(offsets_of(self._sizes[long_lists]))] = self._impacts[postings]
+        columns = owners_of(offsets_of(self._sizes[long_lists]))
+        self._by_document[self._docs[postings], columns] = self._impacts[postings]
         self._block_maxima = self._by_document.reshape(n_blocks, _BLOCK_DOCS, len(long_lists)).max(axis=1).T.copy()
         self._list_maxima = self._block_maxima.max(axis=1)
         self._id_rank = np.argsort(pc.array_sort_indices(self.doc_ids, null_placement="at_start").to_numpy())

@@ -39,7 +39,7 @@ def test_matches_equal_brute_force(spark, block_bytes):
     expected = []
     for doc_id, text in rows:
         held = set(shingles_of(text))
-        shares = [(item_id, np.mean([shingle in held for shingle in set(shingles_of(item))])) for item_id, item in items]
+        shares = [(item_id, np.mean([run in held for run in set(shingles_of(item))])) for item_id, item in items]
         expected += [(doc_id, item_id, float(share)) for item_id, share in shares if share >= 0.8]
     found = contained_items(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
     assert any(share < 1 for _, _, share in expected) and len(expected) < len(rows)
@@ -48,7 +48,8 @@ def test_matches_equal_brute_force(spark, block_bytes):
 
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine"
-    items = benchmark(spark, [(1, item), (1, item), (2, item.upper()), (3, None), (4, ""), (5, "one two"), (None, "a b c d e")])
+    unusable = [(3, None), (4, ""), (5, "one two")]
+    items = benchmark(spark, [(1, item), (1, item), (2, item.upper()), (None, "a b c d e"), *unusable])
     clean = [(1, None), (2, ""), (3, "one two"), (3, "one two"), (6, "not " + item[8:])]
     dirty = [(None, item), (3, item), (4, "filler " * 300_000 + item[4:]), *[(5, "a b c d e")] * 2]
     expected = [(doc_id, False, [], 0.0) for doc_id, _ in clean] + [(5, True, [], 1.0)] * 2

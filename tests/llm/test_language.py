@@ -50,8 +50,8 @@ def test_predictions_equal_brute_force_and_are_right_on_held_out_texts(spark, mo
     chance = random.Random(1)
     truth = list(LANGUAGES) * 5
     texts = [prose(chance, 8, LANGUAGES[name]) for name in truth] + ["THER, Schü!", "xxüxx", "ingx дax", "zzz"]
-    predicted = model.predict(documents(spark, enumerate(texts)), broadcast_cells).select("doc_id", "lang_pred", "score")
-    rows = sorted(predicted.collect())
+    predicted = model.predict(documents(spark, enumerate(texts)), broadcast_cells)
+    rows = sorted(predicted.select("doc_id", "lang_pred", "score").collect())
     assert [row.lang_pred for row in rows[: len(truth)]] == truth
     for row, text in zip(rows, texts, strict=True):
         assert row[1:] == pytest.approx(expected_prediction(text))
@@ -61,7 +61,8 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (None, "дано"), (5, "zzz"), (5, "zzz"), (6, "schung " * 200_000)]
     predicted = model.predict(documents(spark, rows)).selectExpr("doc_id", "lang_pred", "round(score, 1)")
     expected = [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (5, "aa", 0.3)]
-    expected += [(None, "cc", round(expected_prediction("дано")[1], 1)), (6, "bb", round(expected_prediction("schung")[1], 1))]
+    for doc_id, name, word in [(None, "cc", "дано"), (6, "bb", "schung")]:
+        expected.append((doc_id, name, round(expected_prediction(word)[1], 1)))
     assert_same_rows(predicted, expected)
     assert_same_rows(model.keep_identified(documents(spark, rows * 2)), documents(spark, [rows[3], rows[6]] * 2))
 

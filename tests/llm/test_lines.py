@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from glomera.llm import corpus, lines
+from glomera.llm import corpus, edit_join, lines
 from glomera.llm.edit_distance import bounded_edit_distance
 from glomera.llm.lines import LineDeduplicator
 from glomera.sources.workspace import materialize
@@ -59,7 +59,7 @@ def test_removal_equals_brute_force(spark, max_edits, min_chars, crowded_lines):
     pool += [f"Page {chance.randrange(10**5)} of the collected minutas" for _ in range(100)]
     chance.shuffle(pool)
     rows = [(number, "\n".join(pool[number::100])) for number in range(100)]
-    cleaned = LineDeduplicator(max_edits, min_chars, crowded_lines).clean(documents(spark, rows))
+    cleaned = LineDeduplicator(max_edits, min_chars, crowded_lines, lane_lines=8).clean(documents(spark, rows))
     assert_same_rows(cleaned, expected_cleaning(rows, max_edits, min_chars))
 
 
@@ -70,8 +70,8 @@ def test_odd_rows_are_handled_without_python_or_a_cross_join(spark, monkeypatch)
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return materialize(rows)
 
-    monkeypatch.setattr(lines, "materialize", note_plan)
-    monkeypatch.setattr(corpus, "materialize", note_plan)
+    for module in (corpus, edit_join, lines):
+        monkeypatch.setattr(module, "materialize", note_plan)
     line, long = "a line that is long enough to count", prose(random.Random(0), 30_000)
     typos = f"X{long[1:-1]}Y"
     rows = [(None, line), (1, None), (2, ""), *[(3, f"}}\n{line}!\n\n}}")] * 2, (4, long), (5, f"{typos}\n{line}\n")]

@@ -25,9 +25,8 @@ def bag(weights):
 
 def by_definition(x, y):
     pairs = Counter((x[element], y[element]) for element in x | y)
-    return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in pairs.items()) for (xi, yi), n in pairs.items() if xi and yi
-    )
+    shared = ((xi, yi, n) for (xi, yi), n in pairs.items() if xi and yi)
+    return sum(n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in pairs.items()) for xi, yi, n in shared)
 
 
 @given(WEIGHTS, WEIGHTS)

@@ -59,7 +59,8 @@ def test_a_plan_has_exactly_one_place_for_every_item(histogram):
 def test_sequences_hold_exactly_the_ids_of_odd_rows(spark):
     chance, path = random.Random(0), tokenizer_file(PACKING_TOKENIZER)
     rows = [(number, prose(chance, chance.randrange(1, 40))) for number in range(300)]
-    rows += [(300, None), (301, ""), (None, "no id"), *[(302, "twice")] * 2, (303, "a " * 63), (304, prose(chance, 20_000))]
+    rows += [(300, None), (301, ""), (None, "no id"), *[(302, "twice")] * 2]
+    rows += [(303, "a " * 63), (304, prose(chance, 20_000))]
     packed = pack(cut_pieces(documents(spark, rows), path, capacity=64), capacity=64)
     stored = {row.sequence_id: row for row in sequences(packed, capacity=64, pad_id=7).collect()}
     found = Counter()
@@ -78,7 +79,7 @@ def test_sequences_hold_exactly_the_ids_of_odd_rows(spark):
 
 
 def test_a_common_length_is_packed_the_same_in_any_layout(spark):
-    pieces = spark.range(6_000).select("id", F.when(F.col("id") % 3 == 0, 700).otherwise(F.col("id") % 900 + 1).alias("length"))
+    pieces = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 700, id % 900 + 1) AS length")
     packed = pack(pieces.withColumn("offset", F.lit("replaced")))
     assert_same_rows(packed, pack(pieces.repartition(5)))
     filled = [row[1] for row in packed.groupBy("sequence_id").sum("length").collect()]

@@ -15,13 +15,15 @@ ITEM, BANNER, ORIGINAL = prose(CHANCE, 30), prose(CHANCE, 10), prose(CHANCE, 300
 
 @pytest.fixture
 def source(spark, tmp_path):
-    spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
 def test_each_stage_removes_what_it_is_for(spark, source):
     own = [prose(CHANCE, size) for size in (50, 60, 30_000, 70)]
-    rows = [(None, own[3], None), (0, f"{BANNER}\n{own[0]}", "aa"), (1, f"{BANNER}?\n{own[1]}", "aa"), (2, own[2], "aa")]
+    rows = [(0, f"{BANNER}\n{own[0]}", "aa"), (1, f"{BANNER}?\n{own[1]}", "aa")]
+    rows += [(2, own[2], "aa"), (None, own[3], None)]
     rows += [*[(3, ORIGINAL, "aa")] * 2, (4, None, None), (5, "", "aa"), (6, "123", "aa"), (7, ORIGINAL, "aa")]
     rows += [(8, with_words_changed(CHANCE, ORIGINAL, 2), "aa"), (9, f"{prose(CHANCE, 99)} {ITEM}", "aa")]
     docs = documents(spark, rows, ["lang"]).withColumn("n_chars", F.length("text").cast("long"))

@@ -65,7 +65,7 @@ def test_a_valid_value_is_found_behind_an_invalid_start():
 
 
 def test_invalid_and_harmless_values_stay():
-    text = "4111111111111112, DE88 3704 0044 0532 0130 00, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 2021-02-29, version 2.0, @me"
+    text = "4111111111111112, DE88 3704 0044 0532 0130 00, 666-12-3456, 256.1.1.1, 1.2.3.4.5, 2021-02-29, v2.0, @me"
     assert FORWARD.rewrite(text) == (text, [])
 
 
@@ -73,7 +73,8 @@ def test_documents_round_trip_with_odd_rows(spark):
     everything = " and ".join(value for values in VALUES.values() for value in values[:1])
     rows = [(1, everything), (1, everything), (None, "filler " * 300_000 + everything), (3, "clean"), (4, "")]
     rewritten = pseudonymise(documents(spark, [*rows, (5, None), (6, "7" * 100_000)]), KEY)
-    assert_same_rows(rewritten.select("doc_id", "n_replaced"), [(1, 7), (1, 7), (None, 7), (3, 0), (4, 0), (5, 0), (6, 0)])
+    counts = [(1, 7), (1, 7), (None, 7), (3, 0), (4, 0), (5, 0), (6, 0)]
+    assert_same_rows(rewritten.select("doc_id", "n_replaced"), counts)
     assert len({row.text[-len(everything) :] for row in rewritten.where("n_replaced > 0").collect()}) == 1
     assert_same_rows(restore(rewritten, KEY).select("doc_id", "text"), [*rows, (5, ""), (6, "7" * 100_000)])
     assert pseudonymise(documents(spark, []), KEY).isEmpty()

@@ -43,7 +43,8 @@ def test_hits_equal_brute_force_on_odd_rows(spark, shard_bytes, block_bytes):
     chance.shuffle(rows)
     queries = rows[:20] + [(0, copied), (0, copied), (None, "ONLY, here!"), (1, None), (2, "unknown"), (3, "needle")]
     index = SearchIndex.build(documents(spark, rows), shard_bytes)
-    assert_same_rows(index.search(as_queries(spark, queries), block_bytes=block_bytes), expected_hits(rows, queries, 10))
+    hits = index.search(as_queries(spark, queries), block_bytes=block_bytes)
+    assert_same_rows(hits, expected_hits(rows, queries, 10))
 
 
 def test_most_documents_are_never_scored_when_words_follow_zipfs_law():
@@ -59,5 +60,6 @@ def test_most_documents_are_never_scored_when_words_follow_zipfs_law():
 
 def test_empty_tables(spark):
     assert SearchIndex.build(documents(spark, [])).search(as_queries(spark, [(1, "a")])).isEmpty()
-    assert SearchIndex.build(documents(spark, [(1, "a"), (2, None)])).search(as_queries(spark, [])).isEmpty()
-    assert SearchIndex.build(documents(spark, [(1, "a"), (2, None)]), 1).search(as_queries(spark, [(1, "a")])).count() == 1
+    index = SearchIndex.build(documents(spark, [(1, "a"), (2, None)]), shard_bytes=1)
+    assert index.search(as_queries(spark, [])).isEmpty()
+    assert index.search(as_queries(spark, [(1, "a")])).count() == 1

@@ -63,7 +63,8 @@ def test_removal_equals_brute_force_on_odd_rows(spark, limits):
     rows = [(number, f"{prose(chance, 40)} {passage} {prose(chance, 40)}") for number in range(12)]
     rows += [(20, long), (21, "shifted " + with_words_changed(chance, long, 120))]
     rows += [(22, f"<{exact}>"), (23, f"[{exact}]"), (24, f"<{short}>"), (25, f"[{short}]")]
-    rows += [(26, exact[:200]), (27, exact[200:]), (28, "x" * 400), (29, "y" * 401), (30, "abc" * 134), (31, "de" * 201)]
+    rows += [(26, exact[:200]), (27, exact[200:])]
+    rows += [(28, "x" * 400), (29, "y" * 401), (30, "abc" * 134), (31, "de" * 201)]
     rows += [(32, None), (33, ""), (None, "é" * 300), *[(34, prose(chance, 90))] * 2, (34, prose(chance, 90) * 2)]
     assert_same_rows(remove_repeats(documents(spark, rows), **limits), expected_removal(rows, 400))
 
