@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glomera.llm.arrays import bounded, offsets_of, owners_of
+from glomera.llm.arrays import BATCH_BYTES, bounded, offsets_of, owners_of
 from glomera.llm.corpus import doc_id, whole_text
 from glomera.llm.cutting_stock import plan_bins
 from glomera.llm.tokens import ID_TYPE, Encoder
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=2 * BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             first_piece = offsets_of(-(-doc_tokens // capacity))

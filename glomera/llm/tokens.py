@@ -15,8 +15,9 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 500_000
 _CACHED_WORD_CHARS = 64
 
-# Latin letters, then punctuation that starts no contraction and no special token.
-_SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+# Punctuation that starts no contraction and no special token, and a word of Latin letters that it may follow.
+_PUNCTUATION = '!"#$%&()*+,-./:;?'
+_SIMPLE_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(_PUNCTUATION)}]*)")
 # Texts on which a shortcut must agree with the whole tokenizer before it is used.
 _SPACING_PROBE = " One two,  three's\n\n4\t56 (seven)\r\n"
 _SIMPLE_PROBES = ("a", "Tokenisation", "camelCase.", "ÉTÉ!!", "größer),", "señor?", "x-", "end...")
@@ -39,13 +40,15 @@ class Encoder:
         probes = map(_SIMPLE_WORD.fullmatch, _SIMPLE_PROBES)
         self._by_model = (
             self._by_word
-            and not any(map(_SIMPLE_WORD.match, added))
+            and not any(_SIMPLE_WORD.match(token) or set(token) & set(_PUNCTUATION) for token in added)
             and all(self._simple_ids(*probe.groups()) == self._full_ids(probe[0]) for probe in probes)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start, followed by the total."""
-        units = spaced_words(texts) if self._by_word else Words(texts, np.arange(len(texts) + 1))
+        # Without their punctuation, a third fewer words are distinct.
+        split_off = _PUNCTUATION.encode() if self._by_model else b""
+        units = spaced_words(texts, split_off) if self._by_word else Words(texts, np.arange(len(texts) + 1))
         distinct, codes = units.encoded()
         cached, compute = self._cache.get, self._new_ids
         ids = [cached(unit) or compute(unit) for unit in distinct.to_numpy(zero_copy_only=False)]

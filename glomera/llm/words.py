@@ -1,6 +1,7 @@
 """Split whole batches of texts into words, without a Python loop over the words."""
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,10 +46,15 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space, as written."""
+def spaced_words(texts: pa.Array, split_off: bytes = b"") -> Words:
+    """The runs between ASCII white space, as written. A byte of ``split_off`` after an ASCII letter starts one too."""
     data, offsets = raw_bytes(texts)
-    return _runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    if not split_off:
+        return _runs(data, offsets, inside)
+    marks = np.flatnonzero(_classes(data[1:], lambda byte: byte in split_off).view(bool)) + 1
+    after_letter = _classes(data[marks - 1], lambda byte: bytes([byte]).isalpha()).view(bool)
+    return _runs(data, offsets, inside, marks[after_letter])
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -67,7 +73,7 @@ def _category_runs(texts: pa.Array, categories: str) -> Words:
         return _WORD if category in categories else _MARK if category == "M" else _SEPARATOR
 
     data, offsets = raw_bytes(pc.utf8_lower(texts))
-    kinds = np.frombuffer(bytearray(data).translate(bytes(map(kind_of, range(256)))), np.uint8)
+    kinds = _classes(data, kind_of)
     beyond_ascii = np.flatnonzero(data >= 0x80)
     points = code_points(data[beyond_ascii])
     table = np.bincount(points)
@@ -83,11 +89,15 @@ def _category_runs(texts: pa.Array, categories: str) -> Words:
     return _runs(data, offsets, kinds == _WORD)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+def _classes(data: np.ndarray, class_of: Callable[[int], int]) -> np.ndarray:
+    return np.frombuffer(bytearray(data).translate(bytes(map(class_of, range(256)))), np.uint8)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, *cuts: np.ndarray) -> Words:
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    text_starts = offsets[offsets < len(data)]
-    begins[text_starts] = inside[text_starts]
+    forced = np.concatenate([offsets[offsets < len(data)], *cuts])
+    begins[forced] = inside[forced]
     letters = data[inside]
     bounds = np.append(np.flatnonzero(begins[inside]), len(letters)).astype(np.int32)
     values = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(letters))
