@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from glomera.functions.model_input import feature_values, is_male
+from glomera.functions.values import constant
 from glomera.models.encoding import FeatureSpace, zip_contributions
 from glomera.models.tree_shap import Tree, batch_explainer
 from glomera.operators.features import TRAINING_KEYS
@@ -74,15 +75,17 @@ class EgfrModel:
 
         The ``feature_value`` of sex is 1 for male, else 0, as in the deployed model, though all sexes are told apart.
         """
-        used = self.space.keeping(self.split_features)
-        positions = {self.space.features.index(feature): index for index, feature in enumerate(used.features)}
+        used = self.split_features
+        positions = {self.space.features.index(feature): index for index, feature in enumerate(used)}
         # The training parameters bound the trees' size, whatever the size of the data.
         trees = self.spark.sparkContext.broadcast(
             [_paths(nodes, weight, positions) for nodes, weight in self._weighted_trees]
         )
-        phi = F.arrow_udf(batch_explainer(trees, len(used.features)), "array<double>")("bins")
-        contributions = zip_contributions(used.features, feature_values(used.features, is_male()), phi)
-        scored = evaluate_once(self.score(rows), bins=used.bins())
+        used_bins = F.transform(constant(list(positions), "array<int>"), lambda position: F.col("bins")[position])
+        phi = F.arrow_udf(batch_explainer(trees, len(used)), "array<double>")(used_bins)
+        contributions = zip_contributions(used, feature_values(used, is_male()), phi)
+        binned = self.space.assemble(evaluate_once(rows, bins=self.space.bins()), F.col("bins"))
+        scored = self.booster.transform(binned).drop("features")
         return evaluate_once(scored, base_value=F.lit(self.base_value), contributions=contributions).drop("bins")
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float | None]:

@@ -141,12 +141,12 @@ class Study:
     @cached_property
     def current_features(self) -> DataFrame:
         """Each patient's features as of now."""
-        return features.current_features(self.results, self.body, self.sexes, self.settings)
+        return features.current_features(self.history, self.body, self.sexes, self.settings)
 
     @cached_property
     def feature_names(self) -> list[str]:
         """All model features in text order."""
-        return features.feature_names(labs.measured_tests(self.history), self.settings)
+        return features.feature_names(self._test_codes, self.settings)
 
     @cached_property
     def deployed_model(self) -> DeployedModel:
@@ -159,7 +159,7 @@ class Study:
 
     @cached_property
     def stored_panels(self) -> DataFrame:
-        """:attr:`panels`, computed once for the wide tables, which must first learn their columns."""
+        """:attr:`panels`, computed once for a job that gives them both as lists and as a wide table."""
         return self._computed_once(self.panels)
 
     @cached_property
@@ -170,13 +170,13 @@ class Study:
     @cached_property
     def wide_panels(self) -> DataFrame:
         """The panels with one column per test."""
-        return labs.pivot_labs(self.stored_panels, self._panel_codes)
+        return labs.pivot_labs(self.stored_panels, labs.listed_tests(self.stored_panels))
 
     @cached_property
     def wide_labeled(self) -> DataFrame:
         """The panels with label, sex, body measurement and one column per test."""
-        labeled = labeling.labeled_panels(self.stored_panels, self.labels, self.sexes, self.body, self.crowded)
-        return labs.pivot_labs(labeled, self._panel_codes)
+        labeled = labeling.labeled_panels(self.panels, self.labels, self.sexes, self.body, self.crowded)
+        return labs.pivot_labs(labeled, self._test_codes)
 
     @cached_property
     def _egfr_and_body_rows(self) -> DataFrame:
@@ -197,8 +197,8 @@ class Study:
         return body.merge_body_measures(self.extract("bmi_dataset"), readings, self.settings)
 
     @cached_property
-    def _panel_codes(self) -> list[int]:
-        return labs.listed_tests(self.stored_panels)
+    def _test_codes(self) -> list[int]:
+        return labs.measured_tests(self.history)
 
     def _computed_once(self, table: DataFrame) -> DataFrame:
         return materialize(table)
@@ -299,16 +299,6 @@ class PreparedStudy(Study):
         """The stored panels in long form, so that raw lab rows are not parsed again."""
         return self.panels.select("patient", "entry", F.inline("tests"))
 
-    @cached_property
-    def current_features(self) -> DataFrame:
-        """Each patient's features as of now, from the stored panels."""
-        return features.current_features(self.history, self.body, self.sexes, self.settings)
-
-    @cached_property
-    def feature_names(self) -> list[str]:
-        """All model features in text order, from the stored panels."""
-        return features.feature_names(self._panel_codes, self.settings)
-
     @cached_property
     def _body_for_egfr(self) -> DataFrame:
         return self.stored_body
