@@ -13,12 +13,14 @@ from glomera.llm.language import LanguageModel
 from glomera.llm.lines import LineDeduplicator
 from glomera.llm.near_duplicates import NearDuplicates
 from glomera.llm.queries import packing_layout, read_table
+from glomera.llm.tasks import small_batches
 from glomera.sources.workspace import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the rows that state a ``lang``; drop null and letterless texts, and those in no clear language."""
-    return LanguageModel.fit(docs).keep_identified(docs)
+    with small_batches(spark):
+        return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,17 +30,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of every class of copies, near copies and repeated rows."""
-    return NearDuplicates().keep_first(docs)
+    with small_batches(spark):
+        return NearDuplicates().keep_first(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the source's benchmark."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of 2048 tokens."""
-    return packing_layout(docs)
+    with small_batches(spark):
+        return packing_layout(docs)
 
 
 STAGES = [

@@ -15,10 +15,11 @@ _ROW_BYTES = 16
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of ``column``. A longer value is never cut."""
+    """The same rows in even batches of about ``max_bytes`` of ``column``. A value is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
-        for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
+        n_parts = max(round(sizes.sum() / max_bytes), 1)
+        for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] * n_parts // max(sizes.sum(), 1))):
             yield batch.slice(start, end - start)
 
 

@@ -22,6 +22,7 @@ from glomera.llm.arrays import bounded, offsets_of, owners_of, ranges, run_bound
 from glomera.llm.blocks import for_each_block
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, sized_lookup, whole_text, with_findings, without_documents
 from glomera.llm.shingles import SHINGLE_WORDS, hashed_shingles, spelled_shingles
+from glomera.llm.tasks import map_batches
 from glomera.llm.words import Words, plain_words
 
 _MATCH_TYPES = pa.schema(
@@ -56,7 +57,7 @@ def contained_items(
                 ]
                 yield pa.RecordBatch.from_pylist(matches, _MATCH_TYPES)
 
-        return keyed_texts(docs).mapInArrow(scan, "doc_id long, text_hash long, item_id long, containment double")
+        return map_batches(keyed_texts(docs), scan, "doc_id long, text_hash long, item_id long, containment double")
 
     distinct_items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     found = for_each_block(distinct_items, F.octet_length("text") + 16, block_bytes, search)

@@ -63,6 +63,8 @@ def near_repeats(entries: DataFrame, max_edits: int, lane_lines: int) -> DataFra
         .distinct()
     )
     unsettled = materialize(crowded.join(settled, "place", "left_anti"))
+    if unsettled.isEmpty():
+        return settled
     still_asked = attach(crowded.where("indexed"), unsettled.select("key").distinct(), ["key"], "left_semi")
     probes, index = _by_character_class(unsettled, max_edits), materialize(_by_character_class(still_asked, max_edits))
     return settled.union(_with_earlier_match(*_in_lanes(probes, index, lane_lines), max_edits))

@@ -28,6 +28,7 @@ from glomera.llm.arrays import (
 )
 from glomera.llm.corpus import DOCUMENT_KEY, whole_text, without_documents
 from glomera.llm.lexicon import BROADCAST_CELLS, WORD_BATCH_BYTES, commonest, count_words, sum_arrays, sum_over_words
+from glomera.llm.tasks import map_batches
 from glomera.llm.words import letter_words
 from glomera.sources.workspace import materialize
 
@@ -136,7 +137,7 @@ def _count_grams(word_counts: DataFrame, width: int, longest: int) -> DataFrame:
                 sums = matrix_to_lists(sum_rows(codes, counts[owners], len(grams)))
                 yield pa.record_batch({"gram": grams, "length": np.full(len(grams), length), "counts": sums})
 
-    partial = word_counts.mapInArrow(count, "gram long, length long, counts array<double>")
+    partial = map_batches(word_counts, count, "gram long, length long, counts array<double>")
     return materialize(partial.groupBy("gram", "length").agg(sum_arrays("counts", width).alias("counts")))
 
 

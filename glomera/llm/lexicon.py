@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glomera.llm.arrays import BATCH_BYTES, bounded, lists_of, lists_to_matrix, matrix_to_lists, sum_rows
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts
+from glomera.llm.tasks import map_batches
 from glomera.llm.words import Words
 from glomera.sources.workspace import materialize
 
@@ -39,7 +40,7 @@ def count_words(labelled: DataFrame, split: Splitter, n_labels: int = 1) -> Data
             yield pa.record_batch({"word": distinct.take(cells // n_labels), "label": cells % n_labels, "n": sizes})
 
     per_label = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)) for label in range(n_labels)]
-    partial = labelled.select("text", "label").mapInArrow(count, "word string, label long, n long")
+    partial = map_batches(labelled.select("text", "label"), count, "word string, label long, n long")
     return materialize(partial.groupBy("word").agg(F.array(*per_label).alias("counts")))
 
 
@@ -84,7 +85,7 @@ def sum_over_words(
             yield batch.drop_columns("counts").append_column("values", matrix_to_lists(values))
 
     short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    head = commonest(short, broadcast_cells // width).mapInArrow(add_values, "word string, values array<double>")
+    head = map_batches(commonest(short, broadcast_cells // width), add_values, "word string, values array<double>")
     head = head.toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
         (head["word"].combine_chunks(), np.vstack([lists_to_matrix(head["values"], width), np.zeros(width)]))
@@ -105,14 +106,14 @@ def sum_over_words(
 
     key_schema = "doc_id long, text_hash long"
     begun_schema = f"{key_schema}, values array<double>, rare array<string>"
-    begun = materialize(keyed_texts(docs).mapInArrow(sum_common, begun_schema))
+    begun = materialize(map_batches(keyed_texts(docs), sum_common, begun_schema))
     unseen = F.array_repeat(F.lit(0).cast("long"), n_labels)
-    rest = (
+    counted = (
         begun.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
         .join(counts.hint("merge"), "word", "left")
         .select(*DOCUMENT_KEY, "word", F.coalesce("counts", unseen).alias("counts"))
-        .mapInArrow(add_values, f"{key_schema}, word string, values array<double>")
     )
+    rest = map_batches(counted, add_values, f"{key_schema}, word string, values array<double>")
     parts = begun.select(*DOCUMENT_KEY, "values", F.lit(1).alias("n_rows")).unionByName(
         rest.select(*DOCUMENT_KEY, "values", F.lit(0).alias("n_rows"))
     )

@@ -19,6 +19,7 @@ from glomera.llm.arrays import bounded, lists_to_matrix
 from glomera.llm.corpus import whole_text
 from glomera.llm.lattice import END_PIECE, Lattice, Vocabulary
 from glomera.llm.lexicon import BROADCAST_CELLS, WORD_BATCH_BYTES, count_words, sum_over_words
+from glomera.llm.tasks import map_batches
 from glomera.llm.words import Words, spaced_words
 
 
@@ -93,6 +94,6 @@ def _piece_usage(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         used = np.flatnonzero(uses)
         yield pa.record_batch({"piece": used, "uses": uses[used]})
 
-    usage = counts.mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    usage = map_batches(counts, expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
     usage = usage.toArrow()
     return np.bincount(usage["piece"].to_numpy(), usage["uses"].to_numpy(), n_pieces)

@@ -24,6 +24,7 @@ from glomera.llm.components import connected_components
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_each, only_documents, sized_lookup, without_documents
 from glomera.llm.probminhash import Bag, signatures, similarity, similarity_bounds
 from glomera.llm.shingles import SHINGLE_WORDS, hashed_shingles
+from glomera.llm.tasks import map_batches
 from glomera.llm.words import plain_words
 from glomera.operators.relational import attach, shuffle_partitions
 from glomera.sources.workspace import materialize
@@ -121,7 +122,7 @@ class NearDuplicates:
 
         load = F.ceil(_BLOCK_LOAD * F.greatest(F.octet_length("text") / self.block_bytes, F.lit(1 / self.block_texts)))
         schema = "doc_id long, text_hash long, digest binary, load long, has_words boolean, signature array<int>"
-        return texts.withColumn("load", load).mapInArrow(sketch, schema)
+        return map_batches(texts.withColumn("load", load), sketch, schema)
 
     def _families(self, sketches: DataFrame) -> DataFrame:
         """Rows of ``family`` and ``digest`` such that any two texts that share a band are together in some family."""
@@ -151,8 +152,11 @@ class NearDuplicates:
         forest = materialize(self._span(tiles))
 
         split_families = _block_counts(members, "n_blocks").where("n_blocks > 1")
-        unsettled = split_families.join(forest.where("root != family").select("family").distinct(), "family")
-        linked = members.join(sized_lookup(unsettled), "family", "left_semi").join(forest, ["family", "digest"])
+        with_outsiders = forest.where("root != family").select("family").distinct()
+        unsettled = sized_lookup(split_families.join(with_outsiders, "family"))
+        if unsettled.isEmpty():
+            return forest.select("digest", "root")
+        linked = members.join(unsettled, "family", "left_semi").join(forest, ["family", "digest"])
         across = self._span(_tiles_across_blocks(materialize(self._with_enough_in_common(linked))))
         return forest.unionByName(across).select("digest", "root")
 
@@ -185,7 +189,7 @@ class NearDuplicates:
         ordered = rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions(
             "tile", F.col("root") != F.col("family"), "root"
         )
-        return ordered.mapInArrow(span, "family binary, digest binary, root binary")
+        return map_batches(ordered, span, "family binary, digest binary, root binary")
 
 
 def _block_counts(members: DataFrame, name: str) -> DataFrame:

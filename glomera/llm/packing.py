@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from glomera.llm.arrays import BATCH_BYTES, bounded, offsets_of, owners_of
 from glomera.llm.corpus import doc_id, whole_text
 from glomera.llm.cutting_stock import plan_bins
+from glomera.llm.tasks import map_batches
 from glomera.llm.tokens import ID_TYPE, Encoder
 from glomera.operators.relational import shuffle_partitions
 from glomera.sources.workspace import materialize
@@ -50,7 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
             )
 
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, length_classes: int = 512) -> DataFrame:

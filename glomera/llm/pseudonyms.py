@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from glomera.llm.arrays import bounded
 from glomera.llm.corpus import doc_id, whole_text
 from glomera.llm.feistel import Permutation
+from glomera.llm.tasks import map_batches
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _FIRST_DAY, _N_DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
@@ -187,7 +188,7 @@ def _rewrite(docs: DataFrame, pseudonymiser: Pseudonymiser) -> DataFrame:
             )
 
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(rewrite, "doc_id long, text string, n_replaced long, kinds array<string>")
+    return map_batches(texts, rewrite, "doc_id long, text string, n_replaced long, kinds array<string>")
 
 
 def _is_plain(character: str) -> bool:

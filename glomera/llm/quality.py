@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from glomera.llm.arrays import bounded
 from glomera.llm.corpus import doc_id, whole_text
+from glomera.llm.tasks import map_batches
 
 _BLOCK_BYTES = 2048
 _LEVEL = 5
@@ -74,7 +75,7 @@ class CompressionClassifier:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "size_difference": features[:, 1]})
 
         texts = docs.select(doc_id().alias("doc_id"), whole_text().cast("binary").alias("text"))
-        return texts.mapInArrow(judge, "doc_id long, score double, size_difference double")
+        return map_batches(texts, judge, "doc_id long, score double, size_difference double")
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> list[list[bytes]]:

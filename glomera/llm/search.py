@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from glomera.llm.arrays import BATCH_BYTES, bounded
 from glomera.llm.blocks import for_each_block
 from glomera.llm.corpus import DOCUMENT_KEY, doc_id, keyed_texts, whole_text
+from glomera.llm.tasks import map_batches
 from glomera.llm.wand import MAX_SHARD_DOCS, SHARD_SCHEMA, Shard, build_shard, term_counts
 from glomera.operators.relational import attach
 from glomera.sources.workspace import materialize
@@ -44,7 +44,7 @@ class SearchIndex:
         texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
         n_words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
         turn = F.pmod(F.xxhash64("doc_ids"), F.lit(2**32)) / 2**32
-        built = texts.mapInArrow(index, from_arrow_schema(SHARD_SCHEMA))
+        built = map_batches(texts, index, SHARD_SCHEMA)
         shards = materialize(built.withColumns({"n_docs": F.size("lengths"), "n_words": n_words, "turn": turn}))
         n_shards, n_docs, total = shards.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).first()
         return cls(shards, n_shards, n_docs or 0, total / n_docs if total else 1.0)
@@ -82,7 +82,7 @@ class SearchIndex:
                 yield keys.append_column("term", pa.array(terms)).append_column("n", pa.array(counts, pa.int64()))
 
         texts = keyed_texts(queries.select(F.col("query_id").alias("doc_id"), "text")).distinct()
-        asked = texts.mapInArrow(count, "doc_id long, text_hash long, term long, n long")
+        asked = map_batches(texts, count, "doc_id long, text_hash long, term long, n long")
         lists = self.shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
         frequency = F.sum("size")
         rarity = lists.groupBy("term").agg(F.log1p((self.n_docs - frequency + 0.5) / (frequency + 0.5)).alias("idf"))
@@ -120,7 +120,7 @@ class SearchIndex:
                     }
                 )
 
-        return wave.mapInArrow(search_shards, "query_no long, query_id long, doc_id long, score double")
+        return map_batches(wave, search_shards, "query_no long, query_id long, doc_id long, score double")
 
 
 def _shard_rows(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[pa.RecordBatch]]:

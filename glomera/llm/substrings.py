@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from glomera.llm.arrays import (
     bounded,
@@ -34,6 +33,7 @@ from glomera.llm.arrays import (
 )
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts, sized_lookup, with_findings
 from glomera.llm.suffix_array import common_prefixes, shared_across_runs, suffix_array
+from glomera.llm.tasks import map_batches
 from glomera.operators.relational import attach, shuffle_partitions
 from glomera.sources.workspace import materialize
 
@@ -66,7 +66,7 @@ def remove_repeats(
     ``shard_bytes`` (up to 1 MiB) and ``merged_stretches`` bound a task's memory, and never change the result.
     """
     texts = keyed_texts(docs)
-    stretches = materialize(_map(_as_bytes(texts), _find_stretches, _STRETCHES, width))
+    stretches = materialize(map_batches(_as_bytes(texts), _find_stretches, _STRETCHES, width))
     anchors = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("recurs"))
     shared = attach(stretches, anchors.where((F.col("count") > 1) | F.col("recurs")), ["anchor"])
     listed = F.array_sort(F.collect_list(F.struct(*_STRETCH.names)))
@@ -74,20 +74,21 @@ def remove_repeats(
     suspects = shared.groupBy(*DOCUMENT_KEY).agg(listed.alias("stretches")).hint("merge")
     rows, finding = with_findings(texts, suspects, "inner")
     marked = _as_bytes(rows.select(*texts.columns, finding["stretches"].alias("stretches")))
-    regions = _map(marked, _cut_regions, _REGIONS, width)
+    regions = map_batches(marked, _cut_regions, _REGIONS, width)
 
     # Regions meet by their lowest anchor. Those of a very common anchor are dealt out over lanes.
     lowest = F.array_min(F.arrays_zip("stretches.anchor", F.col("stretches.count").alias("n")))
     n_lanes = F.ceil(lowest["n"] * F.length("text") / (_SHARDS_PER_LANE * shard_bytes))
     route = F.xxhash64(lowest, F.pmod(F.xxhash64(*DOCUMENT_KEY, F.col("stretches")[0]["start"]), n_lanes))
     shards = _gather(regions.withColumn("route", route), "route")
-    searched = materialize(_map(shards, _search_shards, _SHARD_OUTPUT, width, shard_bytes, merged_stretches))
-    between = _map(_gather(searched.where(F.col("group").isNotNull()), "group"), _merge_runs, _REPEATS, width)
+    searched = materialize(map_batches(shards, _search_shards, _SHARD_OUTPUT, width, shard_bytes, merged_stretches))
+    between = map_batches(_gather(searched.where(F.col("group").isNotNull()), "group"), _merge_runs, _REPEATS, width)
     repeats = searched.where(F.col("group").isNull()).select(*_REPEATS.names).unionByName(between)
 
     windows = F.array_sort(F.collect_set(F.struct("start", "end")))
     rows, finding = with_findings(texts, sized_lookup(repeats.groupBy(*DOCUMENT_KEY).agg(windows.alias("windows"))))
-    return _map(_as_bytes(rows.select("doc_id", "text", finding["windows"].alias("windows"))), _cut_out, _RESULT, width)
+    marked = _as_bytes(rows.select("doc_id", "text", finding["windows"].alias("windows")))
+    return map_batches(marked, _cut_out, _RESULT, width)
 
 
 def _as_bytes(rows: DataFrame) -> DataFrame:
@@ -98,10 +99,6 @@ def _gather(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)
 
 
-def _map(rows: DataFrame, step, schema: pa.Schema, *arguments: int) -> DataFrame:
-    return rows.mapInArrow(lambda batches: step(batches, *arguments), from_arrow_schema(schema))
-
-
 class _RollingHash:
     """Polynomial hashes of all substrings of one length, from prefix sums."""
 
