@@ -8,31 +8,29 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glomera.llm.arrays import BATCH_BYTES, bounded, lists_of, lists_to_matrix, matrix_to_lists, sum_rows
+from glomera.llm.arrays import bounded, lists_of, lists_to_matrix, matrix_to_lists, sum_rows
 from glomera.llm.corpus import DOCUMENT_KEY, keyed_texts
 from glomera.llm.tasks import map_batches
-from glomera.llm.words import Words
+from glomera.llm.words import Words, positions_in
 from glomera.sources.workspace import materialize
 
 Splitter = Callable[[pa.Array], Words]
 # From distinct words and their rows of counts (zeros for unseen words) to one row of values per word.
 Valuer = Callable[[pa.Array, np.ndarray], np.ndarray]
 
-BROADCAST_CELLS = 2**21
-WORD_BATCH_BYTES = 2**19
+BROADCAST_CELLS = 3 * 2**19
+WORD_BATCH_BYTES = 2**18
 _BROADCAST_WORD_BYTES = 48
-_TEXT_BATCH_BYTES = 2 * BATCH_BYTES
 
 
 def count_words(labelled: DataFrame, split: Splitter, n_labels: int = 1) -> DataFrame:
     """A stored table of ``word`` and its ``counts`` per label, from rows of ``text`` and ``label`` (from 0)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, max_bytes=_TEXT_BATCH_BYTES):
+        for batch in bounded(batches):
             words = split(batch["text"])
             distinct, codes = words.encoded()
             labels = batch["label"].to_numpy()[words.owners()]
@@ -93,10 +91,10 @@ def sum_over_words(
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_values = common.value
-        for batch in bounded(batches, max_bytes=_TEXT_BATCH_BYTES):
+        for batch in bounded(batches):
             words = split(batch["text"])
             distinct, codes = words.encoded()
-            rows = pc.index_in(distinct, common_words).fill_null(-1).to_numpy()
+            rows = positions_in(common_words, distinct)
             owners = words.owners()
             totals = [sum_rows(owners, column[codes, None], len(batch)) for column in common_values[rows].T]
             rare = np.flatnonzero((rows < 0)[codes])

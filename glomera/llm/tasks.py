@@ -18,9 +18,15 @@ def map_batches(
     """``mapInArrow`` of ``step(batches, *arguments)``. Spark keeps workers alive, so each hands freed memory back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(batches, *arguments)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        # On the system allocator Arrow and NumPy reuse each other's memory, and one call releases both.
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(shared)
+        try:
+            yield from step(batches, *arguments)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            shared.release_unused()
 
     return rows.mapInArrow(run, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
@@ -29,7 +35,7 @@ def map_batches(
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark sends texts to Python a few megabytes at a time; it holds each batch several times."""
     before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, 2 * BATCH_BYTES)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     try:
         yield
     finally:

@@ -9,11 +9,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from glomera.llm.arrays import raw_bytes
-from glomera.llm.words import Words, spaced_words
+from glomera.llm.words import Words, positions_in, spaced_words
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 500_000
-_CACHED_WORD_CHARS = 64
+_CACHED_BYTES = 32 * 2**20
 
 # Punctuation that starts no contraction and no special token, and a word of Latin letters that it may follow.
 _PUNCTUATION = '!"#$%&()*+,-./:;?'
@@ -33,7 +32,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._split_word = self._tokenizer.model.tokenize
-        self._cache: dict[str, bytes] = {}
+        self._forget()
         self._by_word = self._full_ids(_SPACING_PROBE) == b"".join(map(self._full_ids, _SPACING_PROBE.split()))
         self._spelling = self._letter_spellings()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
@@ -50,31 +49,34 @@ class Encoder:
         split_off = _PUNCTUATION.encode() if self._by_model else b""
         units = spaced_words(texts, split_off) if self._by_word else Words(texts, np.arange(len(texts) + 1))
         distinct, codes = units.encoded()
-        cached, compute = self._cache.get, self._new_ids
-        ids = [cached(unit) or compute(unit) for unit in distinct.to_numpy(zero_copy_only=False)]
-        data, offsets = raw_bytes(pa.array(ids, pa.large_binary()).take(codes))
+        rows = positions_in(self._units, distinct)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._units) + np.arange(len(new))
+        new_ids = pa.array(map(self._new_ids, distinct.take(new).to_numpy(zero_copy_only=False)), self._ids.type)
+        self._units = pa.concat_arrays([self._units, distinct.take(new)])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        data, offsets = raw_bytes(self._ids.take(rows[codes]))
+        if self._units.nbytes + self._ids.nbytes > _CACHED_BYTES:
+            self._forget()
         return data.view(ID_TYPE), offsets[units.offsets] // ID_TYPE.itemsize
 
+    def _forget(self) -> None:
+        """The cache is two Arrow arrays, which take a quarter of the memory of a dictionary."""
+        self._units, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
     def _new_ids(self, unit: str) -> bytes:
         simple = self._by_model and _SIMPLE_WORD.fullmatch(unit)
-        return self._remember(unit, self._simple_ids(*simple.groups()) if simple else self._full_ids(unit))
-
-    def _remember(self, unit: str, ids: bytes) -> bytes:
-        if len(self._cache) >= _CACHED_WORDS:
-            self._cache.clear()
-        if len(unit) <= _CACHED_WORD_CHARS:
-            self._cache[unit] = ids
-        return ids
+        return self._simple_ids(*simple.groups()) if simple else self._full_ids(unit)
 
     def _full_ids(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def _simple_ids(self, letters: str, punctuation: str) -> bytes:
         """Skips normalising and splitting, which cost four times as much as the model and here go letter by letter."""
-        ids = _packed([token.id for token in self._split_word(letters.translate(self._spelling))])
-        if not punctuation:
-            return ids
-        return ids + (self._cache.get(punctuation) or self._remember(punctuation, self._full_ids(punctuation)))
+        tokens = self._split_word(letters.translate(self._spelling))
+        if punctuation:
+            tokens += self._split_word(punctuation.translate(self._spelling))
+        return _packed([token.id for token in tokens])
 
     def _letter_spellings(self) -> list[str]:
         """What the tokenizer hands to its model for each of the first 256 characters."""

@@ -46,6 +46,14 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
 
 
+def positions_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands among many known ones, or -1. Only the few are put in a hash table."""
+    found = pc.index_in(known, words).fill_null(len(words)).to_numpy()
+    positions = np.full(len(words) + 1, -1)
+    positions[found] = np.arange(len(known))
+    return positions[:-1]
+
+
 def spaced_words(texts: pa.Array, split_off: bytes = b"") -> Words:
     """The runs between ASCII white space, as written. A byte of ``split_off`` after an ASCII letter starts one too."""
     data, offsets = raw_bytes(texts)
