@@ -26,17 +26,19 @@ def preparation_run(
     output: str | None = None,
     settings: Settings = DEFAULTS,
     publish_in: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Store all five prepared tables, keeping those that are up to date, and count their rows and patients.
 
     With ``publish_in``, a catalog namespace, the tables also become readable there under their names.
+    Only with ``replace`` do they take over names that stand for other tables.
     """
     study = PreparedStudy(spark, source, output_folder(spark, output), settings)
     sizes = []
     for name, table in study.tables().items():
         sizes.append(profiling.table_size(table).select(F.lit(name).alias("table_name"), "*"))
         if publish_in:
-            study.stored_table(name).publish_as(f"{publish_in}.{name}")
+            study.stored_table(name).publish_as(f"{publish_in}.{name}", replace)
     return reduce(DataFrame.unionByName, sizes)
 
 

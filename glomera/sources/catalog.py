@@ -36,7 +36,7 @@ def claim_name(spark: SparkSession, name: str, folder: str, replace: bool = Fals
     if kind and not replace:
         properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
         if properties.get(_FOLDER_PROPERTY) != folder:
-            raise TableExistsError(f"{name} exists; pass replace=True to point it at {folder}")
+            raise TableExistsError(f"{name} stands for a table other than {folder}; drop or replace it")
 
 
 def point_table(spark: SparkSession, name: str, folder: str, version: str) -> None:
