@@ -26,16 +26,41 @@ _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
+# The countries whose IBANs have each length (ISO 13616). It tells an account from the words and numbers after it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_LISTED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z0-9]{15,34}|[A-Z0-9]{4}(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?"
+
 # What each kind of value looks like. Where two kinds start at the same place, the earlier one here is tried.
 _NAMED_MONTH = f"(?:{'|'.join(_MONTHS)})"
 _SHAPES = {
     "email": r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)",
+    "iban": f"(?=[A-Z]{{2}}[0-9]{{2}})(?:{_LISTED_IBAN}|{_OTHER_IBAN})",
     "ip_address": r"(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.[0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "card": r"[0-9]{13,19}|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
         r"|\+[1-9][0-9]{0,2}(?: ?\([0-9]{1,4}\))?(?:[ -]?[0-9]){7,12}"
     ),
     "date": (
@@ -60,7 +85,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise`. A date that was written without leading zeros may come back with them."""
+    """Undo :func:`pseudonymise`.
+
+    A date comes back as the same day, but its leading zeros may differ, and with slashes its month may come first.
+    """
     return _rewrite(docs, Pseudonymiser(key, direction=-1))
 
 
@@ -148,6 +176,9 @@ class Pseudonymiser:
         if moved is None:
             return None
         day = _FIRST_DAY + timedelta(moved[0])
+        if order == "dmy" and parts[1] == "/" and day.day <= 12:
+            # In first place this day would be read as a month, and stand for another date.
+            order = "mdy"
         width = 1 + written["d"].startswith("0") if named else min(len(written["m"]), len(written["d"]))
         month = _MONTHS[day.month - 1] if named else str(day.month).zfill(width)
         parts[::2] = [{"y": str(day.year), "m": month, "d": str(day.day).zfill(width)}[field] for field in order]

@@ -1,7 +1,7 @@
 """Pseudonyms keep formats, stay valid and linked, and can be undone. All values and keys are made up for the test."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
@@ -16,9 +16,9 @@ KEY = b"made up for the test"
 FORWARD, BACKWARD = Pseudonymiser(KEY), Pseudonymiser(KEY, direction=-1)
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
     "ssn": ["078-05-1120"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+420 777 000 111"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+420 777 000 111", "(202) 555 0143"],
     "ip_address": ["192.0.2.17", "203.000.113.009"],
     "email": ["Jan.Novak_7@mail3.example.com", "žofie@example.org"],
     "date": ["2020-02-29", "31.12.1999", "2001/09/09", "March 15, 2020", "4 July 1976"],
@@ -54,6 +54,25 @@ def test_a_day_has_one_pseudonym_in_every_notation(day):
         assert FORWARD.rewrite(day.strftime(notation))[0] == moved.strftime(notation)
 
 
+def test_different_days_written_with_slashes_never_collide():
+    def read(text):
+        first, second, year = map(int, text.split("/"))
+        return date(year, first, second) if first <= 12 else date(year, second, first)
+
+    for day in (date(2020, 1, 13) + timedelta(number) for number in range(19)):
+        rewritten = FORWARD.rewrite(day.strftime("%d/%m/%Y"))[0]
+        assert read(rewritten).isoformat() == FORWARD.rewrite(day.isoformat())[0]
+        assert read(BACKWARD.rewrite(rewritten)[0]) == day
+
+
+@pytest.mark.parametrize("after", [" 100 EUR", " 2020", " IBAN"])
+def test_an_account_ends_where_its_country_says(after):
+    account = "ES91 2100 0418 4502 0005 1332"
+    rewritten, kinds = FORWARD.rewrite(account + after)
+    assert (rewritten, kinds) == (FORWARD.rewrite(account)[0] + after, ["iban"])
+    assert BACKWARD.rewrite(rewritten)[0] == account + after
+
+
 def test_a_number_is_linked_however_it_is_written():
     for kind, n_digits in [("card", 16), ("phone", 10)]:
         first, second = (re.sub(r"\D", "", FORWARD.rewrite(value)[0])[-n_digits:] for value in VALUES[kind][:2])
