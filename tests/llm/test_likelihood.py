@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import struct
 from collections import Counter
 from functools import cache
 
@@ -47,6 +48,21 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(counts) == pytest.approx(expected)
 
 
+def test_the_scores_of_a_unigram_file_are_log_probabilities(tmp_path):
+    def entry(piece, score, kind=1):
+        spelling = piece.encode()
+        fields = bytes([0x0A, len(spelling)]) + spelling + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A SentencePiece file made up for the test, in protocol buffer form; kind 2 is the unknown piece.
+    weights = {"▁take": 0.1, "▁ta": 0.4, "ke": 0.3, "k": 0.2}
+    pieces = [entry("<unk>", 0, kind=2), *(entry(piece, math.log(weight)) for piece, weight in weights.items())]
+    (tmp_path / "unigram.model").write_bytes(b"".join(pieces))
+    vocabulary = Vocabulary.from_file(str(tmp_path / "unigram.model"))
+    found = dict(zip(vocabulary.pieces, np.exp(vocabulary.log_probs)))
+    assert [found[piece] / found[b" take"] for piece in (b" ta", b"ke", b"k")] == pytest.approx([4, 3, 2])
+
+
 @pytest.mark.parametrize("broadcast_cells", [0, 40, 10**6])
 def test_scores_equal_brute_force_on_odd_rows(spark, broadcast_cells):
     chance = random.Random(0)
