@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glomera.llm.edit_distance import bounded_edit_distance, let
-from glomera.operators.relational import attach
+from glomera.operators.relational import attach, shuffle_partitions
 from glomera.sources.workspace import materialize
 
+# A substitution takes away two pairs of adjacent characters and adds two.
+_PAIRS_PER_EDIT = 4
+
 
 def with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """Add ``keys`` to ``line`` and ``length``: first the line's own segments, then the other substrings it probes.
@@ -52,7 +55,7 @@ def near_repeats(entries: DataFrame, max_edits: int, lane_lines: int) -> DataFra
 
     Under a crowded key, lines are first held against the earliest, which settles a group of true near copies in
     linear time. The others are told apart by a second, equally exact key, and what still shares both keys is
-    spread over tasks in lanes of about ``lane_lines``.
+    spread over tasks in lanes of about ``lane_lines``, where one machine word rules out nearly all distant lines.
     """
     sparse, crowded = entries.where("NOT crowded"), entries.where("crowded")
     earliest = F.min(F.struct("place", "line", "length")).alias("leader")
@@ -67,7 +70,8 @@ def near_repeats(entries: DataFrame, max_edits: int, lane_lines: int) -> DataFra
         return settled
     still_asked = attach(crowded.where("indexed"), unsettled.select("key").distinct(), ["key"], "left_semi")
     probes, index = _by_character_class(unsettled, max_edits), materialize(_by_character_class(still_asked, max_edits))
-    return settled.union(_with_earlier_match(*_in_lanes(probes, index, lane_lines), max_edits))
+    few_pairs_differ = F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity"))) <= _PAIRS_PER_EDIT * max_edits
+    return settled.union(_with_earlier_match(*_in_lanes(probes, index, lane_lines), max_edits, few_pairs_differ))
 
 
 def _length_class(length: Column, max_edits: int) -> Column:
@@ -81,6 +85,7 @@ def _by_character_class(entries: DataFrame, max_edits: int) -> DataFrame:
     """Splits the alphabet into classes and gives ``keys`` that add to the key the line's characters of each.
 
     An edit touches two classes at most, so close lines agree in one, however much text they share with others.
+    In ``parity``, every pair of adjacent characters flips one of 64 bits, so close lines differ in few of them.
     """
     n_classes = 2 * max_edits + 1
 
@@ -90,8 +95,18 @@ def _by_character_class(entries: DataFrame, max_edits: int) -> DataFrame:
             lambda number: F.xxhash64("key", number, F.filter(points, lambda point: point % n_classes == number)),
         )
 
+    def parity(points: Column) -> Column:
+        def flip(bits: Column, pair: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63)))
+
+        pairs = F.transform(points, lambda point, place: F.hash(point, F.get(points, place + 1)))
+        return F.aggregate(pairs, F.lit(0).cast("long"), flip)
+
+    def summary(points: Column) -> Column:
+        return F.struct(keys(points).alias("keys"), parity(points).alias("parity"))
+
     points = F.transform(F.split("line", ""), lambda character: F.ascii(character))
-    return entries.select("place", "line", "length", let(points, keys).alias("keys"))
+    return entries.select("place", "line", "length", F.inline(F.transform(F.array(points), summary)))
 
 
 def _in_lanes(probes: DataFrame, index: DataFrame, lane_lines: int) -> tuple[DataFrame, DataFrame]:
@@ -101,14 +116,16 @@ def _in_lanes(probes: DataFrame, index: DataFrame, lane_lines: int) -> tuple[Dat
 
     def dealt(rows: DataFrame, lane: Column) -> DataFrame:
         keyed = attach(rows.withColumn("key", F.explode("keys")), lanes, ["key"])
-        return keyed.withColumn("lane", lane).withColumn("key", F.xxhash64("key", "lane"))
+        laned = keyed.withColumn("lane", lane).withColumn("key", F.xxhash64("key", "lane"))
+        return laned.drop("keys", "count", "lane").repartition(shuffle_partitions(rows), "key")
 
     return dealt(probes, F.explode(F.sequence(F.lit(0), n_lanes - 1))), dealt(index, F.pmod(F.hash("place"), n_lanes))
 
 
-def _with_earlier_match(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    other = index.select(F.struct("key", "place", "line", "length").alias("other"))
+def _with_earlier_match(probes: DataFrame, index: DataFrame, max_edits: int, viable: Column | bool = True) -> DataFrame:
+    """``viable`` is a cheap test of a probe and the ``other`` line, which all close lines pass."""
+    other = index.drop("indexed", "crowded").select(F.struct("*").alias("other"))
     plausible = (F.abs(F.col("length") - F.col("other.length")) <= max_edits) & (F.col("other.place") < F.col("place"))
     close = bounded_edit_distance(F.col("line"), F.col("other.line"), max_edits) <= max_edits
-    matches = (F.col("key") == F.col("other.key")) & F.when(plausible, close).otherwise(False)
+    matches = (F.col("key") == F.col("other.key")) & F.when(F.lit(viable) & plausible, close).otherwise(False)
     return probes.join(other.hint("merge"), matches, "left_semi").select("place")

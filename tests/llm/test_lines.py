@@ -63,6 +63,14 @@ def test_removal_equals_brute_force(spark, max_edits, min_chars, crowded_lines):
     assert_same_rows(cleaned, expected_cleaning(rows, max_edits, min_chars))
 
 
+def test_close_lines_are_found_among_many_of_one_template(spark):
+    chance = random.Random(4)
+    originals = [f"Receipt {chance.randrange(10**12):012} was filed with the other papers" for _ in range(400)]
+    rows = list(enumerate(originals + [edited(chance, line, chance.randrange(4), "059x") for line in originals]))
+    cleaned = LineDeduplicator(lane_lines=64).clean(documents(spark, rows))
+    assert_same_rows(cleaned, expected_cleaning(rows, max_edits=2, min_chars=20))
+
+
 def test_odd_rows_are_handled_without_python_or_a_cross_join(spark, monkeypatch):
     plans = []
 
