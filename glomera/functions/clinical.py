@@ -12,6 +12,8 @@ STANDARD_BSA = 1.73
 _CKD_EPI = {"F": (0.7, -0.241, 1.012), "M": (0.9, -0.302, 1.0)}
 _MICROMOLES_PER_MG_DL = 88.4
 _ADULT_AGE = 18
+# By years ahead, the share of average patients outside North America whose kidneys have not failed.
+FAILURE_HORIZONS = {2: 0.9832, 5: 0.9365}
 
 
 def body_mass_index(weight: Column, height: Column, settings: Settings = DEFAULTS) -> Column:
@@ -54,6 +56,17 @@ def egfr_from_creatinine(creatinine: Column, sex: Column, age: Column, settings:
     return F.coalesce(*(F.when(applies & (sex == name), estimate(*terms)) for name, terms in _CKD_EPI.items()))
 
 
+def kidney_failure_risk(age: Column, sex: Column, egfr: Column, albumin_mg_g: Column, years: int) -> Column:
+    """The four-variable Kidney Failure Risk Equation (Tangri et al., 2016); null unless for an adult F or M."""
+    log_hazard = (
+        -0.2201 * (age / 10 - 7.036)
+        + 0.2467 * ((sex == "M").cast("double") - 0.5642)
+        - 0.5567 * (egfr / 5 - 7.222)
+        + 0.4510 * (F.ln(albumin_mg_g) - 5.137)
+    )
+    return F.when(sex.isin("F", "M") & (age >= _ADULT_AGE), 1 - FAILURE_HORIZONS[years] ** F.exp(log_hazard))
+
+
 def completed_years(birth: Column, day: Column) -> Column:
     """The age on a day, null before birth. In common years a leap-day birthday falls on 1 March."""
     before_birthday = F.month(day) * 100 + F.dayofmonth(day) < F.month(birth) * 100 + F.dayofmonth(birth)

@@ -53,33 +53,51 @@ def creatinine_estimates(
     ``people`` has one ``resource_id``, the patient as text, and ``birth_date`` each. The lowest creatinine of a
     sample counts. Where the formula does not apply, the row stays with a null ``egfr``.
     """
-    is_creatinine = F.col("nclp").isin(*settings.creatinine_tests)
-    in_blood = labs.where(is_creatinine & F.col("unit").isin(*settings.creatinine_units))
-    samples = usable_results(in_blood, settings).where(F.col("lab_value") > 0).groupBy("patient", "entry")
     tested = labs.where(F.col("nclp") == settings.egfr_test).select("patient").distinct()
-    untested = attach(samples.agg(F.min("lab_value").alias("creatinine")), tested, ["patient"], "left_anti")
-    patient = F.col("resource_id").try_cast("long")
-    births = people.where(patient.cast("string") == F.col("resource_id")).select(patient.alias("patient"), "birth_date")
-    known = attach(untested, sexes.join(births, "patient", "full"), ["patient"], "left")
-    age = completed_years(F.col("birth_date").try_cast("date"), F.col("entry").cast("date"))
+    untested = attach(creatinine_samples(labs, settings), tested, ["patient"], "left_anti")
+    known = attach(untested, demographics(sexes, people), ["patient"], "left")
+    age = completed_years(F.col("born"), F.col("entry").cast("date"))
     rows = known.select("patient", "entry", "creatinine", "sex", age.alias("age"))
     estimated = rows.withColumn("egfr", egfr_from_creatinine(F.col("creatinine"), F.col("sex"), F.col("age"), settings))
     return estimated.withColumn("risk_band", risk_band(F.col("egfr"), settings))
 
 
+def creatinine_samples(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``patient, entry, creatinine``: the lowest positive blood creatinine of each sample, in micromoles per litre."""
+    is_creatinine = F.col("nclp").isin(*settings.creatinine_tests)
+    in_blood = labs.where(is_creatinine & F.col("unit").isin(*settings.creatinine_units))
+    samples = usable_results(in_blood, settings).where(F.col("lab_value") > 0).groupBy("patient", "entry")
+    return samples.agg(F.min("lab_value").alias("creatinine"))
+
+
+def known_egfr(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The eGFR results that have a patient, a time and a number."""
+    return require_known(egfr_readings(labs, settings), ["patient", "entry", "egfr"])
+
+
+def albumin_ratios(urine: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The usable albumin-to-creatinine ratios, each in its own unit."""
+    return usable_results(select_test(urine, settings.albumin_ratio_test, list(_MODERATE_RATIOS)), settings)
+
+
+def demographics(sexes: DataFrame, people: DataFrame) -> DataFrame:
+    """``patient, sex, born`` for everyone who has a recorded sex or a FHIR resource under their id."""
+    patient, born = F.col("resource_id").try_cast("long"), F.col("birth_date").try_cast("date")
+    identified = people.where(patient.cast("string") == F.col("resource_id"))
+    return sexes.join(identified.select(patient.alias("patient"), born.alias("born")), "patient", "full")
+
+
 def _egfr_grades(labs: DataFrame, settings: Settings) -> DataFrame:
-    results = require_known(egfr_readings(labs, settings), ["patient", "entry", "egfr"])
-    return _graded(results, "g", sum((F.col("egfr") < limit).cast("int") for limit in _EGFR_LIMITS))
+    return _graded(known_egfr(labs, settings), "g", sum((F.col("egfr") < limit).cast("int") for limit in _EGFR_LIMITS))
 
 
 def _albumin_grades(urine: DataFrame, settings: Settings) -> DataFrame:
     ratio = F.col("lab_value")
-    results = usable_results(select_test(urine, settings.albumin_ratio_test, list(_MODERATE_RATIOS)), settings)
     by_unit = (
         F.when(F.col("unit") == unit, (ratio >= lowest).cast("int") + (ratio > highest).cast("int"))
         for unit, (lowest, highest) in _MODERATE_RATIOS.items()
     )
-    return _graded(results.where(ratio >= 0), "a", F.coalesce(*by_unit))
+    return _graded(albumin_ratios(urine, settings).where(ratio >= 0), "a", F.coalesce(*by_unit))
 
 
 def _graded(results: DataFrame, kind: str, grade: Column) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glomera.operators import fhir, kidney, staging
+from glomera.operators import fhir, kidney, prognosis, staging
 from glomera.settings import DEFAULTS, Settings
-from glomera.study import open_study
+from glomera.study import Study, open_study
 
 
 def diagnosis_vs_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,5 +59,20 @@ def ckd_stage_by_guideline(
 def egfr_from_creatinine(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Kidney function estimated from creatinine, age and sex, for the patients who never had the eGFR test."""
     study = open_study(spark, source, settings)
+    return staging.creatinine_estimates(study.labs, study.sexes, _birth_dates(study), settings)
+
+
+def acute_kidney_injury(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Episodes of a sudden rise in creatinine, staged 1 to 3. A low eGFR during one need not be chronic."""
+    return prognosis.injury_episodes(open_study(spark, source, settings).labs, settings)
+
+
+def kidney_failure_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The two- and five-year risk of kidney failure of everyone with a low eGFR, to decide whom to see first."""
+    study = open_study(spark, source, settings)
+    return prognosis.failure_risks(study.labs, study.extract("urine_labs"), study.sexes, _birth_dates(study), settings)
+
+
+def _birth_dates(study: Study) -> DataFrame:
     people = fhir.valid_patients(study.extract("fhir_export")).select("resource_id", "birth_date", *fhir.RECENCY)
-    return staging.creatinine_estimates(study.labs, study.sexes, fhir.newest_versions(people), settings)
+    return fhir.newest_versions(people)

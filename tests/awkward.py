@@ -49,6 +49,12 @@ LABS = [
     lab(6, "2018-01-01", 17339, "55", unit="ml/min"),
     *(lab(7, day, 17339, "1.1") for day in ("2018-01-15", "2018-04-01", "2018-06-01")),
     lab(-8, "1969-12-31", 17339, "0.8"),
+    # Creatinine that rises suddenly, falls back and rises again, with two samples on some days.
+    *(
+        lab(9, f"2021-03-{day:02d}", 8574, str(value), time=f"30.12.1899 {hour}:00:00", unit="µmol/l")
+        for day, values in {1: [80, 70], 3: [97], 8: [150, 300], 15: [90], 20: [100], 27: [400], 28: [60]}.items()
+        for hour, value in enumerate(values)
+    ),
 ]
 
 REPORTS = [

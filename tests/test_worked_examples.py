@@ -211,6 +211,46 @@ def test_egfr_from_creatinine(spark, tmp_path):
     assert_same_rows(kidney.egfr_from_creatinine(spark, source), expected)
 
 
+def test_acute_kidney_injury(spark, tmp_path):
+    # By day of January: 1 rises by exactly the margin, 2 a day too slowly, 3 twice, and 4 from a high level.
+    courses = {
+        1: {1: "100.1", 3: "126.6"},
+        2: {1: "100", 4: "149", 12: "400"},
+        3: {1: "60", 8: "90", 15: "180", 22: "70", 23: "210", 24: "<5"},
+        4: {1: "330", 2: "360"},
+    }
+    rows = [
+        lab(patient, f"2020-01-{day:02}", 8574, value, unit="µmol/l")
+        for patient, course in courses.items()
+        for day, value in course.items()
+    ]
+    expected = [
+        (1, date(2020, 1, 3), date(2020, 1, 3), 1, 100.1, 126.6, 1),
+        (3, date(2020, 1, 8), date(2020, 1, 15), 2, 60.0, 180.0, 2),
+        (3, date(2020, 1, 23), date(2020, 1, 23), 1, 70.0, 210.0, 3),
+        (4, date(2020, 1, 2), date(2020, 1, 2), 1, 330.0, 360.0, 3),
+    ]
+    assert_same_rows(kidney.acute_kidney_injury(spark, write_source(tmp_path, labs_all=rows * 2)), expected)
+
+
+def test_kidney_failure_risk(spark, tmp_path):
+    results = [(1, "2019-01-01", "0.1"), (1, "2020-01-01", "0.5"), (1, "2020-01-01", "0.9"), (2, "2020-01-01", "0.5")]
+    results += [(3, "2019-01-01", "0.5"), (3, "2020-01-01", "1")]
+    ratios = [("2020-02-01", "50", "mg/mmol"), ("2020-02-01", "400", "mg/g"), ("2020-03-01", "0", "mg/g")]
+    source = write_source(
+        tmp_path,
+        labs_all=[lab(patient, day, 17339, value) for patient, day, value in results],
+        urine_labs=[lab(1, day, 39101, value, unit=unit) for day, value, unit in ratios],
+        patient_sex=[(1, "M"), (2, "F")],
+        fhir_export=[(1, at("2022-06-01"), json.dumps({"resourceType": "Patient", "id": "1", "birthDate": "1950"}))],
+    )
+    first, second = sorted(kidney.kidney_failure_risk(spark, source).collect())
+    assert first[:7] == (1, at("2020-01-01 08:00"), 30.0, at("2020-02-01 08:00"), 442.0, "M", 70)
+    # The log hazard is 0.0079 + 0.1075 + 0.6803 + 0.4304, so the hazard is 3.408 times the average.
+    assert first[7:] == pytest.approx((0.0561, 0.2004), abs=1e-4)
+    assert second[:] == (2, at("2020-01-01 08:00"), 30.0, None, None, "F", None, None, None)
+
+
 def test_patient_counts_of_no_results_have_their_overall_row(spark, tmp_path):
     assert_same_rows(coverage.approx_patient_counts(spark, write_source(tmp_path)), [(None, None, 0, 0)])
 
