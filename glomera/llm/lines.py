@@ -25,7 +25,8 @@ class LineDeduplicator:
     """A line goes if any earlier line, kept or not, is at most ``max_edits`` character edits away.
 
     Lines end at line feeds, and are ordered by their document's key and their place in it. Those of fewer than
-    ``min_chars`` characters, such as blank lines and closing brackets, are structure and take no part.
+    ``min_chars`` characters match only exactly, since a few edits turn one short line into an unrelated one. Short
+    lines without a letter or digit, such as blank lines and closing brackets, are structure and stay.
 
     ``crowded_lines`` is how many lines may share a segment before they are told apart further, and ``lane_lines``
     how many of them one task holds. Neither changes the result.
@@ -72,7 +73,8 @@ class LineDeduplicator:
     def _removals(self, texts: DataFrame) -> DataFrame:
         """Per document that loses lines: its key, their ``line_nos`` and ``n_near``, those that repeat none exactly."""
         lines = self._lines(texts)
-        summary = F.min("place").alias("place"), F.count("*").alias("n_places"), F.first("keys").alias("keys")
+        keys = F.when(F.col("length") >= self.min_chars, F.col("keys"))
+        summary = F.min("place").alias("place"), F.count("*").alias("n_places"), F.first(keys).alias("keys")
         distinct = materialize(with_segment_keys(lines, self.max_edits).groupBy(*_DIGEST).agg(*summary))
         suspects = self._suspects(texts, distinct)
         entries = suspects.select("place", "line", "length", F.inline("entries"))
@@ -94,9 +96,10 @@ class LineDeduplicator:
 
     def _lines(self, texts: DataFrame) -> DataFrame:
         lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        long_enough = lines.withColumn("length", F.length("line")).where(F.col("length") >= self.min_chars)
+        is_content = (F.col("length") >= self.min_chars) | F.col("line").rlike(r"[\p{L}\p{N}]")
+        content = lines.withColumn("length", F.length("line")).where(is_content)
         digest = dict(zip(_DIGEST, [F.xxhash64("line"), F.xxhash64("length", "line")]))
-        return long_enough.withColumns({"place": F.struct(*DOCUMENT_KEY, "line_no"), **digest})
+        return content.withColumns({"place": F.struct(*DOCUMENT_KEY, "line_no"), **digest})
 
     def _suspects(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """The distinct lines that share a key with another, with their text and their ``entries`` for those keys."""

@@ -41,7 +41,9 @@ def expected_cleaning(rows, max_edits, min_chars):
             connection.sql(
                 f"""SELECT a.no, min(levenshtein(strip_accents(a.line), strip_accents(b.line)))
                 FROM lines a JOIN lines b ON b.no < a.no AND abs(len(a.line) - len(b.line)) <= {max_edits}
-                WHERE least(len(a.line), len(b.line)) >= {min_chars} GROUP BY a.no"""
+                WHERE least(len(a.line), len(b.line)) >= {min_chars}
+                    OR a.line = b.line AND regexp_matches(a.line, '[\\pL\\pN]')
+                GROUP BY a.no"""
             ).fetchall()
         )
     for doc, _ in rows:
@@ -71,6 +73,17 @@ def test_close_lines_are_found_among_many_of_one_template(spark):
     assert_same_rows(cleaned, expected_cleaning(rows, max_edits=2, min_chars=20))
 
 
+def test_a_short_footer_goes_where_it_repeats_exactly(spark):
+    footer = "Back to the top."
+    rows = [(number, f"part {number}\n\n}}\n{footer}") for number in range(30)]
+    rows += [(30, "目次\n7\n目次\n7"), (31, "Back to the top!"), (32, footer)]
+    expected = [(0, rows[0][1], 4, 0, 0), *((number, f"part {number}\n\n}}", 4, 1, 0) for number in range(1, 30))]
+    expected += [(30, "目次\n7", 4, 2, 0), (31, "Back to the top!", 1, 0, 0)]
+    docs = documents(spark, rows)
+    assert_same_rows(LineDeduplicator().clean(docs), [*expected, (32, "", 1, 1, 0)])
+    assert_same_rows(LineDeduplicator().rewrite(docs).select("doc_id", "text"), [row[:2] for row in expected])
+
+
 def test_odd_rows_are_handled_without_python_or_a_cross_join(spark, monkeypatch):
     plans = []
 
