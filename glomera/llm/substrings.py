@@ -69,7 +69,8 @@ def remove_repeats(
     stretches = materialize(map_batches(_as_bytes(texts), _find_stretches, _STRETCHES, width))
     anchors = stretches.groupBy("anchor").agg(F.count("*").alias("count"), F.max("periodic").alias("recurs"))
     shared = attach(stretches, anchors.where((F.col("count") > 1) | F.col("recurs")), ["anchor"])
-    listed = F.array_sort(F.collect_list(F.struct(*_STRETCH.names)))
+    # Each repeated row gets the whole list. Only with a stretch listed once do the shards' copies add up to its count.
+    listed = F.array_sort(F.collect_set(F.struct(*_STRETCH.names)))
     # There is a stretch for every hundred repeated bytes, so these lists are never worth a broadcast.
     suspects = shared.groupBy(*DOCUMENT_KEY).agg(listed.alias("stretches")).hint("merge")
     rows, finding = with_findings(texts, suspects, "inner")

@@ -77,5 +77,15 @@ def test_removal_equals_brute_force_where_nearly_everything_collides(spark, widt
     assert_same_rows(found, expected_removal(rows, width))
 
 
+def test_a_passage_shared_with_a_repeated_row_is_found_across_shards(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    chance, rows = random.Random(2), []
+    for number in range(0, 24, 2):
+        passage = prose(chance, 100)
+        repeated, other = (f"{prose(chance, 300)} {passage} {prose(chance, 300)}" for _ in range(2))
+        rows += [(number, repeated), (number, repeated), (number + 1, other)]
+    assert_same_rows(remove_repeats(documents(spark, rows)), expected_removal(rows, 400))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
