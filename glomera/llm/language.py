@@ -12,12 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glomera.llm.arrays import (
     bounded,
     code_points,
+    lists_of,
     lists_to_matrix,
     matrix_to_lists,
     mix,
@@ -30,6 +32,7 @@ from glomera.llm.corpus import DOCUMENT_KEY, whole_text, without_documents
 from glomera.llm.lexicon import BROADCAST_CELLS, WORD_BATCH_BYTES, commonest, count_words, sum_arrays, sum_over_words
 from glomera.llm.tasks import map_batches
 from glomera.llm.words import letter_words
+from glomera.operators.relational import attach
 from glomera.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -39,7 +42,11 @@ _PENALTY_COUNT = 0.1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of every training word per language, and the scores of character n-grams by their hashes."""
+    """Counts of every training word per language, and the scores of every character n-gram by its hash.
+
+    ``grams`` and ``gram_scores`` hold the commonest n-grams. The others, if there are any, lie in ``rare_grams``:
+    a stored table of ``gram``, ``length`` and ``scores``.
+    """
 
     languages: tuple[str, ...]
     word_counts: DataFrame
@@ -47,13 +54,14 @@ class LanguageModel:
     longest_gram: int
     grams: pd.Index
     gram_scores: np.ndarray
+    rare_grams: DataFrame | None
 
     @classmethod
     def fit(cls, training: DataFrame, longest_gram: int = 4, gram_cells: int = 2**22) -> "LanguageModel":
         """Learn from ``text`` and ``lang`` of all rows whose ``lang`` is not null; repeated rows count again.
 
-        Every word is kept. The n-gram model holds at most ``gram_cells`` scores, one per n-gram and language; if
-        there are more, the rarest n-grams back off to shorter ones. Without a labelled row the only language is
+        Every word and n-gram is kept. ``gram_cells`` bounds the scores, one per n-gram and language, that are
+        broadcast, and never changes the result: the others are joined. Without a labelled row the only language is
         ``und``.
         """
         labelled = training.select(whole_text().alias("text"), F.col("lang").cast("string")).dropna()
@@ -64,13 +72,19 @@ class LanguageModel:
         word_totals = [total or 0 for total in word_counts.agg(sum_arrays("counts", width)).first()[0]]
 
         gram_counts = _count_grams(word_counts, width, longest_gram)
-        totals = np.zeros((longest_gram + 1, width))
-        for length, sums in gram_counts.groupBy("length").agg(sum_arrays("counts", width)).collect():
+        totals, n_grams = np.zeros((longest_gram + 1, width)), 0
+        by_length = gram_counts.groupBy("length").agg(sum_arrays("counts", width), F.count("*"))
+        for length, sums, size in by_length.collect():
             totals[length] = sums
-        kept = commonest(gram_counts, gram_cells // width).toArrow()
+            n_grams += size
+        common = commonest(gram_counts, gram_cells // width)
+        kept = common.toArrow()
         scores = _log_frequencies(lists_to_matrix(kept["counts"], width), totals[kept["length"].to_numpy()])
         grams = pd.Index(kept["gram"].to_numpy())
-        return cls(languages, word_counts, np.array(word_totals), longest_gram, grams, scores)
+        rare_grams = None
+        if len(grams) < n_grams:
+            rare_grams = _score_grams(gram_counts.join(common, ["gram", "length"], "left_anti"), totals)
+        return cls(languages, word_counts, np.array(word_totals), longest_gram, grams, scores, rare_grams)
 
     def predict(self, docs: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
         """One row per document, so repeated rows give one: its key, ``lang_pred``, ``score`` and ``n_words``.
@@ -87,7 +101,13 @@ class LanguageModel:
             scores[unseen] = _backoff_scores(words.take(unseen), *backoff.value)
             return np.column_stack([np.ones(len(words)), scores])
 
-        totals = sum_over_words(docs, self.word_counts, letter_words, value_of, width, width + 1, broadcast_cells)
+        def value_by_join(unseen: DataFrame) -> DataFrame:
+            return _with_joined_backoff(unseen, backoff, self.rare_grams, width)
+
+        value_unseen = None if self.rare_grams is None else value_by_join
+        totals = sum_over_words(
+            docs, self.word_counts, letter_words, value_of, width, width + 1, broadcast_cells, value_unseen
+        )
         n_words = F.col("totals")[0].cast("long")
         # Rounding keeps the order of summation from breaking ties.
         means = F.transform(F.slice("totals", 2, width), lambda total: F.round(F.try_divide(total, n_words), 9))
@@ -141,6 +161,16 @@ def _count_grams(word_counts: DataFrame, width: int, longest: int) -> DataFrame:
     return materialize(partial.groupBy("gram", "length").agg(sum_arrays("counts", width).alias("counts")))
 
 
+def _score_grams(gram_counts: DataFrame, totals: np.ndarray) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = lists_to_matrix(batch["counts"], totals.shape[1])
+            scores = _log_frequencies(counts, totals[batch["length"].to_numpy()])
+            yield batch.select(["gram", "length"]).append_column("scores", matrix_to_lists(scores))
+
+    return materialize(map_batches(gram_counts, score, "gram long, length long, scores array<double>"))
+
+
 def _backoff_scores(words: pa.Array, grams: pd.Index, gram_scores: np.ndarray, longest: int) -> np.ndarray:
     """Scores of unseen words. A word without a known n-gram favours no language."""
     scores = np.zeros((len(words), gram_scores.shape[1]))
@@ -154,3 +184,43 @@ def _backoff_scores(words: pa.Array, grams: pd.Index, gram_scores: np.ndarray, l
         scores[found] = sum_rows(owners, gram_scores[rows], len(words))[found] / n_known[found, None]
         pending &= ~found
     return scores
+
+
+def _with_joined_backoff(unseen: DataFrame, backoff: Broadcast, rare_grams: DataFrame, width: int) -> DataFrame:
+    """Add ``values`` to rows of an unseen ``word``: a one, then its scores by both broadcast and rare n-grams."""
+    # A digest stands for the word, so that a long one is not copied for each of its n-grams.
+    unseen = materialize(unseen.withColumn("digest", F.unhex(F.md5("word"))))
+    schema = "digest binary, length long, values array<double>, rare array<long>"
+    begun = materialize(map_batches(unseen.select("digest", "word").distinct(), _sum_common_grams, schema, backoff))
+    found = attach(begun.select("digest", "length", F.explode("rare").alias("gram")), rare_grams, ["gram", "length"])
+    rest = found.select("digest", "length", F.array_prepend("scores", 1.0).alias("values"))
+    parts = begun.drop("rare").where(F.col("values")[0] > 0).unionByName(rest)
+    by_length = parts.groupBy("digest", "length").agg(sum_arrays("values", width + 1).alias("sums"))
+    longest = by_length.groupBy("digest").agg(F.max_by("sums", "length").alias("sums"))
+    means = longest.select("digest", F.transform("sums", lambda total: total / F.col("sums")[0]).alias("values"))
+    values = F.coalesce("values", F.lit([1.0] + [0.0] * width))
+    return attach(unseen, means, ["digest"], "left").withColumn("values", values).drop("digest")
+
+
+def _sum_common_grams(batches: Iterator[pa.RecordBatch], backoff: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per word and length: the number and summed scores of its broadcast n-grams, and the ``rare`` others.
+
+    Lengths below one at which the word has a broadcast n-gram cannot count, and are left out.
+    """
+    grams, gram_scores, longest = backoff.value
+    for batch in bounded(batches, "word", WORD_BATCH_BYTES):
+        pending = np.ones(len(batch), bool)
+        for length, hashes, owners in reversed(list(_grams(batch["word"], longest))):
+            hashes, owners = hashes[pending[owners]], owners[pending[owners]]
+            rows = grams.get_indexer(hashes)
+            known = rows >= 0
+            n_known = np.bincount(owners[known], minlength=len(batch))
+            sums = sum_rows(owners[known], gram_scores[rows[known]], len(batch))
+            columns = {
+                "digest": batch["digest"],
+                "length": np.full(len(batch), length),
+                "values": matrix_to_lists(np.column_stack([n_known, sums])),
+                "rare": lists_of(hashes[~known], offsets_of(np.bincount(owners[~known], minlength=len(batch)))),
+            }
+            yield pa.record_batch(columns).filter(pending)
+            pending &= n_known == 0

@@ -67,10 +67,13 @@ def sum_over_words(
     n_labels: int,
     width: int,
     broadcast_cells: int = BROADCAST_CELLS,
+    value_unseen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per document, its key and ``totals``: the sum of the ``width`` values of each of its words.
 
     ``broadcast_cells`` bounds the number of values that are broadcast, and never changes the result.
+    ``value_unseen``, if given, stands in for ``value_of`` on words that ``counts`` lacks: it adds ``values`` to rows
+    that have a ``word``.
     """
 
     def add_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +109,12 @@ def sum_over_words(
     begun_schema = f"{key_schema}, values array<double>, rare array<string>"
     begun = materialize(map_batches(keyed_texts(docs), sum_common, begun_schema))
     unseen = F.array_repeat(F.lit(0).cast("long"), n_labels)
-    counted = (
-        begun.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
-        .join(counts.hint("merge"), "word", "left")
-        .select(*DOCUMENT_KEY, "word", F.coalesce("counts", unseen).alias("counts"))
-    )
+    remaining = begun.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
+    joined = remaining.join(counts.hint("merge"), "word", "inner" if value_unseen else "left")
+    counted = joined.select(*DOCUMENT_KEY, "word", F.coalesce("counts", unseen).alias("counts"))
     rest = map_batches(counted, add_values, f"{key_schema}, word string, values array<double>")
+    if value_unseen:
+        rest = rest.unionByName(value_unseen(remaining.join(counts.hint("merge"), "word", "left_anti")))
     parts = begun.select(*DOCUMENT_KEY, "values", F.lit(1).alias("n_rows")).unionByName(
         rest.select(*DOCUMENT_KEY, "values", F.lit(0).alias("n_rows"))
     )

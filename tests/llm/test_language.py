@@ -57,6 +57,19 @@ def test_predictions_equal_brute_force_and_are_right_on_held_out_texts(spark, mo
         assert row[1:] == pytest.approx(expected_prediction(text))
 
 
+@pytest.mark.parametrize("gram_cells", [0, 150])
+def test_grams_beyond_the_broadcast_still_score_unseen_words(spark, gram_cells):
+    model = LanguageModel.fit(documents(spark, TRAINING, ["lang"]), gram_cells=gram_cells)
+    assert model.gram_scores.size <= gram_cells
+    chance = random.Random(2)
+    texts = [prose(chance, 8, syllables) for syllables in LANGUAGES.values()]
+    texts += ["xxüxx", "ingx дax ingx er", "zzz", "zzz aerx", "x", "erera" * 50]
+    predicted = model.predict(documents(spark, [*enumerate(texts), (4, texts[4])]))
+    rows = sorted(predicted.select("doc_id", "lang_pred", "score", "n_words").collect())
+    for row, text in zip(rows, texts, strict=True):
+        assert row[1:] == pytest.approx((*expected_prediction(text), len(words_of(text))))
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (None, "дано"), (5, "zzz"), (5, "zzz"), (6, "schung " * 200_000)]
     predicted = model.predict(documents(spark, rows)).selectExpr("doc_id", "lang_pred", "round(score, 1)")
