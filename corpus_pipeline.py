@@ -41,9 +41,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its token ``ids`` and their place in a sequence of 2048 tokens.
+
+    :func:`glomera.llm.packing.sequences` joins these rows into one padded row per sequence.
+    """
     with small_batches(spark):
-        return packing_layout(docs)
+        return packing_layout(docs, with_ids=True)
 
 
 STAGES = [

@@ -114,10 +114,11 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return packing_layout(read_table(spark, source), tokenizer_dir)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of any documents. A checksum stands in for the ids, which therefore are never shuffled."""
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of any documents, with a checksum of their ids. ``with_ids`` carries the ``ids`` along too."""
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return packing.pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

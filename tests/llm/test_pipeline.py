@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from glomera.llm.packing import sequences
+from glomera.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from glomera.sources.workspace import materialize
 from tests.llm.support import documents, prose, with_words_changed
 
@@ -38,6 +42,18 @@ def test_each_stage_removes_what_it_is_for(spark, source):
     assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, source).collect()} == set(expected)
 
 
+def test_the_last_stage_puts_every_token_id_into_a_sequence(spark, source):
+    chance = random.Random(1)
+    texts = {number: prose(chance, size) for number, size in enumerate((5, 40, 300, 2_000))}
+    packed = materialize(corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), source))
+    stored = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    found = {number: [] for number in texts}
+    for piece in packed.orderBy("start").collect():
+        found[piece.doc_id] += stored[piece.sequence_id][piece.offset :][: piece.length].tolist()
+    encode = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode
+    assert found == {number: [*encode(text, add_special_tokens=False).ids, 1] for number, text in texts.items()}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, source):
     documents(spark, [], ["lang"]).write.parquet(f"{source}/documents.parquet")
     assert corpus_pipeline.run(spark, source).isEmpty()
