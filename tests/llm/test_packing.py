@@ -18,7 +18,7 @@ from glomera.llm.packing import cut_pieces, pack, sequences
 from glomera.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from glomera.llm.tokens import Encoder
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 FRAGMENTS = ["the", "Été", "ß", " ", "\n", "\x1c", " ", "́", "'s", "'", ".", "!#", "42", "ΟΣ", "<|endoftext|>"]
 
@@ -90,3 +90,11 @@ def test_empty_tables_and_impossible_lengths(spark):
     assert pack(cut_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER))).isEmpty()
     with pytest.raises(ValueError, match="length"):
         pack(spark.range(2049, 2050).toDF("length"))
+
+
+def test_token_ids_stay_out_of_the_shuffles_that_place_them(spark):
+    pieces = spark.range(900).selectExpr("id % 800 AS number", "id % 800 + 1 AS length", "repeat(id % 800, 50) AS ids")
+    as_bytes = F.col("ids").cast("binary")
+    packed = pack(pieces.withColumn("ids", as_bytes))
+    assert "hashpartitioning" not in final_plan(packed)
+    assert_same_rows(packed, pack(pieces).withColumn("ids", as_bytes))
