@@ -63,3 +63,21 @@ def test_empty_tables(spark):
     index = SearchIndex.build(documents(spark, [(1, "a"), (2, None)]), shard_bytes=1)
     assert index.search(as_queries(spark, [])).isEmpty()
     assert index.search(as_queries(spark, [(1, "a")])).count() == 1
+
+
+def test_no_wave_outgrows_the_shards_that_set_its_threshold(spark):
+    chance = random.Random(2)
+    index = SearchIndex.build(documents(spark, [(number, prose(chance, 20)) for number in range(600)]), shard_bytes=1)
+    sizes = [wave.count() for wave in index._waves()]
+    assert sum(sizes) == index.n_shards
+    assert all(size <= 2 * sum(sizes[:number]) for number, size in enumerate(sizes) if number)
+
+
+def test_scores_too_close_for_single_precision_are_ranked_exactly():
+    texts = pa.array([f"w{number % 10}" for number in range(1_000)])
+    shard = Shard(build_shard([pa.record_batch({"doc_id": np.arange(1_000), "text": texts})]), 1.2, 0.75, 1)
+    terms, weights = term_counts(texts[:10])[1], 5_000 + np.arange(10) * 1e-5
+    both = np.tile(terms, 2), np.concatenate([weights, weights[::-1]]), np.array([0, 10, 20])
+    for first, (docs, scores) in zip([9, 0], shard.search(*both, np.array([0, 5_000.00009]), 3), strict=True):
+        assert shard.doc_ids.take(docs).to_pylist() == [first, first + 10, first + 20]
+        assert scores.tolist() == [5_000.00009] * 3
