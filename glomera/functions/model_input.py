@@ -13,6 +13,8 @@ from glomera.functions.values import constant
 
 BMI = "BMI"
 SEX = "Sex"
+# Beyond the range of test codes.
+_OWN_CODES = {BMI: 2**31, SEX: 2**31 + 1}
 
 
 def is_male() -> Column:
@@ -26,16 +28,25 @@ def sparse_features(sex_value: Column) -> Column:
     return F.map_filter(F.map_from_arrays(names, _own_values(sex_value)), lambda _, value: value.isNotNull())
 
 
+def feature_codes(features: Sequence[str]) -> list[int]:
+    """The numbers by which :func:`coded_values` knows these features. Matching them is faster than matching names."""
+    return [
+        int(name) if _is_test_code(name) else _OWN_CODES.get(name, 2**32 + index) for index, name in enumerate(features)
+    ]
+
+
+def coded_values(sex_value: Column) -> tuple[Column, Column]:
+    """A model input row as a list of feature codes and a list of their values."""
+    own_codes = F.array(F.lit(_OWN_CODES[BMI]), F.lit(_OWN_CODES[SEX]))
+    return F.concat(own_codes, F.col("tests.nclp").cast("array<bigint>")), _own_values(sex_value)
+
+
 def feature_values(features: Sequence[str], sex_value: Column) -> Column:
     """A model input row's values of the given features, in their order, with null for gaps."""
-    # Matching numbers is twice as fast as matching names. All that is no test code gets one beyond their range.
-    spare = {name: 2**31 + index for index, name in enumerate([BMI, SEX, *features])}
-    wanted = [int(name) if _is_test_code(name) else spare[name] for name in features]
     gaps = F.array_repeat(F.lit(None).cast("double"), len(features))
-    own_codes = F.concat(F.array(F.lit(spare[BMI]), F.lit(spare[SEX])), F.col("tests.nclp").cast("array<bigint>"))
     merged = F.map_zip_with(
-        F.map_from_arrays(constant(wanted, "array<bigint>"), gaps),
-        F.map_from_arrays(own_codes, _own_values(sex_value)),
+        F.map_from_arrays(constant(feature_codes(features), "array<bigint>"), gaps),
+        F.map_from_arrays(*coded_values(sex_value)),
         lambda _code, _gap, value: value,
     )
     return F.slice(F.map_values(merged), 1, len(features))

@@ -9,12 +9,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glomera.functions.model_input import BMI, SEX, feature_values
+from glomera.functions.model_input import BMI, SEX, coded_values, feature_codes
 from glomera.functions.values import constant
+from glomera.models.dense import binned, row_lists, spread
 from glomera.operators.features import feature_names
 from glomera.operators.relational import require_known
 from glomera.settings import DEFAULTS, Settings
@@ -71,21 +73,23 @@ class FeatureSpace:
         """The same space with just these features."""
         return replace(self, features=tuple(sorted(features)))
 
-    def bins(self) -> Column:
-        """A model input row as an array of bin numbers, each found by binary search."""
-        position = F.array_position(constant(self.sexes, "array<string>"), F.col("sex"))
+    def sex_category(self) -> Column:
+        """The number of a row's sex, from 1; null if it is not listed."""
+        return F.nullifzero(F.array_position(constant(self.sexes, "array<string>"), F.col("sex"))).cast("double")
+
+    def borders_of(self, features: Sequence[str]) -> list[Sequence[float]]:
+        """The borders of each feature. Those of sex give every :meth:`sex_category` the bin of its number."""
         borders = {**self.borders, SEX: list(range(2, len(self.sexes) + 1))}
-        strides = constant([1 << bit for bit in reversed(range((self.max_bins - 2).bit_length()))], "array<int>")
+        return [borders.get(name, []) for name in features]
 
-        def bin_of(value: Column, own: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(own, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+    def bins(self) -> Column:
+        """A model input row as an array of bin numbers, each found by binary search."""
+        wanted, borders = feature_codes(self.features), self.borders_of(self.features)
 
-            return F.when(value.isNull(), 0.0).otherwise(F.aggregate(strides, F.lit(0), advance) + 1.0)
+        def to_bins(codes: pa.Array, values: pa.Array) -> pa.Array:
+            return row_lists(binned(*spread(codes, values, wanted), borders))
 
-        values = feature_values(self.features, F.nullifzero(position).cast("double"))
-        in_order = constant([borders.get(name, []) for name in self.features], "array<array<double>>")
-        return F.zip_with(values, in_order, bin_of)
+        return F.arrow_udf(to_bins, "array<int>")(*coded_values(self.sex_category()))
 
     def assemble(self, rows: DataFrame, bins: Column | None = None) -> DataFrame:
         """Add the vector ``features``, with metadata that makes Spark ML treat sex as a category."""
@@ -96,7 +100,7 @@ class FeatureSpace:
         }
         described = {kind: found for kind, found in attributes.items() if found}
         metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": described}}
-        vector = array_to_vector(self.bins() if bins is None else bins)
+        vector = array_to_vector((self.bins() if bins is None else bins).cast("array<double>"))
         return rows.select("*", vector.alias("features", metadata=metadata))
 
     @contextmanager
@@ -109,9 +113,9 @@ class FeatureSpace:
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        binned = rows.select(*keys, self.bins().alias("bins"), F.col(label).cast("double").alias("label"))
+        encoded = rows.select(*keys, self.bins().alias("bins"), F.col(label).cast("double").alias("label"))
         partitions = training_partitions(n_rows, len(self.features))
-        laid_out = binned.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        laid_out = encoded.repartition(partitions, *keys).sortWithinPartitions(*keys)
         examples = self.assemble(laid_out, F.col("bins")).select("features", "label")
         try:
             yield examples.persist()
