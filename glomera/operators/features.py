@@ -78,27 +78,45 @@ def decisive_results(results: DataFrame) -> DataFrame:
     return latest.select("patient", "last.entry", "last.nclp", lab_value, (F.col("kind") == 0).alias("is_latest"))
 
 
+def latest_results(results: DataFrame) -> DataFrame:
+    """Each patient's latest result of every test. Among results of the same time the lowest is the latest."""
+    keys = ("patient", "nclp")
+    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"))
+    # This aggregate sorts, which is much faster if the first key alone tells groups apart.
+    latest = results.groupBy(F.xxhash64(*keys), *keys).agg(F.max(recency).alias("last"))
+    return latest.select("patient", "last.entry", "nclp", (-F.col("last.negated")).alias("lab_value"))
+
+
+def last_samples(results: DataFrame) -> DataFrame:
+    """``patient, entry`` of each patient's last sample of every day. One of them last had a BMI in force."""
+    return results.groupBy("patient", _day()).agg(F.max("entry").alias("entry")).drop("day")
+
+
 def current_features(
     results: DataFrame, body: DataFrame, sexes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Model input as of now, for every patient with a result and a sex, from one pass over the results.
+    """Model input as of now, for every patient with a result and a sex.
 
     ``last_entry`` is the patient's latest sample, and ``bmi_observed_at`` the latest that had a BMI in force.
+    A row without a test code only tells that a sample was taken.
     """
-    is_feature = F.col("is_latest") & ~F.col("nclp").isin(*settings.leaking_tests)
-    test = F.when(is_feature, F.struct("nclp", "lab_value", F.col("entry").alias("observed_at")))
+    test = F.struct("nclp", "lab_value", F.col("entry").alias("observed_at"))
+    latest = latest_results(require_known(results, ["nclp"]).where(~F.col("nclp").isin(*settings.leaking_tests)))
+    # The test codes bound a patient's rows here, so lists need not be gathered in part before the shuffle too.
+    tests = latest.repartition("patient").groupBy("patient").agg(F.sort_array(F.collect_list(test)).alias("tests"))
     with_bmi = F.when(F.col("bmi").isNotNull(), F.col("entry"))
-    return (
-        _with_bmi(decisive_results(results), body)
+    samples = (
+        _with_bmi(last_samples(results), body)
         .groupBy("patient")
         .agg(
-            F.sort_array(F.collect_list(test)).alias("tests"),
             F.max("entry").alias("last_entry"),
             F.max_by("bmi", with_bmi).alias("bmi"),
             F.max(with_bmi).alias("bmi_observed_at"),
         )
         .join(sexes, "patient")
     )
+    listed = F.coalesce("tests", F.array()).alias("tests")
+    return samples.join(tests, "patient", "left").select("patient", listed, *samples.columns[1:])
 
 
 def feature_rows(current: DataFrame) -> DataFrame:
