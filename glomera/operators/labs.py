@@ -12,6 +12,7 @@ from glomera.operators.timeline import EVERYONE, Crowded
 from glomera.settings import DEFAULTS, Settings
 
 RESULT_COLUMNS = ("patient", "entry", "nclp", "lab_value")
+_FIRST_ROWS = 5_000
 
 
 def read_values(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,13 +64,19 @@ def tidy_panels(panels: DataFrame) -> DataFrame:
 
 
 def measured_tests(results: DataFrame) -> list[int]:
-    """The test codes that occur, ascending. They become column and feature names."""
-    return sorted(row.nclp for row in results.select("nclp").distinct().collect())
+    """The test codes that occur, ascending. They become column and feature names.
+
+    The first rows show the common codes. The pass over all rows then has to parse only those of other codes.
+    """
+    codes = results.select("nclp")
+    common = {row.nclp for row in codes.take(_FIRST_ROWS)}
+    others = codes.where(~F.col("nclp").isin(*common)).distinct()
+    return sorted(common.union(row.nclp for row in others.collect()))
 
 
 def listed_tests(rows: DataFrame) -> list[int]:
     """The test codes that occur in the rows' ``tests`` lists, ascending."""
-    return measured_tests(rows.select(F.explode("tests.nclp").alias("nclp")))
+    return sorted(code for (code,) in rows.select(F.explode("tests.nclp")).distinct().collect())
 
 
 def pivot_results(results: DataFrame, codes: Sequence[int]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glomera import Settings
+from glomera.operators.labs import measured_tests
 from glomera.operators.relational import attach, lookup_strategy, repeat_rows, spread_join
 from glomera.operators.timeline import Crowded, latest_values, running
 from glomera.plans import coverage, kidney, preparation, screening
@@ -108,3 +109,15 @@ def test_a_few_tests_are_pivoted_by_one_hash_aggregate(spark, small_source):
     plan = final_plan(coverage.pivot_labs(spark, small_source))
     assert plan.count("Exchange") == plan.count("FileScan") == 1
     assert not re.search("ObjectHashAggregate|Sort", plan)
+
+
+def test_a_rare_test_code_is_found_without_parsing_all_rows_of_common_ones(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def is_readable(number):
+        parsed.add(1)
+        return number != 199_998
+
+    rows = spark.range(200_000, numPartitions=20).selectExpr("id", "int(if(id < 199998, id % 3, id)) AS nclp")
+    assert measured_tests(rows.where(F.udf(is_readable, "boolean")("id"))) == [0, 1, 2, 199_999]
+    assert parsed.value < 50_000
