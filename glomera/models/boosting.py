@@ -6,14 +6,15 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.functions.model_input import feature_values, is_male
-from glomera.functions.values import constant
+from glomera.functions.model_input import SEX, coded_values, feature_codes, is_male
+from glomera.models.dense import binned, row_lists, spread
 from glomera.models.encoding import FeatureSpace, zip_contributions
-from glomera.models.tree_shap import Tree, batch_explainer
+from glomera.models.tree_shap import Tree, tree_attributions
 from glomera.operators.features import TRAINING_KEYS
 from glomera.operators.relational import evaluate_once
 from glomera.settings import Training
@@ -81,12 +82,19 @@ class EgfrModel:
         trees = self.spark.sparkContext.broadcast(
             [_paths(nodes, weight, positions) for nodes, weight in self._weighted_trees]
         )
-        used_bins = F.transform(constant(list(positions), "array<int>"), lambda position: F.col("bins")[position])
-        phi = F.arrow_udf(batch_explainer(trees, len(used)), "array<double>")(used_bins)
-        contributions = zip_contributions(used, feature_values(used, is_male()), phi)
-        binned = self.space.assemble(evaluate_once(rows, bins=self.space.bins()), F.col("bins"))
-        scored = self.booster.transform(binned).drop("features")
-        return evaluate_once(scored, base_value=F.lit(self.base_value), contributions=contributions).drop("bins")
+        wanted, borders = feature_codes(used), self.space.borders_of(used)
+
+        def attribute(codes: pa.Array, values: pa.Array, male: pa.Array) -> pa.Array:
+            matrix, measured = spread(codes, values, wanted)
+            phi = tree_attributions(trees.value, binned(matrix, measured, borders).T)
+            if SEX in used:
+                matrix[used.index(SEX)], measured[used.index(SEX)] = male.to_numpy(), True
+            return pa.StructArray.from_arrays([row_lists(matrix, measured), row_lists(phi.T)], ["values", "phi"])
+
+        explainer = F.arrow_udf(attribute, "struct<values:array<double>,phi:array<double>>")
+        scored = self.score(rows).withColumn("own", explainer(*coded_values(self.space.sex_category()), is_male()))
+        contributions = zip_contributions(used, F.col("own.values"), F.col("own.phi"))
+        return evaluate_once(scored, base_value=F.lit(self.base_value), contributions=contributions).drop("own")
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float | None]:
         """The error on ``target`` of the first tree, the first two, and so on; all null without rows."""

@@ -14,7 +14,7 @@ from glomera.models.encoding import FeatureSpace, training_partitions
 from glomera.models.selection import select_features
 from glomera.models.validation import split_rows
 from glomera.sources.workspace import materialize
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, final_plan
 
 SCHEMA = """patient long, g_entry timestamp_ntz, target double, sex string, bmi double,
     tests array<struct<nclp:int,lab_value:double>>"""
@@ -157,3 +157,7 @@ def test_a_deployed_model_of_8000_trees(rows):
         passed = sum(dict(row.tests)[3] > number / 8_000 for number in range(8_000))
         assert (row.prediction, row.base_value) == (passed, 4_000)
         assert row.contributions[0].phi == pytest.approx(passed - 4_000)
+
+
+def test_a_fitted_model_is_explained_without_a_function_per_element(rows, model):
+    assert "lambdafunction" not in final_plan(model.explain(rows))
