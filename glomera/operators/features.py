@@ -63,21 +63,6 @@ def without_times(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tests", F.arrays_zip("tests.nclp", "tests.lab_value"))
 
 
-def decisive_results(results: DataFrame) -> DataFrame:
-    """The results that current features rest on: each patient's latest of every test and of every day.
-
-    ``is_latest`` marks the former. Days matter because they decide which sample last had a BMI in force.
-    Among results of the same time the lowest is the latest.
-    """
-    groups = F.posexplode(F.array("nclp", F.unix_date(_day()))).alias("kind", "group")
-    keys = ("patient", "kind", "group")
-    recency = F.struct("entry", (-F.col("lab_value")).alias("negated"), "nclp")
-    # This aggregate sorts, which is much faster if the first key alone tells groups apart.
-    latest = results.select("*", groups).groupBy(F.xxhash64(*keys), *keys).agg(F.max(recency).alias("last"))
-    lab_value = (-F.col("last.negated")).alias("lab_value")
-    return latest.select("patient", "last.entry", "last.nclp", lab_value, (F.col("kind") == 0).alias("is_latest"))
-
-
 def latest_results(results: DataFrame) -> DataFrame:
     """Each patient's latest result of every test. Among results of the same time the lowest is the latest."""
     keys = ("patient", "nclp")

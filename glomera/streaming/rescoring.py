@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from glomera.models.boosting import EgfrModel
 from glomera.models.deployed import DeployedModel
 from glomera.operators.body import body_readings, merge_body_measures
-from glomera.operators.features import current_features, decisive_results
+from glomera.operators.features import current_features, last_samples, latest_results
 from glomera.operators.labeling import recorded_sex
 from glomera.operators.labs import RESULT_COLUMNS, clean_labs
-from glomera.operators.relational import attach
+from glomera.operators.relational import attach, require_known
 from glomera.operators.screening import band_predictions
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.store import MergedTable, UpsertTable
@@ -58,13 +58,14 @@ def follow_scores(
 
 
 def _decisive_rows(results: DataFrame, readings: DataFrame) -> DataFrame:
-    """The decisive results, and the greatest body reading per sample and analyte."""
-    latest = decisive_results(results).select(*RESULT_COLUMNS)
+    """The latest result per test, the last sample per day, and the greatest body reading per sample and analyte."""
+    tests = latest_results(require_known(results, ["nclp"]))
+    latest = tests.unionByName(last_samples(results), allowMissingColumns=True)
     greatest = readings.groupBy(*_READING_KEYS).agg(F.max("lab_value").alias("lab_value"))
     return latest.unionByName(greatest, allowMissingColumns=True)
 
 
 def _by_kind(evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_result = F.col("nclp").isNotNull()
+    is_result = F.col("entry").isNotNull()
     results = evidence.where(is_result).select(*RESULT_COLUMNS)
     return results, evidence.where(~is_result).select(*_READING_KEYS, "lab_value")
