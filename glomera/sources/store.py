@@ -120,6 +120,7 @@ class StoredTable:
             catalog.point_view(spark, name, folder, merged.statement())
         else:
             catalog.point_table(spark, name, folder, self.history.latest().path)
+        catalog.uncover(spark, name)
 
     def _layout(self) -> dict | None:
         """What a table of loads records about itself; None for any other."""

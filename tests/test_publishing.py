@@ -8,6 +8,7 @@ import pytest
 from glomera.plans import preparation
 from glomera.plans.publishing import catalog_publish
 from glomera.sources.catalog import TableExistsError
+from glomera.sources.store import output_table
 from tests.support import assert_matches_definition, assert_same_rows, defined, write_source
 
 DEFINED_BY = {
@@ -46,3 +47,12 @@ def test_a_stored_table_can_be_read_by_its_name(spark, small_source):
     spark.sql("CREATE NAMESPACE coded")
     preparation.diagnoses_build(spark, small_source, publish_in="coded")
     assert_matches_definition(spark.newSession().table("coded.diagnoses"), small_source, "diagnoses_build")
+
+
+def test_a_published_table_is_not_hidden_by_the_name_of_an_earlier_one(spark, tmp_path):
+    output_table(spark, str(tmp_path / "earlier"), "visits").write(spark.range(1))
+    output_table(spark, str(tmp_path / "later"), "visits", publish_in="default").write(spark.range(2))
+    assert spark.table("visits").count() == 2
+    spark.range(3).createOrReplaceTempView("visits")
+    output_table(spark, str(tmp_path / "later"), "visits", replace=True, publish_in="default").write(spark.range(4))
+    assert (spark.table("visits").count(), spark.table("default.visits").count()) == (3, 4)
