@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glomera.functions.model_input import BMI, SEX, is_male
 from glomera.operators.body import daily_measures
-from glomera.operators.relational import attach, require_known
+from glomera.operators.relational import attach, evaluate_once, require_known
 from glomera.operators.timeline import EVERYONE, NOBODY, Crowded, as_of, latest_values
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.literals import literal_table
@@ -35,20 +35,18 @@ def features_at_targets(
     Each element of ``tests`` also tells when it was ``observed_at``. A BMI counts from the first sample for
     which it is in force, and goes through the same as-of join as the tests, under a null test code.
     """
-    sample_days = results.groupBy("patient", _day()).agg(F.min("entry").alias("entry"))
-    bmi = require_known(_with_bmi(sample_days.drop("day"), body), ["bmi"]).withColumnRenamed("bmi", "lab_value")
     tests = results.where(~F.col("nclp").isin(*settings.leaking_tests))
-    observations = tests.unionByName(crowded.read_twice(bmi), allowMissingColumns=True)
-    moments = crowded.read_twice(targets).withColumnRenamed("g_entry", "entry")
-    first = F.get("known", 0)
-    return latest_values(moments, observations, "nclp", "lab_value", crowded).select(
-        "patient",
-        F.col("entry").alias("g_entry"),
-        "target",
-        "sex",
-        F.when(first.nclp.isNull(), first.lab_value).alias("bmi"),
-        F.slice("known", F.when(first.nclp.isNull(), 2).otherwise(1), F.size("known")).alias("tests"),
-    )
+    bmi = crowded.read_twice(_bmi_observations(results, body))
+    return _known_at(targets, tests.unionByName(bmi, allowMissingColumns=True), crowded)
+
+
+def panel_features_at_targets(
+    targets: DataFrame, panels: DataFrame, body: DataFrame, settings: Settings = DEFAULTS, crowded: Crowded = EVERYONE
+) -> DataFrame:
+    """:func:`features_at_targets` from stored panels, which sorts one row per sample instead of one per result."""
+    as_lists = {"nclp": F.array(F.lit(None)), "lab_value": F.array("lab_value")}
+    bmi = crowded.read_twice(_bmi_observations(panels, body)).withColumns(as_lists)
+    return _known_at(targets, _feature_lists(panels, settings).unionByName(bmi), crowded)
 
 
 def latest_targets(targets: DataFrame) -> DataFrame:
@@ -89,21 +87,26 @@ def current_features(
     latest = latest_results(require_known(results, ["nclp"]).where(~F.col("nclp").isin(*settings.leaking_tests)))
     # The test codes bound a patient's rows here, so lists need not be gathered in part before the shuffle too.
     tests = latest.repartition("patient").groupBy("patient").agg(F.sort_array(F.collect_list(test)).alias("tests"))
-    with_bmi = F.when(F.col("bmi").isNotNull(), F.col("entry"))
-    samples = (
-        _with_bmi(last_samples(results), body)
-        .groupBy("patient")
-        .agg(
-            F.max("entry").alias("last_entry"),
-            F.max_by("bmi", with_bmi).alias("bmi"),
-            F.max(with_bmi).alias("bmi_observed_at"),
-        )
-        .join(sexes, "patient")
-    )
+    samples = _latest_samples(results, body, sexes)
     listed = F.coalesce("tests", F.array()).alias("tests")
     return samples.join(tests, "patient", "left").select("patient", listed, *samples.columns[1:])
 
 
+def current_panel_features(
+    panels: DataFrame, body: DataFrame, sexes: DataFrame, settings: Settings = DEFAULTS, crowded: Crowded = EVERYONE
+) -> DataFrame:
+    """:func:`current_features` from stored panels. Only those of crowded patients are taken apart."""
+
+    def latest_only(own: DataFrame) -> DataFrame:
+        latest = latest_results(own.select("patient", "entry", F.inline("tests")))
+        return latest.select("patient", "entry", F.array(F.struct("nclp", "lab_value")).alias("tests"))
+
+    tests = _feature_lists(crowded.reduce(panels.select("patient", "entry", "tests"), latest_only), settings)
+    samples = _latest_samples(panels, body, sexes)
+    current = latest_values(samples.withColumn("entry", F.col("last_entry")), tests, "nclp", "lab_value", NOBODY)
+    return current.select("patient", F.col("known").alias("tests"), *samples.columns[1:])
+
+
 def feature_rows(current: DataFrame) -> DataFrame:
     """:func:`current_features` in long form: ``patient, feature, feature_value, observed_at``."""
 
@@ -137,6 +140,46 @@ def name_features(rows: DataFrame, naming: DataFrame) -> DataFrame:
     return named.withColumn("label", F.concat_ws("-", "feature", "name")).drop("name")
 
 
+def _known_at(targets: DataFrame, observations: DataFrame, crowded: Crowded) -> DataFrame:
+    moments = crowded.read_twice(targets).withColumnRenamed("g_entry", "entry")
+    first = F.get("known", 0)
+    return latest_values(moments, observations, "nclp", "lab_value", crowded).select(
+        "patient",
+        F.col("entry").alias("g_entry"),
+        "target",
+        "sex",
+        F.when(first.nclp.isNull(), first.lab_value).alias("bmi"),
+        F.slice("known", F.when(first.nclp.isNull(), 2).otherwise(1), F.size("known")).alias("tests"),
+    )
+
+
+def _bmi_observations(samples: DataFrame, body: DataFrame) -> DataFrame:
+    """The BMI in force at the first sample of each day, as its ``lab_value``."""
+    sample_days = samples.groupBy("patient", _day()).agg(F.min("entry").alias("entry"))
+    return require_known(_with_bmi(sample_days.drop("day"), body), ["bmi"]).withColumnRenamed("bmi", "lab_value")
+
+
+def _latest_samples(results: DataFrame, body: DataFrame, sexes: DataFrame) -> DataFrame:
+    """All of a patient's current features but the tests."""
+    with_bmi = F.when(F.col("bmi").isNotNull(), F.col("entry"))
+    return (
+        _with_bmi(last_samples(results), body)
+        .groupBy("patient")
+        .agg(
+            F.max("entry").alias("last_entry"),
+            F.max_by("bmi", with_bmi).alias("bmi"),
+            F.max(with_bmi).alias("bmi_observed_at"),
+        )
+        .join(sexes, "patient")
+    )
+
+
+def _feature_lists(panels: DataFrame, settings: Settings) -> DataFrame:
+    """Each panel with the lists ``nclp`` and ``lab_value`` of its tests that do not leak the target."""
+    usable = F.filter("tests", lambda test: ~test.nclp.isin(*settings.leaking_tests))
+    return evaluate_once(panels, usable=usable).select("patient", "entry", "usable.nclp", "usable.lab_value")
+
+
 def _day() -> Column:
     return F.col("entry").cast("date").alias("day")
 

@@ -12,9 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 _OBSERVATION = ["item", "value", "entry"]
 
@@ -26,16 +28,29 @@ def sweep(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``moment`` with ``known``: per item, the last ``(item, value, entry)`` of its group up to its time.
 
     An event is a moment if its ``moment`` is not null, and else an observation. ``keys`` are integers or dates.
+    ``item`` and ``value`` may be lists of equal length, which for a moment is one.
     """
-    schema = events.select("moment", F.array(F.struct(*_OBSERVATION)).alias("known")).schema.toNullable()
+    schema = unlisted(events).select("moment", F.array(F.struct(*_OBSERVATION)).alias("known")).schema.toNullable()
     # Spark sorts fastest on the first sort key alone, so that one tells groups apart.
     order = [F.xxhash64(*keys), *keys, "entry", F.col("moment").isNotNull(), F.desc("value")]
     return events.repartition(*keys).sortWithinPartitions(*order).mapInArrow(partial(_sweep_batches, keys), schema)
 
 
+def has_lists(events: DataFrame) -> bool:
+    """Whether the events' ``item`` and ``value`` are lists."""
+    return isinstance(events.schema["item"].dataType, ArrayType)
+
+
+def unlisted(events: DataFrame) -> DataFrame:
+    """The events with one item and value per row."""
+    if not has_lists(events):
+        return events
+    return events.select(*events.drop("item", "value").columns, F.inline(F.arrays_zip("item", "value")))
+
+
 def _sweep_batches(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried = []
-    for batch in filter(len, batches):
+    for batch in filter(len, map(_one_per_row, batches)):
         events = pa.concat_batches([*carried, batch])
         ends_group = _ends_run(*(_integers(events[key]) for key in keys))
         group = np.cumsum(ends_group) - ends_group
@@ -59,6 +74,14 @@ def _sweep_batches(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> It
         carried = [events.take(rows[is_last & (group[rows] == group[-1])])]
 
 
+def _one_per_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The events with one row for each element, if their items and values come as lists."""
+    if not pa.types.is_nested(batch["item"].type):
+        return batch
+    shared = batch.drop_columns(["item", "value"]).take(pc.list_parent_indices(batch["item"]))
+    return shared.append_column("item", batch["item"].flatten()).append_column("value", batch["value"].flatten())
+
+
 def _integers(column: pa.Array) -> np.ndarray:
     """An integer or date column as numbers, with null below all others."""
     whole = column.view(pa.int32()) if pa.types.is_date32(column.type) else column

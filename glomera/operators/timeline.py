@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glomera.operators.sweep import sweep
+from glomera.operators.sweep import has_lists, sweep, unlisted
 from glomera.sources.workspace import materialize
 
 _MAX_LISTED_PATIENTS = 1_000
+_OBSERVED = ("item", "value")
 
 Fold = Callable[[str], Column]
 
@@ -118,20 +119,24 @@ def latest_values(
     Adds ``known``, a list of ``(item, value, observed_at)`` ascending by item. Items are integers, and null
     is one like any other. Among observations of the same time the lowest value counts. The work follows
     the size of input and output, and the plan does not depend on how many items exist.
+
+    If there is at most one observation per item and time, ``item`` and ``value`` may be lists of equal length.
+    Observations that were made together are then shuffled and sorted as one row.
     """
     observed = observations.select("patient", "entry", F.col(item).alias("item"), F.col(value).alias("value"))
     asked = moments.select("patient", "entry", F.struct(*moments.columns).alias("moment"))
+    asked = _shaped_like(observed, asked.withColumns(dict.fromkeys(_OBSERVED, F.lit(None))))
     events = observed.unionByName(asked, allowMissingColumns=True)
     if crowded.anyone:
         events = _cut_with_openings(events, crowded)
-    item_type, value_type = (observations.schema[name].dataType.simpleString() for name in (item, value))
+    item_type, value_type = (unlisted(observed).schema[name].dataType.simpleString() for name in _OBSERVED)
     known_type = f"array<struct<{item}:{item_type},{value}:{value_type},observed_at:timestamp_ntz>>"
     return sweep(events, crowded.keys).select("moment.*", F.col("known").cast(known_type))
 
 
 def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
     """Cut crowded patients' events into days; a day with a moment opens with each item's last earlier value."""
-    same_event = events.where(crowded.includes_row).groupBy("patient", "entry", "item", "moment")
+    same_event = unlisted(events.where(crowded.includes_row)).groupBy("patient", "entry", "item", "moment")
     own = materialize(crowded.cut(same_event.agg(F.min("value").alias("value"))))
     daily = own.groupBy("patient", "piece", "item", F.col("moment").isNotNull().alias("is_moment")).agg(
         F.max("entry").alias("entry"), F.max_by("value", "entry").alias("value")
@@ -145,5 +150,10 @@ def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
         F.when(F.col("is_moment"), F.struct("patient", "piece")).alias("moment"),
     )
     openings = sweep(by_day, ["patient"]).select("moment.*", F.inline("known"))
-    others = events.where(~crowded.includes_row)
-    return own.unionByName(openings, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)
+    opened = _shaped_like(events, own.unionByName(openings, allowMissingColumns=True))
+    return opened.unionByName(events.where(~crowded.includes_row), allowMissingColumns=True)
+
+
+def _shaped_like(events: DataFrame, single: DataFrame) -> DataFrame:
+    """Events of one item each, as lists if those that they are to join have lists."""
+    return single.withColumns({name: F.array(name) for name in _OBSERVED}) if has_lists(events) else single

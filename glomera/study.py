@@ -218,7 +218,40 @@ class PatientStudy(Study):
         return profiling.patient_lookup(rows, self.patient) if is_personal else rows
 
 
-class PreparedStudy(Study):
+class PanelStudy(Study):
+    """A study for jobs that go over the lab history several times. It parses it once and stores it as panels."""
+
+    @cached_property
+    def panels(self) -> DataFrame:
+        """One row per lab sample, computed once."""
+        return materialize(Study.panels.func(self))
+
+    @cached_property
+    def stored_panels(self) -> DataFrame:
+        """:attr:`panels`, which are stored already."""
+        return self.panels
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The stored panels in long form, so that raw lab rows are not parsed again."""
+        return self.panels.select("patient", "entry", F.inline("tests"))
+
+    @cached_property
+    def body(self) -> DataFrame:
+        """All body measurements, computed once for all tables that need them."""
+        return self.stored_body
+
+    def features_at(self, targets: DataFrame) -> DataFrame:
+        """Some or all :attr:`targets` with the features known at their time, and when each test was observed."""
+        return features.panel_features_at_targets(targets, self.panels, self.body, self.settings, self.crowded)
+
+    @cached_property
+    def current_features(self) -> DataFrame:
+        """Each patient's features as of now."""
+        return features.current_panel_features(self.panels, self.body, self.sexes, self.settings, self.crowded)
+
+
+class PreparedStudy(PanelStudy):
     """A study that stores its five main tables under ``output`` and builds all else on the stored ones.
 
     A stored table is labelled with a digest of the input files and the settings. It is reused while that
@@ -274,11 +307,6 @@ class PreparedStudy(Study):
         """The stored table ``training_features``."""
         return self._stored("training_features", Study.training_rows.func)
 
-    @cached_property
-    def body(self) -> DataFrame:
-        """All body measurements, computed once for the three tables that need them."""
-        return self.stored_body
-
     @cached_property
     def worst_bands(self) -> DataFrame:
         """The worst risk band of each patient, from the stored results."""
@@ -294,11 +322,6 @@ class PreparedStudy(Study):
         """The panels with their lists of tests, which are far cheaper to read back than the wide table."""
         return self._stored("state/panels", Study.panels.func)
 
-    @cached_property
-    def history(self) -> DataFrame:
-        """The stored panels in long form, so that raw lab rows are not parsed again."""
-        return self.panels.select("patient", "entry", F.inline("tests"))
-
     @cached_property
     def _body_for_egfr(self) -> DataFrame:
         return self.stored_body
