@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from glomera.functions.model_input import feature_values, is_male
+from glomera.functions.model_input import coded_values, feature_codes, feature_values, is_male
+from glomera.models.dense import spread
 from glomera.models.encoding import zip_contributions
 from glomera.models.tree_shap import leaf_attributions
 from glomera.operators.relational import evaluate_once
@@ -60,12 +61,12 @@ class DeployedModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to model input rows."""
         lookups = [self._lookup(tree, {0: tree.leaf_values}) for tree in self.trees]
-        return self._with_sums(rows, lookups, 1).withColumn("prediction", F.col("sums")[0]).drop("sums", "values")
+        return self._with_sums(rows, lookups, 1).withColumn("prediction", F.col("sums")[0]).drop("sums")
 
     def tree_outputs(self, rows: DataFrame) -> DataFrame:
         """Add ``tree_outputs``: what each tree adds to the prediction."""
         lookups = [self._lookup(tree, {index: tree.leaf_values}) for index, tree in enumerate(self.trees)]
-        return self._with_sums(rows, lookups, len(lookups)).withColumnRenamed("sums", "tree_outputs").drop("values")
+        return self._with_sums(rows, lookups, len(lookups)).withColumnRenamed("sums", "tree_outputs")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``base_value`` and the ``contributions`` of every feature that a tree splits on."""
@@ -78,33 +79,35 @@ class DeployedModel:
             "base_value": F.lit(self.base_value),
             "contributions": zip_contributions(self.split_features, F.col("values"), F.slice("sums", 1, n_features)),
         }
-        return self._with_sums(rows, lookups, n_features + 1).withColumns(explanation).drop("sums", "values")
+        summed = self._with_sums(rows, lookups, n_features + 1)
+        dense = evaluate_once(summed, values=feature_values(self.split_features, is_male()))
+        return dense.withColumns(explanation).drop("sums", "values")
 
     def _lookup(self, tree: Row, added: Mapping[int, Sequence[float]]) -> Lookup:
         slots = [self._slots[feature] for feature in tree.split_features]
         return np.array(slots), np.array(tree.split_borders), np.array(list(added)), np.array(list(added.values()))
 
     def _with_sums(self, rows: DataFrame, lookups: list[Lookup], n_sums: int) -> DataFrame:
-        """Add the features' ``values`` and the ``sums``. Rows are stored between parts, so a task holds only one."""
+        """Add the ``sums``. Rows are stored between parts, so a task holds only one."""
         sizes = accumulate(sum(array.nbytes for array in lookup) for lookup in lookups)
         parts = defaultdict(list)
         for lookup, bytes_so_far in zip(lookups, sizes):
             parts[bytes_so_far // self._max_part_bytes].append(lookup)
-        first, *further = (_adder(rows.sparkSession, part, n_sums) for part in parts.values() or [[]])
-        dense = evaluate_once(rows, values=feature_values(self.split_features, is_male()))
-        summed = evaluate_once(dense, sums=first("values"))
+        wanted, sparse = feature_codes(self.split_features), coded_values(is_male())
+        first, *further = (_adder(rows.sparkSession, part, wanted, n_sums) for part in parts.values() or [[]])
+        summed = evaluate_once(rows, sums=first(*sparse))
         for adder in further:
-            summed = materialize(summed).withColumn("sums", F.zip_with("sums", adder("values"), lambda a, b: a + b))
+            summed = materialize(summed).withColumn("sums", F.zip_with("sums", adder(*sparse), lambda a, b: a + b))
         return summed
 
 
-def _adder(spark: SparkSession, lookups: list[Lookup], n_sums: int) -> Callable[[str], Column]:
-    """An Arrow function from feature values to the sums of these lookups. A missing feature fails its splits."""
+def _adder(spark: SparkSession, lookups: list[Lookup], wanted: Sequence[int], n_sums: int) -> Callable[..., Column]:
+    """An Arrow function from coded values to the sums of these lookups. A missing feature fails its splits."""
     shared = spark.sparkContext.broadcast(lookups)
 
-    def add_up(batch: pa.Array) -> pa.Array:
-        flat = batch.flatten().to_numpy(zero_copy_only=False)
-        values = flat.reshape(len(batch), len(flat) // max(len(batch), 1)).T.copy()
+    def add_up(codes: pa.Array, batch: pa.Array) -> pa.Array:
+        values, measured = spread(codes, batch, wanted)
+        values[~measured] = np.nan
         sums = np.zeros((n_sums, len(batch)))
         for slots, borders, targets, by_leaf in shared.value:
             leaves = (1 << np.arange(len(slots))) @ (values[slots] > borders[:, None])

@@ -58,7 +58,7 @@ def model_rollout_check(
 
     ``model`` is where ``egfr_model_train`` saved the candidate; without it, one is trained and saved first.
     """
-    study = open_study(spark, source, settings)
+    study = open_study(spark, source, settings, parse_once=True)
     models = {"deployed": study.deployed_model, "candidate": study.model(model or _validated_model(study).folder)}
     patients, held_out, errors = study.current_features, _sides(study).where("is_validation"), []
     for name, trees in models.items():

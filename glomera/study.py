@@ -333,8 +333,11 @@ class PreparedStudy(PanelStudy):
         return self.stored_table(name).ensure(self.label, lambda: plan(self))
 
 
-def open_study(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> Study:
-    """The study of a source, on prepared tables if the settings name a folder of them."""
+def open_study(spark: SparkSession, source: str, settings: Settings = DEFAULTS, parse_once: bool = False) -> Study:
+    """The study of a source, on prepared tables if the settings name a folder of them.
+
+    ``parse_once`` is for jobs that need both the training rows and the current features.
+    """
     if settings.prepared:
         return PreparedStudy(spark, source, settings.prepared.rstrip("/"), settings)
-    return Study(spark, source, settings)
+    return (PanelStudy if parse_once else Study)(spark, source, settings)
