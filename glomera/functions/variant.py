@@ -24,6 +24,11 @@ def parse_document(payload: Column) -> Column:
     return member(F.get(whole, 0), "$[0]")
 
 
+def may_hold(payload: Column, word: str) -> Column:
+    """False only if no JSON string in the payload can equal the word of ASCII letters, however it is escaped."""
+    return payload.contains(f'"{word}"') | (payload.contains(r"\u00") & payload.rlike(r"\\u00[4-7]"))
+
+
 def quote_numbers(payload: Column) -> Column:
     """Well-formed JSON with each number put in quotes, so that parsing keeps its spelling."""
     return F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')

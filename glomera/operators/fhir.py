@@ -88,7 +88,8 @@ def patient_summaries(export: DataFrame) -> DataFrame:
 
     It has the version as it is written, and the family of the first name.
     """
-    valid = check_patients(resources(export, with_spelling=True)).where(F.col("problem").isNull())
+    candidates = export.where(variant.may_hold(F.col("payload"), "Patient"))
+    valid = check_patients(resources(candidates, with_spelling=True)).where(F.col("problem").isNull())
     version = variant.scalar_text(variant.member(F.col("spelled"), "$.meta.versionId")).alias("version_id")
     family = F.get("names", 0).family.alias("family")
     return valid.select("resource_id", "line_id", "entry_no", version, "last_updated", "gender", "birth_date", family)
