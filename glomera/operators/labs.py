@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from glomera.functions.values import entry_timestamp, lab_number
 from glomera.operators.relational import evaluate_once, require_known
@@ -88,11 +87,10 @@ def pivot_results(results: DataFrame, codes: Sequence[int]) -> DataFrame:
 def pivot_labs(panels: DataFrame, codes: Sequence[int]) -> DataFrame:
     """Replace ``tests`` by one column per listed code, null where a panel lacks it. Needs no shuffle.
 
-    One cast fills all columns by name; a lookup per column would compile to huge code for thousands of tests.
+    Each column looks its code up among the panel's own few. Matching numbers is faster than matching names.
     """
-    by_name = F.to_variant_object(F.map_from_arrays(F.col("tests.nclp").cast("array<string>"), "tests.lab_value"))
-    columns = StructType([StructField(str(code), DoubleType()) for code in codes])
-    return panels.select("*", F.inline(F.array(by_name.cast(columns)))).drop("tests")
+    by_code = evaluate_once(panels, by_code=F.map_from_entries("tests"))
+    return by_code.selectExpr("*", *(f"by_code[{code}] AS `{code}`" for code in codes)).drop("tests", "by_code")
 
 
 def unusable_rows(labs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
