@@ -34,6 +34,20 @@ def binned(matrix: np.ndarray, measured: np.ndarray, borders: Sequence[Sequence[
     return bins
 
 
+def sparse_vectors(bins: np.ndarray, vector_type: pa.StructType) -> pa.Array:
+    """A matrix of features by rows as one Spark ML vector per row, which lists only the cells that are not 0."""
+    n_features, n_rows = bins.shape
+    rows, slots = np.nonzero(bins.T)
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    fields = {
+        "type": np.zeros(n_rows, np.int8),
+        "size": np.full(n_rows, n_features),
+        "indices": pa.ListArray.from_arrays(offsets, slots),
+        "values": pa.ListArray.from_arrays(offsets, bins[slots, rows]),
+    }
+    return pa.record_batch(fields).to_struct_array().cast(vector_type)
+
+
 def row_lists(matrix: np.ndarray, measured: np.ndarray | None = None) -> pa.Array:
     """A matrix of features by rows as one list per row, with null where a cell is not ``measured``."""
     cells = pa.array(matrix.T.ravel(), mask=None if measured is None else ~measured.T.ravel())

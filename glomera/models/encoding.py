@@ -11,12 +11,15 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from glomera.functions.model_input import BMI, SEX, coded_values, feature_codes
 from glomera.functions.values import constant
-from glomera.models.dense import binned, row_lists, spread
+from glomera.models.dense import binned, row_lists, sparse_vectors, spread
 from glomera.operators.features import feature_names
 from glomera.operators.relational import require_known
 from glomera.settings import DEFAULTS, Settings
@@ -91,17 +94,9 @@ class FeatureSpace:
 
         return F.arrow_udf(to_bins, "array<int>")(*coded_values(self.sex_category()))
 
-    def assemble(self, rows: DataFrame, bins: Column | None = None) -> DataFrame:
+    def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``, with metadata that makes Spark ML treat sex as a category."""
-        slots = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
-        attributes = {
-            "numeric": [slot for slot in slots if slot["name"] != SEX],
-            "nominal": [{**slot, "num_vals": len(self.sexes) + 1} for slot in slots if slot["name"] == SEX],
-        }
-        described = {kind: found for kind, found in attributes.items() if found}
-        metadata = {"ml_attr": {"num_attrs": len(slots), "attrs": described}}
-        vector = array_to_vector((self.bins() if bins is None else bins).cast("array<double>"))
-        return rows.select("*", vector.alias("features", metadata=metadata))
+        return rows.select("*", self._as_features(array_to_vector(self.bins().cast("array<double>"))))
 
     @contextmanager
     def training_set(self, rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[DataFrame]:
@@ -109,19 +104,43 @@ class FeatureSpace:
 
         Spark ML picks its candidate thresholds partition by partition, so a fixed layout gives the same
         model whatever the layout of the input. Hashing all keys spreads a crowded patient evenly.
+        The vectors are sparse, because Spark ML checks every value that they list each time it reads them.
         """
         n_rows = rows.count()
         if not n_rows:
             raise ValueError("there are no rows to train on")
-        encoded = rows.select(*keys, self.bins().alias("bins"), F.col(label).cast("double").alias("label"))
+        codes, values = coded_values(self.sex_category())
+        columns = {"codes": codes, "values": values, "label": F.col(label).cast("double")}
         partitions = training_partitions(n_rows, len(self.features))
-        laid_out = encoded.repartition(partitions, *keys).sortWithinPartitions(*keys)
-        examples = self.assemble(laid_out, F.col("bins")).select("features", "label")
+        laid_out = rows.withColumns(columns).repartition(partitions, *keys).sortWithinPartitions(*keys)
+        examples = self._examples(laid_out.select(*columns))
         try:
             yield examples.persist()
         finally:
             examples.unpersist()
 
+    def _examples(self, coded: DataFrame) -> DataFrame:
+        """``features, label`` from rows of ``codes, values, label``, in their order."""
+        wanted, borders = feature_codes(self.features), self.borders_of(self.features)
+        vector_type = to_arrow_type(VectorUDT())
+
+        def to_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins = binned(*spread(batch["codes"], batch["values"], wanted), borders)
+                yield pa.record_batch({"features": sparse_vectors(bins, vector_type), "label": batch["label"]})
+
+        examples = coded.mapInArrow(to_examples, StructType().add("features", VectorUDT()).add("label", "double"))
+        return examples.select(self._as_features(F.col("features")), "label")
+
+    def _as_features(self, vector: Column) -> Column:
+        slots = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
+        attributes = {
+            "numeric": [slot for slot in slots if slot["name"] != SEX],
+            "nominal": [{**slot, "num_vals": len(self.sexes) + 1} for slot in slots if slot["name"] == SEX],
+        }
+        described = {kind: found for kind, found in attributes.items() if found}
+        return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(slots), "attrs": described}})
+
 
 def _borders(rows: DataFrame, n_bins: int) -> dict[int | None, list[float]]:
     """By test code, and None for BMI, the values that cut the measured ones into at most ``n_bins`` bins.

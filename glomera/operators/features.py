@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glomera.functions.model_input import BMI, SEX, is_male
 from glomera.operators.body import daily_measures
-from glomera.operators.relational import attach, evaluate_once, require_known
+from glomera.operators.relational import attach, evaluate_once, lookup_strategy, require_known
 from glomera.operators.timeline import EVERYONE, NOBODY, Crowded, as_of, latest_values
 from glomera.settings import DEFAULTS, Settings
 from glomera.sources.literals import literal_table
@@ -27,17 +27,30 @@ def targets_with_sex(targets: DataFrame, sexes: DataFrame) -> DataFrame:
     return attach(targets, sexes, ["patient"])
 
 
+def narrow_to_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Drop the rows of patients without any of the stored targets, which add nothing to the features at those.
+
+    This spares parsing and sorting them. It pays only by broadcast, so with too many patients all rows stay.
+    """
+    patients = targets.select("patient").distinct()
+    if lookup_strategy(patients) != "broadcast":
+        return rows
+    return rows.join(F.broadcast(patients), "patient", "left_semi")
+
+
 def features_at_targets(
     targets: DataFrame, results: DataFrame, body: DataFrame, settings: Settings = DEFAULTS, crowded: Crowded = EVERYONE
 ) -> DataFrame:
     """For each of :func:`targets_with_sex`, every feature's latest value at or before its time.
 
     Each element of ``tests`` also tells when it was ``observed_at``. A BMI counts from the first sample for
-    which it is in force, and goes through the same as-of join as the tests, under a null test code.
+    which it is in force, and goes through the same as-of join as the tests, under a null test code. That join
+    also finds the sample, so the results need no second pass. If anyone is crowded, the targets should be stored.
     """
-    tests = results.where(~F.col("nclp").isin(*settings.leaking_tests))
-    bmi = crowded.read_twice(_bmi_observations(results, body))
-    return _known_at(targets, tests.unionByName(bmi, allowMissingColumns=True), crowded)
+    # A leaking test only tells that a sample was taken.
+    tests = results.withColumn("lab_value", F.when(~F.col("nclp").isin(*settings.leaking_tests), F.col("lab_value")))
+    bmi = daily_measures(body).withColumnRenamed("bmi", "lab_value")
+    return _known_at(targets, tests, crowded, bmi)
 
 
 def panel_features_at_targets(
@@ -46,7 +59,7 @@ def panel_features_at_targets(
     """:func:`features_at_targets` from stored panels, which sorts one row per sample instead of one per result."""
     as_lists = {"nclp": F.array(F.lit(None)), "lab_value": F.array("lab_value")}
     bmi = crowded.read_twice(_bmi_observations(panels, body)).withColumns(as_lists)
-    return _known_at(targets, _feature_lists(panels, settings).unionByName(bmi), crowded)
+    return _known_at(crowded.read_twice(targets), _feature_lists(panels, settings).unionByName(bmi), crowded)
 
 
 def latest_targets(targets: DataFrame) -> DataFrame:
@@ -140,10 +153,10 @@ def name_features(rows: DataFrame, naming: DataFrame) -> DataFrame:
     return named.withColumn("label", F.concat_ws("-", "feature", "name")).drop("name")
 
 
-def _known_at(targets: DataFrame, observations: DataFrame, crowded: Crowded) -> DataFrame:
-    moments = crowded.read_twice(targets).withColumnRenamed("g_entry", "entry")
+def _known_at(targets: DataFrame, observations: DataFrame, crowded: Crowded, bmi: DataFrame | None = None) -> DataFrame:
+    moments = targets.withColumnRenamed("g_entry", "entry")
     first = F.get("known", 0)
-    return latest_values(moments, observations, "nclp", "lab_value", crowded).select(
+    return latest_values(moments, observations, "nclp", "lab_value", crowded, bmi).select(
         "patient",
         F.col("entry").alias("g_entry"),
         "target",

@@ -7,7 +7,7 @@ value per item is held, never a group.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 _OBSERVATION = ["item", "value", "entry"]
+_PLACE = ("patient", "entry")
+# The roles of events, in the order in which those of one time take effect.
+_STATE, _OBSERVED, _MOMENT = range(3)
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,12 +31,25 @@ def sweep(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``moment`` with ``known``: per item, the last ``(item, value, entry)`` of its group up to its time.
 
     An event is a moment if its ``moment`` is not null, and else an observation. ``keys`` are integers or dates.
-    ``item`` and ``value`` may be lists of equal length, which for a moment is one.
+    ``item`` and ``value`` may be lists of equal length, which for a moment is one. Where a moment has the fields
+    ``patient`` or ``entry``, they are those of its event.
+
+    If the events have a column ``is_state``, those it marks count only from the next observation, and not at all if
+    another state comes first. States and observations without a value are then never known themselves.
     """
     schema = unlisted(events).select("moment", F.array(F.struct(*_OBSERVATION)).alias("known")).schema.toNullable()
+    has_states = "is_state" in events.columns
+    is_state = F.col("is_state") if has_states else F.lit(False)
+    role = F.when(F.col("moment").isNotNull(), _MOMENT).when(is_state, _STATE).otherwise(_OBSERVED)
+    # Spark measures every column again for each row that it hands to Arrow, so they are few and none is a struct.
+    shared = [*keys, *_OBSERVATION]
+    fields = {name: name if name in _PLACE else f"moment_{name}" for name in schema["moment"].dataType.names}
+    own = (F.col("moment")[name].alias(column) for name, column in fields.items() if column not in shared)
+    flat = events.select(*shared, role.alias("role"), *own)
     # Spark sorts fastest on the first sort key alone, so that one tells groups apart.
-    order = [F.xxhash64(*keys), *keys, "entry", F.col("moment").isNotNull(), F.desc("value")]
-    return events.repartition(*keys).sortWithinPartitions(*order).mapInArrow(partial(_sweep_batches, keys), schema)
+    order = [F.xxhash64(*keys), *keys, "entry", "role", F.desc("value")]
+    step = partial(_sweep_batches, keys, fields, has_states)
+    return flat.repartition(*keys).sortWithinPartitions(*order).mapInArrow(step, schema)
 
 
 def has_lists(events: DataFrame) -> bool:
@@ -48,14 +64,16 @@ def unlisted(events: DataFrame) -> DataFrame:
     return events.select(*events.drop("item", "value").columns, F.inline(F.arrays_zip("item", "value")))
 
 
-def _sweep_batches(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sweep_batches(
+    keys: Sequence[str], fields: Mapping[str, str], has_states: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     carried = []
-    for batch in filter(len, map(_one_per_row, batches)):
+    for batch in filter(len, _observe_states(keys, batches) if has_states else map(_one_per_row, batches)):
         events = pa.concat_batches([*carried, batch])
         ends_group = _ends_run(*(_integers(events[key]) for key in keys))
         group = np.cumsum(ends_group) - ends_group
         item = _integers(events["item"])
-        is_moment = events["moment"].is_valid().to_numpy(zero_copy_only=False)
+        is_moment = events["role"].to_numpy() == _MOMENT
         moments_so_far = np.cumsum(is_moment)
 
         # An observation serves the moments up to the next one of its item, or else to the end of its group.
@@ -70,10 +88,28 @@ def _sweep_batches(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> It
         by_moment = np.repeat(rows, n_served)[np.argsort(served, kind="stable")]
         offsets = np.append(0, np.cumsum(np.bincount(served, minlength=moments_so_far[-1])))
         known = pa.ListArray.from_arrays(offsets, events.select(_OBSERVATION).take(by_moment).to_struct_array())
-        yield pa.record_batch({"moment": events["moment"].drop_null(), "known": known})
+        moments = pa.record_batch({name: events[column] for name, column in fields.items()}).filter(is_moment)
+        yield pa.record_batch({"moment": moments.to_struct_array(), "known": known})
         carried = [events.take(rows[is_last & (group[rows] == group[-1])])]
 
 
+def _observe_states(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each state down to the observation that first sees it, and drop what can never be known."""
+    waiting = []
+    for batch in filter(len, batches):
+        events = pa.concat_batches([*waiting, batch])
+        ends_group = _ends_run(*(_integers(events[key]) for key in keys))
+        group = np.cumsum(ends_group) - ends_group
+        is_moment, is_state = (events["role"].to_numpy() == role for role in (_MOMENT, _STATE))
+        has_value = events["value"].is_valid().to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(~is_moment)
+        before, after = rows[:-1], rows[1:]
+        seen = is_state[before] & has_value[before] & ~is_state[after] & (group[before] == group[after])
+        kept = np.flatnonzero(is_moment | (has_value & ~is_state))
+        yield events.take(np.insert(kept, np.searchsorted(kept, after[seen]), before[seen]))
+        waiting = [events.slice(row, 1) for row in rows[-1:] if is_state[row]]
+
+
 def _one_per_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The events with one row for each element, if their items and values come as lists."""
     if not pa.types.is_nested(batch["item"].type):

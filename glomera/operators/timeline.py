@@ -112,7 +112,12 @@ def as_of(rows: DataFrame, crowded: Crowded = EVERYONE, **states: DataFrame) ->
 
 
 def latest_values(
-    moments: DataFrame, observations: DataFrame, item: str, value: str, crowded: Crowded = EVERYONE
+    moments: DataFrame,
+    observations: DataFrame,
+    item: str,
+    value: str,
+    crowded: Crowded = EVERYONE,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """For each distinct moment, the latest value of every item separately: an as-of join per item.
 
@@ -122,11 +127,18 @@ def latest_values(
 
     If there is at most one observation per item and time, ``item`` and ``value`` may be lists of equal length.
     Observations that were made together are then shuffled and sorted as one row.
+
+    Observations of single items may come with ``states``: at most one ``value`` per patient and day, dated at the
+    start of that day. Every observation then also observes the state in force, if that has a value, as the null
+    item. An observation without a value does only that.
     """
     observed = observations.select("patient", "entry", F.col(item).alias("item"), F.col(value).alias("value"))
     asked = moments.select("patient", "entry", F.struct(*moments.columns).alias("moment"))
     asked = _shaped_like(observed, asked.withColumns(dict.fromkeys(_OBSERVED, F.lit(None))))
     events = observed.unionByName(asked, allowMissingColumns=True)
+    if states is not None:
+        changes = states.select("patient", "entry", F.col(value).alias("value"), F.lit(True).alias("is_state"))
+        events = events.unionByName(changes, allowMissingColumns=True)
     if crowded.anyone:
         events = _cut_with_openings(events, crowded)
     item_type, value_type = (unlisted(observed).schema[name].dataType.simpleString() for name in _OBSERVED)
@@ -136,8 +148,10 @@ def latest_values(
 
 def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
     """Cut crowded patients' events into days; a day with a moment opens with each item's last earlier value."""
-    same_event = unlisted(events.where(crowded.includes_row)).groupBy("patient", "entry", "item", "moment")
+    same_event = unlisted(events.where(crowded.includes_row)).groupBy(*events.drop("value").columns)
     own = materialize(crowded.cut(same_event.agg(F.min("value").alias("value"))))
+    if "is_state" in own.columns:
+        own = _with_states_observed(own)
     daily = own.groupBy("patient", "piece", "item", F.col("moment").isNotNull().alias("is_moment")).agg(
         F.max("entry").alias("entry"), F.max_by("value", "entry").alias("value")
     )
@@ -154,6 +168,21 @@ def _cut_with_openings(events: DataFrame, crowded: Crowded) -> DataFrame:
     return opened.unionByName(events.where(~crowded.includes_row), allowMissingColumns=True)
 
 
+def _with_states_observed(pieces: DataFrame) -> DataFrame:
+    """Replace the states among events cut into days by what each day's first observation sees of them."""
+    is_state, is_moment = F.col("is_state").isNotNull(), F.col("moment").isNotNull()
+    days = pieces.groupBy("patient", "piece").agg(
+        F.min(F.when(~is_state & ~is_moment, F.col("entry"))).alias("entry"),
+        F.bool_or(is_state).alias("changes"),
+        F.max(F.when(is_state, F.col("value"))).alias("value"),
+    )
+    state = F.when(F.col("changes"), F.struct("piece", "value"))
+    in_force = F.max(state).over(Window.partitionBy("patient").orderBy("piece"))["value"]
+    seen = days.select("patient", "piece", "entry", in_force.alias("value")).where(F.col("entry").isNotNull())
+    events = pieces.where(~is_state).unionByName(seen, allowMissingColumns=True)
+    return events.where(is_moment | F.col("value").isNotNull())
+
+
 def _shaped_like(events: DataFrame, single: DataFrame) -> DataFrame:
     """Events of one item each, as lists if those that they are to join have lists."""
     return single.withColumns({name: F.array(name) for name in _OBSERVED}) if has_lists(events) else single

@@ -102,7 +102,8 @@ def explain_training_row(
     """
     study = open_study(spark, source, settings)
     trees = study.model(model or _final_model(study).folder)
-    fitting = profiling.matching(study.targets, patient=patient, g_entry=g_entry and str(g_entry), target=target)
+    targets = study.targets if model else study.stored_training_rows.select(*study.targets.columns)
+    fitting = profiling.matching(targets, patient=patient, g_entry=g_entry and str(g_entry), target=target)
     chosen = materialize(fitting.orderBy("target", "patient", "g_entry").limit(1))
     own_study = PatientStudy(spark, source, next((row.patient for row in chosen.collect()), None), settings)
     explained = explanations.with_all_features(trees.explain(own_study.features_at(chosen)), study.feature_names)

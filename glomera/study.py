@@ -131,7 +131,9 @@ class Study:
 
     def features_at(self, targets: DataFrame) -> DataFrame:
         """Some or all :attr:`targets` with the features known at their time, and when each test was observed."""
-        return features.features_at_targets(targets, self.history, self.stored_body, self.settings, self.crowded)
+        targets = materialize(targets)
+        results = labs.clean_labs(features.narrow_to_targets(self.labs, targets), self.settings)
+        return features.features_at_targets(targets, results, self.stored_body, self.settings, self.crowded)
 
     @cached_property
     def training_rows(self) -> DataFrame:
