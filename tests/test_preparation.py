@@ -40,6 +40,15 @@ def filled_cells(wide):
     return cells.withColumn("nclp", cells.nclp.cast("int"))
 
 
+@pytest.fixture
+def unpublished_afterwards(spark):
+    """Take the published names out of the catalog again, as later tests share it."""
+    yield
+    for name in DEFINITIONS:
+        spark.sql(f"DROP TABLE IF EXISTS default.{name}")
+
+
+@pytest.mark.usefixtures("unpublished_afterwards")
 def test_a_stopped_run_keeps_finished_tables_and_builds_the_rest(spark, awkward_source, tmp_path, monkeypatch):
     mark_finished = files.touch
 
